@@ -15,7 +15,7 @@ from logweir.detection.labels import SEED, mark_test_rows, risk_score, weak_labe
 from logweir.detection.scoring import predict
 from logweir.detection.tree import Tree
 from logweir.operators.frames import cached
-from logweir.schemas import LABELLED_ACCESS, Field, with_ids
+from logweir.schemas import ACCESS, LABELLED_ACCESS, Field, columns, with_ids
 from logweir.sources.datasets import JsonDataset
 from logweir.sources.dumps import read_event_dump, set_aside
 from logweir.sources.versions import save_table
@@ -52,6 +52,12 @@ def label_event_dump(
         return JsonDataset(output / "samples", WEAK_SAMPLE).save(samples).load()
 
 
+def load_samples(folder: Folder, arrays: bool = False) -> DataFrame:
+    """A training set from JSON files. Samples without a ``sample_id`` get a hash of their fields."""
+    samples = JsonDataset(folder, SAMPLE, arrays).load()
+    return samples.withColumn("sample_id", F.coalesce("sample_id", F.xxhash64(*columns(ACCESS))))
+
+
 def split_samples(samples: DataFrame, output: Folder, test_share: float = 0.1, seed: int = SEED) -> DataFrame:
     """Write the samples to the partitions ``is_test=false`` and ``is_test=true``."""
     return save_table(mark_test_rows(samples, "sample_id", test_share, seed), output, "is_test")

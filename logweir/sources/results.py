@@ -2,19 +2,21 @@
 
 from collections import defaultdict, deque
 from collections.abc import Callable
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import DAY_MS, HOUR_MS, period_number
 from logweir.operators.series import filter_time_range
+from logweir.sources.cassandra import CassandraTable
 from logweir.sources.versions import next_version, version, version_numbers
 from logweir.storage import Folder, OwnFolder
 from logweir.streaming.sinks import Batch, Sink, batch_sink
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+_CASSANDRA_SCHEME = "cassandra://"
 _PERIOD_MS = {"epoch_day": DAY_MS, "epoch_hour": HOUR_MS}
 
 # How many of its own versions of a period a writer keeps, so that running reads can finish.
@@ -38,6 +40,14 @@ MALICIOUS = ResultLayout(
 )
 
 
+class ResultStore(Protocol):
+    """What the analyses and the dashboard need of a result table."""
+
+    def read(self, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame: ...
+
+    def upsert(self, rows: DataFrame) -> "ResultStore": ...
+
+
 class ResultTable:
     """A Parquet table with one row per key, where the key includes ``window_end_ms``.
 
@@ -139,9 +149,9 @@ class ResultTable:
 class ResultTables(NamedTuple):
     """The three tables behind the dashboard."""
 
-    popular: ResultTable
-    latency: ResultTable
-    malicious: ResultTable
+    popular: ResultStore
+    latency: ResultStore
+    malicious: ResultStore
 
     @classmethod
     def under(cls, root: Folder, period: Literal["day", "hour"] = "day") -> "ResultTables":
@@ -149,6 +159,14 @@ class ResultTables(NamedTuple):
         return cls(*(ResultTable(root / name, layout, period) for name, layout in layouts))
 
 
+def open_results(spark: SparkSession, address: str, period: Literal["day", "hour"] = "day") -> ResultTables:
+    """``cassandra://host:port[,host:port]`` or the path of a folder."""
+    if not address.startswith(_CASSANDRA_SCHEME):
+        return ResultTables.under(Folder(spark, address), period)
+    hosts = {"spark.cassandra.connection.host": address.removeprefix(_CASSANDRA_SCHEME)}
+    return ResultTables(*(CassandraTable(spark, keyspace, hosts) for keyspace in ResultTables._fields))
+
+
 def latest_per_key(rows: DataFrame, keys: tuple[str, ...], newest: str) -> DataFrame:
     """Of the rows with one key, the one with the highest value of ``newest``, nulls and all."""
     values = [name for name in rows.columns if name not in (*keys, newest)]
@@ -160,5 +178,5 @@ def upsert_results(rows: DataFrame, table: ResultTable, newest: str | None = Non
     return table.upsert(rows if newest is None else latest_per_key(rows, table.layout.keys, newest))
 
 
-def upsert_sink(table: ResultTable) -> Sink:
+def upsert_sink(table: ResultStore) -> Sink:
     return batch_sink(lambda rows, _: table.upsert(rows))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators.frames import top_per_group
 from logweir.operators.records import decode_records, encode_record
-from logweir.schemas import Record, columns
+from logweir.schemas import ENVELOPE, Record, columns
 from logweir.storage import Folder
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Batch, Sink, batch_sink, publish_batch
@@ -84,6 +84,13 @@ def read_json_topic(broker: Broker, topic: str, record: Record, streaming: bool
     return typed_rows(broker.read(topic, streaming), record)
 
 
+def read_envelopes(broker: Broker, topic: str) -> DataFrame:
+    """A topic of envelopes as a stream. A damaged record becomes an untagged message, so it is not lost."""
+    envelopes = decode_records(broker.read(topic), ENVELOPE)
+    salvaged = {"tags": F.expr("IF(is_object, tags, NULL)"), "message": F.expr("IF(is_object, message, payload)")}
+    return envelopes.withColumns(salvaged).select(*columns(ENVELOPE))
+
+
 def typed_rows(records: DataFrame, record: Record, keep: Iterable[str] = ()) -> DataFrame:
     """The JSON objects among raw records as the record's columns, after the columns to ``keep``."""
     return decode_records(records, record).where("is_object").select(*keep, *columns(record))

@@ -75,11 +75,11 @@ class Folder:
             finally:
                 stream.close()
             draft.move_to(self / name)
-        return self.recall(name)
+        return (self / name).read_text()
 
-    def recall(self, name: str) -> str:
-        """The text of a small file."""
-        stream = self._files.open((self / name)._location)
+    def read_text(self) -> str:
+        """The contents, if the path is that of a small file."""
+        stream = self._files.open(self._location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

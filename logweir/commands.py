@@ -15,13 +15,13 @@ from logweir.detection.mllib import train_binned_tree
 from logweir.detection.pmml import tree_from_pmml, tree_to_pmml
 from logweir.detection.tree import Tree
 from logweir.functions.times import WINDOW_MS
-from logweir.jobs import deployments, detection, ingestion, maintenance, popularity, training
+from logweir.jobs import deployments, detection, ingestion, maintenance, popularity, retraining, training
 from logweir.jobs import latency as matching
 from logweir.operators import series as charts
 from logweir.operators.bounded_latency import MAX_GAP_MS
 from logweir.operators.parsing import ACCESS_TAG, CLIENT_TAG, OnError
 from logweir.operators.records import json_object
-from logweir.operators.routing import UNROUTED, route_by_tag
+from logweir.operators.routing import UNROUTED
 from logweir.plans import catalogue
 from logweir.schemas import ACCESS, CLIENT, ENVELOPE, only
 from logweir.sources import topics
@@ -93,7 +93,8 @@ def command(function: Callable) -> Callable:
 @command
 def ship(run: Run, broker: Broker, logs: Folder, access_topic: str, client_topic: str) -> None:
     """Ship the lines of collected log files, in envelopes, to the raw topic of their log."""
-    ingestion.route_envelopes(run, read_collected_logs(logs), broker, {ACCESS_TAG: access_topic, CLIENT_TAG: client_topic})
+    routes = {ACCESS_TAG: access_topic, CLIENT_TAG: client_topic}
+    ingestion.route_envelopes(run, read_collected_logs(logs), broker, routes)
 
 
 @command
@@ -274,8 +275,8 @@ def retrain(
     run: Run, broker: Broker, source: str, model: Folder, output: Folder, trusted_agent: str, seed: int = SEED
 ) -> None:
     """Count flagged requests, starting with a tree and retraining it on recent traffic."""
-    table = ResultTable(output, detection.RETRAINED_COUNTS)
-    detection.score_and_retrain(run, _access(broker, source), Tree.load(model), table, trusted_agent, seed=seed)
+    table = ResultTable(output, retraining.RETRAINED_COUNTS)
+    retraining.score_and_retrain(run, _access(broker, source), Tree.load(model), table, trusted_agent, seed=seed)
 
 
 @command
@@ -298,7 +299,14 @@ def deploy_envelopes(
 
 @command
 def deploy_model(
-    run: Run, broker: Broker, source: str, dump: Folder, output: Folder, store: str, trusted_agent: str, seed: int = SEED
+    run: Run,
+    broker: Broker,
+    source: str,
+    dump: Folder,
+    output: Folder,
+    store: str,
+    trusted_agent: str,
+    seed: int = SEED,
 ) -> None:
     """Label a dump, train a tree on it, and score the stream with that tree."""
     access, table = _access(broker, source, *FEATURE_SOURCES), open_results(run.spark, store).malicious
@@ -356,12 +364,28 @@ def load_rows(dump: Folder, results: Folder, output: Folder, numbered: bool = Fa
 
 
 @command
-def backfill(broker: Broker, source: str, results: Folder, start_ms: int, end_ms: int) -> None:
+def backfill_popular(broker: Broker, source: str, results: Folder, start_ms: int, end_ms: int) -> None:
     """Recount a time range of the popularity table from a topic."""
-    access = read_json_topic(broker, source, only(ACCESS, ["ts_ms", "url_path"]), streaming=False)
+    access = _access(broker, source, "ts_ms", "url_path", streaming=False)
     maintenance.backfill_popular(access, ResultTables.under(results).popular, start_ms, end_ms)
 
 
+@command
+def backfill_latency(
+    broker: Broker, access_topic: str, client_topic: str, results: Folder, start_ms: int, end_ms: int
+) -> None:
+    """Recompute a time range of the latency table from both topics."""
+    logs = _both_logs(broker, access_topic, client_topic, streaming=False)
+    maintenance.backfill_latency(*logs, ResultTables.under(results).latency, start_ms, end_ms)
+
+
+@command
+def backfill_malicious(broker: Broker, source: str, model: Folder, results: Folder, start_ms: int, end_ms: int) -> None:
+    """Score a time range of the malicious table anew from a topic."""
+    access = _access(broker, source, *FEATURE_SOURCES, streaming=False)
+    maintenance.backfill_malicious(access, Tree.load(model), ResultTables.under(results).malicious, start_ms, end_ms)
+
+
 @command
 def series(
     spark: SparkSession,
@@ -410,13 +434,13 @@ def query(spark: SparkSession, name: str, recording: str, output: Folder | None
     topics.preview(result if output is None else save_table(result, output), rows)
 
 
-def _access(broker: Broker, topic: str, *fields: str) -> DataFrame:
-    return read_json_topic(broker, topic, only(ACCESS, fields) if fields else ACCESS)
+def _access(broker: Broker, topic: str, *fields: str, streaming: bool = True) -> DataFrame:
+    return read_json_topic(broker, topic, only(ACCESS, fields) if fields else ACCESS, streaming)
 
 
-def _both_logs(broker: Broker, access_topic: str, client_topic: str) -> tuple[DataFrame, DataFrame]:
+def _both_logs(broker: Broker, access: str, client: str, streaming: bool = True) -> tuple[DataFrame, DataFrame]:
     fields = ("request_id", "ts_ms")
     return (
-        topics.declare_json_table("access_log", broker.read(access_topic), only(ACCESS, fields)),
-        topics.declare_json_table("client_log", broker.read(client_topic), only(CLIENT, fields)),
+        topics.declare_json_table("access_log", broker.read(access, streaming), only(ACCESS, fields)),
+        topics.declare_json_table("client_log", broker.read(client, streaming), only(CLIENT, fields)),
     )

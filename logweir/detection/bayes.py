@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.detection.features import BAYES_FEATURES, feature, feature_values, has_features
+from logweir.detection.labels import label_counts
 from logweir.operators.skew import MAX_BROADCAST_ROWS, look_up
 from logweir.sources.versions import load_table, save_table
 from logweir.storage import Folder
@@ -64,7 +65,7 @@ def train_naive_bayes(samples: DataFrame, features: Sequence[str] = BAYES_FEATUR
     counts = (
         feature_values(samples.where(has_features(features)), features, ["malicious"])
         .groupBy("feature", "feature_value")
-        .agg(*(F.count_if(F.col("malicious") == label).alias(f"count{label}") for label in (0, 1)))
+        .agg(*label_counts())
     )
     per_feature = counts.groupBy("feature").agg(
         F.count("*").alias("distinct_values"), F.sum("count0").alias("rows0"), F.sum("count1").alias("rows1")

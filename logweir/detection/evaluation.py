@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.detection.bayes import NaiveBayes
-from logweir.detection.features import TREE_FEATURES
+from logweir.detection.features import TIMELESS_FEATURES, TREE_FEATURES
 from logweir.detection.growing import MAX_DEPTH, feature_cells, fit_cells
-from logweir.detection.labels import SEED
-from logweir.detection.scoring import leaf_number, per_leaf, predict
+from logweir.detection.labels import SEED, label_counts
+from logweir.detection.scoring import flags_cell, predict
 from logweir.detection.tree import Tree
 from logweir.functions.chance import random_choice
 from logweir.operators.frames import cached, stack
@@ -60,8 +60,7 @@ def confusion(predictions: DataFrame) -> DataFrame:
 
 def labels_per_leaf(samples: DataFrame, tree: Tree) -> DataFrame:
     """``seen0`` and ``seen1``: the rows of each label per ``leaf_id`` that is reached."""
-    seen = (F.count_if(F.col("malicious") == label).alias(f"seen{label}") for label in (0, 1))
-    return predict(samples, tree).where("leaf_id IS NOT NULL").groupBy("leaf_id").agg(*seen)
+    return predict(samples, tree).where("leaf_id IS NOT NULL").groupBy("leaf_id").agg(*label_counts("seen"))
 
 
 def threshold_sweep(samples: DataFrame, tree: Tree, step_pct: int = 5) -> DataFrame:
@@ -107,7 +106,8 @@ def search_depth(
         for fold in range(folds):
             deepest = fit_cells(cells.where(F.col("fold") != fold), max_depth=max(depths))
             correct = F.array(*(_correct(deepest.limited(depth)) for depth in depths))
-            trials.append(cells.where(F.col("fold") == fold).select(F.lit(fold).alias("fold"), _rows(), correct.alias("correct")))
+            held_out = cells.where(F.col("fold") == fold)
+            trials.append(held_out.select(F.lit(fold), _rows(), correct).toDF("fold", "rows", "correct"))
         scores = [
             (depth, fold, rows, Fraction(hits, rows) if rows else None)
             for fold, rows, correct in stack(*trials).collect()
@@ -122,16 +122,15 @@ def search_depth(
 
 def time_holdout(samples: DataFrame, cut_ms: int, max_depth: int | None = MAX_DEPTH) -> DataFrame:
     """Train before ``cut_ms`` and test from then on, once ``with_time`` as a feature and once ``without_time``."""
-    feature_sets = {"with_time": TREE_FEATURES, "without_time": [name for name in TREE_FEATURES if name != "ts_ms"]}
+    feature_sets = {"with_time": TREE_FEATURES, "without_time": TIMELESS_FEATURES}
     report = []
     with cached(feature_cells(samples.withColumn("is_test", F.col("ts_ms") >= cut_ms), keys=["is_test"])) as cells:
         for name, features in feature_sets.items():
             tree = fit_cells(cells.where("NOT is_test"), features, max_depth)
-            positives = F.sum(F.when(_flags(tree), F.expr("count0 + count1")).otherwise(0))
+            positives = F.sum(F.when(flags_cell(tree), F.expr("count0 + count1")).otherwise(0))
             shares = (F.try_divide(part, _rows()) for part in (F.sum("count0"), _correct(tree)))
             rows, flagged, baseline, accuracy = cells.where("is_test").select(_rows(), positives, *shares).first()
-            train_rows = sum(leaf.count0 + leaf.count1 for leaf in tree.leaves)
-            report.append((name, train_rows, rows, baseline, flagged or 0, accuracy))
+            report.append((name, tree.training_rows, rows, baseline, flagged or 0, accuracy))
     return small_frame(
         samples.sparkSession,
         report,
@@ -140,14 +139,8 @@ def time_holdout(samples: DataFrame, cut_ms: int, max_depth: int | None = MAX_DE
     )
 
 
-def _flags(tree: Tree) -> Column:
-    """Whether the tree flags a cell."""
-    verdicts = [leaf.count1 > leaf.count0 for leaf in tree.leaves]
-    return per_leaf(verdicts, "boolean", leaf_number(tree, {name: name for name in TREE_FEATURES}))
-
-
 def _correct(tree: Tree) -> Column:
-    return F.sum(F.when(_flags(tree), F.col("count1")).otherwise(F.col("count0")))
+    return F.sum(F.when(flags_cell(tree), F.col("count1")).otherwise(F.col("count0")))
 
 
 def _rows() -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logweir.functions.text import prefix_code
 
 TREE_FEATURES = ("ts_ms", "method_code", "http_code", "agent_code")
+# A deployed model only scores later traffic than it learned from, so a split on time cannot help it.
+TIMELESS_FEATURES = ("method_code", "http_code", "agent_code")
 BAYES_FEATURES = ("http_code", "method_code4", "agent_code4")
 
 # The access fields that features are made of.

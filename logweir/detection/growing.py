@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.detection.features import TREE_FEATURES, has_features, tree_input
+from logweir.detection.labels import label_counts
 from logweir.detection.scoring import leaf_number, per_leaf
 from logweir.detection.tree import ALWAYS, NODE_SCHEMA, Node, Tree
 from logweir.operators.frames import cached, running
@@ -34,7 +35,7 @@ def feature_cells(samples: DataFrame, features: Sequence[str] = TREE_FEATURES, k
     return (
         samples.where(has_features(features))
         .groupBy(*keys, *(tree_input(name).alias(name) for name in features))
-        .agg(*(F.count_if(F.col("malicious") == label).alias(f"count{label}") for label in (0, 1)))
+        .agg(*label_counts())
     )
 
 
@@ -66,8 +67,8 @@ def grow_tree(
     # Until its cells are counted, an open node holds a stand-in count that makes it a valid leaf.
     top = Tree([Node(1, 0, 0, ALWAYS, 0.0, 1, 0)])
     while True:
-        leaf = leaf_number(top, {name: name for name in features})
-        located = cells.withColumn("node_id", per_leaf([node.node_id for node in top.leaves], "bigint", leaf))
+        open_ids = [node.node_id for node in top.leaves]
+        located = cells.withColumn("node_id", per_leaf(open_ids, "bigint", leaf_number(top)))
         sizes = located.groupBy("node_id").agg(F.count("*"), F.sum("count0"), F.sum("count1")).collect()
         if not sizes:
             raise ValueError("there are no rows to train on")

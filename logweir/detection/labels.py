@@ -1,6 +1,6 @@
 """Weak labels: a rule of thumb plus chance, standing in for requests that someone has judged by hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.chance import random_choice, random_share
@@ -38,6 +38,11 @@ def weak_label(scored: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     return drawn.withColumn("malicious", (F.col("draw") * F.col("risk_score") > DRAW_SIDES).cast("int"))
 
 
+def label_counts(prefix: str = "count") -> list[Column]:
+    """Aggregates ``<prefix>0`` and ``<prefix>1``: the rows labelled benign and malicious."""
+    return [F.count_if(F.col("malicious") == label).alias(f"{prefix}{label}") for label in (0, 1)]
+
+
 def mark_test_rows(samples: DataFrame, key: str, test_share: float = 0.1, seed: int = SEED) -> DataFrame:
     """Add ``is_test``: true for a random, repeatable share of the keys, whatever their label or time."""
     return samples.withColumn("is_test", random_share(F.col(key), test_share, "split", seed))

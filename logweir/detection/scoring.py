@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.detection.features import TREE_FEATURES, has_features, tree_input
-from logweir.detection.tree import Node, Tree
+from logweir.detection.tree import ALWAYS, Node, Tree
 from logweir.functions.times import WINDOW_MS, window_label
 from logweir.operators.frames import evaluate_once
 from logweir.streaming.event_time import tumbling_aggregate
@@ -27,17 +27,18 @@ def score_requests(access: DataFrame, tree: Tree, threshold: float = 0.5, comple
     if it lacks any feature at all. An existing column ``malicious`` is replaced.
     """
     probabilities = [leaf.count1 / (leaf.count0 + leaf.count1) for leaf in tree.leaves]
-    inputs = {name: f"_{name}" for name in TREE_FEATURES}
-    prepared = access.withColumns({column: tree_input(name) for name, column in inputs.items()})
-    leaf = leaf_number(tree, inputs)
-    located = evaluate_once(prepared, "_leaf", F.when(has_features(TREE_FEATURES), leaf) if complete_only else leaf)
+    inputs = {f"_{name}": tree_input(name) for name in TREE_FEATURES}
+    leaf = leaf_number(tree, prefix="_")
+    if complete_only:
+        leaf = F.when(has_features(TREE_FEATURES), leaf)
+    located = evaluate_once(access.withColumns(inputs), "_leaf", leaf)
     probability = per_leaf(probabilities, "double", F.col("_leaf"))
     verdict = {
         "leaf_id": per_leaf([leaf.node_id for leaf in tree.leaves], "bigint", F.col("_leaf")),
         "probability": probability,
         "malicious": (probability > threshold).cast("int"),
     }
-    return located.withColumns(verdict).drop("_leaf", *inputs.values())
+    return located.withColumns(verdict).drop("_leaf", *inputs)
 
 
 def predict(samples: DataFrame, tree: Tree) -> DataFrame:
@@ -53,8 +54,16 @@ def malicious_counts(scored: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return windows.select(*window_label(F.col("window_end_ms")), "requests", "flagged")
 
 
-def leaf_number(tree: Tree, inputs: Mapping[str, str]) -> Column:
-    """The position in ``tree.leaves`` of a row's leaf, or -1. ``inputs`` names each feature's column."""
+def flags_cell(tree: Tree) -> Column:
+    """Whether the tree flags a row whose feature columns already hold ``tree_input``; null without a leaf."""
+    return per_leaf([leaf.count1 > leaf.count0 for leaf in tree.leaves], "boolean", leaf_number(tree))
+
+
+def leaf_number(tree: Tree, prefix: str = "") -> Column:
+    """The position in ``tree.leaves`` of a row's leaf, or -1. Each ``tree_input`` is read from ``<prefix><name>``."""
+    inputs = {node.feature: prefix + node.feature for node in tree.nodes if node.feature != ALWAYS}
+    if not inputs:
+        return F.lit(0)
     if len(tree.nodes) <= MAX_CASE_NODES and tree.depth <= MAX_CASE_DEPTH:
         return _nested_case(tree, inputs)
     return _array_walk(tree, inputs)
@@ -97,10 +106,11 @@ def _array_walk(tree: Tree, inputs: Mapping[str, str]) -> Column:
     for node in reversed(tree.nodes):
         if node.node_id not in entry:
             *tested, last = tree.children(node)
-            entry[node.node_id] = entry[last.node_id]
+            otherwise = entry[last.node_id]
             for child in reversed(tested):
-                steps.append((features.index(child.feature), child.threshold, entry[child.node_id], entry[node.node_id]))
-                entry[node.node_id] = len(steps) - 1
+                steps.append((features.index(child.feature), child.threshold, entry[child.node_id], otherwise))
+                otherwise = len(steps) - 1
+            entry[node.node_id] = otherwise
     feature, threshold, passed, failed = map(np.array, zip(*steps))
     first = entry[tree.root.node_id]
 

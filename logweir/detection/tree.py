@@ -66,6 +66,7 @@ class Tree:
         _require(len(self.nodes) == len(given), "some nodes form a cycle")
         self.leaves = [node for node in self.nodes if not self.children(node)]
         self.depth = max(self.depth_of.values())
+        self.training_rows = sum(leaf.count0 + leaf.count1 for leaf in self.leaves)
 
     @classmethod
     def from_table(cls, nodes: DataFrame) -> "Tree":

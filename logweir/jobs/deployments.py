@@ -13,7 +13,7 @@ from logweir.jobs.training import label_event_dump, train_tree_job
 from logweir.operators.parsing import ACCESS_TAG, CLIENT_TAG
 from logweir.operators.routing import route_by_tag
 from logweir.schemas import ACCESS, CLIENT, only
-from logweir.sources.results import ResultTable, ResultTables
+from logweir.sources.results import ResultStore, ResultTables
 from logweir.sources.topics import Broker, read_json_topic
 from logweir.sources.versions import version_numbers
 from logweir.storage import Folder
@@ -43,7 +43,7 @@ def dump_to_live_scores(
     dump: Folder,
     access: DataFrame,
     output: Folder,
-    table: ResultTable,
+    table: ResultStore,
     trusted_agent: str,
     seed: int = SEED,
     numbered: bool = False,

@@ -3,37 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logweir.detection.bayes import NaiveBayes
-from logweir.detection.features import FEATURE_SOURCES, TREE_FEATURES
-from logweir.detection.growing import feature_cells, fit_cells
-from logweir.detection.labels import SEED, risk_score, weak_label
 from logweir.detection.scoring import malicious_counts, score_requests
 from logweir.detection.tree import Tree
-from logweir.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, WINDOW_MS, period_start
-from logweir.operators.frames import cached
+from logweir.functions.times import SECOND_MS, WINDOW_MS
 from logweir.operators.sessions import bursts
-from logweir.sources.results import MALICIOUS, ResultLayout, ResultTable, upsert_sink
-from logweir.sources.versions import load_table, save_table, version, version_numbers
-from logweir.storage import Folder
+from logweir.sources.results import ResultStore, upsert_sink
 from logweir.streaming.event_time import EVENT_TIME, with_event_time
 from logweir.streaming.runs import Run
-from logweir.streaming.sinks import Batch, Sink, batch_sink
-
-RETRAINED_COUNTS = ResultLayout(
-    MALICIOUS.keys, f"{MALICIOUS.schema}, first_model int, last_model int, last_batch string"
-)
-
-# A model only ever scores later traffic than it learned from, so a split on time could not help it.
-TIMELESS_FEATURES = tuple(name for name in TREE_FEATURES if name != "ts_ms")
+from logweir.streaming.sinks import Sink
 
 
 def malicious_access_job(
     run: Run,
     access: DataFrame,
     tree: Tree,
-    table: ResultTable,
+    table: ResultStore,
     threshold: float = 0.5,
     complete_only: bool = False,
     size_ms: int = WINDOW_MS,
@@ -60,58 +46,3 @@ def alert_on_bursts(
 def score_with_bayes(run: Run, access: DataFrame, model: NaiveBayes, sink: Sink, keep: Sequence[str]) -> None:
     """Write each request's columns to ``keep`` with its probability and verdict."""
     run.start("bayes", model.score(access).select(*keep, "probability", "malicious"), sink)
-
-
-def score_and_retrain(
-    run: Run,
-    access: DataFrame,
-    first_tree: Tree,
-    table: ResultTable,
-    trusted_agent: str,
-    horizon_ms: int = 2 * HOUR_MS,
-    min_rows: int = 200,
-    seed: int = SEED,
-) -> None:
-    """Count flagged requests per window, retraining the tree after every micro-batch.
-
-    Each batch is weakly labelled, and the last ``horizon_ms`` of such labels train the model for the next,
-    provided there are ``min_rows`` of them. Model N is the one made after N batches. It is saved with the
-    checkpoint, so a repeated batch is scored by the same model, and counts once. The table, of layout
-    ``RETRAINED_COUNTS``, tells the first and last model behind each window. No request is dropped as late.
-    """
-    models, recent = run.checkpoint / "retrain-models", run.checkpoint / "retrain-labels"
-    if not version_numbers(models):
-        first_tree.save(models, 0)
-
-    def score(events: DataFrame, batch: Batch) -> None:
-        number = _latest_up_to(models, batch.number)
-        counts = malicious_counts(score_requests(events, Tree.load(version(models, number))))
-        counts = counts.withColumns({"first_model": F.lit(number), "last_model": F.lit(number)})
-        table.accumulate(counts, batch, requests=F.sum, flagged=F.sum, first_model=F.min, last_model=F.max)
-
-    def retrain(events: DataFrame, batch: Batch) -> None:
-        keyed = events.withColumns(
-            {"key": F.concat_ws(" ", "request_id", "ts_ms"), "minute_ms": period_start(F.col("ts_ms"), MINUTE_MS)}
-        )
-        labelled = weak_label(risk_score(keyed, trusted_agent), "key", seed)
-        cells = feature_cells(labelled, TIMELESS_FEATURES, ["minute_ms"])
-        if (earlier := _latest_up_to(recent, batch.number)) is not None:
-            cells = cells.unionByName(load_table(version(recent, earlier), cells.schema))
-        if not version(recent, batch.number + 1).exists():
-            newest = cells.select(F.max("minute_ms")).scalar()
-            save_table(cells.where(F.col("minute_ms") > newest - horizon_ms), recent, number=batch.number + 1)
-        kept = load_table(version(recent, batch.number + 1), cells.schema)
-        if (kept.selectExpr("sum(count0 + count1)").first()[0] or 0) >= min_rows:
-            fit_cells(kept, TIMELESS_FEATURES).save(models, batch.number + 1)
-
-    def process(events: DataFrame, batch: Batch) -> None:
-        with cached(events):
-            score(events, batch)
-            if not version(models, batch.number + 1).exists():
-                retrain(events, batch)
-
-    run.start("retrain", access.where("ts_ms IS NOT NULL").select("request_id", *FEATURE_SOURCES), batch_sink(process))
-
-
-def _latest_up_to(folder: Folder, limit: int) -> int | None:
-    return max((number for number in version_numbers(folder) if number <= limit), default=None)

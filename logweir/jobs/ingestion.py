@@ -25,7 +25,8 @@ from logweir.streaming.sinks import ParquetSink
 
 TOPIC_RECORDS = {"access": ACCESS, "client": CLIENT, "raw": ENVELOPE}
 
-_LINE_EVIDENCE = ("message", "file_path", "host_name")
+# What a quarantine keeps of a rejected row, as far as the input has it.
+_EVIDENCE = ("message", "file_path", "host_name", "damaged_record")
 
 
 def rejected(topic: str) -> str:
@@ -41,9 +42,10 @@ def route_envelopes(
     The entry ``unrouted`` names a topic for envelopes with none of the tags. Without it they are skipped.
     """
     routed = assign_routes(envelopes, list(topics)).where(F.col("route").isin(*topics))
-    records = routed.replace(dict(topics), subset="route").select(
-        F.col("route").alias("topic"), encode_record(with_ids(ENVELOPE, *ids)).alias("value")
-    )
+    value = encode_record(with_ids(ENVELOPE, *ids))
+    if "damaged_record" in envelopes.columns:
+        value = F.coalesce("damaged_record", value)
+    records = routed.replace(dict(topics), subset="route").select(F.col("route").alias("topic"), value.alias("value"))
     run.start("routes", records, broker.sink(topics.values()))
 
 
@@ -51,7 +53,7 @@ def ingest_access_log(
     run: Run, envelopes: DataFrame, broker: Broker, topic: str, on_error: OnError = "quarantine"
 ) -> None:
     """Parse web-server lines by their layout and publish the events."""
-    _publish(run, parsing.parse_access_log(envelopes, on_error=on_error), ACCESS, broker, topic, _LINE_EVIDENCE)
+    _publish(run, parsing.parse_access_log(envelopes, on_error=on_error), ACCESS, broker, topic)
 
 
 def ingest_client_log(
@@ -59,7 +61,7 @@ def ingest_client_log(
 ) -> None:
     """Parse the client program's lines by their layout and publish the events."""
     parsed = parsing.parse_client_log(envelopes, zone=zone, on_error=on_error)
-    _publish(run, parsed, CLIENT, broker, topic, _LINE_EVIDENCE)
+    _publish(run, parsed, CLIENT, broker, topic)
 
 
 def access_parser_job(
@@ -73,7 +75,7 @@ def access_parser_job(
 ) -> None:
     """Parse web-server lines by field position and publish the events, typed or as text."""
     parsed = parsing.parse_access_positional(envelopes, typed=typed, on_error=on_error)
-    _publish(run, parsed, ACCESS if typed else ACCESS_TEXT, broker, topic, _LINE_EVIDENCE, ids)
+    _publish(run, parsed, ACCESS if typed else ACCESS_TEXT, broker, topic, ids)
 
 
 def client_parser_job(
@@ -87,7 +89,7 @@ def client_parser_job(
 ) -> None:
     """Parse the client program's lines by field position and publish the events."""
     parsed = parsing.parse_client_positional(envelopes, zone=zone, on_error=on_error)
-    _publish(run, parsed, CLIENT, broker, topic, _LINE_EVIDENCE, ids)
+    _publish(run, parsed, CLIENT, broker, topic, ids)
 
 
 def relay_envelopes(
@@ -97,7 +99,8 @@ def relay_envelopes(
 
     A hash picks the partition, so a retried task chooses the same, and any number of tasks can write.
     """
-    outgoing = _outgoing(_decoded(records, ENVELOPE), PLAIN_ENVELOPE, topic, ["payload"], ids)
+    judged = {"reason": F.when(~F.col("is_object"), "not_object"), "damaged_record": F.col("payload")}
+    outgoing = _outgoing(decode_records(records, ENVELOPE).withColumns(judged), PLAIN_ENVELOPE, topic, ids)
     partition = F.when(F.col("topic") == topic, F.pmod(F.xxhash64("value"), F.lit(partitions))).otherwise(0)
     run.start(topic, outgoing.withColumn("partition", partition.cast("int")), broker.sink([topic, rejected(topic)]))
 
@@ -154,31 +157,18 @@ def quarantine_lines(lines: DataFrame, quarantine: Folder) -> DataFrame:
     return save_table(parsing.check_log_lines(lines).where("reason IS NOT NULL"), quarantine)
 
 
-def _decoded(records: DataFrame, record: Record) -> DataFrame:
-    return decode_records(records, record).withColumn("reason", F.when(~F.col("is_object"), "not_object"))
-
-
-def _publish(
-    run: Run,
-    parsed: DataFrame,
-    record: Record,
-    broker: Broker,
-    topic: str,
-    evidence: Sequence[str],
-    ids: Sequence[str] = (),
-) -> None:
+def _publish(run: Run, parsed: DataFrame, record: Record, broker: Broker, topic: str, ids: Sequence[str] = ()) -> None:
     if "reason" in parsed.columns:
-        run.start(topic, _outgoing(parsed, record, topic, evidence, ids), broker.sink([topic, rejected(topic)]))
+        run.start(topic, _outgoing(parsed, record, topic, ids), broker.sink([topic, rejected(topic)]))
     else:
         write_json_topic(run, parsed, broker, topic, with_ids(record, *ids))
 
 
-def _outgoing(parsed: DataFrame, record: Record, topic: str, evidence: Sequence[str], ids: Sequence[str]) -> DataFrame:
+def _outgoing(parsed: DataFrame, record: Record, topic: str, ids: Sequence[str]) -> DataFrame:
     """Good and bad rows as records of two topics, so that one pass over the input serves both."""
     good = F.col("reason").isNull()
+    complaint = json_object(*ids, "reason", *(name for name in _EVIDENCE if name in parsed.columns))
     return parsed.select(
         F.when(good, topic).otherwise(rejected(topic)).alias("topic"),
-        F.when(good, encode_record(with_ids(record, *ids)))
-        .otherwise(json_object(*ids, "reason", *evidence))
-        .alias("value"),
+        F.when(good, encode_record(with_ids(record, *ids))).otherwise(complaint).alias("value"),
     )

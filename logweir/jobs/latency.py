@@ -10,7 +10,7 @@ from logweir.functions.times import WINDOW_MS, window_end
 from logweir.operators import latency
 from logweir.operators.bounded_latency import MAX_GAP_MS, frame_events, frame_windows, unanswered_requests
 from logweir.operators.frames import cached
-from logweir.sources.results import ResultLayout, ResultTable, upsert_sink
+from logweir.sources.results import ResultLayout, ResultStore, upsert_sink
 from logweir.sources.topics import preview
 from logweir.storage import Folder
 from logweir.streaming.event_time import tumbling_aggregate, with_event_time
@@ -23,7 +23,7 @@ BOUNDED_LATENCY = ResultLayout(
 )
 
 
-def latency_job(run: Run, access: DataFrame, client: DataFrame, table: ResultTable, size_ms: int = WINDOW_MS) -> None:
+def latency_job(run: Run, access: DataFrame, client: DataFrame, table: ResultStore, size_ms: int = WINDOW_MS) -> None:
     """Keep minimum, maximum and mean latency per window in a result table.
 
     Events wait for their partners without a time limit, so the state grows with the number of requests.
@@ -50,7 +50,7 @@ def bounded_latency_job(
     run: Run,
     access: DataFrame,
     client: DataFrame,
-    table: ResultTable,
+    table: ResultStore,
     max_gap_ms: int = MAX_GAP_MS,
     size_ms: int = WINDOW_MS,
 ) -> None:

@@ -5,14 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.detection.scoring import malicious_counts, score_requests
+from logweir.detection.tree import Tree
+from logweir.functions.times import WINDOW_MS
 from logweir.operators.frames import cached
-from logweir.operators.popularity import popular_pages_in_range
+from logweir.operators.latency import latency_stats
+from logweir.operators.popularity import popular_pages
 from logweir.operators.series import dashboard_response
 from logweir.schemas import Field
 from logweir.sources.datasets import JsonDataset
-from logweir.sources.dumps import read_json_rows, read_table_dump, set_aside
+from logweir.sources.dumps import read_json_rows, read_table_dump
 from logweir.sources.results import ResultTable, latest_per_key, upsert_results
-from logweir.sources.versions import current, new_version
+from logweir.sources.versions import current, new_version, save_table
 from logweir.storage import Folder
 
 # A dumped row in the form that load_result_rows reads.
@@ -29,7 +33,7 @@ def import_result_dump(dump: Folder, table: ResultTable, output: Folder, numbere
     The rows are also kept as JSON in ``output/converted``, and damaged lines in ``output/rejected``.
     """
     with cached(read_table_dump(dump, numbered)) as lines:
-        rows = latest_per_key(set_aside(lines, output / "rejected").drop("line_text"), table.layout.keys, "line_id")
+        rows = latest_per_key(_set_aside(lines, output / "rejected").drop("line_text"), table.layout.keys, "line_id")
         converted = JsonDataset(output / "converted", CONVERTED_ROW).save(rows)
     table.upsert(_without_flags(converted.load()))
 
@@ -37,12 +41,22 @@ def import_result_dump(dump: Folder, table: ResultTable, output: Folder, numbere
 def load_result_rows(dump: Folder, table: ResultTable, output: Folder, numbered: bool = False) -> None:
     """Load JSON lines of request counts likewise. Bad lines are kept in ``output/rejected``."""
     with cached(read_json_rows(dump, numbered)) as lines:
-        upsert_results(_without_flags(set_aside(lines, output / "rejected").drop("line_text")), table, "line_id")
+        upsert_results(_without_flags(_set_aside(lines, output / "rejected").drop("line_text")), table, "line_id")
 
 
 def backfill_popular(access: DataFrame, table: ResultTable, start_ms: int, end_ms: int) -> None:
     """Recount the windows that end in a range from the events, and remove the range's other rows."""
-    table.replace_range(popular_pages_in_range(access, start_ms, end_ms), start_ms, end_ms)
+    table.replace_range(popular_pages(_near(access, start_ms, end_ms)), start_ms, end_ms)
+
+
+def backfill_latency(access: DataFrame, client: DataFrame, table: ResultTable, start_ms: int, end_ms: int) -> None:
+    """The same for latency. It keeps no state, and so is several times faster than streaming the history."""
+    table.replace_range(latency_stats(_near(access, start_ms, end_ms), client), start_ms, end_ms)
+
+
+def backfill_malicious(access: DataFrame, tree: Tree, table: ResultTable, start_ms: int, end_ms: int) -> None:
+    """The same for flagged requests, as after a change of model."""
+    table.replace_range(malicious_counts(score_requests(_near(access, start_ms, end_ms), tree)), start_ms, end_ms)
 
 
 def export_dashboard(
@@ -59,5 +73,16 @@ def export_dashboard(
     return output.spark.read.json(current(output).path, answers.schema).select(*answers.columns)
 
 
+def _set_aside(lines: DataFrame, quarantine: Folder) -> DataFrame:
+    """Write the unusable lines to a table, with reason and raw text, and return the others."""
+    save_table(lines.where("reason IS NOT NULL").select("line_id", "reason", "line_text"), quarantine)
+    return lines.where("reason IS NULL").drop("reason")
+
+
+def _near(access: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """The events that can lie in a window ending in the range, by a filter that reaches the scan."""
+    return access.where(F.col("ts_ms").between(start_ms - WINDOW_MS, end_ms))
+
+
 def _without_flags(counts: DataFrame) -> DataFrame:
     return counts.withColumn("flagged", F.lit(None).cast("bigint"))

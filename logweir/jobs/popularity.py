@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.times import MINUTE_MS, WINDOW_MS
 from logweir.operators.popularity import popular_pages, sliding_popularity
 from logweir.operators.sketches import PATH_SUMMARY_SCHEMA, TRACKED_PATHS, summarise_paths, visitors_per_window
-from logweir.sources.results import POPULAR, ResultLayout, ResultTable, upsert_sink
+from logweir.sources.results import POPULAR, ResultLayout, ResultStore, ResultTable, upsert_sink
 from logweir.sources.versions import load_table, save_table, version_numbers
 from logweir.storage import Folder
 from logweir.streaming.event_time import tumbling_aggregate, with_event_time
@@ -16,7 +16,7 @@ from logweir.streaming.sinks import Batch, Sink, batch_sink
 CORRECTED_POPULAR = ResultLayout(POPULAR.keys, f"{POPULAR.schema}, first_hits bigint, writes int, last_batch string")
 
 
-def popular_pages_job(run: Run, access: DataFrame, table: ResultTable, size_ms: int = WINDOW_MS) -> None:
+def popular_pages_job(run: Run, access: DataFrame, table: ResultStore, size_ms: int = WINDOW_MS) -> None:
     """Keep the requests per site section and window in a result table.
 
     An open window shows its count so far, which is replaced until the watermark closes the window.

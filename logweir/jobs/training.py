@@ -15,10 +15,11 @@ from logweir.detection.labels import SEED, mark_test_rows, risk_score, weak_labe
 from logweir.detection.scoring import predict
 from logweir.detection.tree import Tree
 from logweir.operators.frames import cached
+from logweir.operators.records import encode_record, json_object
 from logweir.schemas import ACCESS, LABELLED_ACCESS, Field, columns, with_ids
 from logweir.sources.datasets import JsonDataset
-from logweir.sources.dumps import read_event_dump, set_aside
-from logweir.sources.versions import save_table
+from logweir.sources.dumps import read_event_dump
+from logweir.sources.versions import save_lines_apart, save_table
 from logweir.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -45,11 +46,15 @@ def label_event_dump(
     Lines that are neither notice nor JSON object go to ``output/rejected``. A ``sample_id`` is the line's
     number or, in a dump without numbers, a hash of its text.
     """
-    with cached(read_event_dump(dump, numbered)) as lines:
-        events = set_aside(lines, output / "rejected")
-        events = events.withColumn("sample_id", F.col("line_id") if numbered else F.xxhash64("line_text"))
-        samples = weak_label(risk_score(events, trusted_agent), "sample_id", seed)
-        return JsonDataset(output / "samples", WEAK_SAMPLE).save(samples).load()
+    lines = read_event_dump(dump, numbered)
+    identified = lines.withColumn("sample_id", F.col("line_id") if numbered else F.xxhash64("line_text"))
+    good, complaint = F.col("reason").isNull(), json_object("line_id", "reason", "line_text")
+    records = weak_label(risk_score(identified, trusted_agent), "sample_id", seed).select(
+        F.when(good, "samples").otherwise("rejected").alias("output"),
+        F.when(good, encode_record(WEAK_SAMPLE)).otherwise(complaint).alias("value"),
+    )
+    save_lines_apart(records, output, ["samples", "rejected"])
+    return JsonDataset(output / "samples", WEAK_SAMPLE).load()
 
 
 def load_samples(folder: Folder, arrays: bool = False) -> DataFrame:

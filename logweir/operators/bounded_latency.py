@@ -9,10 +9,10 @@ complete, and Spark forgets it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import DAY_MS, MINUTE_MS, WINDOW_MS
+from logweir.functions.times import MINUTE_MS, WINDOW_MS
 from logweir.operators.frames import stack
 from logweir.operators.latency import both_logs, latency_totals, mean_latency, pairable
 from logweir.operators.sessions import merge_spans
@@ -20,6 +20,9 @@ from logweir.streaming.event_time import EVENT_TIME, duration, tumbling_aggregat
 
 MAX_GAP_MS = MINUTE_MS
 
+# How many windows one task searches for incidents: by default, a day's.
+_BLOCK_WINDOWS = 5_760
+
 
 def frame_events(
     events: DataFrame, max_gap_ms: int = MAX_GAP_MS, size_ms: int = WINDOW_MS, keep: Sequence[str] = ()
@@ -33,11 +36,12 @@ def frame_events(
     frame = F.window(EVENT_TIME, duration(length_ms), duration(core_ms), duration(offset_ms))
     into_frame = F.col("ts_ms") - F.unix_millis("frame.start")
     in_core = into_frame.between(max_gap_ms, max_gap_ms + core_ms - 1)
-    fields = ["request_id", "ts_ms", "is_request", *keep]
+    # Left alone, the flag's nullability would vary with the inputs that a batch has, and the state's with it.
+    is_request = F.coalesce("is_request", F.lit(False)).alias("is_request")
     return (
-        events.select(frame.alias("frame"), *fields)
+        events.select(frame.alias("frame"), "request_id", "ts_ms", is_request, *keep)
         .where(in_core | ~F.col("is_request"))
-        .groupBy("frame", *fields)
+        .groupBy("frame", "request_id", "ts_ms", "is_request", *keep)
         .agg(F.count("*").alias("copies"))
         .withColumn("frame", F.unix_millis("frame.end"))
     )
@@ -52,7 +56,7 @@ def nearby_latencies(frames: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFra
     too_early = forward.rangeBetween(Window.unboundedPreceding, -max_gap_ms - 1)
     not_too_early = backward.rangeBetween(Window.unboundedPreceding, max_gap_ms)
 
-    def in_reach(value: str):
+    def in_reach(value: str) -> Column:
         return F.sum(value).over(not_too_late) - F.coalesce(F.sum(value).over(too_early), F.lit(0))
 
     answers = frames.selectExpr(
@@ -106,7 +110,7 @@ def latency_incidents(
         .where(F.col("total_ms") > F.col("pairs").cast("decimal(19)") * slow_ms)
         .withColumns({"start_ms": F.col("window_end_ms") - size_ms, "end_ms": F.col("window_end_ms")})
     )
-    incidents = merge_spans(slow, [], 0, latency_totals(), block_ms=DAY_MS)
+    incidents = merge_spans(slow, [], 0, latency_totals(), block_ms=_BLOCK_WINDOWS * size_ms)
     return incidents.select("start_ms", "end_ms", "pairs", mean_latency(), "max_ms")
 
 

@@ -16,7 +16,7 @@ def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that it pushes below the projection, which
     would repeat a whole parse per predicate. Filters on a generator's output stay where they are.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def normalize_fields(

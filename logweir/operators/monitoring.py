@@ -3,9 +3,11 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.detection.scoring import score_requests
+from logweir.detection.tree import Tree
 from logweir.functions.times import (
     DAY_MS,
     HOUR_MS,
@@ -27,15 +29,15 @@ from logweir.streaming.event_time import DELAY_MS
 CANDIDATE_DELAYS_S = (0, 5, 15, 30, 60, 300, 1800)
 
 
-def section_health(scored: DataFrame, client: DataFrame) -> DataFrame:
-    """Requests, flagged requests and latency per site section and hour, given scored access events."""
-    hourly = with_section(scored.where("ts_ms IS NOT NULL"))
+def section_health(access: DataFrame, client: DataFrame, tree: Tree) -> DataFrame:
+    """Requests, flagged requests and latency per site section and hour."""
+    hourly = with_section(score_requests(access.where("ts_ms IS NOT NULL"), tree))
     hourly = hourly.withColumn("hour_start_ms", period_start(F.col("ts_ms"), HOUR_MS))
     keys = ["site_section", "hour_start_ms"]
     requests = summarise_times(hourly, ["request_id", *keys], F.count_if(F.col("malicious") == 1).alias("flagged"))
     answers = summarise_times(pairable(client), ["request_id"])
     return (
-        match_summaries(requests, answers, "left", hot_keys(scored, "request_id"))
+        match_summaries(requests, answers, "left", hot_keys(access, "request_id"))
         .groupBy(*keys)
         .agg(F.sum("events").alias("requests"), F.sum("flagged").alias("flagged"), *latency_totals())
         .select(*keys, "requests", "flagged", "pairs", mean_latency(), "max_ms")
@@ -108,7 +110,7 @@ def malicious_spikes(
     counts = malicious.where("flagged IS NOT NULL").select(end, "flagged", F.explode(days).alias("day"))
     in_order = Window.partitionBy("day").orderBy(end)
 
-    def baseline_sum(value):
+    def baseline_sum(value: Column) -> Column:
         before, too_old = (in_order.rangeBetween(Window.unboundedPreceding, -ms - 1) for ms in (0, baseline_ms))
         return F.sum(value).over(before) - F.coalesce(F.sum(value).over(too_old), F.lit(0))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import leading_groups, strict_int, without
 from logweir.functions.times import ACCESS_TIME, CLIENT_TIME, log_time_millis
-from logweir.operators.frames import evaluate_once, normalize_fields, stack
+from logweir.operators.frames import evaluate_once, normalize_fields
 
 OnError = Literal["quarantine", "drop", "fail"]
 
@@ -168,14 +168,15 @@ def handle_rejects(parsed: DataFrame, text: str, on_error: OnError) -> DataFrame
 
 
 def check_log_lines(lines: DataFrame, text: str = "line_text", on_error: OnError = "quarantine") -> DataFrame:
-    """Judge lines of both logs by the layout that their ``log_tag`` names; other tags get the reason ``tag``."""
-    tag = F.col("log_tag")
-    judged = stack(
-        parse_access_log(lines.where(tag == ACCESS_TAG), text).select(*lines.columns, "reason"),
-        parse_client_log(lines.where(tag == CLIENT_TAG), text).select(*lines.columns, "reason"),
-        lines.where(tag.isNull() | ~tag.isin(ACCESS_TAG, CLIENT_TAG)).withColumn("reason", F.lit("tag")),
-    )
-    return handle_rejects(judged, text, on_error)
+    """Check lines of both logs against the layout that their ``log_tag`` names; any other is a bad ``tag``."""
+    judged = lines.withColumn("_verdict", F.lit("tag"))
+    for tag, parse in ((ACCESS_TAG, parse_access_log), (CLIENT_TAG, parse_client_log)):
+        # Each parser sees null for the other log's lines, so one pass over the table serves both.
+        is_own = F.col("log_tag") == tag
+        parsed = parse(judged.withColumn("_own_text", F.when(is_own, F.col(text))), "_own_text")
+        verdict = F.when(is_own, F.col("reason")).otherwise(F.col("_verdict"))
+        judged = parsed.select(*lines.columns, verdict.alias("_verdict"))
+    return handle_rejects(judged.withColumnRenamed("_verdict", "reason"), text, on_error)
 
 
 def with_line_time(lines: DataFrame, text: str = "message", zone: str = "UTC") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logweir.functions.times import MINUTE_MS
 from logweir.operators.frames import running, stack
 from logweir.operators.latency import latency_totals, match_summaries, pairable, summarise_times
+from logweir.operators.skew import hot_keys, salted_join
 from logweir.sources.versions import save_table
 from logweir.storage import Folder, workspace
 
@@ -34,16 +35,15 @@ def latency_percentiles(
     """
     requests = pairable(access).groupBy(*keys, "request_id", "ts_ms").agg(F.count("*").alias("requests"))
     answers = pairable(client).groupBy("request_id", "ts_ms").agg(F.count("*").alias("answers"))
-    if _frequent_ids(pairable(client), max_partners).isEmpty():
-        return _read_off(_histogram(requests, answers, keys), keys, percents)
+    hot_ids = hot_keys(access, "request_id")
+    crowded = _frequent_ids(requests, max_partners).intersect(_frequent_ids(answers, max_partners))
+    # The first test is the cheaper one, and on ordinary logs the only one needed.
+    if _frequent_ids(pairable(client), max_partners).isEmpty() or crowded.isEmpty():
+        return _read_off(_histogram(requests, answers, keys, hot_ids), keys, percents)
 
     scratch = workspace(access.sparkSession, "percentiles")
-    crowded = _frequent_ids(requests, max_partners).intersect(_frequent_ids(answers, max_partners))
     crowded = save_table(crowded, scratch / "crowded")
-    if crowded.isEmpty():
-        return _read_off(_histogram(requests, answers, keys), keys, percents)
-
-    ordinary = _histogram(requests, answers.join(crowded, "request_id", "left_anti"), keys)
+    ordinary = _histogram(requests, answers.join(crowded, "request_id", "left_anti"), keys, hot_ids)
     matched = match_summaries(
         summarise_times(pairable(access), ["request_id", *keys]), summarise_times(pairable(client), ["request_id"])
     )
@@ -62,10 +62,9 @@ def _frequent_ids(rows: DataFrame, limit: int) -> DataFrame:
     return rows.groupBy("request_id").count().where(F.col("count") > limit).select("request_id")
 
 
-def _histogram(requests: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Both sides are shuffled just for this join, which lets adaptive execution split an id hot on one side.
+def _histogram(requests: DataFrame, answers: DataFrame, keys: Sequence[str], hot_ids: Sequence[str]) -> DataFrame:
     return (
-        requests.join(answers.withColumnRenamed("ts_ms", "answer_ms"), "request_id")
+        salted_join(requests, answers.withColumnRenamed("ts_ms", "answer_ms"), "request_id", hot_ids)
         .groupBy(*keys, F.expr("answer_ms - ts_ms AS latency_ms"))
         .agg(F.expr("sum(requests * answers) AS weight"))
     )

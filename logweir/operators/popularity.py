@@ -21,12 +21,6 @@ def popular_pages(access: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return tumbling_aggregate(with_section(access), size_ms, ["site_section"], [_hits()])
 
 
-def popular_pages_in_range(access: DataFrame, start_ms: int, end_ms: int, size_ms: int = WINDOW_MS) -> DataFrame:
-    """``popular_pages`` for the windows that end in a range, reading only the events near it."""
-    near = access.where(F.col("ts_ms").between(start_ms - size_ms, end_ms))
-    return filter_time_range(popular_pages(near, size_ms), start_ms, end_ms)
-
-
 def sliding_popularity(access: DataFrame, size_ms: int = MINUTE_MS, slide_ms: int = WINDOW_MS) -> DataFrame:
     """``hits`` per section in overlapping windows. The events need ``with_event_time``."""
     return sliding_aggregate(with_section(access), size_ms, slide_ms, ["site_section"], [_hits()])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import MINUTE_MS, SECOND_MS, period_number
+from logweir.functions.times import MINUTE_MS, SECOND_MS, period_start
 from logweir.streaming.event_time import EVENT_TIME, duration
 
 
@@ -14,12 +14,16 @@ def merge_spans(
 ) -> DataFrame:
     """Merge a key's disjoint spans (``start_ms``, ``end_ms``) wherever at most ``gap_ms`` lies between them.
 
-    The ``aggregates`` must accept their own output. With ``block_ms``, spans are first merged within
-    blocks of time, in parallel, so that the task that finishes a key only sees what is left.
+    The ``aggregates`` must accept their own output. With ``block_ms``, blocks of time are merged apart, and
+    only the spans near their edges, about two per block, then meet in one task. No given span may cross
+    such an edge.
     """
     if block_ms:
-        blocked = spans.withColumn("_block", period_number(F.col("start_ms"), block_ms))
-        spans = merge_spans(blocked, [*keys, "_block"], gap_ms, aggregates)
+        block = period_start(F.col("start_ms"), block_ms)
+        merged = merge_spans(spans.withColumn("_part", block), [*keys, "_part"], gap_ms, aggregates)
+        inside = (F.col("start_ms") - gap_ms > block) & (F.col("end_ms") + gap_ms < block + block_ms)
+        sorted_out = merged.withColumn("_part", F.when(inside, F.col("start_ms")))
+        return merge_spans(sorted_out, [*keys, "_part"], gap_ms, aggregates).drop("_part")
     in_order = Window.partitionBy(*keys).orderBy("start_ms")
     after_pause = F.col("start_ms") - F.lag("end_ms").over(in_order) > gap_ms
     return (
@@ -40,7 +44,7 @@ def visitor_sessions(access: DataFrame, gap_ms: int = 30 * MINUTE_MS, tie_break:
     step = F.struct("ts_ms", tie_break, "url_path")
     periods = (
         access.where("ip IS NOT NULL AND ts_ms IS NOT NULL")
-        .groupBy("ip", period_number(F.col("ts_ms"), gap_ms))
+        .groupBy("ip", period_start(F.col("ts_ms"), gap_ms))
         .agg(
             F.min("ts_ms").alias("start_ms"),
             F.max("ts_ms").alias("end_ms"),

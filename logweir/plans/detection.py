@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.detection import evaluation, reports, scoring, upkeep
 from logweir.detection.bayes import train_naive_bayes
+from logweir.detection.features import FEATURE_SOURCES, TIMELESS_FEATURES
 from logweir.detection.growing import train_tree
 from logweir.detection.tree import Tree
-from logweir.jobs import detection
+from logweir.jobs import detection, retraining
 from logweir.plans import sql
 from logweir.plans.settings import HOURLY_CUTS, OWN_AGENT
 from logweir.sources.replay import Replay
@@ -80,12 +81,13 @@ def bayes_score_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rolling_retrain_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count flagged requests per window while each hourly delivery retrains the tree for the next."""
     recording, work = Recording(spark, sf_dir), workspace(spark, "retrain")
-    first_tree = train_tree(recording.read("labelled_requests"), detection.TIMELESS_FEATURES)
-    replay = Replay(work, HOURLY_CUTS, access=recording.read("access_events"))
-    table = ResultTable(work / "table", detection.RETRAINED_COUNTS)
+    first_tree = train_tree(recording.read("labelled_requests"), TIMELESS_FEATURES)
+    access = recording.read("access_events").select("arrived_at", "request_id", *FEATURE_SOURCES)
+    replay = Replay(work, HOURLY_CUTS, access=access)
+    table = ResultTable(work / "table", retraining.RETRAINED_COUNTS)
     for run in replay:
         with run:
-            detection.score_and_retrain(run, replay.stream("access"), first_tree, table, OWN_AGENT)
+            retraining.score_and_retrain(run, replay.stream("access"), first_tree, table, OWN_AGENT)
     return table.read().drop("window_date", "last_batch")
 
 

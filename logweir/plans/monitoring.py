@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.detection.scoring import score_requests
 from logweir.operators import monitoring
 from logweir.plans import sql
 from logweir.sources.results import ResultTables
@@ -23,8 +22,7 @@ SECTION_HEALTH_SQL = f"""
 def section_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Popularity, latency and flagged requests side by side, per site section and hour."""
     recording = Recording(spark, sf_dir)
-    scored = score_requests(recording.read("access_events"), recording.tree())
-    return monitoring.section_health(scored, recording.read("client_events"))
+    return monitoring.section_health(recording.read("access_events"), recording.read("client_events"), recording.tree())
 
 
 SECTION_ERROR_RATES_SQL = f"""

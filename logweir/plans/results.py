@@ -9,7 +9,7 @@ from logweir.plans import sql
 from logweir.plans.settings import BACKFILL_RANGE
 from logweir.sources import results
 from logweir.sources.replay import restore_dump_files
-from logweir.sources.results import MALICIOUS, POPULAR, ResultTable
+from logweir.sources.results import LATENCY, MALICIOUS, POPULAR, ResultLayout, ResultTable
 from logweir.sources.tables import Recording
 from logweir.sources.versions import save_table
 from logweir.storage import Folder, workspace
@@ -20,7 +20,8 @@ UPSERT_RESULTS_SQL = sql.upserted(sql.popular(), "popular", "site_section, windo
 def upsert_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert a recount of the events into the popularity table, leaving its other rows."""
     recording = Recording(spark, sf_dir)
-    return results.upsert_results(popularity.popular_pages(recording.read("access_events")), _popular(recording)).read()
+    table = _copy(recording, "popular", POPULAR)
+    return results.upsert_results(popularity.popular_pages(recording.read("access_events")), table).read()
 
 
 def _date_sql(text: str) -> str:
@@ -64,24 +65,50 @@ LOAD_RESULT_ROWS_SQL = sql.upserted(_JSON_ROWS, "malicious", "window_date, windo
 def load_result_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bulk-load JSON result rows over the malicious table."""
     work = workspace(spark, "load")
-    table = ResultTable(work / "table", MALICIOUS).upsert(Recording(spark, sf_dir).results("malicious"))
+    table = _copy(Recording(spark, sf_dir), "malicious", MALICIOUS)
     maintenance.load_result_rows(_dump_files(work, sf_dir, "json"), table, work / "output", numbered=True)
     return table.read()
 
 
-BACKFILL_POPULAR_RANGE_SQL = f"""
-    FROM {sql.popular()} WHERE {sql.within("window_end_ms", BACKFILL_RANGE)}
-    UNION ALL BY NAME FROM {sql.stored("popular")} WHERE NOT {sql.within("window_end_ms", BACKFILL_RANGE)}"""
+def _backfilled_sql(recomputed: str, name: str) -> str:
+    in_range = sql.within("window_end_ms", BACKFILL_RANGE)
+    return f"FROM {recomputed} WHERE {in_range} UNION ALL BY NAME FROM {sql.stored(name)} WHERE NOT {in_range}"
+
+
+BACKFILL_POPULAR_RANGE_SQL = _backfilled_sql(sql.popular(), "popular")
 
 
 def backfill_popular_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recount a time range of the popularity table from the events, removing its stale rows."""
     recording = Recording(spark, sf_dir)
-    table = _popular(recording)
+    table = _copy(recording, "popular", POPULAR)
     maintenance.backfill_popular(recording.read("access_events"), table, *BACKFILL_RANGE)
     return table.read()
 
 
+BACKFILL_LATENCY_RANGE_SQL = _backfilled_sql(sql.latency(), "latency")
+
+
+def backfill_latency_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recompute a time range of the latency table, which takes in the pairs that the stream dropped as late."""
+    recording = Recording(spark, sf_dir)
+    table = _copy(recording, "latency", LATENCY)
+    access, client = recording.read("access_events"), recording.read("client_events")
+    maintenance.backfill_latency(access, client, table, *BACKFILL_RANGE)
+    return table.read()
+
+
+BACKFILL_MALICIOUS_RANGE_SQL = _backfilled_sql(sql.malicious(), "malicious")
+
+
+def backfill_malicious_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score a time range of the malicious table anew with the supplied tree."""
+    recording = Recording(spark, sf_dir)
+    table = _copy(recording, "malicious", MALICIOUS)
+    maintenance.backfill_malicious(recording.read("access_events"), recording.tree(), table, *BACKFILL_RANGE)
+    return table.read()
+
+
 RECONCILE_POPULAR_STORED_SQL = f"""
     WITH counted AS {sql.popular()},
     kept AS (
@@ -114,8 +141,8 @@ def popular_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return save_table(rollups, workspace(spark, "rollups"), "grain")
 
 
-def _popular(recording: Recording) -> ResultTable:
-    return ResultTable(workspace(recording.spark, "popular"), POPULAR).upsert(recording.results("popular"))
+def _copy(recording: Recording, name: str, layout: ResultLayout) -> ResultTable:
+    return ResultTable(workspace(recording.spark, name), layout).upsert(recording.results(name))
 
 
 def _dump_files(work: Folder, sf_dir: str, dump_format: str) -> Folder:

@@ -84,7 +84,7 @@ WRITE_JSON_TOPIC_SQL = f"SELECT {sql.CLIENT_COLUMNS} FROM client_events"
 
 
 def write_json_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish client events likewise."""
+    """Publish client events as JSON records, and return what a consumer gets."""
     return _publish(spark, sf_dir, "client", CLIENT)
 
 

@@ -26,8 +26,8 @@ def read_event_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 LABEL_EVENT_DUMP_SQL = f"""
-    SELECT line_id, request_id, {sql.risk()} AS risk_score, (1 + {sql.random_bits("label", "line_id")} % 10)::INT AS draw,
-        (draw * risk_score > 10)::INT AS malicious
+    SELECT line_id, request_id, {sql.risk()} AS risk_score,
+        (1 + {sql.random_bits("label", "line_id")} % 10)::INT AS draw, (draw * risk_score > 10)::INT AS malicious
     FROM ({READ_EVENT_DUMP_SQL})"""
 
 
@@ -139,7 +139,7 @@ def train_tree_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same with MLlib's binned trainer."""
+    """Train a tree with MLlib's binned trainer on nine tenths of the labelled set, and return its predictions."""
     folder = workspace(spark, "binned-tree")
     return _predictions(training.train_tree_job(_samples(spark, sf_dir), folder, fit=mllib.train_binned_tree))
 
@@ -227,4 +227,5 @@ def _malicious_share(samples: DataFrame, key: str) -> DataFrame:
 def _predictions(trained: training.Trained) -> DataFrame:
     positives, accuracy = trained.evaluation
     result = {"positives": F.lit(positives).cast("bigint"), "accuracy": F.lit(accuracy).cast("double")}
-    return trained.predictions.select("sample_id", "malicious", "is_test", "probability", "prediction").withColumns(result)
+    rows = trained.predictions.select("sample_id", "malicious", "is_test", "probability", "prediction")
+    return rows.withColumns(result)

@@ -34,7 +34,8 @@ class CassandraTable:
         rows = stored.select(*(F.col(theirs).alias(ours) for ours, theirs in self._columns.items()))
         if start_ms is not None or end_ms is not None:
             rows = filter_time_range(rows, start_ms, end_ms)
-        return rows.withColumn("window_end", F.unix_millis("window_end")).withColumnRenamed("window_end", "window_end_ms")
+        in_millis = rows.withColumn("window_end", F.unix_millis("window_end"))
+        return in_millis.withColumnRenamed("window_end", "window_end_ms")
 
     def upsert(self, rows: DataFrame) -> "CassandraTable":
         timed = rows.withColumn("window_end", F.timestamp_millis("window_end_ms"))

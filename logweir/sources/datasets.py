@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.records import encode_record, json_object
+from logweir.operators.records import encode_record
 from logweir.schemas import Record
 from logweir.sources.versions import current, new_version
 from logweir.storage import Folder
@@ -40,10 +40,12 @@ class JsonDataset:
 
 
 def _indented(record: Record) -> Column:
-    """A row as an array element with one field per line."""
-    objects = (json_object(F.col(field.column).alias(field.json_name)) for field in record)
-    members = F.concat_ws(",\n        ", *(F.btrim(single, F.lit("{}")) for single in objects))
-    return F.concat(F.lit("    {\n        "), members, F.lit("\n    }"))
+    """A row of scalar fields as an array element with one field per line."""
+    members = (
+        F.concat(F.lit(f'        "{field.json_name}": '), F.btrim(F.to_json(F.array(field.column)), F.lit("[]")))
+        for field in record
+    )
+    return F.concat(F.lit("    {\n"), F.concat_ws(",\n", *members), F.lit("\n    }"))
 
 
 def _as_arrays(elements: DataFrame, file_bytes: int) -> DataFrame:

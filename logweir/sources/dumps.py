@@ -11,7 +11,6 @@ from logweir.functions.times import DUMP_TIME, log_time_millis
 from logweir.operators.frames import evaluate_once
 from logweir.operators.records import decode_records, variant_integer
 from logweir.schemas import ACCESS, Field, Record
-from logweir.sources.versions import save_table
 from logweir.storage import Folder
 
 RESULT_ROW: Record = (
@@ -87,9 +86,3 @@ def read_json_rows(folder: Folder, numbered: bool = False) -> DataFrame:
     )
     rows = decode_records(read_dump_lines(folder, numbered), RESULT_ROW, "line_text")
     return rows.withColumns(fields).withColumn("reason", reason).drop("is_object", "_no_number")
-
-
-def set_aside(lines: DataFrame, quarantine: Folder) -> DataFrame:
-    """Write the unusable lines to a table, with reason and raw text, and return the others."""
-    save_table(lines.where("reason IS NOT NULL").select("line_id", "reason", "line_text"), quarantine)
-    return lines.where("reason IS NULL").drop("reason")

@@ -128,9 +128,8 @@ class ResultTable:
         )
 
     def _publish(self, draft: OwnFolder, name: str) -> None:
-        draft.create()
         written = self._written[name]
-        written.append(draft.publish(next_version(self.folder / name)))
+        written.append(draft.create().publish(next_version(self.folder / name)))
         if len(written) > _KEPT_VERSIONS:
             written.popleft().remove()
 

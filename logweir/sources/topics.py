@@ -85,10 +85,10 @@ def read_json_topic(broker: Broker, topic: str, record: Record, streaming: bool
 
 
 def read_envelopes(broker: Broker, topic: str) -> DataFrame:
-    """A topic of envelopes as a stream. A damaged record becomes an untagged message, so it is not lost."""
+    """A topic of envelopes as a stream. What is no JSON object has only its text, as ``damaged_record``."""
+    fields = (f"IF(is_object, {name}, NULL) AS {name}" for name in columns(ENVELOPE))
     envelopes = decode_records(broker.read(topic), ENVELOPE)
-    salvaged = {"tags": F.expr("IF(is_object, tags, NULL)"), "message": F.expr("IF(is_object, message, payload)")}
-    return envelopes.withColumns(salvaged).select(*columns(ENVELOPE))
+    return envelopes.selectExpr(*fields, "IF(is_object, NULL, payload) AS damaged_record")
 
 
 def typed_rows(records: DataFrame, record: Record, keep: Iterable[str] = ()) -> DataFrame:

@@ -5,10 +5,11 @@ Overwriting a folder deletes the old contents before the new ones exist. Here ea
 killed at any time without harming its readers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from logweir.storage import Folder
 
@@ -50,5 +51,14 @@ def save_table(rows: DataFrame, folder: Folder, *partition_by: str, number: int
     return rows.sparkSession.read.schema(rows.schema).parquet(saved.path).select(*rows.columns)
 
 
-def load_table(folder: Folder, schema: str) -> DataFrame:
+def save_lines_apart(lines: DataFrame, root: Folder, outputs: Iterable[str]) -> None:
+    """Publish the ``value`` of each row as a line under ``root/<output>``, in one pass over the rows."""
+    with root.staging() as draft:
+        lines.write.partitionBy("output").text(draft.path)
+        for output in outputs:
+            (draft / f"output={output}").create().publish(next_version(root / output))
+
+
+def load_table(folder: Folder, schema: StructType | str) -> DataFrame:
+    """The ``current`` version of a Parquet table."""
     return folder.spark.read.schema(schema).parquet(current(folder).path)

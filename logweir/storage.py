@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -24,8 +25,8 @@ class Folder:
         if not self.path:
             raise ValueError("a folder needs a path")
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -45,7 +46,7 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def create(self) -> "Folder":
+    def create(self) -> Self:
         if not self.exists():
             self._files.mkdirs(self._location)
         return self
@@ -98,9 +99,6 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this process made. No other kind can be removed."""
 
-    def __truediv__(self, name: str) -> "OwnFolder":
-        return OwnFolder(self.spark, f"{self.path}/{name}")
-
     def publish(self, target: Folder) -> "OwnFolder":
         """Make the contents visible under a new path, all at once."""
         self.move_to(target)

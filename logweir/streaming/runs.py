@@ -1,6 +1,7 @@
 """Starting streaming queries from checkpoints, and seeing them through."""
 
 import logging
+import threading
 from collections import Counter
 from enum import StrEnum
 
@@ -24,6 +25,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would add a lookup to every write.
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The sessions of a hot key are merged before the shuffle.
     f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -35,6 +38,9 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
     ),
 }
 
+# A query copies the session's settings when it starts, so only one may be starting at a time.
+_starting = threading.Lock()
+
 
 class Mode(StrEnum):
     """How long a run lasts.
@@ -75,9 +81,10 @@ def run_checkpointed(
 
     trigger = {"availableNow": True} if interval_ms is None else {"processingTime": duration(interval_ms)}
     writer = sink(stream, checkpoint).outputMode(output_mode).option("checkpointLocation", checkpoint.path)
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with scoped_settings(spark, unset):
-        return writer.trigger(**trigger).start()
+    with _starting:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with scoped_settings(spark, unset):
+            return writer.trigger(**trigger).start()
 
 
 class Run:

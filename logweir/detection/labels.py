@@ -40,7 +40,7 @@ def weak_label(scored: DataFrame, key: str, seed: int = SEED) -> DataFrame:
 
 def label_counts(prefix: str = "count") -> list[Column]:
     """Aggregates ``<prefix>0`` and ``<prefix>1``: the rows labelled benign and malicious."""
-    return [F.count_if(F.col("malicious") == label).alias(f"{prefix}{label}") for label in (0, 1)]
+    return [F.count(F.when(F.col("malicious") == label, 1)).alias(f"{prefix}{label}") for label in (0, 1)]
 
 
 def mark_test_rows(samples: DataFrame, key: str, test_share: float = 0.1, seed: int = SEED) -> DataFrame:

@@ -33,13 +33,14 @@ def decode_records(rows: DataFrame, record: Record, payload: str = "payload") ->
     JSON type gives its JSON text. Any other field that is missing or mistyped is null, and the rest of the
     record is kept. Fields of type ``variant`` are left for the caller to interpret.
     """
-    # Spark's typed JSON reader calls a whole record corrupt over one mistyped field. Variants never fail.
-    types = {field.json_name: "string" if field.type == "string" else "variant" for field in record}
-    parsed = F.col("_parsed")
-    typed = {field.column: _convert(parsed[field.json_name], field.type) for field in record}
+    text, parsed = F.col(payload), F.col("_parsed")
+    typed = evaluate_once(rows, "_parsed", _parse(text, {field.json_name: field.type for field in record}))
+    # One mistyped field makes the typed reader call a whole record corrupt. Only those are read again.
+    settled = F.when(parsed[_UNREADABLE].isNull(), parsed).otherwise(_parse_leniently(text, record))
+    fields = {field.column: parsed[field.json_name] for field in record}
     return (
-        evaluate_once(rows, "_parsed", _parse(F.col(payload), types))
-        .withColumns({"is_object": _is_object(F.col(payload), parsed), **typed})
+        evaluate_once(typed, "_parsed", settled)
+        .withColumns({"is_object": _is_object(text, parsed), **fields})
         .drop("_parsed")
     )
 
@@ -73,13 +74,23 @@ def _parse(text: Column, types: Mapping[str, str]) -> Column:
     return F.from_json(text, f"{fields}, {_UNREADABLE} string", _STRICT_JSON)
 
 
+def _parse_leniently(text: Column, record: Record) -> Column:
+    def convert(parsed: Column) -> Column:
+        fields = (_convert(parsed[field.json_name], field.type).alias(field.json_name) for field in record)
+        return F.struct(*fields, parsed[_UNREADABLE].alias(_UNREADABLE))
+
+    types = {field.json_name: "string" if field.type == "string" else "variant" for field in record}
+    return F.transform(F.array(_parse(text, types)), convert)[0]
+
+
 def _is_object(text: Column, parsed: Column) -> Column:
-    # The parser stops at the end of the first object. Nothing can follow if the first "}" ends the text.
+    # The parser stops at the end of the first object. Nothing can follow if the only "}" ends the text.
     # Otherwise the text must count as exactly one element of an array, with and without a successor.
     def elements(closing: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
-    alone = (F.instr(text, "}") == F.length(text)) | ((elements("]") == 1) & (elements(",0]") == 2))
+    flat = text.endswith("}") & (F.size(F.split(text, "}", 3)) == 2)
+    alone = flat | ((elements("]") == 1) & (elements(",0]") == 2))
     return F.coalesce(parsed.isNotNull() & parsed[_UNREADABLE].isNull() & alone, F.lit(False))
 
 

@@ -27,8 +27,9 @@ def test_lines_are_matched_and_timed_once_and_shuffled_as_counts(plan):
     assert "EqualTo(log_tag,access)" in found
 
 
-def test_a_record_is_parsed_once(plan):
-    assert plan("read_json_topic").count("from_json(") == 1
+def test_a_record_is_parsed_again_only_if_it_is_faulty(plan):
+    found = plan("read_json_topic")
+    assert found.count("from_json(") == 2 and found.count("ELSE transform(array(from_json(") == 1
 
 
 def test_scoring_stays_in_the_jvm_and_walks_the_tree_once(plan):

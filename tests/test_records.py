@@ -23,7 +23,7 @@ def test_only_one_whole_object_counts(spark):
 
 
 def test_integer_fields_take_only_integers_that_fit(spark):
-    unfit = ['"7"', "7.0", "7e0", "2147483648", "1" + "0" * 50, "true", "null", "[7]", '7, "n": "x"']
+    unfit = ['"7"', '""', "7.0", "7e0", "2147483648", "1" + "0" * 50, "true", "null", "[7]", '7, "n": "x"']
     expected = {f'{{"n": {value}}}': None for value in unfit}
     expected |= {'{"n": -7}': -7, '{"n": "x", "n": 8}': 8, '{"N": 7}': None, '{"x": {"n": 7}}': None}
     assert decoded(spark, expected, "number") == expected

@@ -52,5 +52,5 @@ def has_features(names: Sequence[str]) -> Column:
 
 def feature_values(access: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``feature`` and ``feature_value`` per event and feature."""
-    values = [feature(name).cast("bigint").alias(name) for name in names]
-    return access.unpivot(list(keep), values, "feature", "feature_value")
+    entries = (part for name in names for part in (F.lit(name), feature(name).cast("bigint")))
+    return access.select(*keep, F.stack(F.lit(len(names)), *entries).alias("feature", "feature_value"))

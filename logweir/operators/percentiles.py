@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import MINUTE_MS
+from logweir.functions.times import MINUTE_MS, period_number
 from logweir.operators.frames import running, stack
-from logweir.operators.latency import latency_totals, match_summaries, pairable, summarise_times
+from logweir.operators.latency import pairable
 from logweir.operators.skew import hot_keys, salted_join
 from logweir.sources.versions import save_table
 from logweir.storage import Folder, workspace
@@ -15,10 +15,14 @@ from logweir.storage import Folder, workspace
 PERCENTS = (50, 95, 99)
 
 # An id is crowded if it has more distinct times than this in both logs. Up to here, pairing is cheaper.
-MAX_PARTNERS = 500
+MAX_PARTNERS = 250
 
-# Each counting pass narrows the range in which a percentile lies by this factor.
-_PROBES = 16
+# Each pass over crowded ids divides the length of a time step by this.
+_ZOOM = 16
+
+# Counting in whole steps puts both a pair and the percentile off by less than one, so a pair that lies
+# more steps than this from the percentile is known to be faster or slower.
+_BAND = 2
 
 
 def latency_percentiles(
@@ -31,8 +35,10 @@ def latency_percentiles(
     """Per group of requests with a pair: ``pairs`` and ``p<percent>_ms``, each an observed latency.
 
     The percentile is the latency at position ``percent * pairs / 100``, rounded up. It is read from a
-    histogram of latencies. If crowded ids would make that too large, it is searched for by counting.
+    histogram of the latencies. If crowded ids would make that too large, only the part around each
+    percentile is built, from coarse to fine. The keys must not be null.
     """
+    keys = list(keys)
     requests = pairable(access).groupBy(*keys, "request_id", "ts_ms").agg(F.count("*").alias("requests"))
     answers = pairable(client).groupBy("request_id", "ts_ms").agg(F.count("*").alias("answers"))
     hot_ids = hot_keys(access, "request_id")
@@ -44,17 +50,13 @@ def latency_percentiles(
     scratch = workspace(access.sparkSession, "percentiles")
     crowded = save_table(crowded, scratch / "crowded")
     ordinary = _histogram(requests, answers.join(crowded, "request_id", "left_anti"), keys, hot_ids)
-    matched = match_summaries(
-        summarise_times(pairable(access), ["request_id", *keys]), summarise_times(pairable(client), ["request_id"])
-    )
-    return _search(
-        matched.groupBy(*keys).agg(*latency_totals()),
+    return _zoom_in(
         save_table(ordinary, scratch / "histogram"),
         save_table(requests.join(crowded, "request_id", "left_semi"), scratch / "requests"),
         save_table(answers.join(crowded, "request_id", "left_semi"), scratch / "answers"),
         keys,
         percents,
-        scratch / "ranges",
+        scratch / "targets",
     )
 
 
@@ -62,7 +64,7 @@ def _frequent_ids(rows: DataFrame, limit: int) -> DataFrame:
     return rows.groupBy("request_id").count().where(F.col("count") > limit).select("request_id")
 
 
-def _histogram(requests: DataFrame, answers: DataFrame, keys: Sequence[str], hot_ids: Sequence[str]) -> DataFrame:
+def _histogram(requests: DataFrame, answers: DataFrame, keys: list[str], hot_ids: Sequence[str]) -> DataFrame:
     return (
         salted_join(requests, answers.withColumnRenamed("ts_ms", "answer_ms"), "request_id", hot_ids)
         .groupBy(*keys, F.expr("answer_ms - ts_ms AS latency_ms"))
@@ -70,11 +72,7 @@ def _histogram(requests: DataFrame, answers: DataFrame, keys: Sequence[str], hot
     )
 
 
-def _reaches(count: str, percent: int | str, pairs: str) -> Column:
-    return F.expr(f"CAST({count} AS decimal(19)) * 100 >= CAST({pairs} AS decimal(19)) * {percent}")
-
-
-def _read_off(histogram: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def _read_off(histogram: DataFrame, keys: list[str], percents: Sequence[int]) -> DataFrame:
     cumulative = running(histogram, "faster", "sum", "weight", keys, F.col("latency_ms"), MINUTE_MS)
     found = [
         F.min(F.when(_reaches("coalesce(faster, 0) + weight", percent, "faster_overall"), F.col("latency_ms")))
@@ -83,48 +81,77 @@ def _read_off(histogram: DataFrame, keys: Sequence[str], percents: Sequence[int]
     return cumulative.groupBy(*keys).agg(F.sum("weight").alias("pairs"), *_named(found, percents))
 
 
-def _search(
-    totals: DataFrame,
-    histogram: DataFrame,
+def _zoom_in(
+    ordinary: DataFrame,
     requests: DataFrame,
     answers: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     percents: Sequence[int],
     scratch: Folder,
 ) -> DataFrame:
-    """Narrow each percentile's range, from above ``low`` up to ``high``, until one value is left."""
-    percent = F.explode(F.lit(list(percents))).alias("percent")
-    ranges = totals.select(*keys, "pairs", percent, F.expr("min_ms - 1 AS low"), F.expr("max_ms AS high"))
-    ranges = save_table(ranges, scratch)
-    steps = f"array_distinct(transform(sequence(0, {_PROBES}), n -> low + (high - low) * n div {_PROBES}))"
-    enough = _reaches("weight", "percent", "pairs")
-    while not ranges.where("high - low > 1").isEmpty():
-        probes = ranges.withColumn("probe_ms", F.explode(F.expr(steps)))
-        counts = _count_up_to(probes.select(*keys, "probe_ms").distinct(), histogram, requests, answers, keys)
-        narrowed = (
-            probes.join(counts, [*keys, "probe_ms"])
-            .groupBy(*keys, "pairs", "percent")
-            .agg(
-                F.max(F.when(~enough, F.col("probe_ms"))).alias("low"),
-                F.min(F.when(enough, F.col("probe_ms"))).alias("high"),
-            )
-        )
-        ranges = save_table(narrowed, scratch)
-    found = [F.max(F.when(F.col("percent") == percent, F.col("high"))) for percent in percents]
-    return ranges.groupBy(*keys, "pairs").agg(*_named(found, percents))
-
-
-def _count_up_to(
-    probes: DataFrame, histogram: DataFrame, requests: DataFrame, answers: DataFrame, keys: Sequence[str]
+    """Locate each percentile among the ``ordinary`` histogram and the crowded ids' events in ever finer steps.
+
+    A *target* is one group's percentile: the latency in steps at which it lies, its ``centre``, and the
+    number of pairs that are known to be ``faster`` than the band around that.
+    """
+    times = stack(requests, answers).select(F.expr("max(ts_ms) - min(ts_ms) AS latency_ms"))
+    longest_ms = stack(ordinary, times).agg(F.max(F.abs("latency_ms"))).first()[0]
+    step_ms = _ZOOM
+    while step_ms <= longest_ms:
+        step_ms *= _ZOOM
+
+    groups = stack(ordinary, requests).select(*keys).distinct()
+    targets = groups.withColumn("percent", F.explode(F.lit(list(percents))))
+    targets = targets.selectExpr("*", "bigint(NULL) AS pairs", "0L AS centre", "0L AS faster")
+    while step_ms > 1:
+        step_ms //= _ZOOM
+        targets = save_table(_locate(_bands(targets, ordinary, requests, answers, keys, step_ms), keys), scratch)
+    found = [F.max(F.when(F.col("percent") == percent, F.col("centre"))) for percent in percents]
+    return targets.groupBy(*keys, "pairs").agg(*_named(found, percents))
+
+
+def _bands(
+    targets: DataFrame, ordinary: DataFrame, requests: DataFrame, answers: DataFrame, keys: list[str], step_ms: int
 ) -> DataFrame:
-    """Per group and probe, the ``weight`` of the pairs whose latency is at most ``probe_ms``."""
-    keys = list(keys)
-    listed = histogram.join(probes, keys).withColumn("weight", F.expr("IF(latency_ms <= probe_ms, weight, 0)"))
-    # Each request is moved to just past its deadline, where it counts the client events before it.
-    deadlines = requests.join(probes, keys).withColumn("ts_ms", F.expr("ts_ms + probe_ms + 1"))
-    timeline = running(stack(deadlines, answers), "met", "sum", "answers", ["request_id"], F.col("ts_ms"), MINUTE_MS)
-    counted = timeline.where("requests IS NOT NULL").withColumn("weight", F.expr("requests * coalesce(met, 0)"))
-    return stack(listed, counted).groupBy(*keys, "probe_ms").agg(F.sum("weight").alias("weight"))
+    """The ``weight`` of the pairs in each target's band by their latency in finer ``steps`` of ``step_ms``.
+
+    However crowded an id is, a step of its requests meets at most ``(2 * _BAND + 1) * _ZOOM`` of its answers.
+    """
+    step, coarse = (period_number(F.col("ts_ms"), length) for length in (step_ms, step_ms * _ZOOM))
+    asked = requests.groupBy(*keys, "request_id", step.alias("asked"), coarse.alias("from")).sum("requests")
+    answered = answers.groupBy("request_id", step.alias("answered"), coarse.alias("to")).sum("answers")
+    band = targets.withColumn("coarse", F.explode(F.sequence(F.col("centre") - _BAND, F.col("centre") + _BAND)))
+    paired = (
+        asked.join(band, keys)
+        .withColumn("to", F.col("from") + F.col("coarse"))
+        # The join multiplies its rows, so adaptive execution must not merge its small inputs into few tasks.
+        .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "request_id", "to")
+        .join(answered, ["request_id", "to"])
+        .withColumns({"steps": F.expr("answered - asked"), "weight": F.col("sum(requests)") * F.col("sum(answers)")})
+    )
+    latency = F.col("latency_ms")
+    in_steps = {"steps": period_number(latency, step_ms), "coarse": period_number(latency, step_ms * _ZOOM)}
+    listed = ordinary.withColumns(in_steps).join(band, [*keys, "coarse"])
+    return stack(paired, listed).groupBy(*targets.columns, "steps").agg(F.sum("weight").alias("weight"))
+
+
+def _locate(bands: DataFrame, keys: list[str]) -> DataFrame:
+    """The targets that these bands narrow down to. The very first bands hold all of a group's pairs."""
+    target = Window.partitionBy(*keys, "percent")
+    totals = {
+        "pairs": F.coalesce("pairs", F.sum("weight").over(target)),
+        "up_to": F.col("faster") + F.sum("weight").over(target.orderBy("steps")),
+    }
+    return (
+        bands.withColumns(totals)
+        .withColumn("centre", F.min(F.when(_reaches("up_to", "percent", "pairs"), F.col("steps"))).over(target))
+        .groupBy(*keys, "percent", "pairs", "centre")
+        .agg(F.expr(f"min(faster) + sum(IF(steps < centre - {_BAND}, weight, 0)) AS faster"))
+    )
+
+
+def _reaches(count: str, percent: int | str, pairs: str) -> Column:
+    return F.expr(f"CAST({count} AS decimal(19)) * 100 >= CAST({pairs} AS decimal(19)) * {percent}")
 
 
 def _named(found: list[Column], percents: Sequence[int]) -> list[Column]:

@@ -92,7 +92,7 @@ def test_unanswered_requests_keep_their_repeats(logs):
     assert rows(bounded_latency.unanswered_requests(frames, 1_000)) == expected
 
 
-@pytest.mark.parametrize("max_partners", [1_000, 10], ids=["histogram", "search"])
+@pytest.mark.parametrize("max_partners", [1_000, 10, 0], ids=["no id crowded", "one", "all"])
 def test_percentiles(logs, max_partners):
     access = logs[0].withColumn("end", window_end(F.col("ts_ms"), 60_000))
     percents = (1, 50, 99, 100)

@@ -22,7 +22,7 @@ from logweir.streaming.runs import INTERVAL_MS, Mode, Run
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+    options = parse_options(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("logweir").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"logweir {options.command}")
@@ -32,13 +32,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         command(*(_argument(parameter, options, spark, running) for parameter in parameters))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def parse_options(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="logweir", description="Web-log analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
         summary = command.__doc__.splitlines()[0]
         _declare_options(subparsers.add_parser(name, help=summary, description=command.__doc__), command)
-    return parser
+    options = parser.parse_args(argv)
+    rate_limited = any(key.lower().endswith("pertrigger") for key, _ in vars(options).get("broker_option") or ())
+    if rate_limited and vars(options).get("mode") == Mode.DRAIN:
+        parser.error("a drain closes all windows after its first micro-batch, so its source takes no rate limit")
+    return options
 
 
 def _declare_options(parser: argparse.ArgumentParser, command: Callable) -> None:

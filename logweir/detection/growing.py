@@ -101,10 +101,10 @@ def _best_splits(cells: DataFrame, features: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "value")
         .agg(F.sum("count0").cast("double").alias("count0"), F.sum("count1").cast("double").alias("count1"))
     )
-    for name, aggregate, value in (("left0", "sum", "count0"), ("left1", "sum", "count1"), ("below", "max", "value")):
-        histogram = running(histogram, name, aggregate, value, keys, order, _VALUE_BLOCK)
+    lower = {"left0": ("sum", "count0"), "left1": ("sum", "count1"), "below": ("max", "value")}
     return (
-        histogram.where("below IS NOT NULL")
+        running(histogram, keys, order, _VALUE_BLOCK, **lower)
+        .where("below IS NOT NULL")
         .selectExpr("*", "left0_overall - left0 AS right0", "left1_overall - left1 AS right1")
         .selectExpr(
             "node_id",

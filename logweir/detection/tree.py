@@ -80,10 +80,11 @@ class Tree:
         return cls.from_table(load_table(folder, NODE_SCHEMA))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return small_frame(spark, self.nodes, NODE_SCHEMA)
+        """The nodes in one partition, so that a saved tree is one file."""
+        return small_frame(spark, self.nodes, NODE_SCHEMA).coalesce(1)
 
-    def save(self, folder: Folder, number: int | None = None) -> None:
-        save_table(self.to_table(folder.spark).coalesce(1), folder, number=number)
+    def save(self, folder: Folder) -> None:
+        save_table(self.to_table(folder.spark), folder)
 
     def children(self, node: Node) -> list[Node]:
         """In the order in which they are tried."""

@@ -15,7 +15,7 @@ from logweir.operators.routing import route_by_tag
 from logweir.schemas import ACCESS, CLIENT, only
 from logweir.sources.results import ResultStore, ResultTables
 from logweir.sources.topics import Broker, read_json_topic
-from logweir.sources.versions import version_numbers
+from logweir.sources.versions import Versions
 from logweir.storage import Folder
 from logweir.streaming.runs import Run
 
@@ -54,7 +54,7 @@ def dump_to_live_scores(
     features are judged.
     """
     model = output / "model"
-    if not version_numbers(model):
+    if not Versions(model).numbers():
         train_tree_job(label_event_dump(dump, output, trusted_agent, seed, numbered), model, seed)
     malicious_access_job(run, access, Tree.load(model), table, complete_only=True)
 

@@ -16,7 +16,7 @@ from logweir.schemas import Field
 from logweir.sources.datasets import JsonDataset
 from logweir.sources.dumps import read_json_rows, read_table_dump
 from logweir.sources.results import ResultTable, latest_per_key, upsert_results
-from logweir.sources.versions import current, new_version, save_table
+from logweir.sources.versions import Versions, save_table
 from logweir.storage import Folder
 
 # A dumped row in the form that load_result_rows reads.
@@ -68,9 +68,9 @@ def export_dashboard(
 ) -> DataFrame:
     """Write the answer for each range and chart as JSON, one line per series, and return them as written."""
     answers = dashboard_response(popular, latency, malicious, ranges)
-    with new_version(output) as draft:
+    with Versions(output).new() as draft:
         answers.write.partitionBy("range_name", "chart").json(draft.path, ignoreNullFields=False)
-    return output.spark.read.json(current(output).path, answers.schema).select(*answers.columns)
+    return output.spark.read.json(Versions(output).current().path, answers.schema).select(*answers.columns)
 
 
 def _set_aside(lines: DataFrame, quarantine: Folder) -> DataFrame:

@@ -7,7 +7,7 @@ from logweir.functions.times import MINUTE_MS, WINDOW_MS
 from logweir.operators.popularity import popular_pages, sliding_popularity
 from logweir.operators.sketches import PATH_SUMMARY_SCHEMA, TRACKED_PATHS, summarise_paths, visitors_per_window
 from logweir.sources.results import POPULAR, ResultLayout, ResultStore, ResultTable, upsert_sink
-from logweir.sources.versions import load_table, save_table, version_numbers
+from logweir.sources.versions import Versions, load_table
 from logweir.storage import Folder
 from logweir.streaming.event_time import tumbling_aggregate, with_event_time
 from logweir.streaming.runs import Run
@@ -67,12 +67,13 @@ def corrected_popular_pages(run: Run, access: DataFrame, table: ResultTable, siz
 
 def track_heavy_paths(run: Run, access: DataFrame, summaries: Folder, capacity: int = TRACKED_PATHS) -> None:
     """Keep a summary of bounded size from which ``heavy_paths`` tells the most requested paths so far."""
+    versions = Versions(summaries)
 
     def fold(events: DataFrame, batch: Batch) -> None:
-        earlier = path_summary(summaries) if version_numbers(summaries) else None
+        earlier = path_summary(summaries) if versions.numbers() else None
         if earlier is None or earlier.select("last_batch").first()[0] != batch.name:
             summary = summarise_paths(events, earlier, capacity)
-            save_table(summary.withColumn("last_batch", F.lit(batch.name)), summaries)
+            versions.save(summary.withColumn("last_batch", F.lit(batch.name)))
 
     run.start("heavy-paths", access.select("url_path"), batch_sink(fold))
 

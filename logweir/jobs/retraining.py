@@ -10,8 +10,7 @@ from logweir.detection.scoring import flags_cell
 from logweir.detection.tree import Tree
 from logweir.functions.times import HOUR_MS, window_end, window_label
 from logweir.sources.results import MALICIOUS, ResultLayout, ResultTable
-from logweir.sources.versions import load_table, save_table, version, version_numbers
-from logweir.storage import Folder
+from logweir.sources.versions import Versions, load_table
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Batch, batch_sink
 
@@ -39,21 +38,21 @@ def score_and_retrain(
     The table, of layout ``RETRAINED_COUNTS``, also tells the first and last model behind each window. No
     request is dropped as late.
     """
-    models, history = run.checkpoint / "retrain-models", run.checkpoint / "retrain-cells"
-    if not version_numbers(models):
-        first_tree.save(models, 0)
+    models, history = (Versions(run.checkpoint / name) for name in ("retrain-models", "retrain-cells"))
+    if not models.numbers():
+        models.save(first_tree.to_table(run.spark), number=0)
 
     def process(events: DataFrame, batch: Batch) -> None:
         cells = _labelled_cells(events, trusted_agent, seed).withColumn("batch", F.lit(batch.number))
-        if (earlier := _latest_up_to(history, batch.number - 1)) is not None:
-            recent = _within(load_table(version(history, earlier), cells.schema), horizon_ms)
+        if (earlier := history.latest(up_to=batch.number - 1)) is not None:
+            recent = _within(load_table(history.at(earlier), cells.schema), horizon_ms)
             _retrain(recent, models, batch.number, min_rows)
             cells = cells.union(recent)
-        if not version(history, batch.number).exists():
-            save_table(cells, history, number=batch.number)
-        new = load_table(version(history, batch.number), cells.schema).where(F.col("batch") == batch.number)
-        model = _latest_up_to(models, batch.number)
-        counts = _count_flags(new, Tree.load(version(models, model)), model)
+        if not history.at(batch.number).exists():
+            history.save(cells, number=batch.number)
+        new = load_table(history.at(batch.number), cells.schema).where(F.col("batch") == batch.number)
+        model = models.latest(up_to=batch.number)
+        counts = _count_flags(new, Tree.load(models.at(model)), model)
         table.accumulate(counts, batch, requests=F.sum, flagged=F.sum, first_model=F.min, last_model=F.max)
 
     run.start("retrain", access.where("ts_ms IS NOT NULL").select("request_id", *FEATURE_SOURCES), batch_sink(process))
@@ -72,12 +71,12 @@ def _within(cells: DataFrame, horizon_ms: int) -> DataFrame:
     return cells.where(F.col("window_end_ms") > newest_ms - horizon_ms)
 
 
-def _retrain(recent: DataFrame, models: Folder, number: int, min_rows: int) -> None:
+def _retrain(recent: DataFrame, models: Versions, number: int, min_rows: int) -> None:
     complete = recent.dropna(subset=list(TIMELESS_FEATURES))
-    if not version(models, number).exists() and not complete.isEmpty():
+    if not models.at(number).exists() and not complete.isEmpty():
         tree = fit_cells(complete, TIMELESS_FEATURES)
         if tree.training_rows >= min_rows:
-            tree.save(models, number)
+            models.save(tree.to_table(recent.sparkSession), number=number)
 
 
 def _count_flags(cells: DataFrame, tree: Tree, model: int) -> DataFrame:
@@ -88,7 +87,3 @@ def _count_flags(cells: DataFrame, tree: Tree, model: int) -> DataFrame:
         F.lit(model).alias("first_model"),
         F.lit(model).alias("last_model"),
     )
-
-
-def _latest_up_to(folder: Folder, limit: int) -> int | None:
-    return max((number for number in version_numbers(folder) if number <= limit), default=None)

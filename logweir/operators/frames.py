@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import without
 
+# Each aggregate, and how to combine two of its results of which either may be null.
+_FOLDS = {
+    "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
 
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row.
@@ -46,39 +53,29 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def running(
-    rows: DataFrame, name: str, aggregate: str, value: str, keys: Sequence[str], order: Column, block: int
-) -> DataFrame:
-    """Add the ``sum``, ``min`` or ``max`` of ``value`` over the group's rows of lower ``order``; null if none.
+def running(rows: DataFrame, keys: Sequence[str], order: Column, block: int, **figures: tuple[str, str]) -> DataFrame:
+    """Add figures like ``name=("sum", column)`` over the group's rows of lower ``order``; null if there is none.
 
-    The figure for the whole group is added too, as ``<name>_overall``. A plain window would sort a whole
-    group in one task, so each stretch of ``block`` order values is scanned apart and only their totals meet.
+    The aggregates are ``sum``, ``min`` and ``max``, and ``<name>_overall`` covers the whole group. A plain
+    window would sort a whole group in one task, so each stretch of ``block`` order values is scanned apart,
+    and only their totals meet.
     """
-    fold = {"sum": F.sum, "min": F.min, "max": F.max}[aggregate]
     lower = (Window.unboundedPreceding, -1)
-    blocked = rows.withColumn("_block", order - F.pmod(order, F.lit(block)))
     group = Window.partitionBy(*keys)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(fold(value).alias("_total"))
-        .select(
-            *keys,
-            "_block",
-            fold("_total").over(group.orderBy("_block").rangeBetween(*lower)).alias("_carried"),
-            fold("_total").over(group).alias(f"{name}_overall"),
-        )
-    )
-    inside = fold(value).over(Window.partitionBy(*keys, "_block").orderBy(order).rangeBetween(*lower))
-    combined = {
-        "sum": "coalesce(_inside + _carried, _inside, _carried)",
-        "min": "least(_inside, _carried)",
-        "max": "greatest(_inside, _carried)",
-    }[aggregate]
-    return (
-        blocked.withColumn("_inside", inside)
-        .join(carried, [*keys, "_block"])
-        .select(*rows.columns, F.expr(combined).alias(name), f"{name}_overall")
-    )
+    earlier_blocks = group.orderBy("_block").rangeBetween(*lower)
+    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(order).rangeBetween(*lower)
+    totals, carried, inside, combined = [], {}, {}, {}
+    for name, (aggregate, column) in figures.items():
+        fold, combine = _FOLDS[aggregate]
+        totals.append(fold(column).alias(name))
+        carried |= {f"_{name}": fold(name).over(earlier_blocks), f"{name}_overall": fold(name).over(group)}
+        inside[name] = fold(column).over(earlier_rows)
+        combined[name] = combine(F.col(name), F.col(f"_{name}"))
+
+    blocked = rows.withColumn("_block", order - F.pmod(order, F.lit(block)))
+    per_block = blocked.groupBy(*keys, "_block").agg(*totals).withColumns(carried).drop(*figures)
+    joined = blocked.withColumns(inside).join(per_block, [*keys, "_block"]).withColumns(combined)
+    return joined.select(*rows.columns, *figures, *(f"{name}_overall" for name in figures))
 
 
 @contextmanager

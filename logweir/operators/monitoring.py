@@ -24,6 +24,7 @@ from logweir.operators.latency import latency_totals, match_summaries, mean_late
 from logweir.operators.parsing import with_line_time
 from logweir.operators.popularity import with_section
 from logweir.operators.skew import hot_keys, look_up
+from logweir.session import small_frame
 from logweir.streaming.event_time import DELAY_MS
 
 CANDIDATE_DELAYS_S = (0, 5, 15, 30, 60, 300, 1800)
@@ -46,25 +47,27 @@ def section_health(access: DataFrame, client: DataFrame, tree: Tree) -> DataFram
 
 def section_error_rates(access: DataFrame) -> DataFrame:
     """Requests, errors and bytes at three grains: per section and ``method``, per ``section`` and for ``all``."""
+    # A rollup of nothing has no rows, so one of no weight keeps the grand total there.
+    blank = small_frame(access.sparkSession, [(0,)], "weight int")
     totals = (
-        with_section(access)
+        stack(with_section(access).withColumn("weight", F.lit(1)), blank)
         .rollup("site_section", "http_method")
         .agg(
             F.expr("CASE grouping_id() WHEN 0 THEN 'method' WHEN 1 THEN 'section' ELSE 'all' END AS grain"),
-            F.count("*").alias("requests"),
+            F.sum("weight").alias("requests"),
             F.count_if(F.col("http_code").between(400, 499)).alias("client_errors"),
             F.count_if(F.col("http_code").between(500, 599)).alias("server_errors"),
             F.sum("body_bytes").alias("total_bytes"),
         )
     )
-    return totals.selectExpr(
+    return totals.where("requests > 0 OR grain = 'all'").selectExpr(
         "grain",
         "site_section",
         "http_method",
         "requests",
         "client_errors",
         "server_errors",
-        "(client_errors + server_errors) / requests AS error_share",
+        "try_divide(client_errors + server_errors, requests) AS error_share",
         "coalesce(total_bytes, 0) AS total_bytes",
     )
 
@@ -91,7 +94,7 @@ def result_outages(results: Mapping[str, DataFrame], size_ms: int = WINDOW_MS) -
     """The stretches of windows, between its first and its last, for which each named table has no row."""
     named = (rows.select(F.lit(name).alias("result_name"), "window_end_ms") for name, rows in results.items())
     ends = stack(*named).distinct()
-    steps = running(ends, "previous_ms", "max", "window_end_ms", ["result_name"], F.col("window_end_ms"), DAY_MS)
+    steps = running(ends, ["result_name"], F.col("window_end_ms"), DAY_MS, previous_ms=("max", "window_end_ms"))
     return steps.where(f"window_end_ms - previous_ms > {size_ms}").selectExpr(
         "result_name",
         f"previous_ms + {size_ms} AS first_missing_ms",
@@ -173,7 +176,7 @@ def _closing_times(timed: DataFrame, delays_s: Sequence[int], size_ms: int) -> D
         .groupBy("instant_ms")
         .agg(F.min(F.when(F.col("position") == 0, F.col("seen"))).alias("seen"))
     )
-    reached = running(instants, "seen_later", "min", "seen", [], -F.col("instant_ms"), DAY_MS)
+    reached = running(instants, [], -F.col("instant_ms"), DAY_MS, seen_later=("min", "seen"))
     return (
         reached.withColumn("delay", F.explode(F.lit(list(delays_s))))
         .withColumn("window_end_ms", F.col("instant_ms") - F.col("delay").cast("bigint") * SECOND_MS)

@@ -73,7 +73,7 @@ def _histogram(requests: DataFrame, answers: DataFrame, keys: list[str], hot_ids
 
 
 def _read_off(histogram: DataFrame, keys: list[str], percents: Sequence[int]) -> DataFrame:
-    cumulative = running(histogram, "faster", "sum", "weight", keys, F.col("latency_ms"), MINUTE_MS)
+    cumulative = running(histogram, keys, F.col("latency_ms"), MINUTE_MS, faster=("sum", "weight"))
     found = [
         F.min(F.when(_reaches("coalesce(faster, 0) + weight", percent, "faster_overall"), F.col("latency_ms")))
         for percent in percents

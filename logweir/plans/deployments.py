@@ -9,7 +9,7 @@ from logweir.operators.series import chart_points
 from logweir.plans import sql
 from logweir.plans.settings import OWN_AGENT, TRAFFIC_RANGE
 from logweir.sources.logfiles import read_collected_logs
-from logweir.sources.replay import restore_dump_files, restore_log_files
+from logweir.sources.replay import restore_collected_logs, restore_dump_files
 from logweir.sources.results import MALICIOUS, ResultTable, ResultTables
 from logweir.sources.tables import Recording
 from logweir.sources.topics import FolderBroker
@@ -44,7 +44,7 @@ LOGS_TO_RESULTS_SQL = f"""
 def logs_to_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From both kinds of log file, parsed by layout, to the contents of all three result tables."""
     recording, work = Recording(spark, sf_dir), workspace(spark, "logs-to-results")
-    logs = restore_log_files(recording.read("log_lines"), work / "logs", by_origin=True)
+    logs = restore_collected_logs(recording.read("log_lines"), work / "logs")
     broker, tables = FolderBroker(work / "topics"), ResultTables.under(work / "results")
     with Run(work / "checkpoint") as run:
         deployments.logs_to_results(run, read_collected_logs(logs), broker, recording.tree(), tables)

@@ -9,7 +9,7 @@ from logweir.operators.frames import stack
 from logweir.plans import sql
 from logweir.schemas import ACCESS, ACCESS_TEXT, CLIENT, ENVELOPE, Record, only, with_ids
 from logweir.sources import logfiles
-from logweir.sources.replay import restore_log_files
+from logweir.sources.replay import restore_collected_logs, restore_log_files
 from logweir.sources.tables import Recording
 from logweir.sources.topics import FolderBroker, read_json_topic, typed_rows
 from logweir.storage import Folder, workspace
@@ -21,7 +21,7 @@ READ_LOG_LINES_SQL = "SELECT [log_tag] AS tags, line_text AS message, file_path,
 def read_log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The servers' log files, restored from the recording, as envelopes."""
     lines = Recording(spark, sf_dir).read("log_lines")
-    logs = restore_log_files(lines, workspace(spark, "logs"), by_origin=True)
+    logs = restore_collected_logs(lines, workspace(spark, "logs"))
     return logfiles.read_collected_logs(logs, streaming=False).drop("shipped_at", "envelope_version")
 
 
@@ -33,7 +33,7 @@ SHIP_RAW_LOGS_SQL = """
 def ship_raw_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ship every line of the servers' log files, wrapped in an envelope, to the raw topic of its log."""
     work = workspace(spark, "ship")
-    logs = restore_log_files(Recording(spark, sf_dir).read("log_lines"), work / "logs", by_origin=True)
+    logs = restore_collected_logs(Recording(spark, sf_dir).read("log_lines"), work / "logs")
     broker, topics = FolderBroker(work / "topics"), {"access": "access", "client": "client"}
     with Run(work / "checkpoint") as run:
         ingestion.route_envelopes(run, logfiles.read_collected_logs(logs), broker, topics)

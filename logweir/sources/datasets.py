@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators.records import encode_record
 from logweir.schemas import Record
-from logweir.sources.versions import current, new_version
+from logweir.sources.versions import Versions
 from logweir.storage import Folder
 
 # An array cannot be split, so one task holds each file in memory, both to write it and to read it.
@@ -19,12 +19,12 @@ class JsonDataset:
     """A folder of files with one JSON object per line or, with ``arrays``, one indented JSON array each."""
 
     def __init__(self, folder: Folder, record: Record, arrays: bool = False):
-        self.folder = folder
+        self.versions = Versions(folder)
         self.record = record
         self.arrays = arrays
 
     def save(self, rows: DataFrame, file_bytes: int = ARRAY_FILE_BYTES) -> "JsonDataset":
-        with new_version(self.folder) as draft:
+        with self.versions.new() as draft:
             if self.arrays:
                 documents = _as_arrays(rows.select(_indented(self.record)), file_bytes)
                 documents.write.option("maxRecordsPerFile", 1).text(draft.path)
@@ -35,7 +35,8 @@ class JsonDataset:
     def load(self) -> DataFrame:
         """The rows under their column names. A damaged file fails the read rather than losing its rows."""
         schema = ", ".join(f"`{field.json_name}` {field.type}" for field in self.record)
-        rows = self.folder.spark.read.json(current(self.folder).path, schema, multiLine=self.arrays, mode="FAILFAST")
+        files = self.versions.current()
+        rows = files.spark.read.json(files.path, schema, multiLine=self.arrays, mode="FAILFAST")
         return rows.toDF(*(field.column for field in self.record))
 
 

@@ -24,6 +24,9 @@ def read_collected_logs(root: Folder, streaming: bool = True) -> DataFrame:
     The folders name their origin: ``log_tag=access/host_name=web-1/file_path=%2Fvar%2Flog%2Faccess.log/``.
     A filter on the tags skips the other logs' files unread.
     """
+    if not streaming and not root.names():
+        # With no folder to take them from, Spark would look for the origin's columns in the text.
+        return read_log_lines(root, "", streaming=False)
     reader = root.spark.readStream if streaming else root.spark.read
     lines = reader.schema(", ".join(f"{name} string" for name in ("value", *ORIGIN))).text(root.path)
     return _wrap(lines, *(F.coalesce(name, F.lit("")) for name in ORIGIN))

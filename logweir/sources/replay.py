@@ -10,10 +10,16 @@ from logweir.storage import Folder
 from logweir.streaming.runs import Mode, Run
 
 
-def restore_log_files(lines: DataFrame, folder: Folder, by_origin: bool = False) -> Folder:
-    """Write lines back to text files: plain ones, or the layout of ``read_collected_logs``."""
-    origin = ORIGIN if by_origin else ()
-    lines.select(*origin, "line_text").write.partitionBy(*origin).text(folder.path)
+def restore_log_files(lines: DataFrame, folder: Folder) -> Folder:
+    """Write the lines of one log back to plain text files."""
+    lines.select("line_text").write.text(folder.path)
+    return folder
+
+
+def restore_collected_logs(lines: DataFrame, folder: Folder) -> Folder:
+    """Write lines back, in order, to text files per log, host and path, as ``read_collected_logs`` reads them."""
+    ordered = lines.hint("rebalance", *ORIGIN).sortWithinPartitions(*ORIGIN, "line_id")
+    ordered.select(*ORIGIN, "line_text").write.partitionBy(*ORIGIN).text(folder.path)
     return folder
 
 

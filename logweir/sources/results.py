@@ -1,17 +1,18 @@
 """Keyed tables of results per window."""
 
-from collections import defaultdict, deque
 from collections.abc import Callable
+from functools import cache
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.functions.times import DAY_MS, HOUR_MS, period_number
 from logweir.operators.series import filter_time_range
 from logweir.sources.cassandra import CassandraTable
-from logweir.sources.versions import next_version, version, version_numbers
-from logweir.storage import Folder, OwnFolder
+from logweir.sources.versions import Versions
+from logweir.storage import Folder
 from logweir.streaming.sinks import Batch, Sink, batch_sink
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -19,9 +20,6 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _CASSANDRA_SCHEME = "cassandra://"
 _PERIOD_MS = {"epoch_day": DAY_MS, "epoch_hour": HOUR_MS}
 
-# How many of its own versions of a period a writer keeps, so that running reads can finish.
-_KEPT_VERSIONS = 10
-
 
 class ResultLayout(NamedTuple):
     keys: tuple[str, ...]
@@ -60,11 +58,12 @@ class ResultTable:
     def __init__(self, folder: Folder, layout: ResultLayout, period: Literal["day", "hour"] = "day"):
         self.folder = folder
         self.layout = layout
+        self._schema = StructType.fromDDL(layout.schema)
         existing = folder.names()
         self._period = existing[0].partition("=")[0] if existing else f"epoch_{period}"
         if self._period not in _PERIOD_MS:
             raise ValueError(f"{folder.path} is not a result table laid out by day or hour")
-        self._written: dict[str, deque[OwnFolder]] = defaultdict(deque)
+        self._versions = cache(lambda name: Versions(folder / name))
 
     def read(self, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
         """All rows, or those whose window ends in a range, for which only the range's files are opened."""
@@ -112,11 +111,11 @@ class ResultTable:
                 overlap = {name: new / name for name in touched if name in stored}
                 self._write(merge(self._scan(stored), self._scan(overlap)), merged)
             for name in sorted({*touched, *stored}):
-                self._publish((merged if name in stored else new) / name, name)
+                self._versions(name).publish((merged if name in stored else new) / name)
         return self
 
     def _write(self, rows: DataFrame, target: Folder) -> None:
-        typed = (F.col(name).cast(type_name) for name, type_name in map(str.split, self.layout.schema.split(",")))
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
         period = period_number(F.col("window_end_ms"), _PERIOD_MS[self._period]).alias(self._period)
         (
             rows.select(*typed, period)
@@ -127,22 +126,16 @@ class ResultTable:
             .parquet(target.path)
         )
 
-    def _publish(self, draft: OwnFolder, name: str) -> None:
-        written = self._written[name]
-        written.append(draft.create().publish(next_version(self.folder / name)))
-        if len(written) > _KEPT_VERSIONS:
-            written.popleft().remove()
-
     def _overlapping(self, start_ms: int, end_ms: int) -> list[str]:
         first, last = (ms // _PERIOD_MS[self._period] for ms in (start_ms, end_ms))
         return [name for name in self.folder.names() if first <= int(name.partition("=")[2]) <= last]
 
     def _stored(self, names: list[str]) -> dict[str, Folder]:
-        numbers = {name: version_numbers(self.folder / name) for name in names}
-        return {name: version(self.folder / name, found[-1]) for name, found in numbers.items() if found}
+        latest = {name: self._versions(name).latest() for name in names}
+        return {name: self._versions(name).at(number) for name, number in latest.items() if number}
 
     def _scan(self, periods: dict[str, Folder]) -> DataFrame:
-        return self.folder.spark.read.schema(self.layout.schema).parquet(*(at.path for at in periods.values()))
+        return self.folder.spark.read.schema(self._schema).parquet(*(at.path for at in periods.values()))
 
 
 class ResultTables(NamedTuple):

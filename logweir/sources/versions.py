@@ -5,50 +5,74 @@ Overwriting a folder deletes the old contents before the new ones exist. Here ea
 killed at any time without harming its readers.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logweir.storage import Folder
+from logweir.storage import Folder, OwnFolder
+
+# How many of its own versions a long-running writer keeps, so that running reads can finish.
+KEPT_VERSIONS = 10
 
 _PREFIX = "version="
 
 
-def version(folder: Folder, number: int) -> Folder:
-    return folder / f"{_PREFIX}{number:010d}"
+class Versions:
+    """The versions of one folder. An instance never removes any that it did not publish itself."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._published: deque[OwnFolder] = deque()
 
+    def numbers(self) -> list[int]:
+        """Oldest first."""
+        return [int(name.removeprefix(_PREFIX)) for name in self.folder.names() if name.startswith(_PREFIX)]
 
-def version_numbers(folder: Folder) -> list[int]:
-    """The published versions, oldest first."""
-    return [int(name.removeprefix(_PREFIX)) for name in folder.names() if name.startswith(_PREFIX)]
+    def latest(self, up_to: float = float("inf")) -> int | None:
+        return max((number for number in self.numbers() if number <= up_to), default=None)
 
+    def at(self, number: int) -> Folder:
+        return self.folder / f"{_PREFIX}{number:010d}"
 
-def next_version(folder: Folder) -> Folder:
-    return version(folder, max(version_numbers(folder), default=0) + 1)
+    def current(self) -> Folder:
+        """The latest version, or the folder itself if another tool filled it directly."""
+        number = self.latest()
+        return self.folder if number is None else self.at(number)
 
+    def publish(self, draft: OwnFolder, number: int | None = None) -> Folder:
+        """Make a draft, which is empty if nothing was written to it, the next version or the given one."""
+        target = self.at((self.latest() or 0) + 1 if number is None else number)
+        self._published.append(draft.create().publish(target))
+        if len(self._published) > KEPT_VERSIONS:
+            self._published.popleft().remove()
+        return target
 
-def current(folder: Folder) -> Folder:
-    """The latest version, or the folder itself if another tool filled it directly."""
-    numbers = version_numbers(folder)
-    return version(folder, numbers[-1]) if numbers else folder
+    @contextmanager
+    def new(self) -> Iterator[Folder]:
+        """A place to write to, which becomes the next version if the block succeeds."""
+        with self.folder.staging() as draft:
+            yield draft
+            self.publish(draft)
 
+    def save(self, rows: DataFrame, *partition_by: str, number: int | None = None) -> DataFrame:
+        """Publish the rows as a Parquet table, and return them as read from there."""
+        with self.folder.staging() as draft:
+            rows.write.parquet(draft.path, partitionBy=list(partition_by) or None)
+            saved = self.publish(draft, number)
+        return self.folder.spark.read.schema(rows.schema).parquet(saved.path).select(*rows.columns)
 
-@contextmanager
-def new_version(folder: Folder, number: int | None = None) -> Iterator[Folder]:
-    """A place to write to, which becomes the next version, or the given one, if the block succeeds."""
-    with folder.staging() as draft:
-        yield draft
-        draft.publish(next_version(folder) if number is None else version(folder, number))
 
+def save_table(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
+    """Publish the rows as the folder's next version, and return them as read from there."""
+    return Versions(folder).save(rows, *partition_by)
 
-def save_table(rows: DataFrame, folder: Folder, *partition_by: str, number: int | None = None) -> DataFrame:
-    """Publish the rows as a Parquet table, and return them as read from there."""
-    with new_version(folder, number) as draft:
-        rows.write.parquet(draft.path, partitionBy=list(partition_by) or None)
-    saved = current(folder) if number is None else version(folder, number)
-    return rows.sparkSession.read.schema(rows.schema).parquet(saved.path).select(*rows.columns)
+
+def load_table(folder: Folder, schema: StructType | str) -> DataFrame:
+    """The current version of a Parquet table."""
+    return folder.spark.read.schema(schema).parquet(Versions(folder).current().path)
 
 
 def save_lines_apart(lines: DataFrame, root: Folder, outputs: Iterable[str]) -> None:
@@ -56,9 +80,4 @@ def save_lines_apart(lines: DataFrame, root: Folder, outputs: Iterable[str]) ->
     with root.staging() as draft:
         lines.write.partitionBy("output").text(draft.path)
         for output in outputs:
-            (draft / f"output={output}").create().publish(next_version(root / output))
-
-
-def load_table(folder: Folder, schema: StructType | str) -> DataFrame:
-    """The ``current`` version of a Parquet table."""
-    return folder.spark.read.schema(schema).parquet(current(folder).path)
+            Versions(root / output).publish(draft / f"output={output}")

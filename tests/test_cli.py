@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from logweir.cli import build_parser, main
+from logweir.cli import main, parse_options
 from logweir.commands import COMMANDS
 from logweir.detection.pmml import tree_to_pmml
 from logweir.sources.results import ResultTables
@@ -68,14 +68,21 @@ def assert_dashboard_is_filled(work) -> None:
 @pytest.mark.parametrize("command", COMMANDS)
 def test_missing_arguments_are_refused(command, capsys):
     with pytest.raises(SystemExit):
-        build_parser().parse_args([command])
+        parse_options([command])
     assert "the following arguments are required" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize("wrong", [["--start-ms", "1.5"], ["--end-ms", "now"], ["--store", " "], ["--chart", "pie"]])
 def test_malformed_arguments_are_refused(wrong):
     with pytest.raises(SystemExit):
-        build_parser().parse_args([*f"series --store results --chart popular {RANGE}".split(), *wrong])
+        parse_options([*f"series --store results --chart popular {RANGE}".split(), *wrong])
+
+
+def test_a_rate_limited_drain_is_refused():
+    line = "popular --broker b --checkpoint c --source s --store r --broker-option maxFilesPerTrigger=1 --mode"
+    assert parse_options([*line.split(), "live"]).broker_option == [("maxFilesPerTrigger", "1")]
+    with pytest.raises(SystemExit):
+        parse_options([*line.split(), "drain"])
 
 
 def test_one_application_per_job(work, logs, logweir, drain):

@@ -19,7 +19,7 @@ from tests.builders import T0, access_frame, request, rows
 def test_running_figures_carry_over_blocks(spark, aggregate, fold):
     chance = random.Random(3)
     points = [(position, chance.randrange(-50, 50)) for position in sorted(chance.sample(range(-500, 500), 60))]
-    found = running(small_frame(spark, points, "at int, value int"), "before", aggregate, "value", [], F.col("at"), 40)
+    found = running(small_frame(spark, points, "at int, value int"), [], F.col("at"), 40, before=(aggregate, "value"))
     *before, overall = None, *accumulate((value for _, value in points), fold)
     assert [row[2:] for row in rows(found)] == [(figure, overall) for figure in before]
 
@@ -99,6 +99,10 @@ def test_filled_series_cover_the_whole_windows_of_a_range(spark):
     assert rows(filled) == [("a", T0, 2, 1), ("a", T0 + 15_000, 2, 0), ("c", T0, 1, 0), ("c", T0 + 15_000, 1, 2)]
 
 
+def test_error_rates_of_nothing_still_have_a_total(spark):
+    assert rows(monitoring.section_error_rates(access_frame(spark, []))) == [("all", None, None, 0, 0, 0, None, 0)]
+
+
 def test_an_outage_over_several_days_is_one_gap(spark):
     stored = small_frame(spark, [("a", end, None) for end in (T0 - 15_000, T0, T0 + 2 * DAY_MS)], POPULAR.schema)
     assert rows(monitoring.result_outages({"t": stored})) == [("t", T0 + 15_000, T0 + 2 * DAY_MS - 15_000, 11_519)]

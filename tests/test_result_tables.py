@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from logweir.functions.times import DAY_MS, HOUR_MS
 from logweir.jobs import maintenance
 from logweir.session import small_frame
-from logweir.sources import results
 from logweir.sources.cassandra import CassandraTable
 from logweir.sources.results import MALICIOUS, POPULAR, ResultLayout, ResultTable, open_results, upsert_results
-from logweir.sources.versions import load_table, version_numbers
+from logweir.sources.versions import Versions, load_table
 from logweir.storage import OwnFolder
 from logweir.streaming.sinks import Batch
 from tests.builders import T0, access_frame, request, rows, write_lines
@@ -28,7 +27,7 @@ def table(work, counts) -> ResultTable:
 
 
 def versions(table: ResultTable) -> list[list[int]]:
-    return [version_numbers(table.folder / name) for name in table.folder.names()]
+    return [Versions(table.folder / name).numbers() for name in table.folder.names()]
 
 
 def test_an_absent_table_is_empty(work, counts):
@@ -68,7 +67,7 @@ def test_a_foreign_folder_is_refused(work):
 
 
 def test_a_writer_removes_only_its_own_old_versions(table, counts, monkeypatch):
-    monkeypatch.setattr(results, "_KEPT_VERSIONS", 2)
+    monkeypatch.setattr("logweir.sources.versions.KEPT_VERSIONS", 2)
     successor = ResultTable(table.folder, POPULAR)
     for hits in range(3):
         successor.upsert(counts(("a", T0, hits)))

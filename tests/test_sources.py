@@ -12,9 +12,9 @@ from logweir.session import scoped_settings, small_frame
 from logweir.sources.datasets import JsonDataset
 from logweir.sources.dumps import read_dump_lines, read_event_dump
 from logweir.sources.logfiles import read_collected_logs, read_log_lines
-from logweir.sources.replay import restore_dump_files, restore_log_files
+from logweir.sources.replay import restore_collected_logs, restore_dump_files
 from logweir.sources.topics import FolderBroker, KafkaBroker, declare_json_table, open_broker, preview, read_json_topic
-from logweir.sources.versions import current
+from logweir.sources.versions import Versions
 from tests.builders import request, rows, sample_frame, texts, write_lines
 
 
@@ -31,10 +31,15 @@ def test_log_lines_become_envelopes(work):
 def test_collected_logs_keep_awkward_origins(spark, work):
     lines = [("access", "007", r"C:\logs\a b=%2F*.log", "x"), ("client", "", "/var/lög/_c", ""), ("", "h", "", " ")]
     table = small_frame(spark, lines, "log_tag string, host_name string, file_path string, line_text string")
-    envelopes = read_collected_logs(restore_log_files(table, work / "logs", by_origin=True), streaming=False)
+    logs = restore_collected_logs(table.selectExpr("*", "1 AS line_id"), work / "logs")
+    envelopes = read_collected_logs(logs, streaming=False)
     assert rows(envelopes.selectExpr("tags[0]", "host_name", "file_path", "message")) == sorted(lines)
 
 
+def test_no_collected_logs_are_no_lines(work):
+    assert rows(read_collected_logs(work, streaming=False)) == []
+
+
 def test_line_positions_keep_their_order_when_files_are_split(spark, work):
     write_lines(work, "b.txt", [str(number) for number in range(300, 400)])
     write_lines(work, "a.txt", [str(number) for number in range(300)])
@@ -64,7 +69,7 @@ def test_datasets_come_back_unchanged(spark, work, arrays):
 
 def test_each_array_file_is_plain_indented_json_of_bounded_size(spark, work):
     JsonDataset(work, SAMPLE, arrays=True).save(sample_frame(spark, [request()] * 30).coalesce(1), file_bytes=2_000)
-    documents = [path.read_text() for path in Path(current(work).path).glob("part-*")]
+    documents = [path.read_text() for path in Path(Versions(work).current().path).glob("part-*")]
     assert all(len(text) < 2_500 and text == json.dumps(json.loads(text), indent=4) + "\n" for text in documents)
     assert sum(len(json.loads(text)) for text in documents) == 30
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from logweir.session import scoped_settings
-from logweir.sources.versions import current, load_table, new_version, save_table, version_numbers
+from logweir.sources.versions import Versions, load_table, save_table
 from logweir.storage import workspace
 from tests.builders import rows
 
@@ -39,11 +39,10 @@ def test_a_new_version_leaves_readers_of_the_old_one_alone(spark, work):
 
 
 def test_a_failed_write_leaves_no_trace(spark, work):
-    with pytest.raises(RuntimeError), new_version(work) as draft:
+    with pytest.raises(RuntimeError), Versions(work).new() as draft:
         spark.range(1).write.parquet(draft.path)
         raise RuntimeError
-    assert version_numbers(work) == []
-    assert current(work) is work
+    assert Versions(work).current() is work
     assert list(Path(work.path).iterdir()) == []
 
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir.jobs import detection, ingestion, latency, popularity, retraining
-from logweir.schemas import ACCESS
-from logweir.sources.logfiles import read_log_lines
+from logweir.schemas import ACCESS, ENVELOPE
+from logweir.sources.logfiles import read_collected_logs, read_log_lines
 from logweir.sources.results import LATENCY, POPULAR, ResultTable
 from logweir.sources.topics import FolderBroker, read_json_topic, write_json_topic
 from logweir.storage import Folder, OwnFolder
@@ -69,6 +69,12 @@ def crashing_step(step, monkeypatch) -> Callable:
     return crash
 
 
+def wait_until(condition: Callable[[], object]) -> None:
+    deadline = time.monotonic() + 120
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.2)
+
+
 def remembered_ids(work: Folder, query: str, **options: str) -> set[str]:
     state = work.spark.read.format("statestore").load((work / "checkpoint" / query).path, **options)
     return {row.key.asDict().get("request_id") or row.value.request_id for row in state.collect()}
@@ -279,13 +285,23 @@ def test_a_live_run_follows_its_input(work, access, client):
         latency.latency_job(run, access.stream(), client.stream(), table)
         access.deliver(request("a", 0), request("b", 60_000))
         client.deliver(answer("a", 7), answer("b", 60_001))
-        deadline = time.monotonic() + 120
-        while table.read().isEmpty() and time.monotonic() < deadline:
-            time.sleep(0.2)
+        wait_until(lambda: table.read().count())
         run.stop()
     assert rows(table.read(), "window_end_ms", "max_ms") == [(T0 + 15_000, 7)]
 
 
+def test_shipping_can_start_before_the_first_file_is_there(work):
+    broker, logs = FolderBroker(work / "topics"), (work / "logs").create()
+    with Run(work / "checkpoint", Mode.LIVE, interval_ms=200) as run:
+        ingestion.route_envelopes(run, read_collected_logs(logs), broker, {"access": "raw"})
+        run.queries["routes"].processAllAvailable()
+        write_lines(logs, "log_tag=access/host_name=web-1/file_path=a.log/part", ["line"])
+        wait_until(lambda: (work / "topics" / "raw").names())
+        run.stop()
+    shipped = read_json_topic(broker, "raw", ENVELOPE, streaming=False)
+    assert rows(shipped, "host_name", "message") == [("web-1", "line")]
+
+
 def test_one_failing_query_stops_the_others(work, access):
     def fail(*_) -> None:
         raise OSError("made-up crash")

@@ -1,7 +1,8 @@
 """MLlib's classifiers on the same features: a binned tree, and four more kinds of naive Bayes."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +65,13 @@ def compare_classifiers(samples: DataFrame, key: str, seed: int = SEED) -> DataF
     cells = marked.groupBy("is_test", "malicious", *codes).agg(F.count("*").alias("weight"))
     tokens = F.array(*(F.concat_ws("=", F.lit(name), name) for name in BAYES_FEATURES))
     cells = save_table(cells, scratch / "cells").withColumn("tokens", tokens)
-    vocabulary = CountVectorizer(inputCol="tokens", outputCol="indicators").fit(cells.where("NOT is_test"))
-    cells = VectorAssembler(inputCols=list(BAYES_FEATURES), outputCol="numbers").transform(vocabulary.transform(cells))
+    encoders = [
+        CountVectorizer(inputCol="tokens", outputCol="indicators"),
+        VectorAssembler(inputCols=list(BAYES_FEATURES), outputCol="codes"),
+        # Gaussian naive Bayes smooths by the largest variance, so unscaled text codes would drown the status.
+        StandardScaler(inputCol="codes", outputCol="numbers"),
+    ]
+    cells = Pipeline(stages=encoders).fit(cells.where("NOT is_test")).transform(cells)
     for kind in ("gaussian", "multinomial", "bernoulli", "complement"):
         vector = "numbers" if kind == "gaussian" else "indicators"
         trainer = NaiveBayes(modelType=kind, featuresCol=vector, labelCol="malicious", weightCol="weight")

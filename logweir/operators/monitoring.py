@@ -25,6 +25,8 @@ from logweir.operators.parsing import with_line_time
 from logweir.operators.popularity import with_section
 from logweir.operators.skew import hot_keys, look_up
 from logweir.session import small_frame
+from logweir.sources.versions import save_table
+from logweir.storage import workspace
 from logweir.streaming.event_time import DELAY_MS
 
 CANDIDATE_DELAYS_S = (0, 5, 15, 30, 60, 300, 1800)
@@ -146,12 +148,11 @@ def watermark_losses(
     """
     timed = events.where("ts_ms IS NOT NULL").select("ts_ms", "arrived_at")
     windowed = timed.withColumn("window_end_ms", window_end(F.col("ts_ms"), size_ms))
-    first_ms, last_ms = timed.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-    windows = 0 if first_ms is None else (last_ms - first_ms) // size_ms + 2
-    judged = look_up(windowed, _closing_times(timed, delays_s, size_ms), "window_end_ms", windows)
+    closing = save_table(_closing_times(timed, delays_s, size_ms), workspace(events.sparkSession, "closing-times"))
+    compared = look_up(windowed, closing, "window_end_ms", closing.count())
 
     late = [F.count_if(F.col("arrived_at") > F.col(str(delay))) for delay in delays_s]
-    per_window = judged.groupBy("window_end_ms").agg(F.count("*").alias("events"), F.array(*late).alias("late"))
+    per_window = compared.groupBy("window_end_ms").agg(F.count("*").alias("events"), F.array(*late).alias("late"))
     figures = [
         f"""struct(
             {delay} AS delay_seconds,

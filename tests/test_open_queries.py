@@ -106,7 +106,7 @@ def test_classifiers_are_compared_on_the_same_rows(query, exact):
     )
     assert set(models) == {"gaussian", "multinomial", "bernoulli", "complement", "categorical", "tree"}
     assert {row.test_rows for row in models.values()} == {test_rows}
-    assert all(row.accuracy > baseline for name, row in models.items() if name != "gaussian")
+    assert all(row.accuracy > baseline for row in models.values())
 
 
 @pytest.mark.parametrize("name", ["dump_to_live_scores", "rolling_retrain_stream"])

@@ -9,7 +9,7 @@ from logweir.detection.evaluation import confusion, evaluate, persist_model, tim
 from logweir.detection.features import TREE_FEATURES
 from logweir.detection.growing import feature_cells, grow_tree, train_tree
 from logweir.detection.labels import risk_score, train_test_split, weak_label
-from logweir.detection.mllib import train_binned_tree
+from logweir.detection.mllib import compare_classifiers, train_binned_tree
 from logweir.detection.scoring import predict
 from logweir.detection.tree import Tree
 from logweir.operators.frames import cached
@@ -129,6 +129,12 @@ def test_naive_bayes_with_a_tie_or_one_class(spark, labels, expected):
     assert rows(model.score(access_frame(spark, [request(http_code=500)])), "probability", "malicious") == [expected]
 
 
+def test_every_classifier_learns_a_clean_rule(spark):
+    clean = [sample | {"malicious": int(sample["http_code"] in (404, 500))} for sample in noisy_samples(600)]
+    ratings = compare_classifiers(sample_frame(spark, clean), "sample_id")
+    assert rows(ratings, "accuracy", "flag_precision", "flag_recall") == [(1.0, 1.0, 1.0)] * 6
+
+
 def test_risk_scores(spark):
     events = [
         request(http_code=500),

@@ -5,28 +5,34 @@ from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logweir.detection import upkeep
 from logweir.detection.bayes import NaiveBayes
+from logweir.detection.evaluation import confusion
 from logweir.detection.features import FEATURE_SOURCES
 from logweir.detection.growing import MAX_DEPTH
 from logweir.detection.growing import train_tree as train_exact_tree
 from logweir.detection.labels import SEED
 from logweir.detection.mllib import train_binned_tree
 from logweir.detection.pmml import tree_from_pmml, tree_to_pmml
+from logweir.detection.scoring import predict
 from logweir.detection.tree import Tree
 from logweir.functions.times import WINDOW_MS
 from logweir.jobs import deployments, detection, ingestion, maintenance, popularity, retraining, training
 from logweir.jobs import latency as matching
 from logweir.operators import series as charts
 from logweir.operators.bounded_latency import MAX_GAP_MS
+from logweir.operators.monitoring import result_outages
 from logweir.operators.parsing import ACCESS_TAG, CLIENT_TAG, OnError
+from logweir.operators.popularity import popular_rollups
 from logweir.operators.records import json_object
 from logweir.operators.routing import UNROUTED
 from logweir.plans import catalogue
 from logweir.schemas import ACCESS, CLIENT, ENVELOPE, only
 from logweir.sources import topics
 from logweir.sources.logfiles import read_collected_logs, read_log_lines
-from logweir.sources.results import ResultTable, ResultTables, open_results
+from logweir.sources.results import Period, ResultTable, ResultTables, open_results
 from logweir.sources.topics import Broker, read_envelopes, read_json_topic
 from logweir.sources.versions import save_table
 from logweir.storage import Folder
@@ -35,7 +41,6 @@ from logweir.streaming.sinks import ParquetSink, console_sink
 
 Log = Literal["access", "client"]
 Chart = Literal["popular", "latency", "malicious"]
-Period = Literal["day", "hour"]
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -66,6 +71,7 @@ OPTION_HELP = {
     "output": "folder to write to",
     "partitions": "number of partitions of the sink",
     "period": "how much of a new result table one write replaces",
+    "record": "what the topic should hold",
     "recording": "folder of Parquet tables",
     "results": "folder of the three result tables",
     "retention_ms": "forget events after this much event time",
@@ -154,6 +160,14 @@ def decode(run: Run, broker: Broker, source: str, log: Log, output: Folder) -> N
     ingestion.decode_topic(run, broker.read(source), ingestion.TOPIC_RECORDS[log], output)
 
 
+@command
+def validate(broker: Broker, source: str, record: Literal["access", "client", "raw"], output: Folder) -> None:
+    """Write a topic's valid and invalid records apart, and print how often each violation occurs."""
+    checked = ingestion.validate_topics(broker.read(source, streaming=False).withColumn("topic", F.lit(record)), output)
+    violations = checked.where("verdict = 'invalid'").select(F.inline("violations"))
+    topics.preview(violations.groupBy(*violations.columns).count().orderBy(F.desc("count")), 50)
+
+
 @command
 def dedupe(run: Run, broker: Broker, source: str, sink: str, retention_ms: int | None = None) -> None:
     """Publish each distinct access event once."""
@@ -310,7 +324,7 @@ def deploy_model(
 ) -> None:
     """Label a dump, train a tree on it, and score the stream with that tree."""
     access, table = _access(broker, source, *FEATURE_SOURCES), open_results(run.spark, store).malicious
-    deployments.dump_to_live_scores(run, dump, access, output, table, trusted_agent, seed)
+    print(deployments.dump_to_live_scores(run, dump, access, output, table, trusted_agent, seed))
 
 
 @command
@@ -339,6 +353,19 @@ def train_bayes(samples: Folder, model: Folder, seed: int = SEED, arrays: bool =
     print(training.train_bayes_job(training.load_samples(samples, arrays), model, seed).evaluation)
 
 
+@command
+def evaluate(samples: Folder, model: Folder, arrays: bool = False) -> None:
+    """Print a tree's accuracy and kinds of error on a labelled set."""
+    topics.preview(confusion(predict(training.load_samples(samples, arrays), Tree.load(model))))
+
+
+@command
+def prune(samples: Folder, model: Folder, output: Folder, arrays: bool = False) -> None:
+    """Save a tree that is cut back wherever that costs no accuracy on a labelled set."""
+    _, pruned = upkeep.prune(training.load_samples(samples, arrays), Tree.load(model))
+    pruned.save(output)
+
+
 @command
 def import_pmml(file: Folder, model: Folder) -> None:
     """Save a tree from a PMML file as a model."""
@@ -406,6 +433,26 @@ def series(
         print(point)
 
 
+@command
+def dashboard(store: str, start_ms: int, end_ms: int, output: Folder) -> None:
+    """Write all three charts for a time range as JSON, with one line of nested points per series."""
+    tables = (table.read(start_ms, end_ms) for table in open_results(output.spark, store))
+    maintenance.export_dashboard(*tables, {f"{start_ms}-{end_ms}": (start_ms, end_ms)}, output)
+
+
+@command
+def rollups(store: str, output: Folder) -> None:
+    """Write the popularity counts per minute, hour and day."""
+    save_table(popular_rollups(open_results(output.spark, store).popular.read()), output, "grain")
+
+
+@command
+def outages(spark: SparkSession, store: str, rows: int = 20) -> None:
+    """Print the longest stretches for which a result table has no rows."""
+    gaps = result_outages({name: table.read() for name, table in open_results(spark, store)._asdict().items()})
+    topics.preview(gaps.orderBy(F.desc("missing_windows")), rows)
+
+
 @command
 def preview(broker: Broker, source: str, rows: int = 20) -> None:
     """Print records of a topic."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from logweir.detection.evaluation import Evaluation
 from logweir.detection.features import FEATURE_SOURCES
 from logweir.detection.labels import SEED
 from logweir.detection.tree import Tree
@@ -9,13 +10,12 @@ from logweir.jobs import ingestion
 from logweir.jobs.detection import malicious_access_job
 from logweir.jobs.latency import latency_job
 from logweir.jobs.popularity import popular_pages_job
-from logweir.jobs.training import label_event_dump, train_tree_job
+from logweir.jobs.training import label_event_dump, saved_evaluation, train_tree_job
 from logweir.operators.parsing import ACCESS_TAG, CLIENT_TAG
 from logweir.operators.routing import route_by_tag
 from logweir.schemas import ACCESS, CLIENT, only
 from logweir.sources.results import ResultStore, ResultTables
 from logweir.sources.topics import Broker, read_json_topic
-from logweir.sources.versions import Versions
 from logweir.storage import Folder
 from logweir.streaming.runs import Run
 
@@ -47,16 +47,17 @@ def dump_to_live_scores(
     trusted_agent: str,
     seed: int = SEED,
     numbered: bool = False,
-) -> None:
+) -> Evaluation:
     """Label a dump, train and save a tree under ``output``, and count what it flags in the stream.
 
-    A resumed run finds the saved model and goes on with it. Like in training, only requests with all
-    features are judged.
+    Returns the tree's result on the held-out rows. A resumed run finds the saved model and goes on with
+    it. As in training, only requests with all features are scored.
     """
     model = output / "model"
-    if not Versions(model).numbers():
+    if saved_evaluation(model) is None:
         train_tree_job(label_event_dump(dump, output, trusted_agent, seed, numbered), model, seed)
     malicious_access_job(run, access, Tree.load(model), table, complete_only=True)
+    return saved_evaluation(model)
 
 
 def _analyse(run: Run, broker: Broker, access_topic: str, client_topic: str, tree: Tree, tables: ResultTables) -> None:

@@ -1,6 +1,8 @@
 """Streaming jobs that count requests. Each takes a stream of access events and starts one query in the run."""
 
-from pyspark.sql import Column, DataFrame
+from operator import add
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import MINUTE_MS, WINDOW_MS
@@ -56,11 +58,8 @@ def corrected_popular_pages(run: Run, access: DataFrame, table: ResultTable, siz
     """
 
     def correct(events: DataFrame, batch: Batch) -> None:
-        def stored_first(name: str) -> Column:
-            return F.min_by(name, F.col("last_batch") == batch.name)
-
         counts = popular_pages(events, size_ms).selectExpr("*", "hits AS first_hits", "1 AS writes")
-        table.accumulate(counts, batch, hits=F.sum, first_hits=stored_first, writes=F.sum)
+        table.accumulate(counts, batch, hits=add, first_hits=lambda old, _: old, writes=add)
 
     run.start("corrections", access.select("ts_ms", "url_path"), batch_sink(correct))
 

@@ -1,5 +1,7 @@
 """A scoring job that keeps retraining its tree on recent traffic."""
 
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def score_and_retrain(
         new = load_table(history.at(batch.number), cells.schema).where(F.col("batch") == batch.number)
         model = models.latest(up_to=batch.number)
         counts = _count_flags(new, Tree.load(models.at(model)), model)
-        table.accumulate(counts, batch, requests=F.sum, flagged=F.sum, first_model=F.min, last_model=F.max)
+        table.accumulate(counts, batch, requests=add, flagged=add, first_model=F.least, last_model=F.greatest)
 
     run.start("retrain", access.where("ts_ms IS NOT NULL").select("request_id", *FEATURE_SOURCES), batch_sink(process))
 

@@ -1,6 +1,6 @@
 """Batch jobs that make a training set and fit models to it."""
 
-import logging
+import json
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -19,16 +19,17 @@ from logweir.operators.records import encode_record, json_object
 from logweir.schemas import ACCESS, LABELLED_ACCESS, Field, columns, with_ids
 from logweir.sources.datasets import JsonDataset
 from logweir.sources.dumps import read_event_dump
-from logweir.sources.versions import save_lines_apart, save_table
+from logweir.sources.versions import Versions, save_lines_apart, save_table
 from logweir.storage import Folder
 
-log = logging.getLogger(__name__)
-
 SAMPLE = with_ids(LABELLED_ACCESS, "sample_id")
 
 # A sample, with the two numbers that explain its label.
 WEAK_SAMPLE = (*SAMPLE, Field("risk_score", "risk_score", "int"), Field("draw", "draw", "int"))
 
+# Lies beside a model's table. The underscore hides it from Spark's readers.
+_EVALUATION_FILE = "_evaluation.json"
+
 
 class Trained(NamedTuple):
     """A saved model as read back, its predictions for all rows (with ``is_test``), and its test result."""
@@ -74,14 +75,14 @@ def train_tree_job(
     """Hold out a tenth of the complete samples, fit a tree to the rest, save it and test the saved copy."""
     marked = mark_test_rows(samples.where(has_features(TREE_FEATURES)), "sample_id", seed=seed)
     tree = persist_model(fit(marked.where("NOT is_test")), model_folder)
-    return _tested(tree, predict(marked, tree))
+    return _tested(tree, model_folder, predict(marked, tree))
 
 
 def train_bayes_job(samples: DataFrame, model_folder: Folder, seed: int = SEED) -> Trained:
     """The same for categorical naive Bayes."""
     marked = mark_test_rows(samples.where(has_features(BAYES_FEATURES)), "sample_id", seed=seed)
     model = persist_model(train_naive_bayes(marked.where("NOT is_test")), model_folder)
-    return _tested(model, model.score(marked, "prediction"))
+    return _tested(model, model_folder, model.score(marked, "prediction"))
 
 
 def grow_full_tree(samples: DataFrame, model_folder: Folder) -> DataFrame:
@@ -90,7 +91,13 @@ def grow_full_tree(samples: DataFrame, model_folder: Folder) -> DataFrame:
         return save_table(grow_tree(cells), model_folder)
 
 
-def _tested(model: Tree | NaiveBayes, predictions: DataFrame) -> Trained:
+def saved_evaluation(model_folder: Folder) -> Evaluation | None:
+    """The test result of the folder's current model, if a training job has finished there."""
+    report = Versions(model_folder).current() / _EVALUATION_FILE
+    return Evaluation(**json.loads(report.read_text())) if report.exists() else None
+
+
+def _tested(model: Tree | NaiveBayes, model_folder: Folder, predictions: DataFrame) -> Trained:
     evaluation = evaluate(predictions.where("is_test"))
-    log.info("%s on the test rows: %d positives, accuracy %s", type(model).__name__, *evaluation)
+    Versions(model_folder).current().remember(_EVALUATION_FILE, json.dumps(evaluation._asdict()))
     return Trained(model, predictions, evaluation)

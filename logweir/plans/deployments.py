@@ -72,5 +72,5 @@ def dump_to_live_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     dump = restore_dump_files(recording.read("event_dump"), work / "dump")
     access, table = recording.stream("access_events"), ResultTable(work / "table", MALICIOUS)
     with Run(work / "checkpoint") as run:
-        deployments.dump_to_live_scores(run, dump, access, work / "training", table, OWN_AGENT, numbered=True)
+        print(deployments.dump_to_live_scores(run, dump, access, work / "training", table, OWN_AGENT, numbered=True))
     return table.read().drop("window_date")

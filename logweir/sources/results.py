@@ -1,8 +1,8 @@
 """Keyed tables of results per window."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
-from typing import Literal, NamedTuple, Protocol
+from typing import Literal, NamedTuple, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,12 @@ from logweir.functions.times import DAY_MS, HOUR_MS, period_number
 from logweir.operators.series import filter_time_range
 from logweir.sources.cassandra import CassandraTable
 from logweir.sources.versions import Versions
-from logweir.storage import Folder
+from logweir.storage import Folder, OwnFolder
 from logweir.streaming.sinks import Batch, Sink, batch_sink
 
+Period = Literal["day", "hour"]
+
+# Takes the stored rows of some periods and the new rows for them, and gives what they are to hold.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 _CASSANDRA_SCHEME = "cassandra://"
@@ -43,7 +46,7 @@ class ResultStore(Protocol):
 
     def read(self, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame: ...
 
-    def upsert(self, rows: DataFrame) -> "ResultStore": ...
+    def upsert(self, rows: DataFrame) -> Self: ...
 
 
 class ResultTable:
@@ -51,11 +54,11 @@ class ResultTable:
 
     Rows lie in one folder per UTC day of their window's end. A write publishes a new version of the days
     that it touches and no others, and can be repeated after a crash. Tables with very many rows per day
-    should be created with ``period="hour"``. The table appears with its first write and takes one writer
-    at a time.
+    should be created with ``period="hour"``. The table appears with its first write. A backfill may run
+    beside a live job: whichever finds a day changed under it merges that day again.
     """
 
-    def __init__(self, folder: Folder, layout: ResultLayout, period: Literal["day", "hour"] = "day"):
+    def __init__(self, folder: Folder, layout: ResultLayout, period: Period = "day"):
         self.folder = folder
         self.layout = layout
         self._schema = StructType.fromDDL(layout.schema)
@@ -68,15 +71,16 @@ class ResultTable:
     def read(self, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
         """All rows, or those whose window ends in a range, for which only the range's files are opened."""
         if start_ms is None and end_ms is None:
-            return self._scan(self._stored(self.folder.names()))
-        return filter_time_range(self._scan(self._stored(self._overlapping(start_ms, end_ms))), start_ms, end_ms)
+            return self._scan_versions(self._latest(self.folder.names()))
+        near = self._scan_versions(self._latest(self._overlapping(start_ms, end_ms)))
+        return filter_time_range(near, start_ms, end_ms)
 
-    def upsert(self, rows: DataFrame) -> "ResultTable":
+    def upsert(self, rows: DataFrame) -> Self:
         """Add rows with distinct keys. Each replaces the whole stored row with its key."""
         keys = list(self.layout.keys)
         return self._merge(rows, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
 
-    def replace_range(self, rows: DataFrame, start_ms: int, end_ms: int) -> "ResultTable":
+    def replace_range(self, rows: DataFrame, start_ms: int, end_ms: int) -> Self:
         """Make these rows the only ones whose window ends in the range. Rows outside it are ignored."""
         outside = ~F.col("window_end_ms").between(start_ms, end_ms)
         return self._merge(
@@ -85,35 +89,48 @@ class ResultTable:
             also=self._overlapping(start_ms, end_ms),
         )
 
-    def accumulate(self, rows: DataFrame, batch: Batch, **combine: Callable[[str], Column]) -> "ResultTable":
-        """Fold a micro-batch's rows into the stored ones, with one aggregate per value column.
+    def accumulate(self, rows: DataFrame, batch: Batch, **combine: Callable[[Column, Column], Column]) -> Self:
+        """Fold a micro-batch's rows into the stored ones, with a function of old and new per value column.
 
         The layout needs a text column ``last_batch``, which keeps a repeated batch from counting twice.
         """
         keys = list(self.layout.keys)
-        folded = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-        last_batch = F.max_by("last_batch", F.col("last_batch") == batch.name).alias("last_batch")
-
-        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            unseen = new.join(stored.where(F.col("last_batch") == batch.name), keys, "left_anti")
-            return stored.unionByName(unseen).groupBy(*keys).agg(*folded, last_batch)
-
-        return self._merge(rows.withColumn("last_batch", F.lit(batch.name)), merge)
+        repeated = F.col("old.last_batch") == batch.name
+        values = [
+            F.when(F.col("old.last_batch").isNull(), F.col(f"new.{name}"))
+            .when(F.col("new.last_batch").isNull() | repeated, F.col(f"old.{name}"))
+            .otherwise(fold(F.col(f"old.{name}"), F.col(f"new.{name}")))
+            .alias(name)
+            for name, fold in (combine | {"last_batch": lambda _, new: new}).items()
+        ]
+        return self._merge(
+            rows.withColumn("last_batch", F.lit(batch.name)),
+            lambda stored, new: stored.alias("old").join(new.alias("new"), keys, "full").select(*keys, *values),
+        )
 
-    def _merge(self, rows: DataFrame, merge: Merge, also: list[str] | None = None) -> "ResultTable":
-        with self.folder.staging() as draft:
+    def _merge(self, rows: DataFrame, merge: Merge, also: Iterable[str] = ()) -> Self:
+        with self.folder.staging() as new:
             # Writing the new rows first computes them once, and shows which periods they touch.
-            new, merged = draft / "new", draft / "merged"
             self._write(rows, new)
-            touched = new.names()
-            stored = self._stored(sorted({*touched, *(also or ())}))
-            if stored:
-                overlap = {name: new / name for name in touched if name in stored}
-                self._write(merge(self._scan(stored), self._scan(overlap)), merged)
-            for name in sorted({*touched, *stored}):
-                self._versions(name).publish((merged if name in stored else new) / name)
+            periods = sorted({*new.names(), *also})
+            while periods:
+                periods = self._publish_merged(periods, new, merge)
         return self
 
+    def _publish_merged(self, periods: list[str], new: OwnFolder, merge: Merge) -> list[str]:
+        """Returns the periods that must be merged again, because another writer has changed them meanwhile."""
+        stored, overtaken = self._latest(periods), []
+        with self.folder.staging() as merged:
+            if stored:
+                arrivals = self._scan(new / name for name in new.names() if name in stored)
+                self._write(merge(self._scan_versions(stored), arrivals), merged)
+            for name in periods:
+                try:
+                    self._versions(name).publish((merged if name in stored else new) / name, stored.get(name, 0) + 1)
+                except FileExistsError:
+                    overtaken.append(name)
+        return overtaken
+
     def _write(self, rows: DataFrame, target: Folder) -> None:
         typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
         period = period_number(F.col("window_end_ms"), _PERIOD_MS[self._period]).alias(self._period)
@@ -130,12 +147,14 @@ class ResultTable:
         first, last = (ms // _PERIOD_MS[self._period] for ms in (start_ms, end_ms))
         return [name for name in self.folder.names() if first <= int(name.partition("=")[2]) <= last]
 
-    def _stored(self, names: list[str]) -> dict[str, Folder]:
-        latest = {name: self._versions(name).latest() for name in names}
-        return {name: self._versions(name).at(number) for name, number in latest.items() if number}
+    def _latest(self, periods: list[str]) -> dict[str, int]:
+        return {name: number for name in periods if (number := self._versions(name).latest())}
+
+    def _scan_versions(self, numbers: dict[str, int]) -> DataFrame:
+        return self._scan(self._versions(name).at(number) for name, number in numbers.items())
 
-    def _scan(self, periods: dict[str, Folder]) -> DataFrame:
-        return self.folder.spark.read.schema(self._schema).parquet(*(at.path for at in periods.values()))
+    def _scan(self, folders: Iterable[Folder]) -> DataFrame:
+        return self.folder.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
 
 class ResultTables(NamedTuple):
@@ -146,12 +165,12 @@ class ResultTables(NamedTuple):
     malicious: ResultStore
 
     @classmethod
-    def under(cls, root: Folder, period: Literal["day", "hour"] = "day") -> "ResultTables":
+    def under(cls, root: Folder, period: Period = "day") -> Self:
         layouts = zip(cls._fields, (POPULAR, LATENCY, MALICIOUS), strict=True)
         return cls(*(ResultTable(root / name, layout, period) for name, layout in layouts))
 
 
-def open_results(spark: SparkSession, address: str, period: Literal["day", "hour"] = "day") -> ResultTables:
+def open_results(spark: SparkSession, address: str, period: Period = "day") -> ResultTables:
     """``cassandra://host:port[,host:port]`` or the path of a folder."""
     if not address.startswith(_CASSANDRA_SCHEME):
         return ResultTables.under(Folder(spark, address), period)

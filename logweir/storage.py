@@ -65,6 +65,11 @@ class Folder:
         Folder(self.spark, target._location.getParent().toString() or ".").create()
         if not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
+        # If a folder took the path just after the check, Hadoop has moved this one into it.
+        nested = target / self._location.getName()
+        if self._files.isDirectory(target._location) and nested.exists():
+            self._files.rename(nested._location, self._location)
+            raise FileExistsError(target.path)
 
     def remember(self, name: str, text: str) -> str:
         """Write a small file unless it exists, and return what it holds."""

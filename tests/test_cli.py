@@ -105,6 +105,26 @@ def test_ingesting_and_backfilling(work, logs, logweir, drain):
     for command in ("popular --source access", f"latency {BOTH}", "malicious --source access --model @model"):
         logweir(f"backfill-{command} --broker @topics --results @results {RANGE}")
     assert_dashboard_is_filled(work)
+    logweir(f"dashboard --store @results --output @answers {RANGE}")
+    logweir("rollups --store @results --output @rollups")
+    assert work.spark.read.json(f"{work.path}/answers").count() == 6
+    assert work.spark.read.parquet(f"{work.path}/rollups").count() == 6
+
+
+def test_restoring_results_and_finding_the_gap(work, logweir):
+    write_lines(work / "table", "dump.txt", ["2024-01-10 | 2024-01-10 00:00:00.000000+0000 | 1"])
+    write_lines(work / "json", "dump.json", [json.dumps({"date": "2024-01-10", "timestamp": T0 + 45_000})])
+    logweir("import-dump --dump @table --results @results --output @imported")
+    logweir("load-rows --dump @json --results @results --output @loaded")
+    assert f"|malicious|{T0 + 15_000}|{T0 + 30_000}|2|" in logweir("outages --store @results").replace(" ", "")
+
+
+def test_keeping_a_topic_clean(work, events, logweir, drain):
+    write_lines(work / "topics", "access/again", payloads(work, "access"))
+    drain("dedupe --source access --sink distinct")
+    drain("follow --source distinct --rows 1")
+    report = logweir("validate --broker @topics --source distinct --record access --output @checked")
+    assert "|referer|wrong_type|200|" in report.replace(" ", "")
 
 
 def test_deploying_from_log_files(work, logs, drain):
@@ -135,8 +155,12 @@ def test_the_model_cycle(work, events, logweir, drain):
     logweir("label --dump @topics/access --output @labelled", *AGENT)
     assert "accuracy=" in logweir("train-tree --samples @labelled/samples --model @tree --max-depth 3")
     assert "accuracy=" in logweir("train-bayes --samples @labelled/samples --model @bayes")
+    logweir("prune --samples @labelled/samples --model @tree --output @pruned")
+    assert "baseline_accuracy" in logweir("evaluate --samples @labelled/samples --model @pruned")
     drain("score-bayes --source access --model @bayes --output @scores")
-    drain("deploy-model --source access --dump @topics/access --output @cycle --store @results", *AGENT)
+    cycle = "deploy-model --source access --dump @topics/access --output @cycle --store @results"
+    assert "accuracy=" in drain(cycle, *AGENT) == drain(cycle, *AGENT)
+    assert len((work / "cycle" / "model").names()) == 1
     assert work.spark.read.parquet(f"{work.path}/scores").where("malicious = 1").count() == 100
     assert rows(ResultTables.under(work / "results").malicious.read(), "requests", "flagged") == [(200, 100)]
 

@@ -1,7 +1,7 @@
 from datetime import date
+from operator import add
 
 import pytest
-from pyspark.sql import functions as F
 
 from logweir.functions.times import DAY_MS, HOUR_MS
 from logweir.jobs import maintenance
@@ -84,7 +84,7 @@ def test_backfill_removes_stale_rows_even_if_a_day_ends_up_empty(spark, table):
 def test_a_batch_that_crashed_between_two_days_counts_once(work, counts, monkeypatch):
     table = ResultTable(work, ResultLayout(POPULAR.keys, f"{POPULAR.schema}, last_batch string"))
     both_days = counts(("a", T0, 1), ("a", T0 + DAY_MS, 10))
-    table.accumulate(both_days, Batch("writer", 0), hits=F.sum)
+    table.accumulate(both_days, Batch("writer", 0), hits=add)
 
     def publish_one_day(draft, target, publish=OwnFolder.publish):
         if versions(table) == [[1, 2], [1]]:
@@ -93,11 +93,24 @@ def test_a_batch_that_crashed_between_two_days_counts_once(work, counts, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(OwnFolder, "publish", publish_one_day)
-        table.accumulate(both_days, Batch("writer", 1), hits=F.sum)
-    table.accumulate(both_days, Batch("writer", 1), hits=F.sum)
+        table.accumulate(both_days, Batch("writer", 1), hits=add)
+    table.accumulate(both_days, Batch("writer", 1), hits=add)
     assert rows(table.read(), "hits") == [(2,), (20,)]
 
 
+def test_a_writer_that_is_overtaken_merges_again(table, counts, monkeypatch):
+    stored_day, new_day = T0, T0 + 2 * DAY_MS
+
+    def let_a_rival_publish_first(draft, target):
+        monkeypatch.undo()
+        ResultTable(table.folder, POPULAR).upsert(counts(("rival", stored_day, 1), ("rival", new_day, 1)))
+        return draft.publish(target)
+
+    monkeypatch.setattr(OwnFolder, "publish", let_a_rival_publish_first)
+    table.upsert(counts(("mine", stored_day, 1), ("mine", new_day, 1)))
+    assert rows(table.read()) == STORED + [(who, day, 1) for who in ("mine", "rival") for day in (stored_day, new_day)]
+
+
 def test_importing_table_dumps(work):
     # The dumps and their damage are made up.
     older = [

@@ -6,7 +6,7 @@ import pytest
 from logweir.session import scoped_settings
 from logweir.sources.versions import Versions, load_table, save_table
 from logweir.storage import workspace
-from tests.builders import rows
+from tests.builders import rows, write_lines
 
 
 def test_workspaces_are_fresh_folders_under_the_shared_one(spark):
@@ -31,6 +31,14 @@ def test_nothing_is_moved_onto_an_existing_path(work):
         (work / "a").create().move_to((work / "b").create())
 
 
+def test_a_move_that_loses_a_race_is_undone(work):
+    source, target = write_lines(work / "a", "mine", []), write_lines(work / "b", "theirs", [])
+    target.exists = lambda: False
+    with pytest.raises(FileExistsError):
+        source.move_to(target)
+    assert (source.names(), (work / "b").names()) == (["mine"], ["theirs"])
+
+
 def test_a_new_version_leaves_readers_of_the_old_one_alone(spark, work):
     old = save_table(spark.range(1), work)
     save_table(spark.range(2), work)

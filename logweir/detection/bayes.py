@@ -67,6 +67,7 @@ def train_naive_bayes(samples: DataFrame, features: Sequence[str] = BAYES_FEATUR
         .groupBy("feature", "feature_value")
         .agg(*label_counts())
     )
+    # One row per feature, and so safe to broadcast.
     per_feature = counts.groupBy("feature").agg(
         F.count("*").alias("distinct_values"), F.sum("count0").alias("rows0"), F.sum("count1").alias("rows1")
     )

@@ -96,6 +96,7 @@ def feature_drift(
         .groupBy("feature", "feature_value")
         .agg(F.expr("count_if(NOT is_live) AS train"), F.expr("count_if(is_live) AS live"))
     )
+    # Both broadcast sides have one row per feature.
     totals = counts.groupBy("feature").agg(F.sum("train").alias("all_train"), F.sum("live").alias("all_live"))
     shares = counts.join(F.broadcast(totals), "feature").selectExpr(
         "feature",

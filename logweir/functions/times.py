@@ -12,6 +12,9 @@ DAY_MS = 24 * HOUR_MS
 
 WINDOW_MS = 15 * SECOND_MS
 
+# The first and the last instant of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
 
 class TimeFormat(NamedTuple):
     """A datetime pattern, and the exact shape of its text, since Spark's parser is more lenient."""
@@ -68,8 +71,8 @@ def window_end(ms: Column, size_ms: int = WINDOW_MS) -> Column:
 
 
 def epoch_day(ms: Column) -> Column:
-    """Days since 1970-01-01 in UTC."""
-    return period_number(ms, DAY_MS).cast("int")
+    """Days since 1970-01-01 in UTC; null for an instant beyond the calendar."""
+    return F.when(ms.between(*CALENDAR_MS), period_number(ms, DAY_MS).cast("int"))
 
 
 def utc_date(ms: Column) -> Column:
@@ -77,7 +80,7 @@ def utc_date(ms: Column) -> Column:
 
 
 def utc_hour(ms: Column) -> Column:
-    return F.pmod(period_number(ms, HOUR_MS), F.lit(24)).cast("int")
+    return F.when(ms.between(*CALENDAR_MS), period_number(F.pmod(ms, F.lit(DAY_MS)), HOUR_MS).cast("int"))
 
 
 def window_label(end_ms: Column) -> tuple[Column, Column]:

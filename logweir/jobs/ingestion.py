@@ -99,8 +99,8 @@ def relay_envelopes(
 
     A hash picks the partition, so a retried task chooses the same, and any number of tasks can write.
     """
-    judged = {"reason": F.when(~F.col("is_object"), "not_object"), "damaged_record": F.col("payload")}
-    outgoing = _outgoing(decode_records(records, ENVELOPE).withColumns(judged), PLAIN_ENVELOPE, topic, ids)
+    verdict = {"reason": F.when(~F.col("is_object"), "not_object"), "damaged_record": F.col("payload")}
+    outgoing = _outgoing(decode_records(records, ENVELOPE).withColumns(verdict), PLAIN_ENVELOPE, topic, ids)
     partition = F.when(F.col("topic") == topic, F.pmod(F.xxhash64("value"), F.lit(partitions))).otherwise(0)
     run.start(topic, outgoing.withColumn("partition", partition.cast("int")), broker.sink([topic, rejected(topic)]))
 
@@ -138,7 +138,7 @@ def dedupe_access(
 def archive_access(run: Run, access: DataFrame, folder: Folder) -> ParquetSink:
     """Append events to a table partitioned by UTC ``event_date`` and ``event_hour``, however late they are.
 
-    Events without a time lie apart, in the null partition.
+    Events without a usable time lie apart, in the null partition.
     """
     placed = access.withColumns({"event_date": utc_date(F.col("ts_ms")), "event_hour": utc_hour(F.col("ts_ms"))})
     archive = ParquetSink(folder, ["event_date", "event_hour"])

@@ -13,7 +13,7 @@ from logweir.operators.frames import cached
 from logweir.sources.results import ResultLayout, ResultStore, upsert_sink
 from logweir.sources.topics import preview
 from logweir.storage import Folder
-from logweir.streaming.event_time import tumbling_aggregate, with_event_time
+from logweir.streaming.event_time import plausibly_timed, tumbling_aggregate, with_event_time
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Batch, Sink, append_batch, batch_sink, publish_batch, read_batches
 
@@ -122,7 +122,7 @@ def _matched_windows(run: Run, name: str, access: DataFrame, client: DataFrame,
     def condense(events: DataFrame, batch: Batch) -> None:
         publish_batch(summarise(events), batch, summaries, ["side"], "parquet")
 
-    events = latency.pairable(latency.both_logs(access, client))
+    events = plausibly_timed(latency.pairable(latency.both_logs(access, client)))
     run.start(f"{name}-condense", events, batch_sink(condense))
     schema = summarise(events).drop("side").schema
     sides = [read_batches(summaries / side, schema, streaming=True) for side in ("requests", "answers")]

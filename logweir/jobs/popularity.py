@@ -1,7 +1,5 @@
 """Streaming jobs that count requests. Each takes a stream of access events and starts one query in the run."""
 
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from logweir.operators.sketches import PATH_SUMMARY_SCHEMA, TRACKED_PATHS, summa
 from logweir.sources.results import POPULAR, ResultLayout, ResultStore, ResultTable, upsert_sink
 from logweir.sources.versions import Versions, load_table
 from logweir.storage import Folder
-from logweir.streaming.event_time import tumbling_aggregate, with_event_time
+from logweir.streaming.event_time import plausibly_timed, tumbling_aggregate, with_event_time
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Batch, Sink, batch_sink
 
@@ -59,9 +57,11 @@ def corrected_popular_pages(run: Run, access: DataFrame, table: ResultTable, siz
 
     def correct(events: DataFrame, batch: Batch) -> None:
         counts = popular_pages(events, size_ms).selectExpr("*", "hits AS first_hits", "1 AS writes")
-        table.accumulate(counts, batch, hits=add, first_hits=lambda old, _: old, writes=add)
+        table.accumulate(
+            counts, batch, hits="old.hits + new.hits", first_hits="old.first_hits", writes="old.writes + 1"
+        )
 
-    run.start("corrections", access.select("ts_ms", "url_path"), batch_sink(correct))
+    run.start("corrections", plausibly_timed(access).select("ts_ms", "url_path"), batch_sink(correct))
 
 
 def track_heavy_paths(run: Run, access: DataFrame, summaries: Folder, capacity: int = TRACKED_PATHS) -> None:

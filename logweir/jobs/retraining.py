@@ -1,7 +1,5 @@
 """A scoring job that keeps retraining its tree on recent traffic."""
 
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from logweir.detection.tree import Tree
 from logweir.functions.times import HOUR_MS, window_end, window_label
 from logweir.sources.results import MALICIOUS, ResultLayout, ResultTable
 from logweir.sources.versions import Versions, load_table
+from logweir.streaming.event_time import plausibly_timed
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Batch, batch_sink
 
@@ -54,10 +53,16 @@ def score_and_retrain(
             history.save(cells, number=batch.number)
         new = load_table(history.at(batch.number), cells.schema).where(F.col("batch") == batch.number)
         model = models.latest(up_to=batch.number)
-        counts = _count_flags(new, Tree.load(models.at(model)), model)
-        table.accumulate(counts, batch, requests=add, flagged=add, first_model=F.least, last_model=F.greatest)
-
-    run.start("retrain", access.where("ts_ms IS NOT NULL").select("request_id", *FEATURE_SOURCES), batch_sink(process))
+        table.accumulate(
+            _count_flags(new, Tree.load(models.at(model)), model),
+            batch,
+            requests="old.requests + new.requests",
+            flagged="old.flagged + new.flagged",
+            first_model="old.first_model",
+            last_model="new.last_model",
+        )
+
+    run.start("retrain", plausibly_timed(access).select("request_id", *FEATURE_SOURCES), batch_sink(process))
 
 
 def _labelled_cells(events: DataFrame, trusted_agent: str, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.text import without
-from logweir.session import scoped_settings
+from logweir.session import scoped_defaults
 
 # Each aggregate, and how to combine two of its results of which either may be null.
 _FOLDS = {
@@ -83,7 +83,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Column, block: int, **f
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Their lineage stays, so losing an executor only costs time."""
     # By default a cached result keeps every shuffle partition, however few rows it has.
-    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with scoped_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:
         yield rows

@@ -169,14 +169,14 @@ def handle_rejects(parsed: DataFrame, text: str, on_error: OnError) -> DataFrame
 
 def check_log_lines(lines: DataFrame, text: str = "line_text", on_error: OnError = "quarantine") -> DataFrame:
     """Check lines of both logs against the layout that their ``log_tag`` names; any other is a bad ``tag``."""
-    judged = lines.withColumn("_verdict", F.lit("tag"))
+    checked = lines.withColumn("_verdict", F.lit("tag"))
     for tag, parse in ((ACCESS_TAG, parse_access_log), (CLIENT_TAG, parse_client_log)):
         # Each parser sees null for the other log's lines, so one pass over the table serves both.
         is_own = F.col("log_tag") == tag
-        parsed = parse(judged.withColumn("_own_text", F.when(is_own, F.col(text))), "_own_text")
+        parsed = parse(checked.withColumn("_own_text", F.when(is_own, F.col(text))), "_own_text")
         verdict = F.when(is_own, F.col("reason")).otherwise(F.col("_verdict"))
-        judged = parsed.select(*lines.columns, verdict.alias("_verdict"))
-    return handle_rejects(judged.withColumnRenamed("_verdict", "reason"), text, on_error)
+        checked = parsed.select(*lines.columns, verdict.alias("_verdict"))
+    return handle_rejects(checked.withColumnRenamed("_verdict", "reason"), text, on_error)
 
 
 def with_line_time(lines: DataFrame, text: str = "message", zone: str = "UTC") -> DataFrame:

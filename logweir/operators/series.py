@@ -6,7 +6,7 @@ from numbers import Integral
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.times import SECOND_MS, WINDOW_MS, utc_date
+from logweir.functions.times import CALENDAR_MS, SECOND_MS, WINDOW_MS, utc_date
 from logweir.operators.frames import stack, top_per_group
 from logweir.session import small_frame
 
@@ -16,9 +16,6 @@ MALICIOUS_SERIES = {"malicious": "requests"}
 # A nested or filled series is built in one task. This many windows are about half a year.
 MAX_POINTS = 1_000_000
 
-# The years 1 to 9999, beyond which a bound cannot be turned into a timestamp.
-_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
-
 
 def filter_time_range(results: DataFrame, start_ms: int, end_ms: int, date_column: str | None = None) -> DataFrame:
     """The rows whose window ends from ``start_ms`` to ``end_ms``, both included.
@@ -29,7 +26,7 @@ def filter_time_range(results: DataFrame, start_ms: int, end_ms: int, date_colum
     for bound in (start_ms, end_ms):
         if isinstance(bound, bool) or not isinstance(bound, Integral):
             raise TypeError(f"a range is given in whole epoch milliseconds, not as {bound!r}")
-    bounds = [F.lit(min(max(int(bound), _CALENDAR_MS[0]), _CALENDAR_MS[1])) for bound in (start_ms, end_ms)]
+    bounds = [F.lit(min(max(int(bound), CALENDAR_MS[0]), CALENDAR_MS[1])) for bound in (start_ms, end_ms)]
     if date_column:
         results = results.where(F.col(date_column).between(*map(utc_date, bounds)))
     if "window_end" in results.columns:

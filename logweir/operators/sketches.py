@@ -43,6 +43,7 @@ def summarise_paths(access: DataFrame, earlier: DataFrame | None = None, capacit
     entries = access.where("url_path IS NOT NULL").selectExpr("url_path", "1L AS hits", "1L AS seen", "0L AS error")
     if earlier is not None:
         entries = entries.union(earlier.selectExpr("inline(paths)", "0L", "0L"))
+        # The earlier totals ride on an entry without hits, which changes no counter.
         entries = entries.union(earlier.selectExpr("''", "0L", "total_requests", "max_error"))
     # The grand total has no path and the most hits, so it survives the cut together with the leaders.
     counts = entries.rollup("url_path").agg(*(F.sum(name).alias(name) for name in ("hits", "seen", "error")))

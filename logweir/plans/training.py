@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.detection import bayes, evaluation, features, growing, labels, mllib
+from logweir.detection import bayes, evaluation, features, growing, labels, mllib, selection
 from logweir.detection.scoring import predict
 from logweir.jobs import training
 from logweir.operators.frames import stack
@@ -157,14 +157,14 @@ def persist_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tree_depth_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Choose the tree's depth by cross-validation, and save a tree of that depth."""
-    report, tree = evaluation.search_depth(_samples(spark, sf_dir), "sample_id")
+    report, tree = selection.search_depth(_samples(spark, sf_dir), "sample_id")
     tree.save(workspace(spark, "best-tree"))
     return report
 
 
 def tree_time_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on earlier requests and test on later ones, with and without time as a feature."""
-    return evaluation.time_holdout(_samples(spark, sf_dir), HOLDOUT_CUT)
+    return selection.time_holdout(_samples(spark, sf_dir), HOLDOUT_CUT)
 
 
 BAYES_MODEL_TABLE_SQL = f"SELECT * EXCLUDE (class_rows, denominator) FROM {sql.bayes_model('labelled_requests')}"

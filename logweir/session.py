@@ -1,5 +1,6 @@
 """Spark sessions and their settings."""
 
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_DEFAULTS = {
+_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,12 +19,14 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_defaults_in_force = threading.RLock()
+
 
 def build_session(
     name: str = "logweir", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. No result depends on its settings, so any other will do too."""
-    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -48,6 +51,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session does not make itself, for a short block and one thread at a time."""
+    with _defaults_in_force:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with scoped_settings(spark, unset):
+            yield
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Parameters or model rows as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from functools import cache
 from typing import Literal, NamedTuple, Protocol, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,23 +89,23 @@ class ResultTable:
             also=self._overlapping(start_ms, end_ms),
         )
 
-    def accumulate(self, rows: DataFrame, batch: Batch, **combine: Callable[[Column, Column], Column]) -> Self:
-        """Fold a micro-batch's rows into the stored ones, with a function of old and new per value column.
+    def accumulate(self, rows: DataFrame, batch: Batch, **combined: str) -> Self:
+        """Fold a micro-batch's rows into the stored ones, with SQL like ``hits="old.hits + new.hits"`` per value.
 
         The layout needs a text column ``last_batch``, which keeps a repeated batch from counting twice.
         """
         keys = list(self.layout.keys)
-        repeated = F.col("old.last_batch") == batch.name
         values = [
-            F.when(F.col("old.last_batch").isNull(), F.col(f"new.{name}"))
-            .when(F.col("new.last_batch").isNull() | repeated, F.col(f"old.{name}"))
-            .otherwise(fold(F.col(f"old.{name}"), F.col(f"new.{name}")))
-            .alias(name)
-            for name, fold in (combine | {"last_batch": lambda _, new: new}).items()
+            f"""CASE
+                WHEN old.last_batch IS NULL THEN new.{name}
+                WHEN old.last_batch != new.last_batch THEN {expression}
+                ELSE old.{name}
+            END AS {name}"""
+            for name, expression in (combined | {"last_batch": "new.last_batch"}).items()
         ]
         return self._merge(
             rows.withColumn("last_batch", F.lit(batch.name)),
-            lambda stored, new: stored.alias("old").join(new.alias("new"), keys, "full").select(*keys, *values),
+            lambda stored, new: stored.alias("old").join(new.alias("new"), keys, "full").selectExpr(*keys, *values),
         )
 
     def _merge(self, rows: DataFrame, merge: Merge, also: Iterable[str] = ()) -> Self:
@@ -132,10 +132,9 @@ class ResultTable:
         return overtaken
 
     def _write(self, rows: DataFrame, target: Folder) -> None:
-        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        period = period_number(F.col("window_end_ms"), _PERIOD_MS[self._period]).alias(self._period)
         (
-            rows.select(*typed, period)
+            rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema))
+            .withColumn(self._period, period_number(F.col("window_end_ms"), _PERIOD_MS[self._period]))
             # Gathers small periods into single files and splits large ones over many tasks.
             .hint("rebalance", self._period)
             .sortWithinPartitions(self._period, "window_end_ms")

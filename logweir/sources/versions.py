@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from logweir.storage import Folder, OwnFolder
+from logweir.storage import Folder, OwnFolder, write_apart
 
 # How many of its own versions a long-running writer keeps, so that running reads can finish.
 KEPT_VERSIONS = 10
@@ -78,6 +78,6 @@ def load_table(folder: Folder, schema: StructType | str) -> DataFrame:
 def save_lines_apart(lines: DataFrame, root: Folder, outputs: Iterable[str]) -> None:
     """Publish the ``value`` of each row as a line under ``root/<output>``, in one pass over the rows."""
     with root.staging() as draft:
-        lines.write.partitionBy("output").text(draft.path)
+        write_apart(lines, draft, ["output"], "text")
         for output in outputs:
             Versions(root / output).publish(draft / f"output={output}")

@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from logweir.session import is_local
+from logweir.session import is_local, scoped_settings
 
 
 class Folder:
@@ -113,6 +113,12 @@ class OwnFolder(Folder):
         self._files.delete(self._location, True)
 
 
+def write_apart(rows: DataFrame, folder: Folder, split_by: Sequence[str], file_format: str) -> None:
+    """Write rows to a handful of partition folders. With a file open for each, tasks need not sort their rows."""
+    with scoped_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        rows.write.partitionBy(*split_by).format(file_format).save(folder.path)
+
+
 def workspace(spark: SparkSession, purpose: str) -> Folder:
     """A fresh folder that all executors can reach, under the session's ``spark.checkpoint.dir``."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

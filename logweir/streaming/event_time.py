@@ -5,29 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.times import SECOND_MS, WINDOW_MS, window_end
+from logweir.functions.times import CALENDAR_MS, SECOND_MS, WINDOW_MS, window_end
 
 EVENT_TIME = "event_time"
 DELAY_MS = 30 * SECOND_MS
 
-# 9000-01-01 and 9999-01-01. Events are timed before the first; the end of input is announced at the second.
+# Events lie before the year 9000, and the end of input is announced in the year 9999.
 _LAST_EVENT_MS = 221_845_392_000_000
 _END_OF_INPUT_MS = 253_370_764_800_000
 
 
+def plausibly_timed(events: DataFrame, column: str = "ts_ms") -> DataFrame:
+    """The rows with a time that the calendar knows. Any other could overflow, and fail a stream on every retry."""
+    return events.where(f"{column} BETWEEN {CALENDAR_MS[0]} AND {_LAST_EVENT_MS}")
+
+
 def with_event_time(
     events: DataFrame, column: str = "ts_ms", delay_ms: int = DELAY_MS, end_of_input: DataFrame | None = None
 ) -> DataFrame:
     """Add ``event_time``, with a watermark that trails the latest one by ``delay_ms``.
 
-    Rows without a time, or with one beyond the calendar, are skipped. Spark's watermark starts at the
-    epoch, so a stream treats events from before 1970 as late.
+    Rows that are not ``plausibly_timed`` are skipped. Spark's watermark starts at the epoch, so a stream
+    treats events from before 1970 as late.
 
     A watermark never passes the last windows of a finite stream. Any row that appears in the stream
     ``end_of_input`` moves it past all of them, and goes no further itself.
     """
-    timed = events.where(F.col(column).between(-_LAST_EVENT_MS, _LAST_EVENT_MS))
-    timed = timed.withColumn(EVENT_TIME, F.timestamp_millis(column))
+    timed = plausibly_timed(events, column).withColumn(EVENT_TIME, F.timestamp_millis(column))
     if end_of_input is None:
         return timed.withWatermark(EVENT_TIME, duration(delay_ms))
     notice = end_of_input.select(F.timestamp_millis(F.lit(_END_OF_INPUT_MS)).alias(EVENT_TIME))

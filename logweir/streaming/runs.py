@@ -1,15 +1,15 @@
 """Starting streaming queries from checkpoints, and seeing them through."""
 
 import logging
-import threading
 from collections import Counter
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import SECOND_MS
-from logweir.session import is_local, scoped_settings
+from logweir.session import is_local, scoped_defaults
 from logweir.storage import Folder
 from logweir.streaming.event_time import DELAY_MS, duration, with_event_time
 from logweir.streaming.sinks import Sink
@@ -38,9 +38,6 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
     ),
 }
 
-# A query copies the session's settings when it starts, so only one may be starting at a time.
-_starting = threading.Lock()
-
 
 class Mode(StrEnum):
     """How long a run lasts.
@@ -81,10 +78,8 @@ def run_checkpointed(
 
     trigger = {"availableNow": True} if interval_ms is None else {"processingTime": duration(interval_ms)}
     writer = sink(stream, checkpoint).outputMode(output_mode).option("checkpointLocation", checkpoint.path)
-    with _starting:
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        with scoped_settings(spark, unset):
-            return writer.trigger(**trigger).start()
+    with scoped_defaults(spark, defaults):
+        return writer.trigger(**trigger).start()
 
 
 class Run:
@@ -109,7 +104,7 @@ class Run:
         self._interval_ms = interval_ms if self.mode is Mode.LIVE else None
         self._reported_batch: dict[str, int] = {}
 
-    def __enter__(self) -> "Run":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, *_) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from logweir.session import scoped_settings
-from logweir.storage import Folder
+from logweir.storage import Folder, write_apart
 
 # Makes the writer for a stream, given the checkpoint folder of its query.
 Sink = Callable[[DataFrame, Folder], DataStreamWriter]
@@ -95,7 +95,7 @@ def publish_batch(rows: DataFrame, batch: Batch, root: Folder, split_by: Sequenc
     adds the outputs that a crash kept from appearing.
     """
     with root.staging() as draft:
-        rows.write.partitionBy(*split_by).format(file_format).save(draft.path)
+        write_apart(rows, draft, split_by, file_format)
         for entry in draft.names():
             target = root / entry.partition("=")[2] / batch.name
             if not target.exists():

@@ -44,6 +44,11 @@ def recording(data_dir, tmp_path_factory) -> Path:
     return folder
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_definition(spark, recording, name):
     result = QUERIES[name](spark, str(recording))

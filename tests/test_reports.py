@@ -1,16 +1,18 @@
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from logweir.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, window_label
 from logweir.operators import monitoring, popularity, series, sessions, sketches
 from logweir.operators.frames import running
 from logweir.operators.skew import hot_keys, look_up, salted_join
 from logweir.session import small_frame
 from logweir.sources.results import LATENCY, MALICIOUS, POPULAR
+from logweir.sources.versions import save_table
 from logweir.streaming.event_time import with_event_time
 from tests.builders import T0, access_frame, request, rows
 
@@ -79,6 +81,14 @@ def test_series_include_both_ends_and_come_in_time_order(spark):
     assert series.malicious_series(stored, -(2**70), 2**70).count() == 4
 
 
+def test_a_range_skips_the_partitions_of_other_dates(spark, work, capsys):
+    ends = spark.range(T0 - DAY_MS, T0 + 2 * DAY_MS, DAY_MS).select(*window_label(F.col("id")))
+    found = series.filter_time_range(save_table(ends, work, "window_date"), T0 - 1, T0, date_column="window_date")
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 2024-01-09.*<= 2024-01-10", capsys.readouterr().out)
+    assert rows(found, "window_end_ms") == [(T0,)]
+
+
 @pytest.mark.parametrize("bound", ["0 OR true", 1.0, True, None])
 def test_ranges_are_whole_milliseconds(spark, bound):
     with pytest.raises(TypeError, match="whole epoch milliseconds"):

@@ -1,5 +1,4 @@
 from datetime import date
-from operator import add
 
 import pytest
 
@@ -84,7 +83,7 @@ def test_backfill_removes_stale_rows_even_if_a_day_ends_up_empty(spark, table):
 def test_a_batch_that_crashed_between_two_days_counts_once(work, counts, monkeypatch):
     table = ResultTable(work, ResultLayout(POPULAR.keys, f"{POPULAR.schema}, last_batch string"))
     both_days = counts(("a", T0, 1), ("a", T0 + DAY_MS, 10))
-    table.accumulate(both_days, Batch("writer", 0), hits=add)
+    table.accumulate(both_days, Batch("writer", 0), hits="old.hits + new.hits")
 
     def publish_one_day(draft, target, publish=OwnFolder.publish):
         if versions(table) == [[1, 2], [1]]:
@@ -93,8 +92,8 @@ def test_a_batch_that_crashed_between_two_days_counts_once(work, counts, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(OwnFolder, "publish", publish_one_day)
-        table.accumulate(both_days, Batch("writer", 1), hits=add)
-    table.accumulate(both_days, Batch("writer", 1), hits=add)
+        table.accumulate(both_days, Batch("writer", 1), hits="old.hits + new.hits")
+    table.accumulate(both_days, Batch("writer", 1), hits="old.hits + new.hits")
     assert rows(table.read(), "hits") == [(2,), (20,)]
 
 

@@ -95,11 +95,17 @@ def test_windows_are_written_once_when_the_watermark_passes(work, access, step):
         deliver(99_000)
 
 
-def test_an_absurd_time_neither_fails_a_stream_nor_closes_its_windows(work, access, step):
-    output = ParquetSink(work / "counts")
+def test_an_absurd_time_neither_fails_a_stream_nor_closes_its_windows(work, access, client):
+    counts, corrected = ParquetSink(work / "counts"), ResultTable(work / "corrected", popularity.CORRECTED_POPULAR)
     access.deliver(request(), request(ts_ms=2**63 - 1), request(ts_ms=-(2**63)))
-    step(lambda run: popularity.count_requests(run, access.stream(), output))
-    assert rows(output.read()) == []
+    with Run(work / "checkpoint", Mode.CATCH_UP) as run:
+        popularity.count_requests(run, access.stream(), counts)
+        popularity.corrected_popular_pages(run, access.stream(), corrected)
+        latency.latency_job(run, access.stream(), client.stream(), ResultTable(work / "latency", LATENCY))
+        archive = ingestion.archive_access(run, access.stream(), work / "archive")
+    assert rows(counts.read()) == []
+    assert rows(corrected.read(), "hits") == [(1,)]
+    assert rows(archive.read(), "event_hour") == [(None,), (None,), (0,)]
 
 
 def test_popular_counts_survive_a_crash_and_ignore_late_rows(work, access, step, crashing_step):

@@ -5,12 +5,13 @@ from fractions import Fraction
 import pytest
 
 from logweir.detection.bayes import train_naive_bayes
-from logweir.detection.evaluation import confusion, evaluate, persist_model, time_holdout
+from logweir.detection.evaluation import confusion, evaluate, persist_model
 from logweir.detection.features import TREE_FEATURES
 from logweir.detection.growing import feature_cells, grow_tree, train_tree
 from logweir.detection.labels import risk_score, train_test_split, weak_label
 from logweir.detection.mllib import compare_classifiers, train_binned_tree
 from logweir.detection.scoring import predict
+from logweir.detection.selection import search_depth, time_holdout
 from logweir.detection.tree import Tree
 from logweir.operators.frames import cached
 from logweir.plans import training as queries
@@ -95,6 +96,13 @@ def test_a_clean_rule_is_learned_and_survives_saving(spark, work, fit):
     assert evaluate(predict(test, reloaded)) == (test.where("http_code = 404").count(), 1.0)
 
 
+def test_of_equally_good_depths_the_smallest_is_chosen(spark):
+    clean = [sample | {"malicious": int(sample["http_code"] == 404)} for sample in noisy_samples(400)]
+    report, tree = search_depth(sample_frame(spark, clean), "sample_id", depths=(9, 1, 2))
+    assert rows(report.where("is_best"), "max_depth", "fold", "accuracy") == [(2, fold, 1.0) for fold in range(3)]
+    assert report.groupBy().sum("test_rows").first()[0] == 3 * tree.training_rows
+
+
 def test_training_on_nothing_is_refused(spark):
     unusable = sample_frame(spark, [request(http_code=None, malicious=1)])
     with pytest.raises(ValueError, match="no rows"):

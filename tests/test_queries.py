@@ -1,6 +1,8 @@
 """Every ready-made query that has a SQL definition must return the same rows as DuckDB does for it."""
 
 import sys
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -44,12 +46,24 @@ def recording(data_dir, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, recording) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, running a few at a time, since one small query leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_same_rows(QUERIES[name](spark, str(recording)), open_recording(recording).sql(DEFINITIONS[name]))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, recording, name):
-    result = QUERIES[name](spark, str(recording))
-    assert_same_rows(result, open_recording(recording).sql(DEFINITIONS[name]))
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

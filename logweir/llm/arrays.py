@@ -44,6 +44,23 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of unsigned 64-bit hashes.
+
+    Sorting values is several times faster, so each carries its index in its lowest bits. That leaves next to
+    nothing for the exact sort to mend.
+    """
+    bits = len(hashes).bit_length()
+    tagged = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
+    rough = (np.sort(tagged) & ((1 << bits) - 1)).view(np.int64)
+    return rough[np.argsort(hashes[rough], kind="stable")]
+
+
+def index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The first place of each value among the known ones, or -1."""
+    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
@@ -73,6 +90,17 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def pack(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive stretches of numbers as binary values, which Spark moves far more cheaply than arrays."""
+    return binary_array(np.ascontiguousarray(values).ravel().view(np.uint8), offsets_of(lengths) * values.itemsize)
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``pack``."""
+    data, offsets = raw_bytes(packed)
+    return data.copy().view(dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+
+
 def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     """For each position, the next eight bytes as one number; zeros follow the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))

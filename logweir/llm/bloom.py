@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm.columns import spare_name
 
-MAX_WORDS = 1 << 22
+MAX_WORDS = 1 << 21
 _BITS_PER_KEY = 4
 _KEYS_PER_WORD = 2
 

@@ -52,9 +52,9 @@ def mix_sources(
     """Repeat each document a Poisson number of times, and put all copies in one random order.
 
     In expectation the result is ``scale`` times as large as the input, and each ``source`` holds its share of the
-    weights. Both are measured in ``size``, such as a column of token counts, or else in documents. All columns
-    are kept, and ``shuffle_key``, by which the result is sorted, is added or replaced. Draws are hashes of the
-    seed, ``doc_id`` and ``text``, so neither partitioning nor a retried task changes the result.
+    weights. Both are measured in ``size``, such as a column of token counts, or else in documents. The result has
+    the input's columns. Counts and order come from hashes of the seed, ``doc_id`` and ``text``, so neither
+    partitioning nor a retried task changes them.
 
     A null source is a source like any other, and a null size is 0. Sources without a positive weight and size
     are left out, and the others share the whole. Null ids and texts are drawn like any others; the occurrences of
@@ -78,8 +78,8 @@ def mix_sources(
     copies = rated.withColumn(part, F.explode(F.sequence(F.lit(1), n_parts))).withColumn(
         copy, F.explode(F.array_remove(F.sequence(F.lit(0), count), 0))
     )
-    keyed = copies.withColumn("shuffle_key", F.xxhash64(identity, part, copy))
-    return keyed.drop(identity, source, rate, part, copy).orderBy("shuffle_key")
+    keyed = copies.withColumn(copy, F.xxhash64(identity, part, copy)).drop(identity, source, rate, part)
+    return keyed.orderBy(copy).drop(copy)
 
 
 def poisson_quantile(uniform: Column, mean: Column) -> Column:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import hash_strings, hash_windows, owners_of, split_words
+from logweir.llm.arrays import hash_strings, hash_windows, index_in, owners_of, split_words
 from logweir.llm.columns import spare_name, whole_text, with_computed
 
 # Phrases of notices that sites repeat on every page.
@@ -148,8 +148,7 @@ def _in_repeated_window(words: np.ndarray, owners: np.ndarray, width: int) -> np
     starts = np.flatnonzero(owners[: len(windows)] == owners[width - 1 :])
     keys = windows[starts] + owners[starts].astype(np.uint64)
     ordered = np.sort(keys)
-    twice = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
-    repeated_starts = starts[pc.is_in(pa.array(keys), twice).to_numpy(zero_copy_only=False)]
+    repeated_starts = starts[index_in(keys, ordered[1:][ordered[1:] == ordered[:-1]]) >= 0]
     covered = np.zeros(len(words), bool)
     for step in range(width):
         covered[repeated_starts + step] = True

@@ -8,21 +8,26 @@ Vocabulary files are read from ``tokenizer_dir``, by default the folder in the e
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import bpe
+from logweir.llm import bpe, toxicity
 from logweir.llm.columns import whole_text
 from logweir.llm.exact_duplicates import mark_exact_duplicates
 from logweir.llm.html_text import extract_main_text
+from logweir.llm.language_model import score_documents
 from logweir.llm.mixing import mix_sources, tempered_weights
+from logweir.llm.near_duplicates import mark_near_duplicates
 from logweir.llm.quality import judge_quality
+from logweir.llm.repeated_spans import remove_repeated_spans
 from logweir.llm.token_counts import count_tokens
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 MIXING_EXPONENT = 0.5
+LANGUAGE_MODEL_FOLDS = 5
+TOXICITY_FOLDS = 3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,6 +38,17 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out(n_folds: int) -> Column:
+    """Whether a document is in the fold that models do not learn from. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(1)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model of the labelled documents, a third of which is held out for judging it."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out(TOXICITY_FOLDS))
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a model's context."""
     counted = count_tokens(read_table(spark, folder, "documents"), vocabulary_file(COUNTING_TOKENIZER, tokenizer_dir))
@@ -55,12 +71,40 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     )
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes that an earlier document holds are removed."""
+    return remove_repeated_spans(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked where 80% of their word pairs are shared."""
+    return mark_near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a trigram model of four fifths of the corpus."""
+    return score_documents(read_table(spark, folder, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and the verdict."""
+    scored = toxicity_model(spark, folder).score(read_table(spark, folder, "documents"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """A shuffled corpus of the same expected size, with sources weighted by the square root of their documents."""
     docs = read_table(spark, folder, "documents")

@@ -18,7 +18,7 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 class Scratch:
-    """The tables that an operator needs while it runs. They are removed when the ``with`` block ends."""
+    """A new folder for an operator's tables. Used in a ``with`` statement, it is removed at the end."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark

@@ -7,6 +7,7 @@ shuffle, and adaptive execution splits the joins at the centre of a large star.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.llm.groups import splittable
 from logweir.llm.scratch import Scratch
 
 
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour instead."""
     lowest = edges.groupBy(F.col("node").alias("middle")).agg(F.min("root").alias("lowest"))
-    joined = edges.join(lowest, F.col("root") == F.col("middle"), "left")
+    joined = edges.join(splittable(lowest), F.col("root") == F.col("middle"), "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -31,7 +32,7 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them instead."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    return edges.join(splittable(lowest), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

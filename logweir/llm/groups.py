@@ -22,3 +22,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column)
     dealt = rows.join(salted, key, "left").withColumn("part", F.pmod(F.xxhash64(spread_by), parts))
     copied = groups.join(salted, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.drop("n_parts").join(copied.drop("n_parts"), [key, "part"]).drop("part")
+
+
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """The same rows, as a join side that lets adaptive execution split a skewed key of the other side.
+
+    It refuses to if the join would reuse the partitioning of an aggregation.
+    """
+    return aggregated.hint("rebalance")

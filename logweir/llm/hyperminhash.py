@@ -14,8 +14,9 @@ from logweir.llm import arrays
 _BUCKET_BITS = 8
 N_REGISTERS = 1 << _BUCKET_BITS
 MANTISSA_BITS = 10
-# The chance that banding misses a pair just at the threshold, and the standard errors by which estimates may fall short.
+# The chance that banding misses a pair just at the threshold.
 MAX_MISS_CHANCE = 1e-5
+# By how many standard errors an estimate may fall short of the threshold.
 ESTIMATE_MARGIN = 5
 _VALUE_BITS = 64 - _BUCKET_BITS
 _SIGNIFICANT_BITS = 52

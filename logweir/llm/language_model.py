@@ -161,11 +161,12 @@ def _corpus_counts(blocks: Blocks, n: int) -> DataFrame:
         address = {"bucket": parts["bucket"], "block": parts["block"]}
         return pa.table({**address, "n_tokens": n_tokens, "n_types": n_types, **_pack_counts(counts, lengths)})
 
+    packed_counts = "small binary, large binary"
     return (
         blocks.rows.groupBy("block")
-        .applyInArrow(count, "bucket bigint, block bigint, ngrams binary, small binary, large binary")
+        .applyInArrow(count, f"bucket bigint, block bigint, ngrams binary, {packed_counts}")
         .groupBy("bucket")
-        .applyInArrow(add_up, "bucket bigint, block bigint, n_tokens bigint, n_types bigint, small binary, large binary")
+        .applyInArrow(add_up, f"bucket bigint, block bigint, n_tokens bigint, n_types bigint, {packed_counts}")
         .withColumn("n", F.lit(n))
     )
 
@@ -230,7 +231,8 @@ def _score(rows: pa.Table, answers: pa.Table, totals: _Totals, weights: np.ndarr
     tokens = _Tokens(rows)
     counts = [tokens.counts(n, answers) for n in range(1, weights.shape[1])]
     buckets, estimates = tokens.estimates(counts, np.int64(totals.n_tokens))
-    mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, [1 / (totals.n_types + 1), *estimates]))
+    uniform = 1 / (totals.n_types + 1)
+    mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, [uniform, *estimates]))
     base = (counts[0] + 0.5) / (totals.n_tokens + 0.5 * (totals.n_types + 1))
     return pa.table(
         {

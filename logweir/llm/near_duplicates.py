@@ -25,7 +25,7 @@ from logweir.llm import arrays, hyperminhash
 from logweir.llm.bloom import BloomFilter
 from logweir.llm.columns import spare_name, whole_text, with_computed
 from logweir.llm.components import connected_components
-from logweir.llm.groups import join_groups
+from logweir.llm.groups import join_groups, splittable
 from logweir.llm.scratch import Scratch, stored
 
 SHINGLE_WORDS = 5
@@ -124,7 +124,7 @@ def _name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     ids = nodes.select("node", "fingerprint", "first_id", "group_size")
     linked = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     smallest = linked.join(ids, "node").groupBy("root").agg(F.min("first_id").alias("smallest_id"))
-    return ids.join(linked.join(smallest, "root"), "node", "left").select(
+    return ids.join(linked.join(splittable(smallest), "root"), "node", "left").select(
         "fingerprint",
         "group_size",
         F.coalesce("smallest_id", "first_id").alias("component_id"),
@@ -174,9 +174,8 @@ class _Search:
 
     def _seats_across_components(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         others = members.where((F.col("node") != F.col("pivot")) & (F.col("group_size") > 2))
-        rooted = self.scratch.table(
-            others.join(roots, "node", "left").select("bucket", "band", "node", "room", F.coalesce("root", "node").alias("root"))
-        )
+        root = F.coalesce("root", "node").alias("root")
+        rooted = self.scratch.table(others.join(roots, "node", "left").select("bucket", "band", "node", "room", root))
         shares = rooted.groupBy("bucket", "root").agg(F.sum("room").alias("room"))
         buckets = shares.groupBy("bucket").agg(
             F.max_by("root", "room").alias("main_root"),
@@ -206,13 +205,13 @@ class _Search:
         """Confirmed links between roots. Full sets are made and moved only for seats that pass the estimate."""
         threshold = self.threshold
         sketched = seats.join(self.nodes.drop("group_size"), "node")
-        id_type = self.nodes.schema["first_id"].dataType.simpleString()
-        schema = f"tile string, node bigint, root bigint, first_id {id_type}, fingerprint binary, partners array<bigint>"
+        first_id = f"first_id {self.nodes.schema['first_id'].dataType.simpleString()}"
+        schema = f"tile string, node bigint, root bigint, {first_id}, fingerprint binary, partners array<bigint>"
         plausible = self.scratch.table(
             sketched.groupBy("tile").applyInArrow(lambda tile: _plausible_seats(tile, threshold), schema)
         )
-        with_sets = plausible.drop("first_id").join(self._full_sets(plausible), "fingerprint")
-        return with_sets.groupBy("tile").applyInArrow(lambda tile: _confirm(tile, threshold), "node bigint, root bigint")
+        tiles = plausible.drop("first_id").join(self._full_sets(plausible), "fingerprint").groupBy("tile")
+        return tiles.applyInArrow(lambda tile: _confirm(tile, threshold), "node bigint, root bigint")
 
     def _full_sets(self, seats: DataFrame) -> DataFrame:
         """At least the sets of the given seats, each once."""
@@ -237,7 +236,8 @@ def _plausible_seats(tile: pa.Table, threshold: float) -> pa.Table:
     for probe in np.flatnonzero(is_probe):
         seats = np.flatnonzero(~is_probe & (roots != roots[probe]) & (earlier_keys != earlier_keys[probe]).all(axis=1))
         if len(seats):
-            seats = seats[hyperminhash.may_reach(threshold, registers[probe], sizes[probe], registers[seats], sizes[seats])]
+            own, others = (registers[probe], sizes[probe]), (registers[seats], sizes[seats])
+            seats = seats[hyperminhash.may_reach(threshold, *own, *others)]
             partners[probe] = nodes[seats].tolist()
             needed[seats] = needed[probe] = len(seats) > 0
     seats = tile.select(["tile", "node", "root", "first_id", "fingerprint"])

@@ -134,7 +134,7 @@ def judge_quality(
     min_words: int = 10,
     max_repeat_percent: int = 20,
 ) -> DataFrame:
-    """Apply ``text_statistics`` and ``clean_lines``. Too short or repetitive texts are ``base_failed``, and not kept."""
+    """Apply ``text_statistics`` and ``clean_lines``. Short or repetitive texts are ``base_failed``, and not kept."""
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return (
         clean_lines(text_statistics(docs), rules, max_lost_share)

@@ -147,7 +147,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 TEXT_STATISTICS_SQL = f"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body, regexp_extract_all(body, {_WORD}) AS words,
+    SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, {_WORD}) AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ), words AS (

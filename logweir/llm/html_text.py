@@ -6,54 +6,34 @@ tree, fused into one score, and compared with the page's best.
 """
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logweir.llm.columns import whole_text, with_computed
+from logweir.llm.html_blocks import HEADINGS, Block, Element, Page
 
-THRESHOLD = 0.5
-# What a path's figures count for one level further up the tree, and outside the part marked as the article.
-_LEVEL_WEIGHT = 0.3
-_OUTSIDE_WEIGHT = 0.05
+THRESHOLD = 0.6
+# What a path's figures count for across the edge of a container, and outside the element that holds the article.
+_CONTAINER_WEIGHT = 0.25
+_OUTSIDE_WEIGHT = 0.02
+_PARAGRAPH_CHARS = 80
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that start and end a block of text.
-_BLOCKS = _HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
-)
-# Elements without content, and those whose content is not text to be read.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset(
-    "audio button canvas datalist iframe label noscript object script select style svg template textarea title "
-    "video".split()
-)
-# The open elements that a start tag closes, if their end tags were left out.
-_IMPLIED_ENDS = {
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "li": {"li"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
+# Elements that structure a text, as opposed to containers that lay out a page. Tables may be either.
+_TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt hgroup li ol p pre ul".split())
+_INSET_TAGS = frozenset("caption figcaption figure table tbody td tfoot th thead tr".split())
 # Tags, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs byline comment comments complementary consent "
+    "contentinfo cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar widget".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names that describe an element's surroundings or subject, like "has-sidebar" and "tag-cookies".
-_DESCRIPTIVE_NAME = re.compile(r"\b(category|has|no|tag|with|without)[-_]\S*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 
 
@@ -66,209 +46,154 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     for each input row, repeated ones too, with all its other columns.
     """
 
-    def extract(html_pages):
+    def extract(html_pages: pa.Array) -> list[list[str]]:
         return [[main_text(html, threshold) for html in html_pages.to_pylist()]]
 
     return with_computed(pages, whole_text("html"), "text string", lambda: extract)
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
-    """The blocks of one page whose path scores at least ``threshold`` times the best one."""
-    page = _Page(html)
-    blocks = _without_furniture(page)
+    """The blocks of one page whose path scores at least ``threshold`` times the best one, and their headline."""
+    page = Page(html)
+    headline = _headline(page)
+    furniture = _furniture(page, headline)
+    blocks = [block for block in page.blocks if block is headline or block.element not in furniture]
     if not blocks:
         return ""
-    paths = _Paths(page.elements, _article_of(page.elements, blocks))
+    article = _article(page.elements, blocks, headline)
+    paths = _Paths(page.elements, article)
     scores = paths.scores(blocks)
     chosen = (scores > 0) & (scores >= threshold * scores.max())
-    return " ".join(block.text for block in blocks if chosen[paths.number[block.element]])
+    if not (headline and article in headline.element.lineage()):
+        headline = None
+    return " ".join(block.text for block in blocks if block is headline or chosen[paths.number[block.element]])
 
 
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: "_Element | None" = field(default=None, repr=False)
-    name_words: frozenset[str] = frozenset()
+def _headline(page: Page) -> Block | None:
+    """The likeliest headline: in an article, repeated in the page's title, of the first rank, and outside furniture."""
+    in_article, in_furniture = set(), set()
+    for element in page.elements:
+        if element.tag in ("article", "main") or element.parent in in_article:
+            in_article.add(element)
+        if _is_marked_as_furniture(element) or element.parent in in_furniture:
+            in_furniture.add(element)
 
-    def looks_like_furniture(self) -> bool:
-        return self.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(self.name_words)
+    def signs(block: Block) -> int:
+        element, is_title = block.element, bool(page.title) and (block.text in page.title or page.title in block.text)
+        return (element in in_article) + 2 * is_title + (element.tag == "h1") + (element not in in_furniture)
 
+    candidates = (block for block in page.blocks if block.element.tag in ("h1", "h2"))
+    best = max(candidates, key=lambda block: (signs(block), block.prose_chars), default=None)
+    return best if best and signs(best) >= (2 if best.element.tag == "h1" else 3) else None
 
-class _Block(NamedTuple):
-    element: _Element
-    text: str
-    link_chars: int
 
-    @property
-    def prose_chars(self) -> int:
-        return max(len(self.text) - self.link_chars, 0)
+def _is_marked_as_furniture(element: Element) -> bool:
+    return element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(element.name_words)
 
 
-class _Open(NamedTuple):
-    tag: str
-    block_element: _Element
-    depth_of_block: int
-    unread: bool
-
-
-class _Page(HTMLParser):
-    """The block elements of a page, parents first, and its blocks of text."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.elements = [_Element("body")]
-        self.blocks: list[_Block] = []
-        self._stack = [_Open("body", self.elements[0], 0, False)]
-        self._open_tags = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
-        # The parser rejects unknown marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
-        self._end_block()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("br", "hr"):
-            self.handle_data(" ")
-        if tag in _VOID or tag in ("html", "head", "body"):
-            return
-        if tag in _BLOCKS and not (self._stack[-1].unread and self._stack[-1].tag not in ("p", tag)):
-            self._end_block()
-            while (open_tag := self._stack[-1].block_element.tag) == "p" or open_tag in _IMPLIED_ENDS.get(tag, ()):
-                self._close_down_to(self._stack[-1].depth_of_block)
-        _, element, depth, unread = self._stack[-1]
-        given = {name: value or "" for name, value in attrs}
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        words = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
-        unread = unread or tag in _UNREAD or "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
-        if tag in _BLOCKS:
-            element, depth = _Element(tag, element, words), len(self._stack)
-            self.elements.append(element)
-        self._stack.append(_Open(tag, element, depth, unread))
-        self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            depth = next(depth for depth in range(len(self._stack) - 1, 0, -1) if self._stack[depth].tag == tag)
-            # A stray inline end tag does not end the blocks that were opened after its start.
-            if tag in _BLOCKS or tag in _UNREAD or tag == "a" or depth > self._stack[-1].depth_of_block:
-                self._close_down_to(depth)
-
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unread:
-            self._pieces.append(data)
-            self._link_chars += len(data) if self._open_tags["a"] else 0
-
-    def _close_down_to(self, depth: int) -> None:
-        if depth <= self._stack[-1].depth_of_block:
-            self._end_block()
-        while len(self._stack) > depth:
-            self._open_tags[self._stack.pop().tag] -= 1
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._stack[-1].block_element, text, self._link_chars))
-        self._pieces, self._link_chars = [], 0
-
-
-def _prose_inside(elements: list[_Element], blocks: list[_Block]) -> Counter:
-    """The characters outside links and headings in each element and its descendants."""
-    inside = Counter()
+def _furniture(page: Page, headline: Block | None) -> set[Element]:
+    """What the markup itself calls furniture, and all inside it, unless it wraps the page's content too."""
+    prose = _sums_inside(page.elements, page.blocks, lambda block: block.prose_chars)
+    around_headline = headline.element.lineage() if headline else ()
+    wrappers = {element for element in around_headline if 2 * prose[element] > prose[page.elements[0]]}
+    for element in reversed(page.elements):
+        if element.tag == "main" or element in wrappers:
+            wrappers |= {element, element.parent}
+    furniture = set()
+    for element in page.elements:
+        if element.parent in furniture or (_is_marked_as_furniture(element) and element not in wrappers):
+            furniture.add(element)
+    return furniture
+
+
+def _article(elements: list[Element], blocks: list[Block], headline: Block | None) -> Element | None:
+    """The element that holds the article, if the headline or the markup tells."""
+    prose = _sums_inside(elements, blocks, lambda block: block.prose_chars)
+    paragraphs = _sums_inside(elements, blocks, lambda block: block.prose_chars >= _PARAGRAPH_CHARS)
+
+    def has_body(element: Element) -> bool:
+        return paragraphs[element] >= 2 or 8 * prose[element] > prose[elements[0]]
+
+    around = list(headline.element.lineage())[1:] if headline else []
+    by_size = sorted(filter(has_body, elements), key=prose.get, reverse=True)
+    candidates = [
+        *(element for element in around if element.tag == "article" and prose[element]),
+        *(element for element in by_size if element.tag == "article"),
+        # The whole body counts only for a headline that hangs directly from it.
+        *filter(has_body, around[:-1] or around),
+        *(element for element in by_size if element.tag == "main"),
+    ]
+    return candidates[0] if candidates else None
+
+
+def _sums_inside(elements: list[Element], blocks: list[Block], measure: Callable[[Block], int]) -> Counter:
+    """For each element, a sum over the blocks in it and in its descendants, but for headings."""
+    sums = Counter()
     for block in blocks:
-        inside[block.element] += 0 if block.element.tag in _HEADINGS else block.prose_chars
+        sums[block.element] += 0 if block.element.tag in HEADINGS else measure(block)
     for element in reversed(elements[1:]):
-        inside[element.parent] += inside[element]
-    return inside
-
+        sums[element.parent] += sums[element]
+    return sums
 
-def _holders_of(elements: list[_Element], tags: set[str]) -> set[_Element]:
-    """The elements that have one of the tags, and their ancestors."""
-    holders = set()
-    for element in reversed(elements):
-        if element.tag in tags or element in holders:
-            holders |= {element, element.parent}
-    return holders
 
+class _Step(NamedTuple):
+    """The last step of a path."""
 
-def _without_furniture(page: _Page) -> list[_Block]:
-    """Leave out what the markup itself calls furniture, unless that wraps the page's content too."""
-    prose = _prose_inside(page.elements, page.blocks)
-    holds_main, holds_title = _holders_of(page.elements, {"main"}), _holders_of(page.elements, {"h1"})
-    furniture, in_article = set(), set()
-    for element in page.elements[1:]:
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        wraps = element in holds_main or (element in holds_title and 2 * prose[element] > prose[page.elements[0]])
-        # Of an article's own header, the headings belong to the article.
-        in_header = "header" in (element.tag, element.parent.tag)
-        is_header = in_header and not (element in in_article and (element in holds_title or element.tag in _HEADINGS))
-        if element.parent in furniture or is_header or (element.looks_like_furniture() and not wraps):
-            furniture.add(element)
-    return [block for block in page.blocks if block.element not in furniture]
-
-
-def _article_of(elements: list[_Element], blocks: list[_Block]) -> _Element | None:
-    """The innermost element with a fair share of the prose that holds the title, or else is marked as the article."""
-    prose = _prose_inside(elements, blocks)
-    holds_title = _holders_of(elements, {"h1"})
-    fair = [element for element in elements if 8 * prose[element] > prose[elements[0]]]
-    titled = [element for element in fair if element in holds_title]
-    marked = [element for element in fair if element.tag in ("article", "main")]
-    both = [element for element in elements if element.tag == "article" and element in holds_title and prose[element]]
-    title_is_loose = any(element.tag == "h1" and element.parent is elements[0] for element in elements)
-    for candidates in (both, titled[1:] + marked, titled if title_is_loose else []):
-        outer = set()
-        for element in candidates:
-            while (element := element.parent) and element not in outer:
-                outer.add(element)
-        if innermost := [element for element in candidates if element not in outer]:
-            return max(innermost, key=prose.get)
-    return None
+    parent: int
+    tag: str
+    name_words: frozenset[str]
+    in_article: bool
 
 
 class _Paths:
-    """The distinct tag paths of a page, numbered with parents first. A step is a tag with its class and id words."""
+    """The distinct tag paths of a page, numbered with parents first."""
 
-    def __init__(self, elements: list[_Element], article: _Element | None):
+    def __init__(self, elements: list[Element], article: Element | None):
         self.number = {elements[0]: 0}
-        self._parents = [0]
-        self._in_article = [elements[0] is article]
+        self._steps = [_Step(0, "body", frozenset(), elements[0] is article)]
+        self._is_declared = article is not None and article.tag == "article"
         known = {}
         for element in elements[1:]:
             parent = self.number[element.parent]
-            step = (parent, element.tag, element.name_words, element is article)
+            step = _Step(parent, element.tag, element.name_words, element is article or self._steps[parent].in_article)
             if step not in known:
-                known[step] = len(self._parents)
-                self._parents.append(parent)
-                self._in_article.append(element is article or self._in_article[parent])
+                known[step] = len(self._steps)
+                self._steps.append(step)
             self.number[element] = known[step]
 
-    def scores(self, blocks: list[_Block]) -> np.ndarray:
-        """The geometric mean of each path's four smoothed figures, times its share of text outside links."""
-        totals = np.zeros((len(self._parents), 4))
+    def scores(self, blocks: list[Block]) -> np.ndarray:
+        """The geometric mean of each path's four smoothed ratios, times its share of text outside links.
+
+        The ratios are text and punctuation, per block and per container. The paragraphs of an article share a
+        container, while each comment or teaser has its own.
+        """
+        paths, containers = [self.number[block.element] for block in blocks], defaultdict(set)
+        for path, block in zip(paths, blocks, strict=True):
+            containers[path].add(block.element.parent)
         figures = [(1, len(block.text), block.prose_chars, len(_PUNCTUATION.findall(block.text))) for block in blocks]
-        np.add.at(totals, [self.number[block.element] for block in blocks], figures)
+        totals = np.zeros((len(self._steps), 4))
+        np.add.at(totals, paths, figures)
         n_blocks, chars, prose, marks = totals.T
         prose_share = prose / np.maximum(chars, 1)
-        sums = np.column_stack((prose, (marks + 1) * prose_share))
-        features = np.hstack((sums, sums / np.maximum(n_blocks, 1)[:, None]))
-        features *= np.where(self._in_article, 1, _OUTSIDE_WEIGHT)[:, None]
-        return self._smooth(features).prod(axis=1) ** 0.25 * prose_share
+        divisors = np.maximum([n_blocks, [len(containers[path]) for path in range(len(totals))]], 1)
+        ratios = np.vstack((prose / divisors, (marks + 1) * prose_share / divisors)).T
+        ratios *= np.array([[1 if step.in_article else _OUTSIDE_WEIGHT] for step in self._steps])
+        return self._smooth(ratios).prod(axis=1) ** 0.25 * prose_share
 
-    def _smooth(self, features: np.ndarray) -> np.ndarray:
-        """Raise each path's figures to those of its neighbours, which fade with each level up to a common ancestor.
+    def _smooth(self, ratios: np.ndarray) -> np.ndarray:
+        """Raise each path's ratios to those of its neighbours in the tree, which fade at every container's edge.
 
-        Nothing fades inside the article, or between a block and its siblings and their descendants, unless these
-        hang directly from the body. That keeps headings, lists and short lines among the paragraphs.
+        They do not fade within the structure of a text, or inside an element that declares itself the article. That
+        keeps headings, lists, tables and short lines among the paragraphs.
         """
-        smooth = features.copy()
-        for path in range(len(self._parents) - 1, 0, -1):
-            parent = self._parents[path]
-            if self._in_article[parent]:
-                offered = smooth[path]
-            else:
-                offered = np.maximum(_LEVEL_WEIGHT * smooth[path], features[path] if parent else 0)
-            np.maximum(smooth[parent], offered, out=smooth[parent])
-        for path, parent in enumerate(self._parents):
-            np.maximum(smooth[path], smooth[parent], out=smooth[path])
+
+        def weight(step: _Step, free_tags: frozenset[str]) -> float:
+            is_free = step.tag in free_tags or (self._is_declared and self._steps[step.parent].in_article)
+            return 1 if is_free else _CONTAINER_WEIGHT
+
+        smooth, numbered, free_inwards = ratios.copy(), list(enumerate(self._steps)), _TEXT_TAGS | _INSET_TAGS
+        for path, step in reversed(numbered):
+            np.maximum(smooth[step.parent], weight(step, _TEXT_TAGS) * smooth[path], out=smooth[step.parent])
+        for path, step in numbered:
+            np.maximum(smooth[path], weight(step, free_inwards) * smooth[step.parent], out=smooth[path])
         return smooth

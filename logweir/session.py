@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,9 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_defaults_in_force = threading.RLock()
+_changing_settings = threading.RLock()
+# Per session and key: the session's own value, then those of the blocks that are still running, oldest first.
+_overrides: dict[tuple[int, str], list[str | None]] = {}
 
 
 def build_session(
@@ -37,24 +39,37 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a block and leave the session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings inside a block and leave the session as it was, even if blocks of several threads overlap."""
+    with ExitStack() as in_force:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            in_force.enter_context(_overridden(spark, key, value))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _changing_settings:
+        values = _overrides.get((id(spark), key)) or [spark.conf.get(key, None)]
+        spark.conf.set(key, value)
+        _overrides[id(spark), key] = [*values, value]
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _changing_settings:
+            own, *others = _overrides.pop((id(spark), key))
+            others.remove(value)
+            if others:
+                _overrides[id(spark), key] = [own, *others]
+            if (restored := others[-1] if others else own) is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, restored)
 
 
 @contextmanager
 def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those settings that the session does not make itself, for a short block and one thread at a time."""
-    with _defaults_in_force:
+    with _changing_settings:
         unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         with scoped_settings(spark, unset):
             yield

@@ -4,21 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import shipping_time_text
-from logweir.storage import Folder
+from logweir.storage import ANY_FILE_AGE, Folder, file_reader
 
 ENVELOPE_VERSION = "1"
 
 ORIGIN = ("log_tag", "host_name", "file_path")
 
 
-def read_log_lines(folder: Folder, tag: str, host: str | None = None, streaming: bool = True) -> DataFrame:
+def read_log_lines(
+    folder: Folder, tag: str, host: str | None = None, streaming: bool = True, max_file_age: str = ANY_FILE_AGE
+) -> DataFrame:
     """One envelope per line of the files in and below a folder, which all belong to the log ``tag``."""
-    reader = folder.spark.readStream if streaming else folder.spark.read
-    lines = reader.text(folder.path, recursiveFileLookup=True)
+    lines = file_reader(folder.spark, streaming, max_file_age).text(folder.path, recursiveFileLookup=True)
     return _wrap(lines, F.lit(tag), F.lit(host).cast("string"), F.col("_metadata.file_path"))
 
 
-def read_collected_logs(root: Folder, streaming: bool = True) -> DataFrame:
+def read_collected_logs(root: Folder, streaming: bool = True, max_file_age: str = ANY_FILE_AGE) -> DataFrame:
     """One envelope per line of files that were collected from many servers.
 
     The folders name their origin: ``log_tag=access/host_name=web-1/file_path=%2Fvar%2Flog%2Faccess.log/``.
@@ -27,7 +28,7 @@ def read_collected_logs(root: Folder, streaming: bool = True) -> DataFrame:
     if not streaming and not root.names():
         # With no folder to take them from, Spark would look for the origin's columns in the text.
         return read_log_lines(root, "", streaming=False)
-    reader = root.spark.readStream if streaming else root.spark.read
+    reader = file_reader(root.spark, streaming, max_file_age)
     lines = reader.schema(", ".join(f"{name} string" for name in ("value", *ORIGIN))).text(root.path)
     return _wrap(lines, *(F.coalesce(name, F.lit("")) for name in ORIGIN))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.sources.logfiles import ORIGIN
-from logweir.storage import Folder
+from logweir.storage import Folder, file_reader
 from logweir.streaming.runs import Mode, Run
 
 
@@ -47,8 +47,11 @@ class Replay:
             self._inbox(name).create()
 
     def stream(self, name: str) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(self._schemas[name])
-        return reader.parquet(self._inbox(name).path, recursiveFileLookup=True)
+        return self._read(name, streaming=True)
+
+    def delivered(self, name: str) -> DataFrame:
+        """The rows that have been released so far."""
+        return self._read(name, streaming=False)
 
     def __iter__(self) -> Iterator[Run]:
         for number in range(1, self.deliveries + 1):
@@ -58,6 +61,10 @@ class Replay:
                     delivery.move_to(self._inbox(name) / str(number))
             yield Run(self.folder / "checkpoint", Mode.DRAIN if number == self.deliveries else Mode.CATCH_UP)
 
+    def _read(self, name: str, streaming: bool) -> DataFrame:
+        reader = file_reader(self.folder.spark, streaming).schema(self._schemas[name])
+        return reader.parquet(self._inbox(name).path, recursiveFileLookup=True)
+
     def _held(self, name: str) -> Folder:
         return self.folder / "held" / name
 

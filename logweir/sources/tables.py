@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.detection.tree import NODE_SCHEMA, Tree
 from logweir.schemas import ACCESS, CLIENT, ENVELOPE, LABELLED_ACCESS, ddl
+from logweir.storage import file_reader
 
 SCHEMAS = {
     "access_events": f"access_id bigint, arrived_at timestamp, {ddl(ACCESS)}",
@@ -41,7 +42,7 @@ class Recording:
         """The table as the backlog of a stream."""
         # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(f"{folder}/{{{table}}}.parquet")
+        return file_reader(self.spark).schema(SCHEMAS[table]).parquet(f"{folder}/{{{table}}}.parquet")
 
     def results(self, name: str) -> DataFrame:
         """The stored ``popular``, ``latency`` or ``malicious`` results, with ``window_end_ms`` added."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logweir.operators.frames import top_per_group
 from logweir.operators.records import decode_records, encode_record
 from logweir.schemas import ENVELOPE, Record, columns
-from logweir.storage import Folder
+from logweir.storage import Folder, file_reader
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Batch, Sink, batch_sink, publish_batch
 
@@ -27,6 +27,12 @@ class Broker(Protocol):
     def sink(self, topics: Iterable[str]) -> Sink:
         """Takes rows of ``topic``, ``value`` and, optionally, ``partition`` for any of these topics."""
 
+    def write(self, records: DataFrame, batch: Batch) -> None:
+        """Add one batch of such rows."""
+
+    def declare(self, topics: Iterable[str]) -> None:
+        """Let readers open these topics before anything is written to them."""
+
 
 class FolderBroker:
     """Each topic is a subfolder of files with one record per line. Every record is written exactly once."""
@@ -36,17 +42,20 @@ class FolderBroker:
         self.options = dict(options or {})
 
     def read(self, topic: str, streaming: bool = True) -> DataFrame:
-        reader = self.root.spark.readStream if streaming else self.root.spark.read
+        reader = file_reader(self.root.spark, streaming)
         lines = reader.options(recursiveFileLookup=True, **self.options).text(self._folder(topic).path)
         partition = F.regexp_extract("_metadata.file_path", r"/partition=(\d+)/[^/]*$", 1).try_cast("int")
         return lines.select(F.coalesce(partition, F.lit(0)).alias("topic_partition"), F.col("value").alias("payload"))
 
     def sink(self, topics: Iterable[str]) -> Sink:
+        self.declare(topics)
+        return batch_sink(self.write)
+
+    def declare(self, topics: Iterable[str]) -> None:
         for topic in topics:
             self._folder(topic).create()
-        return batch_sink(self._write)
 
-    def _write(self, records: DataFrame, batch: Batch) -> None:
+    def write(self, records: DataFrame, batch: Batch) -> None:
         split_by = [name for name in ("topic", "partition") if name in records.columns]
         publish_batch(records, batch, self.root, split_by, "text")
 
@@ -71,6 +80,12 @@ class KafkaBroker:
     def sink(self, topics: Iterable[str]) -> Sink:
         return lambda stream, _: stream.writeStream.format("kafka").options(**self.options)
 
+    def declare(self, topics: Iterable[str]) -> None:
+        """Kafka creates topics itself, or its operators do."""
+
+    def write(self, records: DataFrame, batch: Batch) -> None:
+        records.write.format("kafka").options(**self.options).mode("append").save()
+
 
 def open_broker(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Broker:
     """``kafka://host:port[,host:port]`` or the path of a folder."""

@@ -4,13 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from logweir.session import is_local, scoped_settings
 
+# Spark's own default ignores a file that is a week older than the newest one, as restored or synced files often are.
+ANY_FILE_AGE = "3650000d"
+
 
 class Folder:
     """A path on any Hadoop file system.
@@ -112,6 +116,22 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
+    def vacate(self) -> None:
+        """Remove the contents but keep the path taken, so that no slow writer can ever publish under it."""
+        self.remember("_vacated", "")
+        for name in self.names():
+            (self / name).remove()
+
+
+def file_reader(
+    spark: SparkSession, streaming: bool = True, max_file_age: str = ANY_FILE_AGE
+) -> DataFrameReader | DataStreamReader:
+    """A reader of files as a table, or as a stream that takes every new file, whatever its modification time.
+
+    A stream remembers the names of the files within ``max_file_age`` of the newest, and skips all older ones.
+    """
+    return spark.readStream.option("maxFileAge", max_file_age) if streaming else spark.read
+
 
 def write_apart(rows: DataFrame, folder: Folder, split_by: Sequence[str], file_format: str) -> None:
     """Write rows to a handful of partition folders. With a file open for each, tasks need not sort their rows."""
@@ -125,6 +145,20 @@ def workspace(spark: SparkSession, purpose: str) -> Folder:
     if not shared:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logweir-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _local_workspaces()
     return Folder(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A ``workspace`` that is removed at the end of the block."""
+    folder = OwnFolder(spark, workspace(spark, purpose).path)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
+@cache
+def _local_workspaces() -> str:
+    return tempfile.mkdtemp(prefix="logweir-")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from logweir.session import scoped_settings
-from logweir.storage import Folder, write_apart
+from logweir.storage import Folder, file_reader, write_apart
 
 # Makes the writer for a stream, given the checkpoint folder of its query.
 Sink = Callable[[DataFrame, Folder], DataStreamWriter]
@@ -67,6 +67,14 @@ class ParquetSink:
             return self.folder.spark.read.parquet(self.folder.path)
         return self.folder.spark.read.schema(self._schema).parquet(self.folder.path).select(*self._schema.names)
 
+    def stream(self) -> DataFrame:
+        """The rows as they are committed, once the writing query has started.
+
+        Spark finds new files in the table's commit log, so the folders are never listed again.
+        """
+        fields = sorted(self._schema, key=lambda field: field.name in self.partition_by)
+        return file_reader(self.folder.spark).schema(StructType(fields)).parquet(self.folder.create().path)
+
 
 def console_sink(rows: int = 20) -> Sink:
     """Print the first rows of every micro-batch."""
@@ -84,8 +92,7 @@ def append_batch(rows: DataFrame, batch: Batch, folder: Folder) -> None:
 
 def read_batches(folder: Folder, schema: StructType | str, streaming: bool = False) -> DataFrame:
     """The Parquet rows of all batches that have appeared in a folder."""
-    reader = folder.spark.readStream if streaming else folder.spark.read
-    return reader.schema(schema).parquet(folder.create().path, recursiveFileLookup=True)
+    return file_reader(folder.spark, streaming).schema(schema).parquet(folder.create().path, recursiveFileLookup=True)
 
 
 def publish_batch(rows: DataFrame, batch: Batch, root: Folder, split_by: Sequence[str], file_format: str) -> None:

@@ -60,3 +60,13 @@ def test_scoped_settings_restore_set_and_unset_keys(spark):
     with scoped_settings(spark, dict.fromkeys(keys, "77")):
         assert [spark.conf.get(key) for key in keys] == ["77", "77"]
     assert [spark.conf.get(key, None) for key in keys] == before
+
+
+def test_overlapping_blocks_of_two_threads_restore_a_setting(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first, second = scoped_settings(spark, {key: "1"}), scoped_settings(spark, {key: "2"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) is None

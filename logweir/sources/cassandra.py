@@ -1,45 +1,180 @@
 """The result tables in Cassandra, for dashboards that read them there.
 
-This needs the Spark Cassandra connector on the class path, and the tables below to exist.
+Each is the table ``result`` in a keyspace of its own. Both are created by the first write if they are absent.
 """
 
-from collections.abc import Mapping
+import hashlib
+import hmac
+import uuid
+from dataclasses import dataclass, field
+from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.series import filter_time_range
+from logweir.session import scoped_settings
+from logweir.sources.versions import load_table, save_table
+from logweir.storage import Folder
 
+PORT = 9042
+REPLICAS = 3
 CONNECTOR = "org.apache.spark.sql.cassandra"
+CATALOG = "com.datastax.spark.connector.datasource.CassandraCatalog"
 
-# Each keyspace has one table, "result", keyed by the first two of these columns.
+
+class StoredColumn(NamedTuple):
+    ours: str
+    theirs: str
+    type: str
+
+
+_DATE, _END = StoredColumn("window_date", "date", "date"), StoredColumn("window_end", "timestamp", "timestamp")
+
+# The columns of each keyspace's table. The first is its partition key, and the second its clustering key.
 _COLUMNS = {
-    "popular": {"site_section": "path", "window_end": "timestamp", "hits": "value"},
-    "latency": {"window_date": "date", "window_end": "timestamp", "min_ms": "min", "max_ms": "max", "avg_ms": "avg"},
-    "malicious": {"window_date": "date", "window_end": "timestamp", "requests": "value"},
+    "popular": (StoredColumn("site_section", "path", "string"), _END, StoredColumn("hits", "value", "bigint")),
+    "latency": (
+        _DATE,
+        _END,
+        StoredColumn("min_ms", "min", "bigint"),
+        StoredColumn("max_ms", "max", "bigint"),
+        StoredColumn("avg_ms", "avg", "double"),
+    ),
+    "malicious": (
+        _DATE,
+        _END,
+        StoredColumn("requests", "value", "bigint"),
+        StoredColumn("flagged", "flagged", "bigint"),
+    ),
 }
 
 
-class CassandraTable:
-    """The table ``<keyspace>.result``. It has no column for the number of flagged requests."""
+@dataclass(frozen=True)
+class Login:
+    """Where the store is, and who signs in. The password appears in no ``repr``, and Spark redacts it in plans."""
+
+    hosts: str
+    port: int = PORT
+    user: str | None = None
+    password: str | None = field(default=None, repr=False)
+
+    def __post_init__(self) -> None:
+        if (self.user is None) != (self.password is None):
+            raise ValueError("give the store's user and password together, or neither")
+
+    def options(self) -> dict[str, str]:
+        given = {
+            "connection.host": self.hosts,
+            "connection.port": str(self.port),
+            "auth.username": self.user,
+            "auth.password": self.password,
+        }
+        return {f"spark.cassandra.{name}": value for name, value in given.items() if value is not None}
+
 
-    def __init__(self, spark: SparkSession, keyspace: str, options: Mapping[str, str], connector: str = CONNECTOR):
+class Connector(Protocol):
+    """Access to the table of each keyspace, under the store's own column names."""
+
+    def create(self, keyspace: str) -> None:
+        """Create the keyspace and its table, or leave them as they are."""
+
+    def load(self, keyspace: str) -> DataFrame: ...
+
+    def append(self, keyspace: str, rows: DataFrame) -> None:
+        """Each row replaces the one with its key."""
+
+
+class CassandraConnector:
+    """A real store, through the Spark Cassandra connector, which must be on the class path."""
+
+    def __init__(self, spark: SparkSession, login: Login, replicas: int = REPLICAS):
         self.spark = spark
-        self._columns = _COLUMNS[keyspace]
-        self._options = {"keyspace": keyspace, "table": "result", **options}
+        self.login = login
+        self.replicas = replicas
+        # Spark keeps a catalog with the options that it was first used with, so each login gets its own.
+        self._catalog = f"results_{uuid.uuid4().hex}"
+
+    def create(self, keyspace: str) -> None:
+        prefix, namespace = f"spark.sql.catalog.{self._catalog}", f"{self._catalog}.{keyspace}"
+        options = {f"{prefix}.{name}": value for name, value in self.login.options().items()}
+        partition, clustering = _keys(keyspace)
+        with scoped_settings(self.spark, {prefix: CATALOG, **options}):
+            self.spark.sql(
+                f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
+                f"WITH DBPROPERTIES (class = 'SimpleStrategy', replication_factor = '{self.replicas}')"
+            )
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {namespace}.result ({_schema(keyspace)}) USING cassandra "
+                f"PARTITIONED BY (`{partition}`) TBLPROPERTIES (clustering_key = '{clustering}.asc')"
+            )
+
+    def load(self, keyspace: str) -> DataFrame:
+        return self.spark.read.load(format=CONNECTOR, **self._options(keyspace))
+
+    def append(self, keyspace: str, rows: DataFrame) -> None:
+        rows.write.save(format=CONNECTOR, mode="append", **self._options(keyspace))
+
+    def _options(self, keyspace: str) -> dict[str, str]:
+        return {"keyspace": keyspace, "table": "result", **self.login.options()}
+
+
+class FolderConnector:
+    """A stand-in for the store that needs no server, for rehearsals. It admits only the login that it first met."""
+
+    def __init__(self, folder: Folder, login: Login):
+        self.folder = folder
+        salt = folder.remember("_salt", uuid.uuid4().hex).encode()
+        self._digest = hashlib.pbkdf2_hmac("sha256", repr((login.user, login.password)).encode(), salt, 100_000).hex()
+
+    def create(self, keyspace: str) -> None:
+        self._table(keyspace).create()
+
+    def load(self, keyspace: str) -> DataFrame:
+        return load_table(self._table(keyspace), _schema(keyspace))
+
+    def append(self, keyspace: str, rows: DataFrame) -> None:
+        others = self.load(keyspace).join(rows, _keys(keyspace), "left_anti")
+        save_table(others.unionByName(rows), self._table(keyspace))
+
+    def _table(self, keyspace: str) -> Folder:
+        if not hmac.compare_digest(self.folder.remember("_login", self._digest), self._digest):
+            raise PermissionError("the store refuses this user and password")
+        return self.folder / keyspace / "result"
+
+
+class CassandraTable:
+    """One result table in the store. If it was created by others and lacks a column, that column is left out."""
+
+    def __init__(self, connector: Connector, keyspace: str):
         self._connector = connector
+        self._keyspace = keyspace
+        self._written_columns: list[StoredColumn] | None = None
 
     def read(self, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
-        stored = self.spark.read.format(self._connector).options(**self._options).load()
-        rows = stored.select(*(F.col(theirs).alias(ours) for ours, theirs in self._columns.items()))
+        stored = self._connector.load(self._keyspace)
+        rows = stored.select(*(F.col(column.theirs).alias(column.ours) for column in self._present(stored)))
         if start_ms is not None or end_ms is not None:
             rows = filter_time_range(rows, start_ms, end_ms)
         in_millis = rows.withColumn("window_end", F.unix_millis("window_end"))
         return in_millis.withColumnRenamed("window_end", "window_end_ms")
 
-    def upsert(self, rows: DataFrame) -> "CassandraTable":
+    def upsert(self, rows: DataFrame) -> Self:
+        if self._written_columns is None:
+            self._connector.create(self._keyspace)
+            self._written_columns = self._present(self._connector.load(self._keyspace))
         timed = rows.withColumn("window_end", F.timestamp_millis("window_end_ms"))
-        named = timed.select(*(F.col(ours).alias(theirs) for ours, theirs in self._columns.items()))
-        # In Cassandra, appending a row replaces the one with its key.
-        named.write.format(self._connector).options(**self._options).mode("append").save()
+        named = (F.col(column.ours).cast(column.type).alias(column.theirs) for column in self._written_columns)
+        self._connector.append(self._keyspace, timed.select(*named))
         return self
+
+    def _present(self, stored: DataFrame) -> list[StoredColumn]:
+        return [column for column in _COLUMNS[self._keyspace] if column.theirs in stored.columns]
+
+
+def _keys(keyspace: str) -> list[str]:
+    return [column.theirs for column in _COLUMNS[keyspace][:2]]
+
+
+def _schema(keyspace: str) -> str:
+    return ", ".join(f"`{column.theirs}` {column.type}" for column in _COLUMNS[keyspace])

@@ -1,27 +1,36 @@
 """Keyed tables of results per window."""
 
-from collections.abc import Callable, Iterable
-from functools import cache
-from typing import Literal, NamedTuple, Protocol, Self
-
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple, Protocol, Self
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.functions.times import DAY_MS, HOUR_MS, period_number
+from logweir.functions.times import DAY_MS, MINUTE_MS, period_number
 from logweir.operators.series import filter_time_range
-from logweir.sources.cassandra import CassandraTable
-from logweir.sources.versions import Versions
+from logweir.session import small_frame
+from logweir.sources.cassandra import PORT, CassandraConnector, CassandraTable, Connector, Login
+from logweir.sources.versions import KEPT_VERSIONS, Versions
 from logweir.storage import Folder, OwnFolder
 from logweir.streaming.sinks import Batch, Sink, batch_sink
 
-Period = Literal["day", "hour"]
+# A write replaces whole slots of this length.
+SLOT_MS = 10 * MINUTE_MS
 
-# Takes the stored rows of some periods and the new rows for them, and gives what they are to hold.
+# Takes the stored rows of some slots and the new rows for them, and gives what they are to hold.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# Some slots of some days, both counted from 0.
+Slots = Mapping[int, set[int]]
 
 _CASSANDRA_SCHEME = "cassandra://"
-_PERIOD_MS = {"epoch_day": DAY_MS, "epoch_hour": HOUR_MS}
+_DAY = "epoch_day"
+_SLOTS_PER_DAY = DAY_MS // SLOT_MS
+_WHOLE_DAY = frozenset(range(_SLOTS_PER_DAY))
 
 
 class ResultLayout(NamedTuple):
@@ -52,49 +61,50 @@ class ResultStore(Protocol):
 class ResultTable:
     """A Parquet table with one row per key, where the key includes ``window_end_ms``.
 
-    Rows lie in one folder per UTC day of their window's end. A write publishes a new version of the days
-    that it touches and no others, and can be repeated after a crash. Tables with very many rows per day
-    should be created with ``period="hour"``. The table appears with its first write. A backfill may run
-    beside a live job: whichever finds a day changed under it merges that day again.
+    Rows lie in one folder per UTC day of their window's end. A write adds a version to each day that it touches.
+    That holds only the touched slots of ten minutes, and says which earlier versions hold the others. So a live
+    job rewrites minutes, not days, and any write can be repeated after a crash. The table appears with its first
+    write. A backfill may run beside a live job: whichever finds its slots changed under it merges them again.
     """
 
-    def __init__(self, folder: Folder, layout: ResultLayout, period: Period = "day"):
+    def __init__(self, folder: Folder, layout: ResultLayout):
+        if not all(name.startswith(f"{_DAY}=") for name in folder.names()):
+            raise ValueError(f"{folder.path} is not a result table")
         self.folder = folder
         self.layout = layout
         self._schema = StructType.fromDDL(layout.schema)
-        existing = folder.names()
-        self._period = existing[0].partition("=")[0] if existing else f"epoch_{period}"
-        if self._period not in _PERIOD_MS:
-            raise ValueError(f"{folder.path} is not a result table laid out by day or hour")
-        self._versions = cache(lambda name: Versions(folder / name))
+        self._own: dict[int, dict[int, OwnFolder]] = defaultdict(dict)
+        # For each of the latest writes, the own versions that it left without a slot.
+        self._superseded: deque[list[OwnFolder]] = deque()
 
     def read(self, start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
         """All rows, or those whose window ends in a range, for which only the range's files are opened."""
         if start_ms is None and end_ms is None:
-            return self._scan_versions(self._latest(self.folder.names()))
-        near = self._scan_versions(self._latest(self._overlapping(start_ms, end_ms)))
-        return filter_time_range(near, start_ms, end_ms)
+            return self._current(dict.fromkeys(_days_in(self.folder), _WHOLE_DAY))
+        return filter_time_range(self._current(self._overlapping(start_ms, end_ms)), start_ms, end_ms)
 
     def upsert(self, rows: DataFrame) -> Self:
         """Add rows with distinct keys. Each replaces the whole stored row with its key."""
-        keys = list(self.layout.keys)
-        return self._merge(rows, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
+        self._merge(rows, lambda stored, new: self._join(stored, new, "left_anti").unionByName(new))
+        return self
 
     def replace_range(self, rows: DataFrame, start_ms: int, end_ms: int) -> Self:
         """Make these rows the only ones whose window ends in the range. Rows outside it are ignored."""
         outside = ~F.col("window_end_ms").between(start_ms, end_ms)
-        return self._merge(
+        self._merge(
             filter_time_range(rows, start_ms, end_ms),
             lambda stored, new: stored.where(outside).unionByName(new),
             also=self._overlapping(start_ms, end_ms),
         )
+        return self
 
-    def accumulate(self, rows: DataFrame, batch: Batch, **combined: str) -> Self:
+    def accumulate(self, rows: DataFrame, batch: Batch, **combined: str) -> DataFrame:
         """Fold a micro-batch's rows into the stored ones, with SQL like ``hits="old.hits + new.hits"`` per value.
 
         The layout needs a text column ``last_batch``, which keeps a repeated batch from counting twice.
+        Returns what the table now holds for the batch's keys.
         """
-        keys = list(self.layout.keys)
+        keys = [f"coalesce(old.{key}, new.{key}) AS {key}" for key in self.layout.keys]
         values = [
             f"""CASE
                 WHEN old.last_batch IS NULL THEN new.{name}
@@ -103,59 +113,138 @@ class ResultTable:
             END AS {name}"""
             for name, expression in (combined | {"last_batch": "new.last_batch"}).items()
         ]
-        return self._merge(
+        touched = self._merge(
             rows.withColumn("last_batch", F.lit(batch.name)),
-            lambda stored, new: stored.alias("old").join(new.alias("new"), keys, "full").selectExpr(*keys, *values),
+            lambda stored, new: self._join(stored, new, "full").selectExpr(*keys, *values),
         )
+        return self._current(touched).where(F.col("last_batch") == batch.name)
 
-    def _merge(self, rows: DataFrame, merge: Merge, also: Iterable[str] = ()) -> Self:
+    def _join(self, stored: DataFrame, new: DataFrame, how: str) -> DataFrame:
+        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.layout.keys)
+        return stored.alias("old").join(new.alias("new"), F.expr(same_key), how)
+
+    def _merge(self, rows: DataFrame, merge: Merge, also: Slots | None = None) -> Slots:
+        self._superseded.append([])
         with self.folder.staging() as new:
-            # Writing the new rows first computes them once, and shows which periods they touch.
+            # Writing the new rows first computes them once, and shows which slots they touch.
             self._write(rows, new)
-            periods = sorted({*new.names(), *also})
-            while periods:
-                periods = self._publish_merged(periods, new, merge)
-        return self
-
-    def _publish_merged(self, periods: list[str], new: OwnFolder, merge: Merge) -> list[str]:
-        """Returns the periods that must be merged again, because another writer has changed them meanwhile."""
-        stored, overtaken = self._latest(periods), []
+            pending = touched = self._slots_in(new)
+            for day, slots in (also or {}).items():
+                touched[day] |= slots
+            while pending:
+                pending = self._publish_merged(pending, new, merge)
+        if len(self._superseded) > KEPT_VERSIONS:
+            for version in self._superseded.popleft():
+                version.vacate()
+        return touched
+
+    def _slots_in(self, new: Folder) -> dict[int, set[int]]:
+        days, slots = _days_in(new), defaultdict(set)
+        if not any((self.folder / _name(day)).exists() for day in days):
+            return slots | {day: set(_WHOLE_DAY) for day in days}
+        for (number,) in self._scan(new / _name(day) for day in days).select(_slot_number()).distinct().collect():
+            slots[number // _SLOTS_PER_DAY].add(number % _SLOTS_PER_DAY)
+        return slots
+
+    def _publish_merged(self, slots: Slots, new: OwnFolder, merge: Merge) -> Slots:
+        """Returns the slots that must be merged again, because another writer has changed them meanwhile."""
+        holders = {day: self._holders(day) for day in slots}
+        stored = {day: slots[day] for day in slots if any(holders[day])}
         with self.folder.staging() as merged:
-            if stored:
-                arrivals = self._scan(new / name for name in new.names() if name in stored)
-                self._write(merge(self._scan_versions(stored), arrivals), merged)
-            for name in periods:
-                try:
-                    self._versions(name).publish((merged if name in stored else new) / name, stored.get(name, 0) + 1)
-                except FileExistsError:
-                    overtaken.append(name)
-        return overtaken
+            try:
+                if stored:
+                    arrivals = self._scan(new / _name(day) for day in _days_in(new) if day in stored)
+                    self._write(merge(self._scan_slots(stored, holders), arrivals), merged)
+            except (PySparkException, Py4JJavaError):
+                # Another writer may have vacated a version that was being read.
+                if all(_unchanged(slots[day], holders[day], self._holders(day)) for day in stored):
+                    raise
+                return slots
+            drafts = {day: (merged if day in stored else new) / _name(day) for day in sorted(slots)}
+            return {day: slots[day] for day in drafts if not self._publish(day, drafts[day], slots[day], holders[day])}
+
+    def _publish(self, day: int, draft: OwnFolder, slots: set[int], merged_from: list[int]) -> bool:
+        """Add a version on top of whatever others have written to other slots, unless they wrote to these."""
+        while _unchanged(slots, merged_from, holders := self._holders(day)):
+            number = max(holders) + 1
+            holders = [number if slot in slots else holder for slot, holder in enumerate(holders)]
+            if slots != _WHOLE_DAY:
+                draft.remember(_holders_file(number), json.dumps(holders))
+            try:
+                self._own[day][number] = draft.create().publish(self._versions(day).at(number))
+            except FileExistsError:
+                continue
+            self._superseded[-1] += [self._own[day].pop(old) for old in set(self._own[day]).difference(holders)]
+            return True
+        return False
+
+    def _holders(self, day: int) -> list[int]:
+        """For each slot of a day, the version that holds it now, or 0."""
+        number = self._versions(day).latest() or 0
+        listing = self._versions(day).at(number) / _holders_file(number)
+        return json.loads(listing.read_text()) if number and listing.exists() else [number] * _SLOTS_PER_DAY
+
+    def _versions(self, day: int) -> Versions:
+        return Versions(self.folder / _name(day))
 
     def _write(self, rows: DataFrame, target: Folder) -> None:
         (
             rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema))
-            .withColumn(self._period, period_number(F.col("window_end_ms"), _PERIOD_MS[self._period]))
-            # Gathers small periods into single files and splits large ones over many tasks.
-            .hint("rebalance", self._period)
-            .sortWithinPartitions(self._period, "window_end_ms")
-            .write.partitionBy(self._period)
+            .withColumn(_DAY, period_number(F.col("window_end_ms"), DAY_MS))
+            # Gathers small days into single files and splits large ones over many tasks.
+            .hint("rebalance", _DAY)
+            .sortWithinPartitions(_DAY, "window_end_ms")
+            .write.partitionBy(_DAY)
             .parquet(target.path)
         )
 
-    def _overlapping(self, start_ms: int, end_ms: int) -> list[str]:
-        first, last = (ms // _PERIOD_MS[self._period] for ms in (start_ms, end_ms))
-        return [name for name in self.folder.names() if first <= int(name.partition("=")[2]) <= last]
-
-    def _latest(self, periods: list[str]) -> dict[str, int]:
-        return {name: number for name in periods if (number := self._versions(name).latest())}
-
-    def _scan_versions(self, numbers: dict[str, int]) -> DataFrame:
-        return self._scan(self._versions(name).at(number) for name, number in numbers.items())
+    def _overlapping(self, start_ms: int, end_ms: int) -> Slots:
+        first, last = start_ms // SLOT_MS, end_ms // SLOT_MS
+        slots = {
+            day: {slot for slot in _WHOLE_DAY if first <= day * _SLOTS_PER_DAY + slot <= last}
+            for day in _days_in(self.folder)
+        }
+        return {day: inside for day, inside in slots.items() if inside}
+
+    def _current(self, slots: Slots) -> DataFrame:
+        return self._scan_slots(slots, {day: self._holders(day) for day in slots})
+
+    def _scan_slots(self, slots: Slots, holders: Mapping[int, list[int]]) -> DataFrame:
+        held = [(day, slot, holders[day][slot]) for day in slots for slot in slots[day] if holders[day][slot]]
+        folders = [self._versions(day).at(number) for day, number in {(day, number) for day, _, number in held}]
+        if len(held) == len(folders) * _SLOTS_PER_DAY:
+            return self._scan(folders)
+        spark = self.folder.spark
+        reader = spark.read.schema(f"{self.layout.schema}, {_DAY} bigint, version int")
+        rows = reader.option("basePath", self.folder.path).parquet(*(folder.path for folder in folders))
+        numbered = [(day * _SLOTS_PER_DAY + slot, number) for day, slot, number in held]
+        wanted = small_frame(spark, numbered, "slot bigint, version int")
+        return rows.withColumn("slot", _slot_number()).join(wanted, wanted.columns, "semi").select(*self._schema.names)
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
         return self.folder.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
 
+def _name(day: int) -> str:
+    return f"{_DAY}={day}"
+
+
+def _days_in(folder: Folder) -> list[int]:
+    return [int(name.partition("=")[2]) for name in folder.names()]
+
+
+def _holders_file(number: int) -> str:
+    return f"_holders-{number}.json"
+
+
+def _slot_number() -> Column:
+    return period_number(F.col("window_end_ms"), SLOT_MS)
+
+
+def _unchanged(slots: Iterable[int], holders: list[int], later_holders: list[int]) -> bool:
+    return all(holders[slot] == later_holders[slot] for slot in slots)
+
+
 class ResultTables(NamedTuple):
     """The three tables behind the dashboard."""
 
@@ -164,17 +253,23 @@ class ResultTables(NamedTuple):
     malicious: ResultStore
 
     @classmethod
-    def under(cls, root: Folder, period: Period = "day") -> Self:
+    def under(cls, root: Folder) -> Self:
         layouts = zip(cls._fields, (POPULAR, LATENCY, MALICIOUS), strict=True)
-        return cls(*(ResultTable(root / name, layout, period) for name, layout in layouts))
+        return cls(*(ResultTable(root / name, layout) for name, layout in layouts))
+
+    @classmethod
+    def behind(cls, connector: Connector) -> Self:
+        return cls(*(CassandraTable(connector, keyspace) for keyspace in cls._fields))
 
 
-def open_results(spark: SparkSession, address: str, period: Period = "day") -> ResultTables:
-    """``cassandra://host:port[,host:port]`` or the path of a folder."""
+def open_results(
+    spark: SparkSession, address: str, port: int = PORT, user: str | None = None, password: str | None = None
+) -> ResultTables:
+    """``cassandra://host[,host]``, with its port and any credentials, or the path of a folder."""
     if not address.startswith(_CASSANDRA_SCHEME):
-        return ResultTables.under(Folder(spark, address), period)
-    hosts = {"spark.cassandra.connection.host": address.removeprefix(_CASSANDRA_SCHEME)}
-    return ResultTables(*(CassandraTable(spark, keyspace, hosts) for keyspace in ResultTables._fields))
+        return ResultTables.under(Folder(spark, address))
+    login = Login(address.removeprefix(_CASSANDRA_SCHEME), port, user, password)
+    return ResultTables.behind(CassandraConnector(spark, login))
 
 
 def latest_per_key(rows: DataFrame, keys: tuple[str, ...], newest: str) -> DataFrame:

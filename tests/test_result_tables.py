@@ -1,11 +1,12 @@
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from logweir.functions.times import DAY_MS, HOUR_MS
 from logweir.jobs import maintenance
 from logweir.session import small_frame
-from logweir.sources.cassandra import CassandraTable
+from logweir.sources.cassandra import CassandraConnector, CassandraTable, FolderConnector, Login
 from logweir.sources.results import MALICIOUS, POPULAR, ResultLayout, ResultTable, open_results, upsert_results
 from logweir.sources.versions import Versions, load_table
 from logweir.storage import OwnFolder
@@ -53,11 +54,18 @@ def test_a_range_opens_only_its_days(table):
     assert len(found.inputFiles()) == 1
 
 
-def test_a_table_keeps_the_period_that_it_was_created_with(work, counts):
-    ResultTable(work, POPULAR, "hour").upsert(counts(("a", T0, 1)))
-    table = ResultTable(work, POPULAR).upsert(counts(("a", T0, 2), ("a", T0 + HOUR_MS, 3)))
-    assert versions(table) == [[1, 2], [1]]
-    assert rows(table.read(T0, T0)) == [("a", T0, 2)]
+def test_an_upsert_leaves_the_rest_of_its_day_unwritten(spark, work, counts):
+    hours = [("a", T0 + hour * HOUR_MS, hour) for hour in range(24)]
+    table = ResultTable(work, POPULAR).upsert(counts(*hours)).upsert(counts(("a", T0 + HOUR_MS, 99)))
+    assert rows(table.read()) == [hours[0], ("a", T0 + HOUR_MS, 99), *hours[2:]]
+    assert rows(spark.read.parquet(Versions(work / work.names()[0]).current().path), "hits") == [(99,)]
+
+
+def test_a_window_beyond_the_calendar_has_no_date_and_still_one_row(spark, work):
+    table = ResultTable(work, MALICIOUS)
+    for requests in (1, 2):
+        table.upsert(small_frame(spark, [(None, -(10**18), requests, 0)], MALICIOUS.schema))
+    assert rows(table.read(), "requests") == [(2,)]
 
 
 def test_a_foreign_folder_is_refused(work):
@@ -65,12 +73,29 @@ def test_a_foreign_folder_is_refused(work):
         ResultTable(write_lines(work, "notes.txt", []), POPULAR)
 
 
-def test_a_writer_removes_only_its_own_old_versions(table, counts, monkeypatch):
-    monkeypatch.setattr("logweir.sources.versions.KEPT_VERSIONS", 2)
-    successor = ResultTable(table.folder, POPULAR)
+def test_a_writer_vacates_only_its_own_old_versions_and_frees_no_number(table, counts, monkeypatch):
+    monkeypatch.setattr("logweir.sources.results.KEPT_VERSIONS", 1)
+    successor, day = ResultTable(table.folder, POPULAR), Versions(table.folder / table.folder.names()[1])
     for hits in range(3):
         successor.upsert(counts(("a", T0, hits)))
-    assert versions(table)[1] == [1, 3, 4]
+    assert day.numbers() == [1, 2, 3, 4]
+    assert [number for number in day.numbers() if day.at(number).names()] == [1, 3, 4]
+
+
+@pytest.mark.parametrize("live_ms", [T0 + 15_000, T0 + HOUR_MS], ids=["in its slot", "elsewhere that day"])
+def test_a_backfill_lands_however_many_live_writes_overtake_it(table, counts, monkeypatch, live_ms):
+    monkeypatch.setattr("logweir.sources.results.KEPT_VERSIONS", 1)
+    publish = OwnFolder.publish
+
+    def let_the_live_job_run_on(draft, target):
+        monkeypatch.setattr(OwnFolder, "publish", publish)
+        for hits in range(4):
+            table.upsert(counts(("live", live_ms, hits)))
+        return draft.publish(target)
+
+    monkeypatch.setattr(OwnFolder, "publish", let_the_live_job_run_on)
+    ResultTable(table.folder, POPULAR).replace_range(counts(("a", T0, 999)), T0, T0)
+    assert rows(table.read(T0, T0 + HOUR_MS)) == [("a", T0, 999), ("live", live_ms, 3)]
 
 
 def test_backfill_removes_stale_rows_even_if_a_day_ends_up_empty(spark, table):
@@ -153,9 +178,34 @@ def test_loading_json_rows_replaces_whole_rows(spark, work):
     assert load_table(work / "output" / "rejected", "reason string").count() == 3
 
 
-def test_cassandra_tables_use_the_dashboards_column_names(spark, work, counts):
-    assert isinstance(open_results(spark, "cassandra://db.example:9042").latency, CassandraTable)
-    # Parquet stands in for the connector.
-    table = CassandraTable(spark, "popular", {"path": work.path}, connector="parquet").upsert(counts(*STORED))
-    assert spark.read.parquet(work.path).columns == ["path", "timestamp", "value"]
-    assert rows(table.read(T0, T0)) == [("a", T0, 1), ("b", T0, 3)]
+# Host, user and password are made up for the tests.
+LOGIN = Login("db.example", 9142, "reader", "not-a-real-password")
+
+
+def test_the_store_is_created_upserted_and_guarded(spark, work, counts):
+    for delivery in (STORED, [("a", T0, 7)]):
+        table = CassandraTable(FolderConnector(work, LOGIN), "popular").upsert(counts(*delivery))
+    assert FolderConnector(work, LOGIN).load("popular").columns == ["path", "timestamp", "value"]
+    assert rows(table.read(T0, T0)) == [("a", T0, 7), ("b", T0, 3)]
+    with pytest.raises(PermissionError):
+        CassandraTable(FolderConnector(work, Login("db.example")), "popular").read()
+
+
+def test_every_access_to_cassandra_carries_the_credentials(spark):
+    assert isinstance(open_results(spark, "cassandra://db.example").latency, CassandraTable)
+    assert LOGIN.password not in repr(LOGIN)
+    statements, settings = [], []
+
+    def note_statement(statement: str) -> None:
+        statements.append(statement)
+        settings.append(spark.conf.getAll)
+
+    reader = SimpleNamespace(load=lambda **options: settings.append(options))
+    connector = CassandraConnector(SimpleNamespace(conf=spark.conf, sql=note_statement, read=reader), LOGIN)
+    connector.create("popular")
+    connector.load("popular")
+    connector.append("popular", SimpleNamespace(write=SimpleNamespace(save=reader.load)))
+    assert [{"db.example", "9142", "reader", LOGIN.password} <= set(used.values()) for used in settings] == [True] * 4
+    assert all("IF NOT EXISTS" in statement for statement in statements)
+    assert "PARTITIONED BY (`path`) TBLPROPERTIES (clustering_key = 'timestamp.asc')" in statements[1]
+    assert LOGIN.password not in spark.conf.getAll.values()

@@ -15,6 +15,25 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _UNREADABLE,
 }
 
+# A member whose number the typed reader would spell anew, like 1.10 and 1e3.
+_RESPELLED_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^"{}\[\],:]++'
+_INTEGER = r"\A-?\d+\z"
+
+# Cuts an object's tokens at the colons and commas of its top level, which leaves names and values in turn.
+_CUT_AT_TOP_LEVEL = """
+    aggregate(
+        {tokens},
+        named_struct('depth', 0, 'parts', CAST(array() AS array<string>), 'part', ''),
+        (seen, token) -> IF(
+            seen.depth = 1 AND token IN (':', ',', '}}'),
+            named_struct('depth', 1, 'parts', array_append(seen.parts, btrim(seen.part, ' \\t\\n\\r')), 'part', ''),
+            named_struct(
+                'depth', seen.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+                'parts', seen.parts,
+                'part', IF(seen.depth = 0, '', seen.part || token))),
+        seen -> seen.parts)"""
+
 
 def json_object(*values: Column | str) -> Column:
     """These columns as one JSON object. Nulls are written out."""
@@ -35,14 +54,19 @@ def decode_records(rows: DataFrame, record: Record, payload: str = "payload") ->
     """
     text, parsed = F.col(payload), F.col("_parsed")
     typed = evaluate_once(rows, "_parsed", _parse(text, {field.json_name: field.type for field in record}))
-    # One mistyped field makes the typed reader call a whole record corrupt. Only those are read again.
-    settled = F.when(parsed[_UNREADABLE].isNull(), parsed).otherwise(_parse_leniently(text, record))
-    fields = {field.column: parsed[field.json_name] for field in record}
-    return (
-        evaluate_once(typed, "_parsed", settled)
-        .withColumns({"is_object": _is_object(text, parsed), **fields})
-        .drop("_parsed")
-    )
+    # One mistyped field makes the typed reader call a whole record corrupt, and it rewrites what it finds in a text
+    # field unless that is text. Only such records are read again, member by member.
+    texts = [f"_parsed.`{field.json_name}`" for field in record if field.type == "string"]
+    is_rewritten = F.lit(False)
+    if texts:
+        is_nested = F.expr(" OR ".join(f"left({value}, 1) IN ('[', '{{')" for value in texts))
+        is_rewritten = is_nested | text.rlike(_RESPELLED_NUMBER)
+    with_members = _with_members(typed, payload, parsed[_UNREADABLE].isNotNull() | is_rewritten)
+    fields = {
+        field.column: F.expr(f"IF(_members IS NULL, _parsed.`{field.json_name}`, {_convert(field)})")
+        for field in record
+    }
+    return with_members.withColumns(fields).drop("_parsed", "_members")
 
 
 def variant_integer(value: Column, type_name: str) -> Column:
@@ -56,31 +80,44 @@ def check_records(rows: DataFrame, records: Mapping[str, Record], payload: str =
     Every field of a topic's record is required. The problems are ``not_object`` (for the whole payload),
     ``missing`` and ``wrong_type``. JSON null is a wrong type; extra fields and huge integers are fine.
     """
-    text, parsed = F.col(payload), F.col("_parsed")
+    parsed = F.col("_parsed")
     types = {field.json_name: "variant" for record in records.values() for field in record}
-    findings = F.when(~_is_object(text, parsed), F.array(_finding("", F.lit("not_object"))))
+    typed = evaluate_once(rows.where(F.col("topic").isin(*records)), "_parsed", _parse(F.col(payload), types))
+    looks_valid = F.when(parsed[_UNREADABLE].isNotNull(), False)
+    findings = F.when(~F.col("is_object"), F.array(_finding("", F.lit("not_object"))))
+    findings = findings.when(F.col("_members").isNull(), F.array())
     for topic, record in records.items():
-        checks = (_finding(field.json_name, _problem(field, parsed[field.json_name], text)) for field in record)
-        findings = findings.when(F.col("topic") == topic, F.array(*checks))
+        is_topic = F.col("topic") == topic
+        looks_valid = looks_valid.when(is_topic, F.expr(" AND ".join(map(_plainly_fits, record))))
+        findings = findings.when(is_topic, F.array(*(_finding(field.json_name, _problem(field)) for field in record)))
     return (
-        evaluate_once(rows.where(F.col("topic").isin(*records)), "_parsed", _parse(text, types))
+        _with_members(typed, payload, ~looks_valid.eqNullSafe(True))
         .withColumn("violations", F.filter(findings, lambda finding: finding["problem"].isNotNull()))
-        .drop("_parsed")
+        .drop("_parsed", "_members", "is_object")
     )
 
 
 def _parse(text: Column, types: Mapping[str, str]) -> Column:
-    fields = ", ".join(f"`{name}` {type_name}" for name, type_name in types.items())
-    return F.from_json(text, f"{fields}, {_UNREADABLE} string", _STRICT_JSON)
+    fields = "".join(f"`{name}` {type_name}, " for name, type_name in types.items())
+    return F.from_json(text, f"{fields}{_UNREADABLE} string", _STRICT_JSON)
 
 
-def _parse_leniently(text: Column, record: Record) -> Column:
-    def convert(parsed: Column) -> Column:
-        fields = (_convert(parsed[field.json_name], field.type).alias(field.json_name) for field in record)
-        return F.struct(*fields, parsed[_UNREADABLE].alias(_UNREADABLE))
+def _with_members(rows: DataFrame, payload: str, is_odd: Column) -> DataFrame:
+    """Add ``is_object`` to rows that are ``_parsed``, and for odd objects their ``_members``.
 
-    types = {field.json_name: "string" if field.type == "string" else "variant" for field in record}
-    return F.transform(F.array(_parse(text, types)), convert)[0]
+    These are their ``names`` and the JSON ``texts`` of their values, just as written, last member first.
+    """
+    text = F.col(payload)
+    # The parser refuses numbers of over a thousand digits. Shortening them changes nothing about the syntax.
+    shortened = F.regexp_replace(text, r"(\d{9})\d++", "$1")
+    is_object = F.when(F.col("_members"), _is_object(shortened, _parse(shortened, {"_any": "string"})))
+    flagged = evaluate_once(rows, "_members", is_odd)
+    judged = evaluate_once(flagged, "is_object", is_object.otherwise(_is_object(text, F.col("_parsed"))))
+    parts = _CUT_AT_TOP_LEVEL.format(tokens=f"regexp_extract_all(`{payload}`, r'{_TOKEN}', 0)")
+    members = f"""transform(array(reverse({parts})), parts -> named_struct(
+        'names', from_json('[' || array_join(filter(parts, (part, n) -> n % 2 = 1), ',') || ']', 'array<string>'),
+        'texts', filter(parts, (part, n) -> n % 2 = 0)))[0]"""
+    return evaluate_once(judged, "_members", F.when(F.col("_members") & F.col("is_object"), F.expr(members)))
 
 
 def _is_object(text: Column, parsed: Column) -> Column:
@@ -94,26 +131,40 @@ def _is_object(text: Column, parsed: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & parsed[_UNREADABLE].isNull() & alone, F.lit(False))
 
 
-def _convert(value: Column, type_name: str) -> Column:
-    if type_name in ("string", "variant"):
-        return value
-    if type_name in ("int", "bigint"):
-        return variant_integer(value, type_name)
-    return value.try_cast(type_name)
+def _written(field: Field) -> str:
+    """SQL for the JSON text of a field among the ``_members``; null if it is missing."""
+    return f"get(_members.texts, int(array_position(_members.names, '{field.json_name}')) - 1)"
+
+
+def _convert(field: Field) -> str:
+    text = _written(field)
+    if field.type == "string":
+        unquoted = f"from_json('[' || {text} || ']', 'array<string>')[0]"
+        return f"CASE left({text}, 1) WHEN '\"' THEN {unquoted} WHEN 'n' THEN NULL ELSE {text} END"
+    if field.type in ("int", "bigint"):
+        return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS {field.type}), NULL)"
+    if field.type == "variant":
+        return f"coalesce(try_parse_json({text}), CAST({text} AS variant))"
+    return f"IF(startswith({text}, '['), from_json({text}, '{field.type}'), NULL)"
 
 
 def _finding(name: str, problem: Column) -> Column:
     return F.struct(F.lit(name).alias("field_name"), problem.alias("problem"))
 
 
-def _problem(field: Field, value: Column, payload: Column) -> Column:
-    found = F.schema_of_variant(value)
-    if field.type == "string":
-        fits = found == "STRING"
-    elif field.type == "array<string>":
-        fits = F.forall(value.try_cast("array<variant>"), lambda item: F.schema_of_variant(item) == "STRING")
-    else:
-        # Integers beyond 64 bits share their variant types with fractions; only their text tells them apart.
-        digits = F.from_json(payload, f"`{field.json_name}` string")[field.json_name].rlike(r"\A-?\d+\z")
-        fits = (found == "BIGINT") | ((found != "STRING") & digits)
-    return F.when(value.isNull(), "missing").when(fits, F.lit(None)).otherwise("wrong_type")
+def _only_strings(variant: str) -> str:
+    return f"forall(try_cast({variant} AS array<variant>), item -> schema_of_variant(item) = 'STRING')"
+
+
+def _plainly_fits(field: Field) -> str:
+    value = f"_parsed.`{field.json_name}`"
+    if field.type == "array<string>":
+        return _only_strings(value)
+    return f"schema_of_variant({value}) = '{'STRING' if field.type == 'string' else 'BIGINT'}'"
+
+
+def _problem(field: Field) -> Column:
+    text = _written(field)
+    fits = {"string": f"startswith({text}, '\"')", "array<string>": _only_strings(f"try_parse_json({text})")}
+    test = fits.get(field.type, f"{text} RLIKE r'{_INTEGER}'")
+    return F.expr(f"CASE WHEN {text} IS NULL THEN 'missing' WHEN {test} THEN NULL ELSE 'wrong_type' END")

@@ -29,7 +29,8 @@ def test_lines_are_matched_and_timed_once_and_shuffled_as_counts(plan):
 
 def test_a_record_is_parsed_again_only_if_it_is_faulty(plan):
     found = plan("read_json_topic")
-    assert found.count("from_json(") == 2 and found.count("ELSE transform(array(from_json(") == 1
+    assert found.count("from_json(StructField(@timestamp") == found.count("regexp_extract_all(") == 1
+    assert re.search(r"CASE WHEN \(_members#\d+ AND is_object#\d+\) THEN .*regexp_extract_all\(", found)
 
 
 def test_scoring_stays_in_the_jvm_and_walks_the_tree_once(plan):

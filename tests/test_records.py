@@ -42,6 +42,21 @@ def test_text_fields_take_anything_as_its_json_text(spark):
     assert decoded(spark, expected, "text") == expected
 
 
+def test_json_text_stays_as_it_was_written(spark):
+    values = ["1.10", "1e3", "-0", "12345678901234567890.5", "1e999", "7" * 1_200, '[1.0, {"a": "],:", "a": 2E0}]']
+    expected = {f'{{"x": {{"s": 0}}, "\\u0073" : {value}\n, "n": 1}}': value for value in values}
+    assert decoded(spark, expected, "text") == expected
+
+
+def test_an_odd_value_costs_only_its_own_field(spark):
+    problems = {'{"a": 1, "a": 2}': [("n", "wrong_type")], "7" * 1_200: []}
+    expected = {f'{{"s": "kept", "n": {value}, "@t": []}}': found for value, found in problems.items()}
+    assert decoded(spark, expected, "text") == dict.fromkeys(expected, "kept")
+    assert decoded(spark, expected, "number") == dict.fromkeys(expected)
+    checked = check_records(texts(spark, list(expected), "payload").selectExpr("*", "'t' AS topic"), {"t": RECORD})
+    assert dict(rows(checked, "payload", "violations")) == expected
+
+
 def test_array_fields_take_only_arrays(spark):
     expected = {'{"@t": ["b", null, "b", 1]}': ["b", None, "b", "1"], '{"@t": []}': [], '{"@t": "[\\"a\\"]"}': None}
     assert decoded(spark, expected, "tags") == expected

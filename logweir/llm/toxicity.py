@@ -43,7 +43,7 @@ _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(string.punctuation.encode()
 class _Words(NamedTuple):
     """The lower-cased words of a batch of texts, between white space and ASCII punctuation, as hashes.
 
-    A word that is said several times in a row counts once.
+    Those of words are even, and those of stems odd. A word that is said several times in a row counts once.
     """
 
     words: np.ndarray
@@ -54,8 +54,8 @@ class _Words(NamedTuple):
     def of(cls, texts: pa.Array) -> Self:
         data, offsets = arrays.raw_bytes(pc.utf8_lower(texts))
         words, lengths = arrays.split_words(arrays.binary_array(_WITHOUT_PUNCTUATION[data], offsets).view(pa.string()))
-        stems = arrays.hash_strings(pc.utf8_slice_codeunits(words, 0, _STEM_CHARS)).view(np.int64) + 1
-        hashes, owners = arrays.hash_strings(words).view(np.int64), arrays.owners_of(lengths)
+        stems = arrays.hash_strings(pc.utf8_slice_codeunits(words, 0, _STEM_CHARS)).view(np.int64) | 1
+        hashes, owners = arrays.hash_strings(words).view(np.int64) & ~1, arrays.owners_of(lengths)
         firsts, _ = arrays.runs(hashes, owners)
         return cls(hashes[firsts], stems[firsts], np.bincount(owners[firsts], minlength=len(texts)))
 
@@ -65,9 +65,12 @@ class _Words(NamedTuple):
         return shifted
 
     def bigrams(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols before and at each word. After the vocabulary come those for shared words and the start."""
-        own, by_stem = arrays.index_in(self.words, vocabulary), arrays.index_in(self.stems, vocabulary)
-        symbols = np.where(own >= 0, own, np.where(by_stem >= 0, by_stem, len(vocabulary)))
+        """The symbols before and at each word. After the vocabulary come those for shared words and the start.
+
+        If the vocabulary has both a word and its stem, the earlier one counts.
+        """
+        places = np.array([arrays.index_in(units, vocabulary) for units in (self.words, self.stems)])
+        symbols = np.where(places >= 0, places, len(vocabulary)).min(axis=0)
         return self.previous(symbols, len(vocabulary) + 1), symbols
 
 
@@ -190,7 +193,9 @@ def _vocabularies(continuations: DataFrame, max_words: int) -> list[np.ndarray]:
             differs = toxic >= _MIN_RATE_RATIO * ordinary
             telling = continuations.where((F.col("model") == model) & differs & (evidence >= _MIN_EVIDENCE))
             best = telling.orderBy(evidence.desc(), "unit").limit(max_words)
-            vocabularies[model] = np.array([row.unit for row in best.collect()], np.int64)
+            # A stem that is no commoner in ordinary text than its words stands for them all, unseen forms included.
+            ranked = sorted(best.collect(), key=lambda row: (row.ordinary, -(row.unit & 1)))
+            vocabularies[model] = np.array([row.unit for row in ranked], np.int64)
     return vocabularies
 
 

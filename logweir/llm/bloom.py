@@ -12,7 +12,6 @@ from logweir.llm.columns import spare_name
 
 MAX_WORDS = 1 << 21
 _BITS_PER_KEY = 4
-_KEYS_PER_WORD = 2
 
 
 @dataclass(frozen=True)
@@ -35,10 +34,10 @@ class BloomFilter:
     def of_repeats(cls, rows: DataFrame, key: Column, n_rows: int, max_words: int = MAX_WORDS) -> Self:
         """A filter of the keys that several rows have: the bits that are set more than once.
 
-        Tasks merge their rows into words before the shuffle. These words are sized for all rows and stay
+        Tasks merge their rows into words before the shuffle. There are as many of these as rows, and they stay
         distributed; only the few with repeats are folded into the filter.
         """
-        n_words = 1 << (n_rows // _KEYS_PER_WORD).bit_length()
+        n_words = 1 << n_rows.bit_length()
         tallies = (
             _marks(rows, key, n_words)
             .groupBy("slot")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.detection.features import BAYES_FEATURES, feature, feature_values, has_features
-from logweir.detection.labels import label_counts
+from logweir.detection.labels import NoTrainingRows, label_counts
 from logweir.operators.skew import MAX_BROADCAST_ROWS, look_up
 from logweir.sources.versions import load_table, save_table
 from logweir.storage import Folder
@@ -37,7 +37,7 @@ class NaiveBayes:
         counts = self.table.groupBy("feature", F.col("feature_value").alias("_value")).agg(*per_class)
         sizes = self.table.groupBy("feature").agg(F.count("*"), *per_class).collect()
         if not sizes:
-            raise ValueError("the model was trained on no rows")
+            raise NoTrainingRows
         class_rows = sizes[0][2:]
 
         # Each class is multiplied by the other's denominators. With no division, ties stay exact ties.

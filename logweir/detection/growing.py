@@ -1,33 +1,41 @@
 """Growing a Gini classification tree with exact splits.
 
 Training rows are first counted per *cell*, a distinct combination of feature values, which shrinks web
-traffic by orders of magnitude. Nodes with many cells are then split level by level from distributed
-histograms. Once a node's cells fit a task, that task grows the rest of its subtree, all such nodes at once
-(the scheme of Panda et al., "PLANET", 2009).
+traffic by orders of magnitude. The upper nodes are then split level by level from distributed histograms,
+until there are subtrees for many tasks and each fits its task. Those are then grown all at once (the scheme
+of Panda et al., "PLANET", 2009).
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.detection.features import TREE_FEATURES, has_features, tree_input
-from logweir.detection.labels import label_counts
+from logweir.detection.labels import NoTrainingRows, label_counts
 from logweir.detection.scoring import leaf_number, per_leaf
 from logweir.detection.tree import ALWAYS, NODE_SCHEMA, Node, Tree
-from logweir.operators.frames import cached, running
+from logweir.detection.tree_table import AnyTree, open_tree
+from logweir.operators.frames import cached, evaluate_once
 from logweir.session import small_frame
+from logweir.sources.versions import save_table
+from logweir.storage import temporary_workspace
 
 # Deeper trees mostly learn the noise in weak labels.
 MAX_DEPTH = 8
 
-# The most cells that one task is given: about 25 MB.
+# The most cells that one task is given, about 25 MB, and the fewest that are worth dividing among idle tasks.
 TASK_CELLS = 500_000
+MIN_TASK_CELLS = 2_500
 
-# How many feature values are scanned together when the histogram of a large node is summed up.
-_VALUE_BLOCK = 2**20
+
+class _Size(NamedTuple):
+    cells: int
+    count0: int
+    count1: int
 
 
 def feature_cells(samples: DataFrame, features: Sequence[str] = TREE_FEATURES, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,16 +49,16 @@ def feature_cells(samples: DataFrame, features: Sequence[str] = TREE_FEATURES, k
 
 def train_tree(
     samples: DataFrame, features: Sequence[str] = TREE_FEATURES, max_depth: int | None = MAX_DEPTH
-) -> Tree:
+) -> AnyTree:
     """Fit a tree to labelled requests."""
     return fit_cells(feature_cells(samples, features), features, max_depth)
 
 
-def fit_cells(cells: DataFrame, features: Sequence[str] = TREE_FEATURES, max_depth: int | None = MAX_DEPTH) -> Tree:
+def fit_cells(cells: DataFrame, features: Sequence[str] = TREE_FEATURES, max_depth: int | None = MAX_DEPTH) -> AnyTree:
     """Fit a tree to counted cells, which may repeat or have further columns."""
     merged = cells.groupBy(*features).agg(F.sum("count0").alias("count0"), F.sum("count1").alias("count1"))
     with cached(merged):
-        return Tree.from_table(grow_tree(merged, features, max_depth))
+        return open_tree(grow_tree(merged, features, max_depth))
 
 
 def grow_tree(
@@ -59,71 +67,92 @@ def grow_tree(
     max_depth: int | None = None,
     task_cells: int = TASK_CELLS,
 ) -> DataFrame:
-    """The node table of the tree over distinct cells, which are read once per level and should be cached.
+    """The node table of the tree over distinct cells, which are read several times and should be cached.
 
     A node is a leaf if it has one label, one cell, or lies at ``max_depth``. Any other is split at the
     midpoint between adjacent values that leaves the lowest Gini impurity.
     """
-    # Until its cells are counted, an open node holds a stand-in count that makes it a valid leaf.
-    top = Tree([Node(1, 0, 0, ALWAYS, 0.0, 1, 0)])
-    while True:
-        open_ids = [node.node_id for node in top.leaves]
-        located = cells.withColumn("node_id", per_leaf(open_ids, "bigint", leaf_number(top)))
-        sizes = located.groupBy("node_id").agg(F.count("*"), F.sum("count0"), F.sum("count1")).collect()
-        if not sizes:
-            raise ValueError("there are no rows to train on")
-        unfinished = {
-            node_id: size
-            for node_id, size, count0, count1 in sizes
-            if size > 1 and count0 and count1 and top.depth_of[node_id] != max_depth
-        }
-        large = [node_id for node_id, size in unfinished.items() if size > task_cells]
-        if not large:
-            break
-        top = _split(top, _best_splits(located.where(F.col("node_id").isin(large)), features).collect())
-
-    counts = {node_id: (count0, count1) for node_id, _, count0, count1 in sizes if node_id not in unfinished}
+    top, sizes = _grow_top(cells, features, max_depth, task_cells)
+    unfinished = _unfinished(top, sizes, max_depth)
+    counts = {leaf.node_id: sizes[leaf.node_id][1:] for leaf in top.leaves if leaf.node_id not in unfinished}
     settled = [(*node[:5], *counts.get(node.node_id, (0, 0))) for node in top.nodes]
     levels = {node_id: None if max_depth is None else max_depth - top.depth_of[node_id] for node_id in unfinished}
     subtrees = (
-        located.where(F.col("node_id").isin(list(unfinished)))
+        _cells_of(cells, top, unfinished)
+        # A given number keeps adaptive execution from merging the subtrees, whose rows are few for their work.
+        .repartition(2 * len(unfinished) + 1, "node_id")
         .groupBy("node_id")
         .applyInPandas(_subtree_grower(list(features), levels), NODE_SCHEMA)
     )
-    return subtrees.union(small_frame(cells.sparkSession, settled, NODE_SCHEMA))
-
-
-def _best_splits(cells: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row of ``node_id``, ``feature`` and ``threshold`` per node."""
-    keys, order = ["node_id", "feature"], F.col("value").cast("bigint")
+    return subtrees.union(small_frame(cells.sparkSession, settled, NODE_SCHEMA).coalesce(1))
+
+
+def _grow_top(
+    cells: DataFrame, features: Sequence[str], max_depth: int | None, task_cells: int
+) -> tuple[Tree, dict[int, _Size]]:
+    """The nodes that are split from histograms, with one Spark job per level, and the sizes of all of them."""
+    spark = cells.sparkSession
+    sizes = {1: _Size(*cells.agg(F.count("*"), F.sum("count0"), F.sum("count1")).first())}
+    if not sizes[1].cells:
+        raise NoTrainingRows
+    # Until the end, an open node holds a stand-in count that makes it a valid leaf.
+    nodes, scanned_cells = [Node(1, 0, 0, ALWAYS, 0.0, 1, 0)], sizes[1].cells
+    spreading_levels = (spark.sparkContext.defaultParallelism - 1).bit_length()
+
+    def is_large(node_id: int, depth: int) -> bool:
+        return sizes[node_id].cells > (min(task_cells, MIN_TASK_CELLS) if depth < spreading_levels else task_cells)
+
+    with temporary_workspace(spark, "tree-levels") as scratch:
+        while True:
+            top = Tree(nodes)
+            large = [node for node in _unfinished(top, sizes, max_depth) if is_large(node, top.depth_of[node])]
+            if not large:
+                return top, sizes
+            open_cells, n_open = _cells_of(cells, top, large), sum(sizes[node].cells for node in large)
+            # Finished nodes are left behind whenever that halves what the next levels have to read.
+            if task_cells < n_open <= scanned_cells // 2:
+                cells = open_cells = save_table(open_cells, scratch)
+                scanned_cells = n_open
+            for node_id, (_, feature, threshold, *left) in sorted(_best_splits(open_cells, features).items()):
+                right = (whole - part for whole, part in zip(sizes[node_id], left, strict=True))
+                for order, test, size in ((0, (feature, threshold), left), (1, (ALWAYS, 0.0), right)):
+                    nodes.append(Node(len(nodes) + 1, node_id, order, *test, 1, 0))
+                    sizes[len(nodes)] = _Size(*size)
+
+
+def _unfinished(top: Tree, sizes: dict[int, _Size], max_depth: int | None) -> list[int]:
+    leaves = ((leaf.node_id, sizes[leaf.node_id]) for leaf in top.leaves)
+    return [node for node, size in leaves if size.cells > 1 and all(size) and top.depth_of[node] != max_depth]
+
+
+def _cells_of(cells: DataFrame, top: Tree, node_ids: list[int]) -> DataFrame:
+    wanted = set(node_ids)
+    ids = [leaf.node_id if leaf.node_id in wanted else None for leaf in top.leaves]
+    return evaluate_once(cells, "node_id", per_leaf(ids, "bigint", leaf_number(top))).where("node_id IS NOT NULL")
+
+
+def _best_splits(cells: DataFrame, features: Sequence[str]) -> dict[int, tuple]:
+    """For each node the lowest impurity, its feature and threshold, and the ``_Size`` of what lies below that.
+
+    A task scans the histogram of one node and feature. It has a row per distinct value, and a code has 2^24 values.
+    """
     histogram = (
         cells.unpivot(["node_id", "count0", "count1"], list(features), "feature", "value")
-        .groupBy(*keys, "value")
-        .agg(F.sum("count0").cast("double").alias("count0"), F.sum("count1").cast("double").alias("count1"))
+        .groupBy("node_id", "feature", "value")
+        .agg(F.count("*").alias("cells"), F.sum("count0").alias("count0"), F.sum("count1").alias("count1"))
     )
-    lower = {"left0": ("sum", "count0"), "left1": ("sum", "count1"), "below": ("max", "value")}
-    return (
-        running(histogram, keys, order, _VALUE_BLOCK, **lower)
-        .where("below IS NOT NULL")
-        .selectExpr("*", "left0_overall - left0 AS right0", "left1_overall - left1 AS right1")
-        .selectExpr(
-            "node_id",
-            "left0 * left1 / (left0 + left1) + right0 * right1 / (right0 + right1) AS impurity",
-            "feature",
-            "(below + value) / 2 AS threshold",
-        )
-        .groupBy("node_id")
-        .agg(F.min(F.struct("impurity", "feature", "threshold")).alias("best"))
-        .select("node_id", "best.feature", "best.threshold")
-    )
-
-
-def _split(top: Tree, splits: list) -> Tree:
-    nodes = list(top.nodes)
-    for node_id, feature, threshold in sorted(splits):
-        nodes.append(Node(len(nodes) + 1, node_id, 0, feature, threshold, 1, 0))
-        nodes.append(Node(len(nodes) + 1, node_id, 1, ALWAYS, 0.0, 1, 0))
-    return Tree(nodes)
+    whole = Window.partitionBy("node_id", "feature")
+    lower = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    figures = {"below": F.max("value").over(lower), "left_cells": F.sum("cells").over(lower)}
+    for label in (0, 1):
+        left = F.sum(f"count{label}").over(lower)
+        figures |= {f"left{label}": left, f"right{label}": F.sum(f"count{label}").over(whole) - left}
+    split = """struct(
+        double(left0) * left1 / (left0 + left1) + double(right0) * right1 / (right0 + right1),
+        feature, (below + value) / 2, left_cells, left0, left1)"""
+    candidates = histogram.withColumns(figures).where("below IS NOT NULL")
+    per_feature = candidates.groupBy("node_id", "feature").agg(F.min(F.expr(split))).collect()
+    return {node_id: best for node_id, _, best in sorted(per_feature, key=lambda row: row[2], reverse=True)}
 
 
 def _subtree_grower(features: list[str], levels: dict[int, int | None]) -> Callable[[pd.DataFrame], pd.DataFrame]:

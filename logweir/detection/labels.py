@@ -16,6 +16,13 @@ FOREIGN_AGENT_RISK = 1
 DRAW_SIDES = 10
 
 
+class NoTrainingRows(ValueError):
+    """No labelled request has all the features that a model needs."""
+
+    def __init__(self) -> None:
+        super().__init__("there are no rows to train on")
+
+
 def risk_score(
     access: DataFrame, trusted_agent: str, case_sensitive: bool = False, name: str = "risk_score"
 ) -> DataFrame:

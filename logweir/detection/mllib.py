@@ -10,16 +10,19 @@ from logweir.detection.bayes import train_naive_bayes
 from logweir.detection.evaluation import persist_model
 from logweir.detection.features import BAYES_FEATURES, TREE_FEATURES, feature, has_features
 from logweir.detection.growing import MAX_DEPTH, feature_cells, train_tree
-from logweir.detection.labels import SEED, mark_test_rows
+from logweir.detection.labels import SEED, NoTrainingRows, mark_test_rows
 from logweir.detection.scoring import predict
 from logweir.detection.tree import ALWAYS, Tree
 from logweir.operators.frames import stack
+from logweir.session import small_frame
 from logweir.sources.versions import save_table
-from logweir.storage import workspace
+from logweir.storage import Folder, temporary_workspace
 
 
 def train_binned_tree(samples: DataFrame, max_depth: int = MAX_DEPTH, bins: int = 256, seed: int = SEED) -> Tree:
     """Fit a tree that only tries ``bins`` thresholds per feature, which is cheaper on billions of cells."""
+    if samples.where(has_features(TREE_FEATURES)).isEmpty():
+        raise NoTrainingRows
     weighted = feature_cells(samples).selectExpr("*", "stack(2, 0, count0, 1, count1) AS (label, weight)")
     vectors = VectorAssembler(inputCols=list(TREE_FEATURES), outputCol="features").transform(weighted)
     trainer = DecisionTreeClassifier(weightCol="weight", maxDepth=max_depth, maxBins=bins, seed=seed)
@@ -29,16 +32,19 @@ def train_binned_tree(samples: DataFrame, max_depth: int = MAX_DEPTH, bins: int
 def tree_from_mllib(model: DecisionTreeClassificationModel) -> Tree:
     """A two-class MLlib tree over the vector of ``TREE_FEATURES``, all continuous, as a ``Tree``."""
     spark = model.write().sparkSession
-    saved = workspace(spark, "mllib-tree")
-    model.save(saved.path)
-    nodes = spark.read.parquet((saved / "data").path)
+    with temporary_workspace(spark, "mllib-tree") as saved:
+        model.save(saved.path)
+        return Tree.from_table(_node_table(spark.read.parquet((saved / "data").path)))
+
+
+def _node_table(nodes: DataFrame) -> DataFrame:
     tests = nodes.where("leftChild >= 0").select(
         F.posexplode(F.array("leftChild", "rightChild")).alias("child_order", "child"),
         (F.col("id") + 1).alias("parent_id"),
         F.get(F.lit(list(TREE_FEATURES)), "split.featureIndex").alias("feature"),
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
     )
-    table = nodes.join(tests, F.col("id") == F.col("child"), "left").selectExpr(
+    return nodes.join(tests, F.col("id") == F.col("child"), "left").selectExpr(
         "id + 1 AS node_id",
         "coalesce(parent_id, 0) AS parent_id",
         "coalesce(child_order, 0) AS child_order",
@@ -46,7 +52,6 @@ def tree_from_mllib(model: DecisionTreeClassificationModel) -> Tree:
         "IF(child_order = 0, threshold, 0D) AS threshold",
         *(f"IF(leftChild < 0, bigint(coalesce(get(impurityStats, {n}), 0)), 0) AS count{n}" for n in (0, 1)),
     )
-    return Tree.from_table(table)
 
 
 def compare_classifiers(samples: DataFrame, key: str, seed: int = SEED) -> DataFrame:
@@ -55,8 +60,13 @@ def compare_classifiers(samples: DataFrame, key: str, seed: int = SEED) -> DataF
     The Gaussian variant sees the codes as numbers. The variants for counts get one indicator per value,
     because a code's size means nothing.
     """
-    scratch = workspace(samples.sparkSession, "classifiers")
-    marked = mark_test_rows(samples.where(has_features(TREE_FEATURES)), key, seed=seed)
+    spark = samples.sparkSession
+    with temporary_workspace(spark, "classifiers") as scratch:
+        ratings = _ratings(mark_test_rows(samples.where(has_features(TREE_FEATURES)), key, seed=seed), scratch)
+        return small_frame(spark, ratings.collect(), ratings.schema.toNullable().toDDL())
+
+
+def _ratings(marked: DataFrame, scratch: Folder) -> DataFrame:
     train, test = marked.where("NOT is_test"), marked.where("is_test").withColumn("weight", F.lit(1))
     categorical = persist_model(train_naive_bayes(train), scratch / "categorical")
     predictions = {"categorical": categorical.score(test, "prediction"), "tree": predict(test, train_tree(train))}

@@ -1,4 +1,4 @@
-"""Scoring requests with a tree. It needs no join and no shuffle, on tables and streams alike."""
+"""Scoring tables and streams of requests with a tree. Only a tree too large for a task needs a join."""
 
 import json
 import math
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweir.detection.features import TREE_FEATURES, has_features, tree_input
 from logweir.detection.tree import ALWAYS, Node, Tree
+from logweir.detection.tree_table import AnyTree, TreeTable
 from logweir.functions.times import WINDOW_MS, window_label
 from logweir.operators.frames import evaluate_once
 from logweir.streaming.event_time import tumbling_aggregate
@@ -20,12 +21,14 @@ MAX_CASE_NODES = 2_000
 MAX_CASE_DEPTH = 24
 
 
-def score_requests(access: DataFrame, tree: Tree, threshold: float = 0.5, complete_only: bool = False) -> DataFrame:
+def score_requests(access: DataFrame, tree: AnyTree, threshold: float = 0.5, complete_only: bool = False) -> DataFrame:
     """Add each request's ``leaf_id``, its ``probability``, and ``malicious``: 1 if that exceeds the threshold.
 
     All three are null if the request meets a test on a feature that it lacks or, with ``complete_only``,
     if it lacks any feature at all. An existing column ``malicious`` is replaced.
     """
+    if isinstance(tree, TreeTable):
+        return _join_leaves(score_requests(access, tree.top, threshold, complete_only), tree.leaves, threshold)
     probabilities = [leaf.count1 / (leaf.count0 + leaf.count1) for leaf in tree.leaves]
     inputs = {f"_{name}": tree_input(name) for name in TREE_FEATURES}
     leaf = leaf_number(tree, prefix="_")
@@ -41,7 +44,7 @@ def score_requests(access: DataFrame, tree: Tree, threshold: float = 0.5, comple
     return located.withColumns(verdict).drop("_leaf", *inputs)
 
 
-def predict(samples: DataFrame, tree: Tree) -> DataFrame:
+def predict(samples: DataFrame, tree: AnyTree) -> DataFrame:
     """``score_requests`` for labelled rows: ``malicious`` stays the label, and the verdict is ``prediction``."""
     scored = score_requests(samples.withColumnRenamed("malicious", "_label"), tree)
     return scored.withColumnRenamed("malicious", "prediction").withColumnRenamed("_label", "malicious")
@@ -75,6 +78,21 @@ def per_leaf(values: list, type_name: str, number: Column) -> Column:
     return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{type_name}>"), number)
 
 
+def _join_leaves(at_gates: DataFrame, leaves: DataFrame, threshold: float) -> DataFrame:
+    """Of the leaves below its gate, a request belongs to the one whose ranges hold all its features."""
+    inputs = {f"_{name}": tree_input(name) for name in TREE_FEATURES}
+    inside = " AND ".join(
+        f"({bound}_{name} IS NULL OR _{name} {sign} {bound}_{name})"
+        for name in TREE_FEATURES
+        for bound, sign in (("above", ">"), ("up_to", "<="))
+    )
+    requests = at_gates.withColumnRenamed("leaf_id", "_gate").withColumns(inputs)
+    located = requests.join(leaves, F.expr(f"_gate = gate_id AND {inside}"), "left")
+    probability = F.expr("count1 / (count0 + count1)")
+    verdict = {"probability": probability, "malicious": (probability > threshold).cast("int")}
+    return located.withColumns(verdict).select(*at_gates.columns)
+
+
 def _nested_case(tree: Tree, inputs: Mapping[str, str]) -> Column:
     numbers = {leaf.node_id: number for number, leaf in enumerate(tree.leaves)}
 

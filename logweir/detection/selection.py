@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from logweir.detection.features import TIMELESS_FEATURES, TREE_FEATURES
 from logweir.detection.growing import MAX_DEPTH, feature_cells, fit_cells
-from logweir.detection.labels import SEED
+from logweir.detection.labels import SEED, NoTrainingRows
 from logweir.detection.scoring import flags_cell
-from logweir.detection.tree import Tree
+from logweir.detection.tree import ALWAYS, Tree
 from logweir.functions.chance import random_choice
 from logweir.operators.frames import cached
 from logweir.session import small_frame
 
 FEATURE_SETS = {"with_time": TREE_FEATURES, "without_time": TIMELESS_FEATURES}
 
+_FLAGS_NOTHING = Tree([(1, 0, 0, ALWAYS, 0.0, 1, 0)])
+
 _DEPTH_REPORT = "max_depth int, fold int, test_rows bigint, accuracy double, is_best boolean"
 _HOLDOUT_REPORT = (
     "feature_set string, train_rows bigint, test_rows bigint, baseline_accuracy double, positives bigint, "
@@ -49,23 +51,24 @@ class _Outcome(NamedTuple):
 
 def search_depth(
     samples: DataFrame, key: str, depths: Sequence[int] = (2, 5, 15), folds: int = 3, seed: int = SEED
-) -> tuple[DataFrame, Tree]:
+) -> tuple[DataFrame, Tree | None]:
     """Cross-validate tree depths. Returns the accuracy per depth and fold, and the best tree on all rows.
 
     A shallower tree is the top of a deeper one, so each fold is trained only once. Ties go to the shallower.
+    Where there is nothing to train on, every row counts as predicted benign, and no tree is returned.
     """
     folded = samples.withColumn("fold", random_choice(F.col(key), folds, "fold", seed))
     with cached(feature_cells(folded, keys=["fold"])) as cells:
 
         def try_fold(fold: int) -> dict[int, _Outcome]:
-            deepest = fit_cells(cells.where(F.col("fold") != fold), max_depth=max(depths))
+            deepest = _fit(cells.where(F.col("fold") != fold), TREE_FEATURES, max(depths)) or _FLAGS_NOTHING
             outcomes = _test(cells.where(F.col("fold") == fold), [deepest.limited(depth) for depth in depths])
             return dict(zip(depths, outcomes, strict=True))
 
         trials = _side_by_side(samples.sparkSession, try_fold, range(folds))
         merit = {depth: sum(Fraction(t[depth].correct, t[depth].rows or 1) for t in trials) for depth in sorted(depths)}
         best = max(merit, key=merit.get)
-        tree = fit_cells(cells, max_depth=best)
+        tree = _fit(cells, TREE_FEATURES, best)
     report = [
         (depth, fold, outcome.rows, outcome.share(outcome.correct), depth == best)
         for fold, trial in enumerate(trials)
@@ -79,15 +82,22 @@ def time_holdout(samples: DataFrame, cut_ms: int, max_depth: int | None = MAX_DE
     with cached(feature_cells(samples.withColumn("is_test", F.col("ts_ms") >= cut_ms), keys=["is_test"])) as cells:
 
         def try_features(name: str) -> tuple:
-            tree = fit_cells(cells.where("NOT is_test"), FEATURE_SETS[name], max_depth)
-            (test,) = _test(cells.where("is_test"), [tree])
-            positives = test.false_alarms + test.hits
-            return name, tree.training_rows, test.rows, test.share(test.benign), positives, test.share(test.correct)
+            tree = _fit(cells.where("NOT is_test"), FEATURE_SETS[name], max_depth)
+            (test,) = _test(cells.where("is_test"), [tree or _FLAGS_NOTHING])
+            train_rows, positives = tree.training_rows if tree else 0, test.false_alarms + test.hits
+            return name, train_rows, test.rows, test.share(test.benign), positives, test.share(test.correct)
 
         report = _side_by_side(samples.sparkSession, try_features, FEATURE_SETS)
     return small_frame(samples.sparkSession, report, _HOLDOUT_REPORT)
 
 
+def _fit(cells: DataFrame, features: Sequence[str], max_depth: int | None) -> Tree | None:
+    try:
+        return fit_cells(cells, features, max_depth)
+    except NoTrainingRows:
+        return None
+
+
 def _test(cells: DataFrame, trees: list[Tree]) -> list[_Outcome]:
     verdicts = cells.select("count0", "count1", F.posexplode(F.array(*map(flags_cell, trees))).alias("tree", "flags"))
     flagged = (F.expr(f"sum(IF(flags, {count}, 0))") for count in ("count0", "count1"))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.detection.features import TREE_FEATURES
-from logweir.session import small_frame
+from logweir.session import scoped_settings, small_frame
 from logweir.sources.versions import load_table, save_table
 from logweir.storage import Folder
 
@@ -21,7 +21,7 @@ NODE_SCHEMA = (
     "count0 bigint, count1 bigint"
 )
 
-# A tree travels with every task that scores. This allows any tree of up to 18 levels below the root.
+# A Tree travels with every task that scores. A larger one is scored from its table; see ``tree_table``.
 MAX_NODES = 2**19
 
 
@@ -70,9 +70,8 @@ class Tree:
 
     @classmethod
     def from_table(cls, nodes: DataFrame) -> "Tree":
-        rows = nodes.select(*Node._fields).take(MAX_NODES + 1)
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"a tree of over {MAX_NODES} nodes is too large to score with; limit its depth")
+        if (rows := nodes_if_few(nodes)) is None:
+            raise ValueError(f"a tree of over {MAX_NODES} nodes is too large to hold in memory; use open_tree")
         return cls(rows)
 
     @classmethod
@@ -119,6 +118,14 @@ class Tree:
         return self.cut({node_id for node_id, depth in self.depth_of.items() if depth == max_depth})
 
 
+def nodes_if_few(nodes: DataFrame, max_nodes: int = MAX_NODES) -> list | None:
+    """The rows of a node table, or None if there are more than ``max_nodes``."""
+    # By default Spark would compute one partition first, and only then the others.
+    with scoped_settings(nodes.sparkSession, {"spark.sql.limit.initialNumPartitions": "64"}):
+        rows = nodes.select(*Node._fields).take(max_nodes + 1)
+    return rows if len(rows) <= max_nodes else None
+
+
 def _check_node(node: Node, children: list[Node]) -> None:
     if not children:
         counted = min(node.count0, node.count1) >= 0 and node.count0 + node.count1 > 0

@@ -11,12 +11,14 @@ from logweir.detection.bayes import NaiveBayes, train_naive_bayes
 from logweir.detection.evaluation import Evaluation, evaluate, persist_model
 from logweir.detection.features import BAYES_FEATURES, TREE_FEATURES, has_features
 from logweir.detection.growing import feature_cells, grow_tree, train_tree
-from logweir.detection.labels import SEED, mark_test_rows, risk_score, weak_label
+from logweir.detection.labels import SEED, NoTrainingRows, mark_test_rows, risk_score, weak_label
 from logweir.detection.scoring import predict
-from logweir.detection.tree import Tree
-from logweir.operators.frames import cached
+from logweir.detection.tree import NODE_SCHEMA
+from logweir.detection.tree_table import AnyTree
+from logweir.operators.frames import cached, number_copies
 from logweir.operators.records import encode_record, json_object
-from logweir.schemas import ACCESS, LABELLED_ACCESS, Field, columns, with_ids
+from logweir.schemas import LABELLED_ACCESS, Field, with_ids
+from logweir.session import small_frame
 from logweir.sources.datasets import JsonDataset
 from logweir.sources.dumps import read_event_dump
 from logweir.sources.versions import Versions, save_lines_apart, save_table
@@ -32,9 +34,12 @@ _EVALUATION_FILE = "_evaluation.json"
 
 
 class Trained(NamedTuple):
-    """A saved model as read back, its predictions for all rows (with ``is_test``), and its test result."""
+    """A saved model as read back, its predictions for all rows (with ``is_test``), and its test result.
 
-    model: Tree | NaiveBayes
+    If there was nothing to train on, there is no model, none is saved, and any predictions are null.
+    """
+
+    model: AnyTree | NaiveBayes | None
     predictions: DataFrame
     evaluation: Evaluation
 
@@ -44,11 +49,10 @@ def label_event_dump(
 ) -> DataFrame:
     """Weakly label a dump of the access topic, and return the samples as written to ``output/samples``.
 
-    Lines that are neither notice nor JSON object go to ``output/rejected``. A ``sample_id`` is the line's
-    number or, in a dump without numbers, a hash of its text.
+    Lines that are neither notice nor JSON object go to ``output/rejected``. A ``sample_id`` is the line's id,
+    so each copy of a repeated line gets a draw of its own.
     """
-    lines = read_event_dump(dump, numbered)
-    identified = lines.withColumn("sample_id", F.col("line_id") if numbered else F.xxhash64("line_text"))
+    identified = read_event_dump(dump, numbered).withColumn("sample_id", F.col("line_id"))
     good, complaint = F.col("reason").isNull(), json_object("line_id", "reason", "line_text")
     records = weak_label(risk_score(identified, trusted_agent), "sample_id", seed).select(
         F.when(good, "samples").otherwise("rejected").alias("output"),
@@ -59,9 +63,11 @@ def label_event_dump(
 
 
 def load_samples(folder: Folder, arrays: bool = False) -> DataFrame:
-    """A training set from JSON files. Samples without a ``sample_id`` get a hash of their fields."""
+    """A training set from JSON files. Samples without a ``sample_id`` get one that differs even between copies."""
     samples = JsonDataset(folder, SAMPLE, arrays).load()
-    return samples.withColumn("sample_id", F.coalesce("sample_id", F.xxhash64(*columns(ACCESS))))
+    copies = number_copies(samples.where("sample_id IS NULL"))
+    identified = copies.withColumn("sample_id", F.xxhash64(encode_record(SAMPLE), "copy")).drop("copy")
+    return samples.where("sample_id IS NOT NULL").union(identified)
 
 
 def split_samples(samples: DataFrame, output: Folder, test_share: float = 0.1, seed: int = SEED) -> DataFrame:
@@ -70,25 +76,36 @@ def split_samples(samples: DataFrame, output: Folder, test_share: float = 0.1, s
 
 
 def train_tree_job(
-    samples: DataFrame, model_folder: Folder, seed: int = SEED, fit: Callable[[DataFrame], Tree] = train_tree
+    samples: DataFrame, model_folder: Folder, seed: int = SEED, fit: Callable[[DataFrame], AnyTree] = train_tree
 ) -> Trained:
     """Hold out a tenth of the complete samples, fit a tree to the rest, save it and test the saved copy."""
     marked = mark_test_rows(samples.where(has_features(TREE_FEATURES)), "sample_id", seed=seed)
-    tree = persist_model(fit(marked.where("NOT is_test")), model_folder)
+    try:
+        tree = persist_model(fit(marked.where("NOT is_test")), model_folder)
+    except NoTrainingRows:
+        return _untrained(marked)
     return _tested(tree, model_folder, predict(marked, tree))
 
 
 def train_bayes_job(samples: DataFrame, model_folder: Folder, seed: int = SEED) -> Trained:
     """The same for categorical naive Bayes."""
     marked = mark_test_rows(samples.where(has_features(BAYES_FEATURES)), "sample_id", seed=seed)
+    if marked.where("NOT is_test").isEmpty():
+        return _untrained(marked)
     model = persist_model(train_naive_bayes(marked.where("NOT is_test")), model_folder)
     return _tested(model, model_folder, model.score(marked, "prediction"))
 
 
 def grow_full_tree(samples: DataFrame, model_folder: Folder) -> DataFrame:
-    """Grow a tree without a depth limit. Its node table is written by the tasks, so it may have any size."""
+    """Grow a tree without a depth limit. Its node table is written by the tasks, so it may have any size.
+
+    Without a usable sample the table is empty, and nothing is saved.
+    """
     with cached(feature_cells(samples)) as cells:
-        return save_table(grow_tree(cells), model_folder)
+        try:
+            return save_table(grow_tree(cells), model_folder)
+        except NoTrainingRows:
+            return small_frame(samples.sparkSession, [], NODE_SCHEMA)
 
 
 def saved_evaluation(model_folder: Folder) -> Evaluation | None:
@@ -97,7 +114,12 @@ def saved_evaluation(model_folder: Folder) -> Evaluation | None:
     return Evaluation(**json.loads(report.read_text())) if report.exists() else None
 
 
-def _tested(model: Tree | NaiveBayes, model_folder: Folder, predictions: DataFrame) -> Trained:
+def _untrained(marked: DataFrame) -> Trained:
+    unscored = marked.selectExpr("*", "double(NULL) AS probability", "int(NULL) AS prediction")
+    return Trained(None, unscored, Evaluation(0, None))
+
+
+def _tested(model: AnyTree | NaiveBayes, model_folder: Folder, predictions: DataFrame) -> Trained:
     evaluation = evaluate(predictions.where("is_test"))
     Versions(model_folder).current().remember(_EVALUATION_FILE, json.dumps(evaluation._asdict()))
     return Trained(model, predictions, evaluation)

@@ -45,6 +45,19 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def number_copies(rows: DataFrame, name: str = "copy", run_length: int = 100_000) -> DataFrame:
+    """Number the occurrences of each distinct row from 0, which makes a key that does not depend on their order.
+
+    Copies are counted before the shuffle and made anew after it, in runs that are spread over tasks if there are many.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(run_length))
+    runs, is_long = counted.withColumn(name, F.explode(starts)), F.col("_copies") > run_length
+    numbers = F.sequence(name, F.least(F.col(name) + run_length, "_copies") - 1)
+    long_runs = runs.where(is_long).repartition(rows.sparkSession.sparkContext.defaultParallelism, name)
+    return runs.where(~is_long).union(long_runs).withColumn(name, F.explode(numbers)).drop("_copies")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Each group's first ``k`` rows, with their ``place`` from 1.
 

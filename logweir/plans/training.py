@@ -158,7 +158,8 @@ def persist_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tree_depth_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Choose the tree's depth by cross-validation, and save a tree of that depth."""
     report, tree = selection.search_depth(_samples(spark, sf_dir), "sample_id")
-    tree.save(workspace(spark, "best-tree"))
+    if tree is not None:
+        tree.save(workspace(spark, "best-tree"))
     return report
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import strict_date, strict_int
 from logweir.functions.times import DUMP_TIME, log_time_millis
-from logweir.operators.frames import evaluate_once
+from logweir.operators.frames import evaluate_once, number_copies
 from logweir.operators.records import decode_records, variant_integer
 from logweir.schemas import ACCESS, Field, Record
 from logweir.storage import Folder
@@ -40,8 +40,15 @@ def read_dump_lines(folder: Folder, numbered: bool = False) -> DataFrame:
 
 
 def read_event_dump(folder: Folder, numbered: bool = False) -> DataFrame:
-    """Access events from a console dump of their topic. Notices, which start with ``%``, are skipped."""
+    """Access events from a console dump of their topic. Notices, which start with ``%``, are skipped.
+
+    If the lines are not ``numbered``, a ``line_id`` is a hash of the text and of which of its copies the line is.
+    So repeated lines differ in their ids, and all ids are the same on every run.
+    """
     lines = read_dump_lines(folder, numbered).where(~F.col("line_text").startswith("%"))
+    if not numbered:
+        copies = number_copies(lines.select("line_text"))
+        lines = copies.select(F.xxhash64("line_text", "copy").alias("line_id"), "line_text")
     events = decode_records(lines, ACCESS, "line_text")
     return events.withColumn("reason", F.when(~F.col("is_object"), "not_object")).drop("is_object")
 

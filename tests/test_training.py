@@ -1,8 +1,10 @@
+import json
 import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweir.detection.bayes import train_naive_bayes
 from logweir.detection.evaluation import confusion, evaluate, persist_model
@@ -13,10 +15,11 @@ from logweir.detection.mllib import compare_classifiers, train_binned_tree
 from logweir.detection.scoring import predict
 from logweir.detection.selection import search_depth, time_holdout
 from logweir.detection.tree import Tree
-from logweir.operators.frames import cached
+from logweir.jobs import training
+from logweir.operators.frames import cached, number_copies
 from logweir.plans import training as queries
 from logweir.sources.tables import Recording
-from tests.builders import OWN_AGENT, SMALL_TREE, T0, access_frame, request, rows, sample_frame
+from tests.builders import OWN_AGENT, SMALL_TREE, T0, access_frame, request, rows, sample_frame, write_lines
 from tests.trees import tree_inputs
 
 
@@ -74,6 +77,15 @@ def test_trees_have_exact_splits_however_the_work_is_divided(spark, max_depth, t
     assert_greedy_gini_tree(tree, samples, max_depth)
 
 
+def test_cells_that_would_fit_one_task_are_still_shared_out(spark, monkeypatch):
+    monkeypatch.setattr("logweir.detection.growing.MIN_TASK_CELLS", 50)
+    samples = noisy_samples(400)
+    with cached(feature_cells(sample_frame(spark, samples))) as cells:
+        nodes = grow_tree(cells).withColumn("task", F.spark_partition_id()).collect()
+    assert len({node.task for node in nodes if node.node_id > 2**32}) > 1
+    assert_greedy_gini_tree(Tree(node[:-1] for node in nodes), samples)
+
+
 def test_the_full_tree_of_the_recording(spark, data_dir):
     samples = Recording(spark, data_dir / "sf0.001").read("labelled_requests").toArrow().to_pylist()
     assert_greedy_gini_tree(Tree.from_table(queries.grow_full_tree(spark, data_dir / "sf0.001")), samples)
@@ -111,6 +123,30 @@ def test_training_on_nothing_is_refused(spark):
         train_naive_bayes(unusable).score(unusable)
 
 
+def test_jobs_without_usable_rows_return_none_and_save_no_model(spark, work):
+    unusable = sample_frame(spark, [request(http_code=None, malicious=1)])
+    for job in (training.train_tree_job, training.train_bayes_job):
+        model, predictions, evaluation = job(unusable, work)
+        assert (model, rows(predictions, "sample_id", "probability", "prediction"), evaluation) == (None, [], (0, None))
+    assert rows(training.grow_full_tree(unusable, work)) == work.names() == []
+    assert rows(time_holdout(unusable, T0).drop("feature_set")) == [(0, 0, None, 0, None)] * 2
+    report, tree = search_depth(unusable, "sample_id")
+    assert (rows(report, "test_rows", "accuracy"), tree) == ([(0, None)] * 9, None)
+
+
+def test_equal_lines_of_a_plain_dump_get_their_own_repeatable_draws(work):
+    dump = write_lines(work / "dump", "part", [json.dumps({"httpCode": 404, "malicious": 1})] * 1_000)
+    first, second = (rows(training.label_event_dump(dump, work / run, OWN_AGENT), "sample_id", "draw") for run in "ab")
+    assert first == second and len(dict(first)) == 1_000
+    assert Counter(draw for _, draw in first) == pytest.approx(dict.fromkeys(range(1, 11), 100), abs=47)
+    assert training.load_samples(dump).select("sample_id").distinct().count() == 1_000
+
+
+def test_copies_are_numbered_across_runs(spark):
+    numbered = number_copies(spark.range(11).selectExpr("IF(id < 9, NULL, 1) AS key"), run_length=4)
+    assert rows(numbered) == [*((None, copy) for copy in range(9)), (1, 0), (1, 1)]
+
+
 def test_figures_without_test_rows_are_null(spark):
     samples = sample_frame(spark, [request(malicious=1), request(http_code=None, malicious=0)])
     assert rows(time_holdout(samples, T0 + 1).drop("feature_set")) == [(1, 0, None, 0, None)] * 2

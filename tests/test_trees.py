@@ -8,6 +8,7 @@ from logweir.detection import scoring, upkeep
 from logweir.detection.pmml import tree_from_pmml, tree_to_pmml
 from logweir.detection.scoring import score_requests
 from logweir.detection.tree import Node, Tree
+from logweir.detection.tree_table import open_tree
 from logweir.sources.tables import Recording
 from tests.builders import SMALL_TREE, T0, access_frame, request, rows, sample_frame
 from tests.trees import way_down
@@ -107,6 +108,13 @@ def test_scoring_agrees_with_a_plain_walk(recording, either_scorer):
         assert event["leaf_id"] == (way[-1].node_id if way else None)
 
 
+def test_a_tree_too_large_to_hold_is_scored_from_its_table(recording):
+    tree, verdicts = recording.tree().limited(6), ("access_id", "leaf_id", "probability", "malicious")
+    table, access = open_tree(tree.to_table(recording.spark), max_nodes=12), recording.read("access_events")
+    assert 1 < len(table.top.nodes) <= 12 < len(tree.nodes)
+    assert rows(score_requests(access, table), *verdicts) == rows(score_requests(access, tree), *verdicts)
+
+
 def test_pruning_agrees_with_a_recursive_definition(recording, work):
     tree, samples = recording.tree(), recording.read("labelled_requests")
     labelled = samples.toArrow().to_pylist()

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import MINUTE_MS, period_number
 from logweir.operators.frames import running, stack
-from logweir.operators.latency import pairable
-from logweir.operators.skew import hot_keys, salted_join
+from logweir.operators.latency import both_logs, pairable
+from logweir.operators.skew import HOT_SHARE, salted_join
 from logweir.sources.versions import save_table
-from logweir.storage import Folder, workspace
+from logweir.storage import Folder, temporary_workspace, workspace
 
 PERCENTS = (50, 95, 99)
 
-# An id is crowded if it has more distinct times than this in both logs. Up to here, pairing is cheaper.
+# An id is crowded if it has more events than this in both logs. Up to here, pairing is cheaper.
 MAX_PARTNERS = 250
 
 # Each pass over crowded ids divides the length of a time step by this.
@@ -38,37 +38,50 @@ def latency_percentiles(
     histogram of the latencies. If crowded ids would make that too large, only the part around each
     percentile is built, from coarse to fine. The keys must not be null.
     """
-    keys = list(keys)
-    requests = pairable(access).groupBy(*keys, "request_id", "ts_ms").agg(F.count("*").alias("requests"))
-    answers = pairable(client).groupBy("request_id", "ts_ms").agg(F.count("*").alias("answers"))
-    hot_ids = hot_keys(access, "request_id")
-    crowded = _frequent_ids(requests, max_partners).intersect(_frequent_ids(answers, max_partners))
-    # The first test is the cheaper one, and on ordinary logs the only one needed.
-    if _frequent_ids(pairable(client), max_partners).isEmpty() or crowded.isEmpty():
-        return _read_off(_histogram(requests, answers, keys, hot_ids), keys, percents)
-
-    scratch = workspace(access.sparkSession, "percentiles")
-    crowded = save_table(crowded, scratch / "crowded")
-    ordinary = _histogram(requests, answers.join(crowded, "request_id", "left_anti"), keys, hot_ids)
-    return _zoom_in(
-        save_table(ordinary, scratch / "histogram"),
-        save_table(requests.join(crowded, "request_id", "left_semi"), scratch / "requests"),
-        save_table(answers.join(crowded, "request_id", "left_semi"), scratch / "answers"),
-        keys,
-        percents,
-        scratch / "targets",
+    keys, spark = list(keys), access.sparkSession
+    requests = pairable(access).select(*keys, "request_id", "ts_ms")
+    answers = pairable(client).select("request_id", "ts_ms")
+    with temporary_workspace(spark, "percentiles") as scratch:
+        frequent = save_table(_frequent_ids(requests, answers, max_partners), scratch / "frequent")
+        crowded = frequent.where(F.least("requests", "answers") > max_partners).select("request_id")
+        hot_ids = _most_lopsided(frequent.where(F.least("requests", "answers") <= max_partners))
+        if crowded.isEmpty():
+            return _read_off(_histogram(requests, answers, keys, *hot_ids), keys, percents)
+
+        def counted(events: DataFrame, name: str) -> DataFrame:
+            per_time = events.groupBy(*events.columns).agg(F.count("*").alias(name))
+            return save_table(per_time.join(crowded, "request_id", "left_semi"), scratch / name)
+
+        ordinary = (events.join(crowded, "request_id", "left_anti") for events in (requests, answers))
+        histogram = save_table(_histogram(*ordinary, keys, *hot_ids), scratch / "histogram")
+        sides = counted(requests, "requests"), counted(answers, "answers")
+        found = _zoom_in(histogram, *sides, keys, percents, scratch / "targets")
+        return save_table(found, workspace(spark, "percentiles"))
+
+
+def _frequent_ids(requests: DataFrame, answers: DataFrame, limit: int) -> DataFrame:
+    """The ids with more events than the limit in either log, and their numbers of ``requests`` and ``answers``."""
+    counts = F.count_if("is_request").alias("requests"), F.count_if(~F.col("is_request")).alias("answers")
+    per_id = both_logs(requests, answers).groupBy("request_id").agg(*counts)
+    return per_id.where(F.greatest("requests", "answers") > limit)
+
+
+def _most_lopsided(frequent: DataFrame) -> tuple[list[str], list[str]]:
+    """The ids to salt in each log. Any id that is left out holds less than ``HOT_SHARE`` of the events."""
+    hottest = frequent.orderBy(F.greatest("requests", "answers").desc(), "request_id").take(round(1 / HOT_SHARE))
+    return (
+        [row.request_id for row in hottest if row.requests > row.answers],
+        [row.request_id for row in hottest if row.requests < row.answers],
     )
 
 
-def _frequent_ids(rows: DataFrame, limit: int) -> DataFrame:
-    return rows.groupBy("request_id").count().where(F.col("count") > limit).select("request_id")
-
-
-def _histogram(requests: DataFrame, answers: DataFrame, keys: list[str], hot_ids: Sequence[str]) -> DataFrame:
+def _histogram(
+    requests: DataFrame, answers: DataFrame, keys: list[str], hot_access: Sequence[str], hot_client: Sequence[str]
+) -> DataFrame:
     return (
-        salted_join(requests, answers.withColumnRenamed("ts_ms", "answer_ms"), "request_id", hot_ids)
+        salted_join(requests, answers.withColumnRenamed("ts_ms", "answer_ms"), "request_id", hot_access, hot_client)
         .groupBy(*keys, F.expr("answer_ms - ts_ms AS latency_ms"))
-        .agg(F.expr("sum(requests * answers) AS weight"))
+        .agg(F.count("*").alias("weight"))
     )
 
 

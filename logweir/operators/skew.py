@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
@@ -11,8 +11,15 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """At most ``1 / share`` keys, among them all that hold that share of the rows. One scan, no shuffle."""
-    return sorted(rows.where(F.col(key).isNotNull()).freqItems([key], share).first()[0])
+    """The keys that hold over that share of the rows, and so at most ``1 / share`` of them.
+
+    One scan finds candidates in bounded memory. A second counts just those, since salting a key that is not
+    hot only copies the other side's rows.
+    """
+    candidates = rows.where(F.col(key).isNotNull()).freqItems([key], share).first()[0]
+    counts = dict(rows.groupBy(F.when(F.col(key).isin(candidates), F.col(key))).count().collect())
+    least = max(share * sum(counts.values()), 1)
+    return sorted(found for found, count in counts.items() if found is not None and count > least)
 
 
 def salted_join(
@@ -53,6 +60,14 @@ def look_up(
     return dealt.join(copied.hint("merge"), [key, "_part"], "left").drop("_part")
 
 
+def with_group_sum(rows: DataFrame, key: str, value: str, name: str, salts: int = SALTS) -> DataFrame:
+    """Add the sum of a column over the rows of the same, non-null key. Only the sums of a group's parts meet."""
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    parts = dealt.groupBy(key, "_part").agg(F.sum(value).alias(name))
+    totals = parts.withColumn(name, F.sum(name).over(Window.partitionBy(key)))
+    return dealt.join(totals, [key, "_part"]).select(*rows.columns, name)
+
+
 def _deal_and_copy(
     crowded: DataFrame, other: DataFrame, is_hot: Column, salts: int, part: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -80,16 +80,14 @@ def correlate_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     recording, work = Recording(spark, sf_dir), workspace(spark, "pairs")
     access = recording.read("access_events").select("access_id", "arrived_at", "request_id", "ts_ms")
     client = recording.read("client_events").select("client_event_id", "arrived_at", "request_id", "ts_ms")
-    options = {
-        "keep": ["access_id", "client_event_id"],
-        "hot_access": hot_keys(access, "request_id"),
-        "hot_client": hot_keys(client, "request_id"),
-    }
     replay, output = Replay(work, [MIDNIGHT], access=access, client=client), ParquetSink(work / "pairs")
+    hot_ids = []
     for run_no, run in enumerate(replay, start=1):
+        # As in production, the hot ids are those of the backlog that waits when the job first starts.
+        hot_ids = hot_ids or [hot_keys(replay.delivered(log), "request_id") for log in ("access", "client")]
         with run:
-            streams = replay.stream("access"), replay.stream("client")
-            latency.write_pairs(run, *streams, output.stamped(run_no=run_no), **options)
+            streams, sink = (replay.stream("access"), replay.stream("client")), output.stamped(run_no=run_no)
+            latency.write_pairs(run, *streams, sink, None, ["access_id", "client_event_id"], *hot_ids)
     return output.read()
 
 

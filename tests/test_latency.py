@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from logweir.functions.times import window_end
 from logweir.operators import bounded_latency, latency
 from logweir.operators.percentiles import latency_percentiles
+from logweir.operators.skew import hot_keys
+from logweir.session import scoped_settings
 from logweir.streaming.event_time import with_event_time
 from tests.builders import T0, access_frame, answer, client_frame, request, rows
 
@@ -103,6 +105,19 @@ def test_percentiles(logs, max_partners):
     assert rows(latency_percentiles(access, logs[1], ["end"], percents, max_partners)) == expected
 
 
+def test_an_id_on_a_third_of_the_client_rows_is_spread_over_tasks(spark, capsys):
+    access = spark.range(2_000).selectExpr("string(id) AS request_id", f"{T0} AS ts_ms", "0 AS everything")
+    client = spark.range(3_000).selectExpr("string(IF(id % 3 = 0, 0, id)) AS request_id", f"{T0} + id AS ts_ms")
+    pairs = latency.correlate_requests(access, client, hot_client=hot_keys(client, "request_id"))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        placed = pairs.select("latency_ms", F.spark_partition_id()).collect()
+    assert len({task for latency_ms, task in placed if latency_ms % 3 == 0}) == 3
+    median = latency_percentiles(access, client, ["everything"], [50])
+    assert rows(median) == [(0, len(placed), sorted(placed)[math.ceil(len(placed) / 2) - 1][0])]
+    median.explain()
+    assert "_right_part" in capsys.readouterr().out
+
+
 def test_slowest_requests(logs):
     by_latency = sorted(PAIRS, key=lambda pair: (-pair[3], pair))
     hours = [[pair for pair in by_latency if (pair[2] >= T0) == later][:7] for later in (False, True)]

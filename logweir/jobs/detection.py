@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from logweir.detection.bayes import NaiveBayes
 from logweir.detection.scoring import malicious_counts, score_requests
-from logweir.detection.tree import Tree
+from logweir.detection.tree_table import AnyTree
 from logweir.functions.times import SECOND_MS, WINDOW_MS
 from logweir.operators.sessions import bursts
 from logweir.sources.results import ResultStore, upsert_sink
-from logweir.streaming.event_time import EVENT_TIME, with_event_time
+from logweir.streaming.event_time import EVENT_TIME, EVENT_TIME_LIMIT_MS, with_event_time
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Sink
 
@@ -18,7 +18,7 @@ from logweir.streaming.sinks import Sink
 def malicious_access_job(
     run: Run,
     access: DataFrame,
-    tree: Tree,
+    tree: AnyTree,
     table: ResultStore,
     threshold: float = 0.5,
     complete_only: bool = False,
@@ -28,13 +28,14 @@ def malicious_access_job(
 
     An open window shows its counts so far, which are replaced until the watermark closes the window.
     """
-    scored = score_requests(access, tree, threshold, complete_only).select("ts_ms", "malicious")
+    timed = run.timed("malicious", access, EVENT_TIME_LIMIT_MS)
+    scored = score_requests(timed, tree, threshold, complete_only).select("ts_ms", "malicious")
     counts = malicious_counts(with_event_time(scored, delay_ms=run.delay_ms), size_ms)
     run.start("malicious", counts, upsert_sink(table), "update")
 
 
 def alert_on_bursts(
-    run: Run, access: DataFrame, tree: Tree, sink: Sink, gap_ms: int = 30 * SECOND_MS, at_least: int = 5
+    run: Run, access: DataFrame, tree: AnyTree, sink: Sink, gap_ms: int = 30 * SECOND_MS, at_least: int = 5
 ) -> None:
     """Write one alert for each burst of flagged requests from one address, once the burst is over."""
     scored = score_requests(access.where("ip IS NOT NULL"), tree).select("ip", "ts_ms", "malicious")

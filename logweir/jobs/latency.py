@@ -10,40 +10,63 @@ from logweir.functions.times import WINDOW_MS, window_end
 from logweir.operators import latency
 from logweir.operators.bounded_latency import MAX_GAP_MS, frame_events, frame_windows, unanswered_requests
 from logweir.operators.frames import cached
-from logweir.sources.results import ResultLayout, ResultStore, upsert_sink
+from logweir.sources.results import ResultLayout, ResultStore, ResultTable
 from logweir.sources.topics import preview
 from logweir.storage import Folder
-from logweir.streaming.event_time import plausibly_timed, tumbling_aggregate, with_event_time
+from logweir.streaming.event_time import tumbling_aggregate
 from logweir.streaming.runs import Run
-from logweir.streaming.sinks import Batch, Sink, append_batch, batch_sink, publish_batch, read_batches
+from logweir.streaming.sinks import Batch, Sink, append_batch, batch_sink, read_batches
 
 LATENCY_BY_START = "window_start_ms bigint, epoch_day int, min_ms bigint, max_ms bigint, avg_ms bigint"
 BOUNDED_LATENCY = ResultLayout(
     ("window_end_ms",), "window_end_ms bigint, pairs bigint, min_ms bigint, max_ms bigint, avg_ms double"
 )
+_TOTALS = ResultLayout(
+    ("window_end_ms",),
+    "window_end_ms bigint, pairs bigint, total_ms decimal(38), min_ms bigint, max_ms bigint, last_batch string",
+)
 
 
 def latency_job(run: Run, access: DataFrame, client: DataFrame, table: ResultStore, size_ms: int = WINDOW_MS) -> None:
     """Keep minimum, maximum and mean latency per window in a result table.
 
-    Events wait for their partners without a time limit, so the state grows with the number of requests.
-    ``bounded_latency_job`` is the variant that can run for ever.
+    A window shows its figures so far, and any later pair corrects them. Nothing is dropped as late and no window
+    is ever closed, so the job can be drained and resumed at will. Events wait for their partners without a time
+    limit, so the state grows with the number of requests; ``bounded_latency_job`` can run for ever.
     """
-    windows = _matched_windows(run, "latency", access, client, size_ms)
-    run.start("latency", latency.stats_by_end(windows), upsert_sink(table))
+    totals = ResultTable(run.checkpoint / "latency-totals", _TOTALS)
+
+    def write(matches: DataFrame, batch: Batch) -> None:
+        changed = totals.accumulate(
+            tumbling_aggregate(matches, size_ms, [], latency.latency_totals()),
+            batch,
+            pairs="old.pairs + new.pairs",
+            total_ms="old.total_ms + new.total_ms",
+            min_ms="least(old.min_ms, new.min_ms)",
+            max_ms="greatest(old.max_ms, new.max_ms)",
+        )
+        table.upsert(latency.stats_by_end(changed))
+
+    run.start("latency", _matches(run, "latency", access, client, size_ms), batch_sink(write))
 
 
 def latency_by_start_job(
     run: Run, access: DataFrame, client: DataFrame, output: Folder, size_ms: int = WINDOW_MS
 ) -> None:
-    """Append the same figures in the convention of ``stats_by_start``, and print a preview of each batch."""
+    """Append each window's figures once, in the convention of ``stats_by_start``, and print a preview of each batch.
+
+    Lateness is judged after the join, on server time alone, so a client with a wrong clock neither loses its
+    pairs nor moves the watermark.
+    """
 
     def report(windows: DataFrame, batch: Batch) -> None:
         append_batch(windows, batch, output)
         preview(read_batches(output / batch.name, LATENCY_BY_START).orderBy("window_start_ms"), 10)
 
-    windows = _matched_windows(run, "latency-by-start", access, client, size_ms)
-    run.start("latency-by-start", latency.stats_by_start(windows, size_ms), batch_sink(report))
+    name = "latency-by-start"
+    matches = run.closing_event_time(name, _matches(run, name, access, client, size_ms))
+    windows = tumbling_aggregate(matches, size_ms, [], latency.latency_totals())
+    run.start(name, latency.stats_by_start(windows, size_ms), batch_sink(report))
 
 
 def bounded_latency_job(
@@ -100,33 +123,22 @@ def write_pairs(
     """
     hot = json.loads(run.checkpoint.remember("pairs-hot-ids.json", json.dumps([hot_access, hot_client])))
     if max_gap_ms is not None:
-        access, client = (with_event_time(events, delay_ms=run.delay_ms) for events in (access, client))
+        access, client = run.event_time("pairs-access", access), run.event_time("pairs-client", client)
     run.start("pairs", latency.correlate_requests(access, client, max_gap_ms, keep, *hot), sink)
 
 
-def _matched_windows(run: Run, name: str, access: DataFrame, client: DataFrame, size_ms: int) -> DataFrame:
-    """The stream of ``latency_totals`` per closed window.
+def _matches(run: Run, name: str, access: DataFrame, client: DataFrame, size_ms: int) -> DataFrame:
+    """The stream of ``latency_totals`` for parts of a window, each with a server time ``ts_ms`` in that window.
 
-    A stream cannot be aggregated in front of a join without holding its rows back. So a first query
-    condenses each micro-batch to one summary per id and window, and the join reads those: a hot id then
-    costs it a few rows per batch. Lateness is judged after the join, on server time alone, so a client
-    with a wrong clock neither loses its pairs nor moves the watermark.
+    Tasks first condense their events to one summary per id and window. An ordinary id then crosses one shuffle,
+    that of the join, and a hot one, be it known or not, costs the join a few rows per task.
     """
-    summaries = run.checkpoint / f"{name}-summaries"
-
-    def summarise(events: DataFrame) -> DataFrame:
-        side = F.when(F.col("is_request"), "requests").otherwise("answers").alias("side")
-        window = F.when(F.col("is_request"), window_end(F.col("ts_ms"), size_ms)).alias("window_end_ms")
-        return latency.summarise_times(events, [side, "request_id", window]).drop("window_end_ms")
-
-    def condense(events: DataFrame, batch: Batch) -> None:
-        publish_batch(summarise(events), batch, summaries, ["side"], "parquet")
-
-    events = plausibly_timed(latency.pairable(latency.both_logs(access, client)))
-    run.start(f"{name}-condense", events, batch_sink(condense))
-    schema = summarise(events).drop("side").schema
-    sides = [read_batches(summaries / side, schema, streaming=True) for side in ("requests", "answers")]
-    matched = run.closing_event_time(name, latency.match_summaries(*sides), "last_ms")
-    windows = tumbling_aggregate(matched, size_ms, [], latency.latency_totals())
-    run.settle(f"{name}-condense")
-    return windows
+    requests, answers = (
+        latency.pairable(run.timed(f"{name}-{log}", events)) for log, events in (("access", access), ("client", client))
+    )
+    windowed = requests.withColumn("window_end_ms", window_end(F.col("ts_ms"), size_ms))
+    matched = latency.match_summaries(
+        latency.summarise_in_tasks(windowed, ["request_id", "window_end_ms"]).drop("window_end_ms"),
+        latency.summarise_in_tasks(answers, ["request_id"]),
+    )
+    return matched.selectExpr("request_id", "last_ms AS ts_ms", "pairs", "total_ms", "min_ms", "max_ms")

@@ -9,7 +9,7 @@ from logweir.operators.sketches import PATH_SUMMARY_SCHEMA, TRACKED_PATHS, summa
 from logweir.sources.results import POPULAR, ResultLayout, ResultStore, ResultTable, upsert_sink
 from logweir.sources.versions import Versions, load_table
 from logweir.storage import Folder
-from logweir.streaming.event_time import plausibly_timed, tumbling_aggregate, with_event_time
+from logweir.streaming.event_time import tumbling_aggregate
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Batch, Sink, batch_sink
 
@@ -21,7 +21,7 @@ def popular_pages_job(run: Run, access: DataFrame, table: ResultStore, size_ms:
 
     An open window shows its count so far, which is replaced until the watermark closes the window.
     """
-    counts = popular_pages(with_event_time(access, delay_ms=run.delay_ms), size_ms)
+    counts = popular_pages(run.event_time("popular", access), size_ms)
     run.start("popular", counts, upsert_sink(table), "update")
 
 
@@ -61,7 +61,7 @@ def corrected_popular_pages(run: Run, access: DataFrame, table: ResultTable, siz
             counts, batch, hits="old.hits + new.hits", first_hits="old.first_hits", writes="old.writes + 1"
         )
 
-    run.start("corrections", plausibly_timed(access).select("ts_ms", "url_path"), batch_sink(correct))
+    run.start("corrections", run.timed("corrections", access).select("ts_ms", "url_path"), batch_sink(correct))
 
 
 def track_heavy_paths(run: Run, access: DataFrame, summaries: Folder, capacity: int = TRACKED_PATHS) -> None:

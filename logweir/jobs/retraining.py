@@ -1,5 +1,7 @@
 """A scoring job that keeps retraining its tree on recent traffic."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from logweir.detection.tree import Tree
 from logweir.functions.times import HOUR_MS, window_end, window_label
 from logweir.sources.results import MALICIOUS, ResultLayout, ResultTable
 from logweir.sources.versions import Versions, load_table
-from logweir.streaming.event_time import plausibly_timed
 from logweir.streaming.runs import Run
 from logweir.streaming.sinks import Batch, batch_sink
 
+log = logging.getLogger(__name__)
+
 RETRAINED_COUNTS = ResultLayout(
     MALICIOUS.keys, f"{MALICIOUS.schema}, first_model int, last_model int, last_batch string"
 )
@@ -32,9 +35,10 @@ def score_and_retrain(
 ) -> None:
     """Count flagged requests per window, retraining the tree between micro-batches.
 
-    Each batch is weakly labelled. The last ``horizon_ms`` of such labels train the model for the next one,
-    provided there are ``min_rows`` of them, so no model scores what it has learned from. Model N is the one
-    made for batch N. It is saved with the checkpoint: a repeated batch meets the same model, and counts once.
+    Each batch is weakly labelled. The last ``horizon_ms`` of such labels train the model for the next one, so no
+    model scores what it has learned from. With fewer than ``min_rows`` the old model stays, and the log says so.
+    Model N is the one made for batch N. It is saved with the checkpoint: a repeated batch meets the same model,
+    and counts once.
 
     The table, of layout ``RETRAINED_COUNTS``, also tells the first and last model behind each window. No
     request is dropped as late.
@@ -46,7 +50,7 @@ def score_and_retrain(
     def process(events: DataFrame, batch: Batch) -> None:
         cells = _labelled_cells(events, trusted_agent, seed).withColumn("batch", F.lit(batch.number))
         if (earlier := history.latest(up_to=batch.number - 1)) is not None:
-            recent = _within(load_table(history.at(earlier), cells.schema), horizon_ms)
+            recent = _within(load_table(history.at(earlier), cells.schema), horizon_ms, min_rows)
             _retrain(recent, models, batch.number, min_rows)
             cells = cells.union(recent)
         if not history.at(batch.number).exists():
@@ -62,7 +66,7 @@ def score_and_retrain(
             last_model="new.last_model",
         )
 
-    run.start("retrain", plausibly_timed(access).select("request_id", *FEATURE_SOURCES), batch_sink(process))
+    run.start("retrain", run.timed("retrain", access).select("request_id", *FEATURE_SOURCES), batch_sink(process))
 
 
 def _labelled_cells(events: DataFrame, trusted_agent: str, seed: int) -> DataFrame:
@@ -73,17 +77,30 @@ def _labelled_cells(events: DataFrame, trusted_agent: str, seed: int) -> DataFra
     return labelled.groupBy(window_end(F.col("ts_ms")).alias("window_end_ms"), *inputs).agg(*label_counts())
 
 
-def _within(cells: DataFrame, horizon_ms: int) -> DataFrame:
-    newest_ms = cells.agg(F.max("window_end_ms")).first()[0] or 0
-    return cells.where(F.col("window_end_ms") > newest_ms - horizon_ms)
+def _within(cells: DataFrame, horizon_ms: int, min_rows: int) -> DataFrame:
+    """The cells around the present, which is the median time of the last batches that hold ``min_rows`` together.
+
+    A few wrong clocks cannot move a median, and after a whole batch of them the next batch moves it back.
+    """
+    end, rows = F.col("window_end_ms"), F.col("count0") + F.col("count1")
+    first_batch, delivered = 0, 0
+    for first_batch, batch_rows in sorted(cells.groupBy("batch").agg(F.sum(rows)).collect(), reverse=True):
+        if (delivered := delivered + batch_rows) >= min_rows:
+            break
+    is_fresh = F.col("batch") >= first_batch
+    now_ms = int(cells.where(is_fresh).agg(F.percentile(end, 0.5, rows)).first()[0] or 0)
+    return cells.where((end > now_ms - horizon_ms) & (is_fresh | (end <= now_ms + horizon_ms)))
 
 
 def _retrain(recent: DataFrame, models: Versions, number: int, min_rows: int) -> None:
+    if models.at(number).exists():
+        return
     complete = recent.dropna(subset=list(TIMELESS_FEATURES))
-    if not models.at(number).exists() and not complete.isEmpty():
-        tree = fit_cells(complete, TIMELESS_FEATURES)
-        if tree.training_rows >= min_rows:
-            models.save(tree.to_table(recent.sparkSession), number=number)
+    rows = complete.agg(F.sum(F.col("count0") + F.col("count1"))).first()[0] or 0
+    if rows >= max(min_rows, 1):
+        models.save(fit_cells(complete, TIMELESS_FEATURES).to_table(recent.sparkSession), number=number)
+    else:
+        log.warning("batch %d keeps the old model: there are %d recent labels, not %d", number, rows, min_rows)
 
 
 def _count_flags(cells: DataFrame, tree: Tree, model: int) -> DataFrame:

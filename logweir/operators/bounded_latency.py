@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import MINUTE_MS, WINDOW_MS
+from logweir.functions.times import MINUTE_MS, WINDOW_MS, window_end
 from logweir.operators.frames import stack
 from logweir.operators.latency import both_logs, latency_totals, mean_latency, pairable
 from logweir.operators.sessions import merge_spans
-from logweir.streaming.event_time import EVENT_TIME, duration, tumbling_aggregate, with_event_time
+from logweir.streaming.event_time import EVENT_TIME, event_window, logged_millis, tumbling_aggregate
 
 MAX_GAP_MS = MINUTE_MS
 
@@ -27,15 +27,18 @@ _BLOCK_WINDOWS = 5_760
 def frame_events(
     events: DataFrame, max_gap_ms: int = MAX_GAP_MS, size_ms: int = WINDOW_MS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Count the ``copies`` of each event per ``frame``, given ``both_logs`` with event time.
+    """Count the ``copies`` of each event in ``both_logs`` per ``frame``, named by its end. Streams need event time.
 
     Each request lies in one frame, and so does each whole window of ``size_ms``.
     """
     core_ms = max(-(-2 * max_gap_ms // size_ms), 1) * size_ms
-    length_ms, offset_ms = core_ms + 2 * max_gap_ms, -max_gap_ms % core_ms
-    frame = F.window(EVENT_TIME, duration(length_ms), duration(core_ms), duration(offset_ms))
-    into_frame = F.col("ts_ms") - F.unix_millis("frame.start")
-    in_core = into_frame.between(max_gap_ms, max_gap_ms + core_ms - 1)
+    time = F.col("ts_ms")
+    if EVENT_TIME in events.columns:
+        frame, end = event_window(core_ms + 2 * max_gap_ms, core_ms, -max_gap_ms), logged_millis("frame.end")
+    else:
+        first, last = (window_end(time + reach, core_ms) + max_gap_ms for reach in (-max_gap_ms, max_gap_ms))
+        frame, end = F.explode(F.sequence(first, last, F.lit(core_ms))), F.col("frame")
+    in_core = end == window_end(time, core_ms) + max_gap_ms
     # Left alone, the flag's nullability would vary with the inputs that a batch has, and the state's with it.
     is_request = F.coalesce("is_request", F.lit(False)).alias("is_request")
     return (
@@ -43,7 +46,7 @@ def frame_events(
         .where(in_core | ~F.col("is_request"))
         .groupBy("frame", "request_id", "ts_ms", "is_request", *keep)
         .agg(F.count("*").alias("copies"))
-        .withColumn("frame", F.unix_millis("frame.end"))
+        .withColumn("frame", end)
     )
 
 
@@ -132,4 +135,4 @@ def latency_by_load(
 
 
 def _table_frames(access: DataFrame, client: DataFrame, max_gap_ms: int, size_ms: int) -> DataFrame:
-    return frame_events(with_event_time(pairable(both_logs(access, client))), max_gap_ms, size_ms)
+    return frame_events(pairable(both_logs(access, client)), max_gap_ms, size_ms)

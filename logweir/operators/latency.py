@@ -6,8 +6,10 @@ pair. One id can so stand for trillions of pairs. Only ``correlate_requests``, w
 them; the statistics follow from one summary per id and side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ from logweir.streaming.event_time import EVENT_TIME, duration, tumbling_aggregat
 # What a web server logs for a request that came without an id.
 PLACEHOLDER_IDS = ("-",)
 
+# How many Arrow batches, of 10,000 rows by default, a task summarises together.
+_CONDENSED_BATCHES = 50
+
 
 def pairable(events: DataFrame) -> DataFrame:
     """The events that have an id and a time."""
@@ -87,6 +92,24 @@ def summarise_times(events: DataFrame, keys: Sequence[Column | str], *extra: Col
     )
 
 
+def summarise_in_tasks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``summarise_times`` for each task's rows apart, without shuffle or state, so that a stream can join the result.
+
+    Spark offers no aggregation in front of a streaming join that does not hold rows back.
+    """
+    each = events.selectExpr(
+        *keys, "1L AS events", "CAST(ts_ms AS decimal(30)) AS sum_ms", "ts_ms AS first_ms", "ts_ms AS last_ms"
+    )
+    keys, figures = list(keys), [("events", "sum"), ("sum_ms", "sum"), ("first_ms", "min"), ("last_ms", "max")]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.Table.from_batches, batched(batches, _CONDENSED_BATCHES)):
+            merged = rows.group_by(keys, use_threads=False).aggregate(figures)
+            yield from merged.rename_columns(rows.column_names).cast(rows.schema).to_batches()
+
+    return each.mapInArrow(summarise, each.schema)
+
+
 def match_summaries(
     requests: DataFrame, answers: DataFrame, how: str = "inner", hot_ids: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,44 +5,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.times import CALENDAR_MS, SECOND_MS, WINDOW_MS, window_end
+from logweir.functions.times import SECOND_MS, WINDOW_MS, window_end
 
 EVENT_TIME = "event_time"
 DELAY_MS = 30 * SECOND_MS
 
-# Events lie before the year 9000, and the end of input is announced in the year 9999.
-_LAST_EVENT_MS = 221_845_392_000_000
-_END_OF_INPUT_MS = 253_370_764_800_000
-
-
-def plausibly_timed(events: DataFrame, column: str = "ts_ms") -> DataFrame:
-    """The rows with a time that the calendar knows. Any other could overflow, and fail a stream on every retry."""
-    return events.where(f"{column} BETWEEN {CALENDAR_MS[0]} AND {_LAST_EVENT_MS}")
+# Spark's watermark starts at the epoch, and would call all earlier events late. So event time runs this far ahead
+# of logged time, and windows are shifted back on output. That leaves room for 120,000 years on either side.
+_SHIFT_MS = 4 * 10**15
+EVENT_TIME_LIMIT_MS = 39 * 10**14
+_END_OF_INPUT_MS = 9 * 10**15
 
 
 def with_event_time(
     events: DataFrame, column: str = "ts_ms", delay_ms: int = DELAY_MS, end_of_input: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``event_time``, with a watermark that trails the latest one by ``delay_ms``.
+    """Add ``event_time``, with a watermark that trails the latest one by ``delay_ms``. Rows without a time are skipped.
 
-    Rows that are not ``plausibly_timed`` are skipped. Spark's watermark starts at the epoch, so a stream
-    treats events from before 1970 as late.
+    The column serves only windows and joins; its values are not the logged instants. A time beyond
+    ``EVENT_TIME_LIMIT_MS`` fits no timestamp and is an error. ``Run.event_time`` sets such rows aside instead.
 
     A watermark never passes the last windows of a finite stream. Any row that appears in the stream
     ``end_of_input`` moves it past all of them, and goes no further itself.
     """
-    timed = plausibly_timed(events, column).withColumn(EVENT_TIME, F.timestamp_millis(column))
+    logged = F.col(column)
+    shifted = F.when(logged.between(-EVENT_TIME_LIMIT_MS, EVENT_TIME_LIMIT_MS), logged + _SHIFT_MS).otherwise(
+        F.raise_error(F.format_string("the time %d fits no timestamp", logged))
+    )
+    timed = events.where(logged.isNotNull()).withColumn(EVENT_TIME, F.timestamp_millis(shifted))
     if end_of_input is None:
         return timed.withWatermark(EVENT_TIME, duration(delay_ms))
-    notice = end_of_input.select(F.timestamp_millis(F.lit(_END_OF_INPUT_MS)).alias(EVENT_TIME))
+    the_end = F.timestamp_millis(F.lit(_END_OF_INPUT_MS))
     return (
-        timed.unionByName(notice, allowMissingColumns=True)
+        timed.unionByName(end_of_input.select(the_end.alias(EVENT_TIME)), allowMissingColumns=True)
         .withWatermark(EVENT_TIME, duration(delay_ms))
         # A filter on any other column would be pushed below the watermark, hiding the notice from it.
-        .where(F.col(EVENT_TIME) <= F.timestamp_millis(F.lit(_LAST_EVENT_MS)))
+        .where(F.col(EVENT_TIME) < the_end)
     )
 
 
+def event_window(size_ms: int, slide_ms: int, start_ms: int) -> Column:
+    """Windows of ``event_time``, of which one starts at the logged time ``start_ms``."""
+    return F.window(EVENT_TIME, duration(size_ms), duration(slide_ms), duration((start_ms + _SHIFT_MS) % slide_ms))
+
+
+def logged_millis(event_time: Column | str) -> Column:
+    """The logged time that an event time, or the edge of an ``event_window``, stands for."""
+    return F.unix_millis(event_time) - _SHIFT_MS
+
+
 def tumbling_aggregate(
     events: DataFrame, size_ms: int = WINDOW_MS, keys: Sequence[str] = (), aggregates: Sequence[Column] = ()
 ) -> DataFrame:
@@ -61,9 +72,8 @@ def sliding_aggregate(
     events: DataFrame, size_ms: int, slide_ms: int, keys: Sequence[str], aggregates: Sequence[Column]
 ) -> DataFrame:
     """Aggregate per key and window of ``event_time``, with a window ending at every multiple of ``slide_ms``."""
-    window = F.window(EVENT_TIME, duration(size_ms), duration(slide_ms), duration(-size_ms % slide_ms))
-    totals = events.groupBy(*keys, window).agg(*aggregates)
-    return totals.withColumn("window", F.unix_millis("window.end")).withColumnRenamed("window", "window_end_ms")
+    totals = events.groupBy(*keys, event_window(size_ms, slide_ms, -size_ms)).agg(*aggregates)
+    return totals.withColumn("window", logged_millis("window.end")).withColumnRenamed("window", "window_end_ms")
 
 
 def duration(ms: int) -> str:

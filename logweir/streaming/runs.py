@@ -2,22 +2,28 @@
 
 import logging
 from collections import Counter
+from collections.abc import Callable, Iterable
 from enum import StrEnum
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import SECOND_MS
 from logweir.session import is_local, scoped_defaults
 from logweir.storage import Folder
-from logweir.streaming.event_time import DELAY_MS, duration, with_event_time
-from logweir.streaming.sinks import Sink
+from logweir.streaming.event_time import DELAY_MS, EVENT_TIME_LIMIT_MS, duration, with_event_time
+from logweir.streaming.sinks import ParquetSink, Sink
 
 log = logging.getLogger(__name__)
 
 INTERVAL_MS = 120 * SECOND_MS
 
+# Beyond this, window ends and differences of times can overflow 64 bits.
+ARITHMETIC_LIMIT_MS = 2**62 - 1
+
 _STREAMING = "spark.sql.streaming"
 _STATE_SETTINGS = {
     # State lives on the executors' disks, and a checkpoint uploads only what changed.
@@ -27,6 +33,8 @@ _STATE_SETTINGS = {
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for the progress report would add a lookup to every write.
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps both sides in one store per partition, not in four.
+    f"{_STREAMING}.join.stateFormatVersion": "3",
     # The sessions of a hot key are merged before the shuffle.
     f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -46,8 +54,8 @@ class Mode(StrEnum):
     ``catch-up``  until the present input is read; open windows wait in the checkpoint for the next run
     ``drain``     the same, but the input is complete, so open windows are closed and written too
 
-    The last two read the waiting input as one micro-batch, so nothing in a backlog counts as late. Give
-    their sources no rate limit.
+    The last two read the waiting input as one micro-batch, so nothing in a backlog counts as late. If a source
+    has a rate limit they read it in several, between which the watermark moves as in a live run.
     """
 
     LIVE = "live"
@@ -61,10 +69,12 @@ def run_checkpointed(
     checkpoint: Folder,
     interval_ms: int | None = INTERVAL_MS,
     output_mode: str = "append",
+    flush: bool = True,
 ) -> StreamingQuery:
     """Start a query where its checkpoint left off. Without an interval it stops when it has caught up.
 
-    Settings that the session does not make itself get defaults that suit large state.
+    Settings that the session does not make itself get defaults that suit large state. Without ``flush``, windows
+    that the last input has closed are left for the next start to write.
     """
     spark = stream.sparkSession
     defaults = dict(_STATE_SETTINGS)
@@ -72,7 +82,7 @@ def run_checkpointed(
         defaults |= _MOUNTED_CHECKPOINT_SETTINGS
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if output_mode == "update":
+    if output_mode == "update" or not flush:
         # Without input there is no update to write, and the next batch evicts closed windows anyway.
         defaults[f"{_STREAMING}.noDataMicroBatches.enabled"] = "false"
 
@@ -101,8 +111,14 @@ class Run:
         self.delay_ms = delay_ms
         self.queries: dict[str, StreamingQuery] = {}
         self.dropped_late: Counter[str] = Counter()
+        self.set_aside: Counter[str] = Counter()
         self._interval_ms = interval_ms if self.mode is Mode.LIVE else None
         self._reported_batch: dict[str, int] = {}
+        self._finished: set[str] = set()
+        self._overflowing: dict[str, DataFrame] = {}
+        self._unsent_notices: dict[str, Folder] = {}
+        self._starters: dict[str, Callable[..., StreamingQuery]] = {}
+        self._closing: set[str] = set()
 
     def __enter__(self) -> Self:
         return self
@@ -110,48 +126,98 @@ class Run:
     def __exit__(self, error_type, *_) -> None:
         try:
             if error_type is None:
-                self._wait()
+                self._wait(self.queries)
         finally:
             self.stop()
 
     def start(self, name: str, stream: DataFrame, sink: Sink, output_mode: str = "append") -> None:
         if name in self.queries:
             raise ValueError(f"this run already has a query named {name!r}")
-        checkpoint = self.checkpoint / name
-        self.queries[name] = run_checkpointed(stream, sink, checkpoint, self._interval_ms, output_mode)
+        starter = partial(run_checkpointed, stream, sink, self.checkpoint / name, self._interval_ms, output_mode)
+        self._starters[name] = starter
+        self.queries[name] = starter(flush=name not in self._unsent_notices)
 
     def settle(self, *names: str) -> None:
         """Let these queries, or all, finish before others read their output. Live queries just run on."""
         if self.mode is not Mode.LIVE:
-            for name in names or self.queries:
-                self.queries[name].awaitTermination()
-
-    def closing_event_time(self, name: str, events: DataFrame, column: str = "ts_ms") -> DataFrame:
-        """``with_event_time`` for a query that writes windows as they close, so that draining closes all."""
+            self._wait(names or self.queries)
+
+    def timed(self, name: str, events: DataFrame, limit_ms: int = ARITHMETIC_LIMIT_MS) -> DataFrame:
+        """The events that have a ``ts_ms``, but for those so far from the epoch that computing with it would overflow.
+
+        Such a row would fail the stream on every retry. It goes to the Parquet table ``quarantine(name)``, and is
+        counted in ``set_aside`` and in the log. The query that writes it starts only once there is one.
+        """
+        overflows = ~F.col("ts_ms").between(-limit_ms, limit_ms)
+        self._overflowing[name] = events.where(overflows)
+        if self.quarantine(name).exists():
+            self._start_quarantine(name)
+        return events.observe(name, F.count_if(overflows).alias("overflowing")).where(~overflows)
+
+    def quarantine(self, name: str) -> Folder:
+        return self.checkpoint / "quarantine" / name
+
+    def event_time(self, name: str, events: DataFrame) -> DataFrame:
+        """``with_event_time`` for the ``timed`` events, with this run's delay."""
+        return with_event_time(self.timed(name, events, EVENT_TIME_LIMIT_MS), delay_ms=self.delay_ms)
+
+    def closing_event_time(self, name: str, events: DataFrame) -> DataFrame:
+        """``event_time`` for the query ``name``, which writes each window once, when it closes.
+
+        A drain first lets the query read all input, and only then closes the remaining windows. That is final:
+        draining again changes nothing, and fails without consuming anything if there is new input.
+        """
+        events = self.timed(name, events, EVENT_TIME_LIMIT_MS)
         notices = (self.checkpoint / f"{name}-end-of-input").create()
-        if self.mode is Mode.DRAIN:
-            notices.remember("notice", "end of input\n")
-        elif notices.names():
-            raise ValueError(f"{name} was drained and would drop all further input; use a new checkpoint")
-        return with_event_time(events, column, self.delay_ms, self.spark.readStream.text(notices.path))
+        if notices.names():
+            refusal = f"{name} was drained and can take no further input; use a new checkpoint"
+            if self.mode is not Mode.DRAIN:
+                raise ValueError(refusal)
+            events = events.where(F.when(F.col("ts_ms").isNotNull(), F.raise_error(refusal)).otherwise(True))
+        elif self.mode is Mode.DRAIN:
+            self._unsent_notices[name] = notices
+        return with_event_time(events, "ts_ms", self.delay_ms, self.spark.readStream.text(notices.path))
 
     def stop(self) -> None:
+        self._unsent_notices.clear()
+        self._overflowing.clear()
         for query in self.queries.values():
             query.stop()
 
-    def _wait(self) -> None:
-        running = dict(self.queries)
-        while running:
-            for name, query in list(running.items()):
-                if query.awaitTermination(timeout=1):
-                    del running[name]
-                self._report_late_rows(name, query)
-
-    def _report_late_rows(self, name: str, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
+    def _wait(self, names: Iterable[str]) -> None:
+        while running := [name for name in names if name not in self._finished]:
+            for name in running:
+                has_ended = self.queries[name].awaitTermination(timeout=1)
+                self._report(name)
+                if has_ended:
+                    self._follow_up(name)
+
+    def _follow_up(self, name: str) -> None:
+        """Start a draining query once more, to close its windows, now that it has read its input."""
+        if notices := self._unsent_notices.pop(name, None):
+            notices.remember("notice", "end of input\n")
+            self._closing.add(name)
+            self.queries[name] = self._starters[name]()
+            return
+        self._finished.add(name)
+        if name in self._closing and any(progress.numInputRows for progress in self.queries[name].recentProgress[1:]):
+            raise RuntimeError(f"input arrived while {name} closed its windows; repeat it with a new checkpoint")
+
+    def _report(self, name: str) -> None:
+        for progress in self.queries[name].recentProgress:
+            if not progress.numInputRows or progress.batchId <= self._reported_batch.get(name, -1):
+                continue
+            self._reported_batch[name] = progress.batchId
             # Spark counts late rows after aggregating within tasks, so this is a lower bound.
-            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if dropped and progress.batchId > self._reported_batch.get(name, -1):
-                self._reported_batch[name] = progress.batchId
+            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
                 self.dropped_late[name] += dropped
                 log.warning("%s dropped at least %d late rows in batch %d", name, dropped, progress.batchId)
+            for source, observed in progress.observedMetrics.items():
+                if count := observed.asDict().get("overflowing"):
+                    self.set_aside[source] += count
+                    log.warning("%d rows with impossible times go to %s", count, self.quarantine(source).path)
+                    self._start_quarantine(source)
+
+    def _start_quarantine(self, name: str) -> None:
+        if (rows := self._overflowing.pop(name, None)) is not None:
+            self.start(f"{name}-quarantine", rows, ParquetSink(self.quarantine(name).create()))

@@ -1,17 +1,24 @@
 """Scripted streams. Each step is a run of its own, so every script also stops and resumes its job."""
 
 import json
+import os
 import time
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logweir.jobs import detection, ingestion, latency, popularity, retraining
+from logweir.detection.scoring import malicious_counts, score_requests
+from logweir.functions.times import DAY_MS
+from logweir.jobs import deployments, detection, ingestion, latency, popularity, retraining
+from logweir.operators.bounded_latency import latency_by_load, latency_incidents
+from logweir.operators.latency import latency_stats, latency_stats_by_start
+from logweir.operators.popularity import popular_pages
 from logweir.schemas import ACCESS, ENVELOPE
 from logweir.sources.logfiles import read_collected_logs, read_log_lines
-from logweir.sources.results import LATENCY, POPULAR, ResultTable
-from logweir.sources.topics import FolderBroker, read_json_topic, write_json_topic
+from logweir.sources.results import LATENCY, MALICIOUS, POPULAR, ResultTable, ResultTables
+from logweir.sources.topics import FolderBroker, read_envelopes, read_json_topic, write_json_topic
 from logweir.storage import Folder, OwnFolder
 from logweir.streaming.runs import Mode, Run
 from logweir.streaming.sinks import ParquetSink, batch_sink, read_batches
@@ -20,9 +27,11 @@ from tests.builders import (
     SMALL_TREE,
     T0,
     Inbox,
+    access_frame,
     access_line,
     answer,
     client_frame,
+    client_line,
     request,
     rows,
     write_lines,
@@ -77,7 +86,7 @@ def wait_until(condition: Callable[[], object]) -> None:
 
 def remembered_ids(work: Folder, query: str, **options: str) -> set[str]:
     state = work.spark.read.format("statestore").load((work / "checkpoint" / query).path, **options)
-    return {row.key.asDict().get("request_id") or row.value.request_id for row in state.collect()}
+    return {found for (found,) in state.select("value.request_id" if options else "key.request_id").collect()}
 
 
 def test_windows_are_written_once_when_the_watermark_passes(work, access, step):
@@ -95,7 +104,57 @@ def test_windows_are_written_once_when_the_watermark_passes(work, access, step):
         deliver(99_000)
 
 
-def test_an_absurd_time_neither_fails_a_stream_nor_closes_its_windows(work, access, client):
+def test_a_drain_reads_all_of_a_rate_limited_source(spark, work, access, step):
+    for number in range(5):
+        access.deliver(request(at=number * 60_000))
+    one_by_one = spark.readStream.schema(access.stream().schema).option("maxFilesPerTrigger", 1)
+    output = ParquetSink(work / "counts")
+    step(lambda run: popularity.count_requests(run, one_by_one.parquet(access.folder.path), output), Mode.DRAIN)
+    assert rows(output.read(), "requests") == [(1,)] * 5
+
+
+def test_closed_windows_refuse_new_input_without_consuming_it(work, access, step):
+    output, commits = ParquetSink(work / "counts"), work / "checkpoint" / "requests" / "commits"
+
+    def drain() -> list[str]:
+        step(lambda run: popularity.count_requests(run, access.stream(), output), Mode.DRAIN)
+        return commits.names()
+
+    access.deliver(request())
+    committed = drain()
+    assert drain() == committed
+    access.deliver(request(at=60_000))
+    with pytest.raises(StreamingQueryException, match="was drained"):
+        drain()
+    assert commits.names() == committed and rows(output.read(), "requests") == [(1,)]
+
+
+def test_streams_equal_their_batch_forms_in_any_century(spark, work, access, client):
+    times = [-3_600_000, T0, 253_370_000_000_000]
+    requests = [request(str(ms), ts_ms=ms, http_code=404) for ms in times]
+    answers = [answer(str(ms), ms - T0 + 300) for ms in times]
+    access.deliver(*requests)
+    client.deliver(*answers)
+    tables, final = ResultTables.under(work / "results"), ParquetSink(work / "final")
+    bounded = ResultTable(work / "bounded", latency.BOUNDED_LATENCY)
+    with Run(work / "checkpoint") as run:
+        popularity.popular_pages_job(run, access.stream(), tables.popular)
+        popularity.final_popular_pages(run, access.stream(), final)
+        detection.malicious_access_job(run, access.stream(), SMALL_TREE, tables.malicious)
+        latency.latency_job(run, access.stream(), client.stream(), tables.latency)
+        latency.latency_by_start_job(run, access.stream(), client.stream(), work / "by-start")
+        latency.bounded_latency_job(run, access.stream(), client.stream(), bounded)
+    logs = access_frame(spark, requests), client_frame(spark, answers)
+    assert rows(tables.popular.read()) == rows(final.read()) == rows(popular_pages(logs[0]))
+    assert rows(tables.malicious.read()) == rows(malicious_counts(score_requests(logs[0], SMALL_TREE)))
+    assert rows(tables.latency.read()) == rows(latency_stats(*logs))
+    assert rows(read_batches(work / "by-start", latency.LATENCY_BY_START)) == rows(latency_stats_by_start(*logs))
+    assert rows(bounded.read(), "window_end_ms") == rows(latency_incidents(*logs), "end_ms")
+    assert rows(bounded.read(), "window_end_ms") == [(ms - ms % 15_000 + 15_000,) for ms in times]
+    assert rows(latency_by_load(*logs)) == [(1, 3, 3, 3, 300.0)]
+
+
+def test_overflowing_times_are_quarantined_and_close_no_window(spark, work, access, client):
     counts, corrected = ParquetSink(work / "counts"), ResultTable(work / "corrected", popularity.CORRECTED_POPULAR)
     access.deliver(request(), request(ts_ms=2**63 - 1), request(ts_ms=-(2**63)))
     with Run(work / "checkpoint", Mode.CATCH_UP) as run:
@@ -106,6 +165,9 @@ def test_an_absurd_time_neither_fails_a_stream_nor_closes_its_windows(work, acce
     assert rows(counts.read()) == []
     assert rows(corrected.read(), "hits") == [(1,)]
     assert rows(archive.read(), "event_hour") == [(None,), (None,), (0,)]
+    assert run.set_aside == {"requests": 2, "corrections": 2, "latency-access": 2}
+    for name in run.set_aside:
+        assert rows(spark.read.parquet(run.quarantine(name).path), "ts_ms") == [(-(2**63),), (2**63 - 1,)]
 
 
 def test_popular_counts_survive_a_crash_and_ignore_late_rows(work, access, step, crashing_step):
@@ -155,7 +217,7 @@ def test_unmatched_events_and_open_latency_windows_survive_a_stop(work, access,
     client.deliver(answer("a", 1_003), answer("slow clock", -7_000_000))
     crashing_step(job)
     step(job)
-    assert rows(table.read()) == []
+    assert rows(table.read().drop("window_date")) == [(T0 + 15_000, 3, 3, 3.0)]
     access.deliver(request("slow clock", 20_000), request("a", 1_001))
     client.deliver(answer("b", 15_009))
     step(job, Mode.DRAIN)
@@ -163,6 +225,112 @@ def test_unmatched_events_and_open_latency_windows_survive_a_stop(work, access,
     assert rows(table.read().drop("window_date")) == expected
 
 
+def test_latency_can_be_drained_again_and_again(work, access, client, step):
+    table = ResultTable(work / "latency", LATENCY)
+    for name, at, latency_ms in (("first", 0, 2), ("later", 600_000, 5), ("straggler", 1, 4)):
+        access.deliver(request(name, at))
+        client.deliver(answer(name, at + latency_ms))
+        step(lambda run: latency.latency_job(run, access.stream(), client.stream(), table), Mode.DRAIN)
+    assert rows(table.read().drop("window_date")) == [(T0 + 15_000, 2, 4, 3.0), (T0 + 615_000, 5, 5, 5.0)]
+
+
+def test_an_unannounced_hot_id_reaches_the_join_as_one_row(spark, work, access, client, step):
+    table = ResultTable(work / "latency", LATENCY)
+    access.deliver(*(request("hot", at) for at in range(3_000)))
+    client.deliver(*(answer("hot", at + 7) for at in range(3_000)))
+    step(lambda run: latency.latency_job(run, access.stream(), client.stream(), table))
+    assert rows(table.read(), "min_ms", "max_ms", "avg_ms") == [(-2_992, 3_006, 7.0)]
+    assert spark.read.format("statestore").load((work / "checkpoint" / "latency").path, joinSide="right").count() == 1
+
+
+def test_the_older_latency_report_resumes_with_new_input(work, access, client, step, crashing_step):
+    def job(run: Run) -> None:
+        latency.latency_by_start_job(run, access.stream(), client.stream(), work / "windows")
+
+    access.deliver(request("a", 0), request("b", 60_000), request("c", 60_001))
+    client.deliver(answer("a", 3), answer("b", 60_002))
+    crashing_step(job, outputs=2)
+    client.deliver(answer("c", 60_009))
+    step(job, Mode.DRAIN)
+    found = rows(read_batches(work / "windows", latency.LATENCY_BY_START).drop("epoch_day"))
+    assert found == [(T0, -3, -3, -3), (T0 + 60_000, -8, -2, -5)]
+
+
+def test_flagged_counts_resume_with_new_input(work, access, step, crashing_step):
+    table = ResultTable(work / "malicious", MALICIOUS)
+
+    def job(run: Run) -> None:
+        detection.malicious_access_job(run, access.stream(), SMALL_TREE, table)
+
+    access.deliver(request(), request(http_code=404))
+    crashing_step(job)
+    access.deliver(request(http_code=404), request(at=15_000))
+    step(job)
+    assert rows(table.read().drop("window_date")) == [(T0 + 15_000, 3, 2), (T0 + 30_000, 1, 0)]
+
+
+def collect_log(logs: Folder, tag: str, name: str, lines: list[str], age_days: int = 0) -> None:
+    path = f"log_tag={tag}/host_name=web-1/file_path={tag}.log/{name}"
+    write_lines(logs, path, lines)
+    os.utime((logs / path).path, (time.time() - age_days * 86_400,) * 2)
+
+
+def test_shipping_routing_and_relaying_resume_with_a_month_old_file(work, step, crashing_step):
+    broker, logs = FolderBroker(work / "topics"), work / "logs"
+
+    def ship(run: Run) -> None:
+        ingestion.route_envelopes(run, read_collected_logs(logs), broker, {"access": "raw", "client": "raw"})
+
+    def route(_: Run) -> None:
+        with Run(work / "routing", Mode.CATCH_UP) as run:
+            ingestion.route_envelopes(run, read_envelopes(broker, "raw"), broker, {"access": "a", "client": "c"})
+
+    def relay(run: Run) -> None:
+        ingestion.relay_envelopes(run, broker.read("a"), broker, "relayed")
+
+    collect_log(logs, "access", "1", ["one", "one"])
+    collect_log(logs, "client", "1", ["other"])
+    for job in (ship, route, relay):
+        crashing_step(job)
+    collect_log(logs, "access", "2", ["restored"], age_days=30)
+    for job in (ship, route, relay):
+        step(job)
+    for topic, messages in (("relayed", [("one",), ("one",), ("restored",)]), ("c", [("other",)])):
+        assert rows(read_json_topic(broker, topic, ENVELOPE, streaming=False), "message") == messages
+
+
+def test_equal_payloads_are_relayed_to_all_partitions(work, step):
+    broker = FolderBroker(write_lines(work / "topics", "raw/part", ['{"message": "same"}'] * 1_000))
+    step(lambda run: ingestion.relay_envelopes(run, broker.read("raw"), broker, "relayed"))
+    assert sorted(Counter(rows(broker.read("relayed", streaming=False), "topic_partition")).values()) == [333, 333, 334]
+
+
+@pytest.mark.parametrize("by_position", [False, True], ids=["from logs", "from envelopes"])
+def test_a_deployment_resumes_with_new_input(spark, work, step, crashing_step, by_position):
+    logs, broker, tables = work / "logs", FolderBroker(work / "topics"), ResultTables.under(work / "results")
+
+    def job(run: Run) -> None:
+        envelopes = read_collected_logs(logs)
+        if by_position:
+            deployments.envelopes_to_results(run, envelopes, work / "events", broker, SMALL_TREE, tables)
+        else:
+            deployments.logs_to_results(run, envelopes, work / "events", SMALL_TREE, tables)
+
+    collect_log(logs, "access", "1", [access_line("a"), access_line("b", status=404), "junk"])
+    collect_log(logs, "client", "1", [client_line("a", 3)])
+    crashing_step(job)
+    collect_log(logs, "access", "2", [access_line("c", 5)])
+    collect_log(logs, "client", "2", [client_line("b", 9)])
+    step(job, Mode.DRAIN)
+    assert rows(tables.popular.read(), "hits") == [(3,)]
+    assert rows(tables.latency.read(), "min_ms", "max_ms", "avg_ms") == [(3, 9, 6.0)]
+    assert rows(tables.malicious.read(), "requests", "flagged") == [(3, 1)]
+    rejected = spark.read.parquet((work / "events" / "access").path).where("outcome = 'rejected'")
+    assert rows(rejected, "message") == [("junk",)]
+    if by_position:
+        assert broker.read("access-cleaned", streaming=False).count() == 3
+
+
 def test_bounded_latency_waits_a_minute_and_then_forgets(work, access, client, step):
     table = ResultTable(work / "latency", latency.BOUNDED_LATENCY)
 
@@ -285,6 +453,29 @@ def test_a_retrained_model_takes_over_despite_a_crash(work, access, step, crashi
     assert rows(table.read(), "requests", "flagged", "first_model", "last_model") == [(100, 0, 0, 0), (100, 40, 1, 1)]
 
 
+def test_a_wrong_clock_does_not_stall_retraining(work, access, step, caplog):
+    table = ResultTable(work / "counts", retraining.RETRAINED_COUNTS)
+    access.deliver(request("tomorrow", DAY_MS))
+    for at, count in ((0, 10), (15_000, 100), (30_000, 100)):
+        access.deliver(*(request(str(n), at, http_method="DELETE" if n % 5 < 2 else "GET") for n in range(count)))
+        step(lambda run: retraining.score_and_retrain(run, access.stream(), SMALL_TREE, table, OWN_AGENT, min_rows=50))
+    windows = rows(table.read(), "window_end_ms", "flagged", "last_model")
+    assert [row[1:] for row in windows[:3]] == [(0, 0), (0, 0), (40, 2)]
+    assert "batch 1 keeps the old model" in caplog.text
+
+
+def test_a_live_deployment_can_start_before_the_first_file_is_there(work):
+    logs, tables = (work / "logs").create(), ResultTables.under(work / "results")
+    with Run(work / "checkpoint", Mode.LIVE, interval_ms=200) as run:
+        deployments.logs_to_results(run, read_collected_logs(logs), work / "events", SMALL_TREE, tables)
+        run.queries["popular"].processAllAvailable()
+        collect_log(logs, "access", "1", [access_line("a"), "junk"])
+        collect_log(logs, "client", "1", [client_line("a", 3)])
+        wait_until(lambda: tables.latency.read().count() or not run.queries["latency"].isActive)
+        run.stop()
+    assert rows(tables.latency.read(), "max_ms") == [(3,)]
+
+
 def test_a_live_run_follows_its_input(work, access, client):
     table = ResultTable(work / "latency", LATENCY)
     with Run(work / "checkpoint", Mode.LIVE, interval_ms=200) as run:
@@ -293,7 +484,7 @@ def test_a_live_run_follows_its_input(work, access, client):
         client.deliver(answer("a", 7), answer("b", 60_001))
         wait_until(lambda: table.read().count())
         run.stop()
-    assert rows(table.read(), "window_end_ms", "max_ms") == [(T0 + 15_000, 7)]
+    assert rows(table.read(), "window_end_ms", "max_ms") == [(T0 + 15_000, 7), (T0 + 75_000, 1)]
 
 
 def test_shipping_can_start_before_the_first_file_is_there(work):

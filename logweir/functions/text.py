@@ -1,5 +1,6 @@
 """Expressions over paths and other logged text."""
 
+from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
 from pyspark.sql import Column
@@ -28,6 +29,18 @@ def page_of(path: Column) -> Column:
     return F.substring_index(path, "?", 1)
 
 
+def referer_host(referer: Column) -> Column:
+    """The site that a referer names, without scheme and port and with A to Z lowered; empty for null and ``-``."""
+    authority = F.regexp_extract(referer, r"\A(?:[A-Za-z]++://)?+([^/?#]*+)", 1)
+    host = F.translate(F.regexp_replace(authority, r":[0-9]++\z", ""), ascii_uppercase, ascii_lowercase)
+    return F.when(referer != "-", host).otherwise("")
+
+
+def squeeze_spaces(text: Column) -> Column:
+    """The text without leading spaces, and with every other run of them turned into one."""
+    return F.regexp_replace(F.ltrim(text), " {2,}", " ")
+
+
 def prefix_code(text: Column, width: int = 3, unit: Literal["byte", "char"] = "byte") -> Column:
     """The UTF-8 encoding of a text's first ``width`` bytes or characters as an unsigned big-endian number.
 

@@ -3,39 +3,59 @@
 from pyspark.sql import DataFrame
 
 from logweir.detection.evaluation import Evaluation
-from logweir.detection.features import FEATURE_SOURCES
 from logweir.detection.labels import SEED
-from logweir.detection.tree import Tree
+from logweir.detection.tree_table import AnyTree, load_tree
 from logweir.jobs import ingestion
 from logweir.jobs.detection import malicious_access_job
 from logweir.jobs.latency import latency_job
 from logweir.jobs.popularity import popular_pages_job
 from logweir.jobs.training import label_event_dump, saved_evaluation, train_tree_job
+from logweir.operators import parsing
 from logweir.operators.parsing import ACCESS_TAG, CLIENT_TAG
 from logweir.operators.routing import route_by_tag
-from logweir.schemas import ACCESS, CLIENT, only
+from logweir.schemas import ACCESS, CLIENT
 from logweir.sources.results import ResultStore, ResultTables
-from logweir.sources.topics import Broker, read_json_topic
+from logweir.sources.topics import Broker
 from logweir.storage import Folder
 from logweir.streaming.runs import Run
+from logweir.streaming.sinks import ParquetSink
 
 
 def logs_to_results(
-    run: Run, envelopes: DataFrame, broker: Broker, tree: Tree, tables: ResultTables, zone: str = "UTC"
+    run: Run, envelopes: DataFrame, events: Folder, tree: AnyTree, tables: ResultTables, zone: str = "UTC"
 ) -> None:
-    """Parse by layout into the topics ``access-parsed`` and ``client-parsed``, and analyse those."""
-    ingestion.ingest_access_log(run, route_by_tag(envelopes, ACCESS_TAG), broker, "access-parsed")
-    ingestion.ingest_client_log(run, route_by_tag(envelopes, CLIENT_TAG), broker, "client-parsed", zone)
-    _analyse(run, broker, "access-parsed", "client-parsed", tree, tables)
+    """Parse by layout into the tables ``events/access`` and ``events/client``, and analyse those.
+
+    Both tables keep the lines that cannot be read in their partition ``outcome=rejected``.
+    """
+    access = parsing.parse_access_log(route_by_tag(envelopes, ACCESS_TAG))
+    client = parsing.parse_client_log(route_by_tag(envelopes, CLIENT_TAG), zone=zone)
+    _analyse(run, *_store(run, access, client, events), tree, tables)
 
 
 def envelopes_to_results(
-    run: Run, envelopes: DataFrame, broker: Broker, tree: Tree, tables: ResultTables, zone: str = "UTC"
+    run: Run,
+    envelopes: DataFrame,
+    events: Folder,
+    broker: Broker,
+    tree: AnyTree,
+    tables: ResultTables,
+    zone: str = "UTC",
 ) -> None:
-    """Parse by position into the topics ``access-cleaned`` and ``client-cleaned``, and analyse those."""
-    ingestion.access_parser_job(run, route_by_tag(envelopes, ACCESS_TAG), broker, "access-cleaned")
-    ingestion.client_parser_job(run, route_by_tag(envelopes, CLIENT_TAG), broker, "client-cleaned", zone)
-    _analyse(run, broker, "access-cleaned", "client-cleaned", tree, tables)
+    """The same with parsing by position, which also fills the topics ``access-cleaned`` and ``client-cleaned``.
+
+    Envelopes that are damaged, or belong to neither log, go to the topic ``envelopes-unrouted``.
+    """
+    ingestion.keep_unrouted(run, envelopes, broker, "envelopes-unrouted", [ACCESS_TAG, CLIENT_TAG])
+    access, client = _store(
+        run,
+        parsing.parse_access_positional(route_by_tag(envelopes, ACCESS_TAG)),
+        parsing.parse_client_positional(route_by_tag(envelopes, CLIENT_TAG), zone=zone),
+        events,
+    )
+    ingestion.publish_parsed(run, access.stream(), ACCESS, broker, "access-cleaned")
+    ingestion.publish_parsed(run, client.stream(), CLIENT, broker, "client-cleaned")
+    _analyse(run, access, client, tree, tables)
 
 
 def dump_to_live_scores(
@@ -56,17 +76,20 @@ def dump_to_live_scores(
     model = output / "model"
     if saved_evaluation(model) is None:
         train_tree_job(label_event_dump(dump, output, trusted_agent, seed, numbered), model, seed)
-    malicious_access_job(run, access, Tree.load(model), table, complete_only=True)
+    malicious_access_job(run, access, load_tree(model), table, complete_only=True)
     return saved_evaluation(model)
 
 
-def _analyse(run: Run, broker: Broker, access_topic: str, client_topic: str, tree: Tree, tables: ResultTables) -> None:
-    def access(*fields: str) -> DataFrame:
-        return read_json_topic(broker, access_topic, only(ACCESS, fields))
+def _store(run: Run, access: DataFrame, client: DataFrame, events: Folder) -> tuple[ParquetSink, ParquetSink]:
+    """Lines are parsed once, and each analysis then reads only the columns that it needs."""
+    stored_access = ingestion.store_parsed(run, "parse-access", access, ACCESS, events / "access")
+    stored_client = ingestion.store_parsed(run, "parse-client", client, CLIENT, events / "client")
+    run.settle("parse-access", "parse-client")
+    return stored_access, stored_client
+
 
-    paths, features, requests = access("ts_ms", "url_path"), access(*FEATURE_SOURCES), access("request_id", "ts_ms")
-    answers = read_json_topic(broker, client_topic, only(CLIENT, ("request_id", "ts_ms")))
-    run.settle(access_topic, client_topic)
-    popular_pages_job(run, paths, tables.popular)
-    malicious_access_job(run, features, tree, tables.malicious)
+def _analyse(run: Run, access: ParquetSink, client: ParquetSink, tree: AnyTree, tables: ResultTables) -> None:
+    requests, answers = (stored.stream().where("outcome = 'parsed'") for stored in (access, client))
     latency_job(run, requests, answers, tables.latency)
+    malicious_access_job(run, requests, tree, tables.malicious)
+    popular_pages_job(run, requests, tables.popular)

@@ -5,23 +5,25 @@ goes to the topic ``<output>-rejected``, with the reason and the raw text. ``ids
 the input that are passed on, so that a record can be traced to its source.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import utc_date, utc_hour
 from logweir.operators import parsing
-from logweir.operators.parsing import OnError
+from logweir.operators.frames import stack
+from logweir.operators.parsing import ACCESS_TAG, CLIENT_TAG, OnError
 from logweir.operators.records import check_records, decode_records, encode_record, json_object
-from logweir.operators.routing import assign_routes
+from logweir.operators.routing import UNROUTED, assign_routes
 from logweir.schemas import ACCESS, ACCESS_TEXT, CLIENT, ENVELOPE, PLAIN_ENVELOPE, Record, columns, with_ids
 from logweir.sources.topics import Broker, write_json_topic
-from logweir.sources.versions import save_table
+from logweir.sources.versions import Versions, save_table
 from logweir.storage import Folder
-from logweir.streaming.event_time import with_event_time
+from logweir.streaming.event_time import EVENT_TIME_LIMIT_MS, with_event_time
 from logweir.streaming.runs import Run
-from logweir.streaming.sinks import ParquetSink
+from logweir.streaming.sinks import Batch, ParquetSink, batch_sink
 
 TOPIC_RECORDS = {"access": ACCESS, "client": CLIENT, "raw": ENVELOPE}
 
@@ -41,19 +43,29 @@ def route_envelopes(
 
     The entry ``unrouted`` names a topic for envelopes with none of the tags. Without it they are skipped.
     """
-    routed = assign_routes(envelopes, list(topics)).where(F.col("route").isin(*topics))
+    _publish_routes(run, "routes", assign_routes(envelopes, list(topics)), broker, topics, ids)
+
+
+def keep_unrouted(run: Run, envelopes: DataFrame, broker: Broker, topic: str, tags: Sequence[str]) -> None:
+    """Write the envelopes that carry none of the tags, and the raw text of damaged ones, to a topic."""
+    _publish_routes(run, topic, assign_routes(envelopes, tags), broker, {UNROUTED: topic})
+
+
+def _publish_routes(
+    run: Run, name: str, routed: DataFrame, broker: Broker, topics: Mapping[str, str], ids: Sequence[str] = ()
+) -> None:
     value = encode_record(with_ids(ENVELOPE, *ids))
-    if "damaged_record" in envelopes.columns:
+    if "damaged_record" in routed.columns:
         value = F.coalesce("damaged_record", value)
-    records = routed.replace(dict(topics), subset="route").select(F.col("route").alias("topic"), value.alias("value"))
-    run.start("routes", records, broker.sink(topics.values()))
+    wanted = routed.where(F.col("route").isin(*topics)).replace(dict(topics), subset="route")
+    run.start(name, wanted.select(F.col("route").alias("topic"), value.alias("value")), broker.sink(topics.values()))
 
 
 def ingest_access_log(
     run: Run, envelopes: DataFrame, broker: Broker, topic: str, on_error: OnError = "quarantine"
 ) -> None:
     """Parse web-server lines by their layout and publish the events."""
-    _publish(run, parsing.parse_access_log(envelopes, on_error=on_error), ACCESS, broker, topic)
+    publish_parsed(run, parsing.parse_access_log(envelopes, on_error=on_error), ACCESS, broker, topic)
 
 
 def ingest_client_log(
@@ -61,7 +73,7 @@ def ingest_client_log(
 ) -> None:
     """Parse the client program's lines by their layout and publish the events."""
     parsed = parsing.parse_client_log(envelopes, zone=zone, on_error=on_error)
-    _publish(run, parsed, CLIENT, broker, topic)
+    publish_parsed(run, parsed, CLIENT, broker, topic)
 
 
 def access_parser_job(
@@ -75,7 +87,7 @@ def access_parser_job(
 ) -> None:
     """Parse web-server lines by field position and publish the events, typed or as text."""
     parsed = parsing.parse_access_positional(envelopes, typed=typed, on_error=on_error)
-    _publish(run, parsed, ACCESS if typed else ACCESS_TEXT, broker, topic, ids)
+    publish_parsed(run, parsed, ACCESS if typed else ACCESS_TEXT, broker, topic, ids)
 
 
 def client_parser_job(
@@ -89,20 +101,36 @@ def client_parser_job(
 ) -> None:
     """Parse the client program's lines by field position and publish the events."""
     parsed = parsing.parse_client_positional(envelopes, zone=zone, on_error=on_error)
-    _publish(run, parsed, CLIENT, broker, topic, ids)
+    publish_parsed(run, parsed, CLIENT, broker, topic, ids)
 
 
 def relay_envelopes(
     run: Run, records: DataFrame, broker: Broker, topic: str, partitions: int = 3, ids: Sequence[str] = ()
 ) -> None:
-    """Copy JSON envelopes under names without ``@``, spread evenly over the topic's partitions.
+    """Copy JSON envelopes under names without ``@``. Each task deals its records over the partitions in turn."""
+
+    def deal(outgoing: DataFrame, batch: Batch) -> None:
+        turn = F.pmod(F.monotonically_increasing_id() + batch.number, F.lit(partitions))
+        partition = F.when(F.col("topic") == topic, turn).otherwise(0)
+        broker.write(outgoing.withColumn("partition", partition.cast("int")), batch)
 
-    A hash picks the partition, so a retried task chooses the same, and any number of tasks can write.
-    """
     verdict = {"reason": F.when(~F.col("is_object"), "not_object"), "damaged_record": F.col("payload")}
-    outgoing = _outgoing(decode_records(records, ENVELOPE).withColumns(verdict), PLAIN_ENVELOPE, topic, ids)
-    partition = F.when(F.col("topic") == topic, F.pmod(F.xxhash64("value"), F.lit(partitions))).otherwise(0)
-    run.start(topic, outgoing.withColumn("partition", partition.cast("int")), broker.sink([topic, rejected(topic)]))
+    judged = decode_records(records, ENVELOPE).withColumns(verdict)
+    broker.declare([topic, rejected(topic)])
+    run.start(topic, _outgoing(judged, PLAIN_ENVELOPE, topic, ids), batch_sink(deal))
+
+
+def store_parsed(run: Run, name: str, parsed: DataFrame, record: Record, folder: Folder) -> ParquetSink:
+    """Keep a parser's output as a table: events in ``outcome=parsed``, and raw lines in ``outcome=rejected``."""
+    rows = parsed.selectExpr(
+        *(f"IF(reason IS NULL, {field}, NULL) AS {field}" for field in columns(record)),
+        "reason",
+        *(f"IF(reason IS NULL, NULL, {field}) AS {field}" for field in _EVIDENCE if field in parsed.columns),
+        "IF(reason IS NULL, 'parsed', 'rejected') AS outcome",
+    )
+    table = ParquetSink(folder, ["outcome"])
+    run.start(name, rows, table)
+    return table
 
 
 def decode_topic(run: Run, records: DataFrame, record: Record, folder: Folder, ids: Sequence[str] = ()) -> ParquetSink:
@@ -127,7 +155,7 @@ def dedupe_access(
     """
     events = access.select(*columns(ACCESS)).where("ts_ms IS NOT NULL")
     if retention_ms is not None:
-        events = with_event_time(events, delay_ms=retention_ms)
+        events = with_event_time(run.timed(topic, events, EVENT_TIME_LIMIT_MS), delay_ms=retention_ms)
     # dropDuplicates would send all copies of an event to one task, while an aggregation merges them before
     # the shuffle. The current time is fixed per micro-batch, and stays the same if the batch is repeated.
     sightings = events.withColumn("seen", F.current_timestamp()).groupBy(*events.columns)
@@ -157,7 +185,49 @@ def quarantine_lines(lines: DataFrame, quarantine: Folder) -> DataFrame:
     return save_table(parsing.check_log_lines(lines).where("reason IS NOT NULL"), quarantine)
 
 
-def _publish(run: Run, parsed: DataFrame, record: Record, broker: Broker, topic: str, ids: Sequence[str] = ()) -> None:
+def replay_quarantine(
+    quarantine: Folder,
+    broker: Broker,
+    access_topic: str,
+    client_topic: str,
+    repair: Callable[[Column], Column],
+    zone: str = "UTC",
+) -> DataFrame:
+    """Repair the lines of a quarantine, publish those that now parse, and leave only the others in it, unrepaired.
+
+    Returns the lines that were there, each with the ``topic`` and JSON ``value`` of its event, or with nulls.
+    That outcome is saved before anything is published, and a run after a crash carries out the saved one. So
+    whatever the repair, no line is lost, and in folders none is published twice.
+    """
+    spark, versions, outcomes = quarantine.spark, Versions(quarantine), Versions(quarantine / "_replays")
+    if (number := versions.latest()) is None:
+        raise ValueError(f"{quarantine.path} holds no quarantine")
+    lines = spark.read.parquet(versions.at(number).path)
+    if not outcomes.at(number).exists():
+
+        def attempt(tag: str, parse: Callable[[DataFrame], DataFrame], record: Record, topic: str) -> DataFrame:
+            parsed = parse(lines.where(F.col("log_tag") == tag).withColumn("message", repair(F.col("line_text"))))
+            event = F.struct(F.lit(topic).alias("topic"), encode_record(record).alias("value"))
+            return parsed.withColumn("event", F.when(F.col("reason").isNull(), event)).select(*lines.columns, "event.*")
+
+        attempts = stack(
+            attempt(ACCESS_TAG, parsing.parse_access_log, ACCESS, access_topic),
+            attempt(CLIENT_TAG, lambda own: parsing.parse_client_log(own, zone=zone), CLIENT, client_topic),
+            lines.where(~F.coalesce(F.col("log_tag").isin(ACCESS_TAG, CLIENT_TAG), F.lit(False))),
+        )
+        outcomes.save(attempts, number=number)
+    outcome = spark.read.parquet(outcomes.at(number).path)
+    batch = Batch(outcomes.folder.remember("_writer-id", uuid.uuid4().hex[:12]), number)
+    broker.declare([access_topic, client_topic])
+    broker.write(outcome.where("topic IS NOT NULL").select("topic", "value"), batch)
+    versions.save(outcome.where("topic IS NULL").select(*lines.columns), number=number + 1)
+    return outcome
+
+
+def publish_parsed(
+    run: Run, parsed: DataFrame, record: Record, broker: Broker, topic: str, ids: Sequence[str] = ()
+) -> None:
+    """Publish a parser's events, and any lines that it has marked with a ``reason`` to the topic's quarantine."""
     if "reason" in parsed.columns:
         run.start(topic, _outgoing(parsed, record, topic, ids), broker.sink([topic, rejected(topic)]))
     else:

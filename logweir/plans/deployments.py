@@ -45,9 +45,9 @@ def logs_to_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From both kinds of log file, parsed by layout, to the contents of all three result tables."""
     recording, work = Recording(spark, sf_dir), workspace(spark, "logs-to-results")
     logs = restore_collected_logs(recording.read("log_lines"), work / "logs")
-    broker, tables = FolderBroker(work / "topics"), ResultTables.under(work / "results")
+    tables = ResultTables.under(work / "results")
     with Run(work / "checkpoint") as run:
-        deployments.logs_to_results(run, read_collected_logs(logs), broker, recording.tree(), tables)
+        deployments.logs_to_results(run, read_collected_logs(logs), work / "events", recording.tree(), tables)
     points = chart_points(*(table.read() for table in tables), _TABLE_SERIES)
     return points.selectExpr("chart AS result_name", "series", "window_end_ms", "y")
 
@@ -62,7 +62,8 @@ def envelopes_to_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     recording, work = Recording(spark, sf_dir), workspace(spark, "envelopes-to-series")
     broker, tables = FolderBroker(work / "topics"), ResultTables.under(work / "results")
     with Run(work / "checkpoint") as run:
-        deployments.envelopes_to_results(run, recording.stream("log_envelopes"), broker, recording.tree(), tables)
+        envelopes = recording.stream("log_envelopes")
+        deployments.envelopes_to_results(run, envelopes, work / "events", broker, recording.tree(), tables)
     return chart_points(*(table.read(*TRAFFIC_RANGE) for table in tables), _CHART_SERIES).drop("window_end_ms")
 
 

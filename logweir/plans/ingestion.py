@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.text import squeeze_spaces
 from logweir.jobs import ingestion
 from logweir.operators import routing
 from logweir.operators.frames import stack
+from logweir.operators.records import decode_records
 from logweir.plans import sql
 from logweir.schemas import ACCESS, ACCESS_TEXT, CLIENT, ENVELOPE, Record, only, with_ids
 from logweir.sources import logfiles
@@ -107,6 +109,37 @@ def client_parser_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _parse_envelopes(spark, sf_dir, "client", ingestion.client_parser_job, CLIENT)
 
 
+_REJECTED = "(SELECT line_id, log_tag, line_text FROM {} WHERE NOT ok)"
+_REPAIRED = "regexp_replace(ltrim(line_text, ' '), ' +', ' ', 'g')"
+
+REPLAY_QUARANTINED_LINES_SQL = f"""
+    SELECT line_id, log_tag, line_text, coalesce(ok, false) AS recovered, if(ok, request_id, NULL) AS request_id,
+        if(ok, ts_ms, NULL) AS ts_ms, if(ok, coalesce(url_path, resource_path), NULL) AS url_path
+    FROM (
+        FROM {sql.access_by_layout(_REJECTED.format(sql.ACCESS_LINES), _REPAIRED)}
+        UNION ALL BY NAME
+        FROM {sql.client_by_layout(_REJECTED.format(sql.CLIENT_LINES), _REPAIRED)}
+        UNION ALL BY NAME FROM log_lines WHERE log_tag NOT IN ('access', 'client'))"""
+
+
+def replay_quarantined_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repair the spacing of quarantined lines, publish those that then parse, and keep the rest in quarantine."""
+    work = workspace(spark, "replay-quarantine")
+    quarantine, broker = work / "quarantine", FolderBroker(work / "topics")
+    ingestion.quarantine_lines(Recording(spark, sf_dir).read("log_lines"), quarantine)
+    outcome = ingestion.replay_quarantine(quarantine, broker, "access-parsed", "client-parsed", squeeze_spaces)
+    either_event = (*only(ACCESS, ["request_id", "ts_ms", "url_path"]), *only(CLIENT, ["resource_path"]))
+    return decode_records(outcome, either_event, "value").selectExpr(
+        "line_id",
+        "log_tag",
+        "line_text",
+        "topic IS NOT NULL AS recovered",
+        "request_id",
+        "ts_ms",
+        "coalesce(url_path, resource_path) AS url_path",
+    )
+
+
 def _log_files(work: Folder, sf_dir: str, tag: str) -> DataFrame:
     lines = Recording(work.spark, sf_dir).read("log_lines").where(F.col("log_tag") == tag)
     return logfiles.read_log_lines(restore_log_files(lines, work / "logs"), tag)

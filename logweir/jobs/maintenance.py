@@ -1,21 +1,21 @@
 """Batch jobs that restore, repair and export result tables. Running one again changes nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.detection.scoring import malicious_counts, score_requests
-from logweir.detection.tree import Tree
+from logweir.detection.tree_table import AnyTree
 from logweir.functions.times import WINDOW_MS
-from logweir.operators.frames import cached
+from logweir.operators.frames import cached, stack
 from logweir.operators.latency import latency_stats
 from logweir.operators.popularity import popular_pages
-from logweir.operators.series import dashboard_response
+from logweir.operators.series import chart_answers, dashboard_response
 from logweir.schemas import Field
 from logweir.sources.datasets import JsonDataset
 from logweir.sources.dumps import read_json_rows, read_table_dump
-from logweir.sources.results import ResultTable, latest_per_key, upsert_results
+from logweir.sources.results import MALICIOUS, ResultStore, ResultTable, ResultTables, latest_per_key
 from logweir.sources.versions import Versions, save_table
 from logweir.storage import Folder
 
@@ -27,21 +27,38 @@ CONVERTED_ROW = (
 )
 
 
-def import_result_dump(dump: Folder, table: ResultTable, output: Folder, numbered: bool = False) -> None:
+def import_result_dump(dump: Folder, table: ResultStore, output: Folder, numbered: bool = False) -> None:
     """Load pipe-delimited dumps of request counts into a malicious result table; the newest line wins.
 
     The rows are also kept as JSON in ``output/converted``, and damaged lines in ``output/rejected``.
     """
     with cached(read_table_dump(dump, numbered)) as lines:
-        rows = latest_per_key(_set_aside(lines, output / "rejected").drop("line_text"), table.layout.keys, "line_id")
-        converted = JsonDataset(output / "converted", CONVERTED_ROW).save(rows)
+        converted = JsonDataset(output / "converted", CONVERTED_ROW).save(_newest_rows(lines, output / "rejected"))
     table.upsert(_without_flags(converted.load()))
 
 
-def load_result_rows(dump: Folder, table: ResultTable, output: Folder, numbered: bool = False) -> None:
+def load_result_rows(dump: Folder, table: ResultStore, output: Folder, numbered: bool = False) -> None:
     """Load JSON lines of request counts likewise. Bad lines are kept in ``output/rejected``."""
     with cached(read_json_rows(dump, numbered)) as lines:
-        upsert_results(_without_flags(_set_aside(lines, output / "rejected").drop("line_text")), table, "line_id")
+        table.upsert(_without_flags(_newest_rows(lines, output / "rejected")))
+
+
+def restore_results(
+    tables: ResultTables,
+    saved: Iterable[DataFrame],
+    table_dump: Folder,
+    json_dump: Folder,
+    output: Folder,
+    numbered: bool = False,
+) -> None:
+    """Fill a store from the ``saved`` rows of its three tables, and lay dumps of both formats over the malicious one.
+
+    Of dumped lines with one key the newest wins, whatever its format. Bad lines are kept in ``output/rejected``.
+    """
+    for table, rows in zip(tables, saved, strict=True):
+        table.upsert(rows)
+    with cached(stack(read_table_dump(table_dump, numbered), read_json_rows(json_dump, numbered))) as lines:
+        tables.malicious.upsert(_without_flags(_newest_rows(lines, output / "rejected")))
 
 
 def backfill_popular(access: DataFrame, table: ResultTable, start_ms: int, end_ms: int) -> None:
@@ -54,7 +71,7 @@ def backfill_latency(access: DataFrame, client: DataFrame, table: ResultTable, s
     table.replace_range(latency_stats(_near(access, start_ms, end_ms), client), start_ms, end_ms)
 
 
-def backfill_malicious(access: DataFrame, tree: Tree, table: ResultTable, start_ms: int, end_ms: int) -> None:
+def backfill_malicious(access: DataFrame, tree: AnyTree, table: ResultTable, start_ms: int, end_ms: int) -> None:
     """The same for flagged requests, as after a change of model."""
     table.replace_range(malicious_counts(score_requests(_near(access, start_ms, end_ms), tree)), start_ms, end_ms)
 
@@ -73,10 +90,26 @@ def export_dashboard(
     return output.spark.read.json(Versions(output).current().path, answers.schema).select(*answers.columns)
 
 
-def _set_aside(lines: DataFrame, quarantine: Folder) -> DataFrame:
-    """Write the unusable lines to a table, with reason and raw text, and return the others."""
+def publish_chart_answers(
+    results: Iterable[DataFrame], output: Folder, ranges: Iterable[tuple[int, int]] = (), period_ms: int | None = None
+) -> DataFrame:
+    """Write the ``chart_answers`` of the three result tables, and return them as written.
+
+    Each is the only text in the one file of its folder, ``chart=<chart>/start_ms=<start>/end_ms=<end>``.
+    """
+    answers, keys = chart_answers(*results, ranges, period_ms), ["chart", "start_ms", "end_ms"]
+    with Versions(output).new() as draft:
+        # Opening a file costs more than filling it, so even a few answers are shared out among all cores.
+        shared_out = answers.repartition(output.spark.sparkContext.defaultParallelism, *keys)
+        shared_out.write.partitionBy(*keys).text(draft.path)
+    reader = output.spark.read.schema("answer string, chart string, start_ms bigint, end_ms bigint")
+    return reader.text(Versions(output).current().path).select(*answers.columns)
+
+
+def _newest_rows(lines: DataFrame, quarantine: Folder) -> DataFrame:
+    """Write the unusable lines to a table, with reason and raw text, and return the newest other one of each key."""
     save_table(lines.where("reason IS NOT NULL").select("line_id", "reason", "line_text"), quarantine)
-    return lines.where("reason IS NULL").drop("reason")
+    return latest_per_key(lines.where("reason IS NULL").drop("reason", "line_text"), MALICIOUS.keys, "line_id")
 
 
 def _near(access: DataFrame, start_ms: int, end_ms: int) -> DataFrame:

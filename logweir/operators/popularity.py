@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.text import page_of, path_section
+from logweir.functions.text import page_of, path_section, referer_host
 from logweir.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, WINDOW_MS, period_start
 from logweir.operators.frames import top_per_group
 from logweir.operators.series import filter_time_range
+from logweir.operators.skew import with_group_sum
 from logweir.streaming.event_time import sliding_aggregate, tumbling_aggregate
 
 ROLLUP_GRAINS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
@@ -65,6 +66,17 @@ def trending_sections(access: DataFrame, k: int = 3, period_ms: int = 5 * MINUTE
     return leaders.select("period_start_ms", "place", "site_section", "hits", "previous_hits")
 
 
+def traffic_sources(access: DataFrame) -> DataFrame:
+    """Per site section and referring site: requests, distinct visitors, and the share of the section's requests."""
+    sources = (
+        with_section(access)
+        .groupBy("site_section", referer_host(F.col("referer")).alias("referer_host"))
+        .agg(F.count("*").alias("requests"), F.count_distinct("ip").alias("visitors"))
+    )
+    totalled = with_group_sum(sources, "site_section", "requests", "total")
+    return totalled.selectExpr(*sources.columns, "requests / total AS request_share")
+
+
 def popular_rollups(popular: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Stored counts summed per minute, hour and day. A window belongs to the period in which it starts."""
     start = F.col("window_end_ms") - size_ms

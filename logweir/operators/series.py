@@ -1,20 +1,20 @@
 """Result tables as the point series that charts draw: rows of ``series``, ``x`` (epoch seconds) and ``y``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from numbers import Integral
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.times import CALENDAR_MS, SECOND_MS, WINDOW_MS, utc_date
+from logweir.functions.times import CALENDAR_MS, SECOND_MS, WINDOW_MS, period_start, utc_date
 from logweir.operators.frames import stack, top_per_group
 from logweir.session import small_frame
 
 LATENCY_SERIES = {"min": "min_ms", "max": "max_ms", "avg": "avg_ms"}
 MALICIOUS_SERIES = {"malicious": "requests"}
 
-# A nested or filled series is built in one task. This many windows are about half a year.
-MAX_POINTS = 1_000_000
+# The series that a chart names even if it has no points.
+_FIXED_SERIES = [*(("latency", name) for name in LATENCY_SERIES), *(("malicious", name) for name in MALICIOUS_SERIES)]
 
 
 def filter_time_range(results: DataFrame, start_ms: int, end_ms: int, date_column: str | None = None) -> DataFrame:
@@ -76,44 +76,78 @@ def dashboard_response(
     answers = []
     for name, (start_ms, end_ms) in ranges.items():
         inside = [filter_time_range(results, start_ms, end_ms) for results in (popular, latency, malicious)]
-        _check_length(start_ms, end_ms)
         point = F.struct("x", "y").alias("point")
         answers.append(chart_points(*inside).select(F.lit(name).alias("range_name"), "chart", "series", point))
-    fixed = [("latency", series) for series in LATENCY_SERIES] + [("malicious", "malicious")]
     listed = small_frame(
         popular.sparkSession,
-        [(name, *series) for name in ranges for series in fixed],
+        [(name, *series) for name in ranges for series in _FIXED_SERIES],
         "range_name string, chart string, series string",
     )
     points = F.sort_array(F.collect_list("point")).alias("points")
     return stack(*answers, listed).groupBy("range_name", "chart", "series").agg(points)
 
 
+def chart_answers(
+    popular: DataFrame,
+    latency: DataFrame,
+    malicious: DataFrame,
+    ranges: Iterable[tuple[int, int]] = (),
+    period_ms: int | None = None,
+) -> DataFrame:
+    """The JSON object that the dashboard reads, ``{series: [{x, y}]}``, as the ``answer`` per ``chart`` and range.
+
+    The ranges are those given and, with ``period_ms``, every such period in which any table has a row. Each is
+    answered for all three charts, even if they are empty. A value that is null or not finite is written as null.
+    """
+    tables, given = (popular, latency, malicious), list(dict.fromkeys(ranges))
+    parts = [
+        chart_points(*(filter_time_range(results, start_ms, end_ms) for results in tables)).selectExpr(
+            "*", f"bigint({start_ms}) AS start_ms", f"bigint({end_ms}) AS end_ms"
+        )
+        for start_ms, end_ms in given
+    ]
+    asked = small_frame(popular.sparkSession, given, "start_ms bigint, end_ms bigint")
+    if period_ms is not None:
+        start = period_start(F.col("window_end_ms"), period_ms)
+        parts.append(chart_points(*tables).withColumns({"start_ms": start, "end_ms": start + period_ms - 1}))
+        asked = asked.union(parts[-1].select(*asked.columns)).distinct()
+    if not parts:
+        raise ValueError("give at least one range, or a period")
+
+    keys = ["chart", "start_ms", "end_ms"]
+    names = (F.struct(F.lit(chart).alias("chart"), F.lit(name).alias("series")) for chart, name in _FIXED_SERIES)
+    listed = stack(asked.select("*", F.inline(F.array(*names))), asked.withColumn("chart", F.lit("popular")))
+    point = F.struct("x", F.when(F.abs("y") < float("inf"), F.col("y")).alias("y"))
+    rows = stack(stack(*parts).select(*keys, "series", point.alias("point")), listed)
+    member = F.when(F.col("series").isNotNull(), F.struct("series", "points"))
+    return (
+        rows.groupBy(*keys, "series")
+        .agg(F.sort_array(F.collect_list("point")).alias("points"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(member))).alias("answer"))
+        .withColumn("answer", F.to_json("answer", {"ignoreNullFields": "false"}))
+    )
+
+
 def filled_top_series(
     popular: DataFrame, start_ms: int, end_ms: int, sections: int = 5, size_ms: int = WINDOW_MS
 ) -> DataFrame:
     """The range's most requested sections with their ``place``, and ``hits`` for every window, 0 in gaps."""
     stored = filter_time_range(popular, start_ms, end_ms).select("site_section", "window_end_ms", "hits")
-    _check_length(start_ms, end_ms, size_ms)
     hits = F.coalesce("hits", F.lit(0))
     totals = stored.groupBy("site_section").agg(F.sum(hits).alias("total"))
     by_total = [F.desc("total"), F.asc("site_section")]
     leaders = top_per_group(totals.orderBy(*by_total).limit(sections), [], by_total, sections)
-    first_ms = start_ms + -start_ms % size_ms
-    ends = F.sequence(F.lit(first_ms).cast("bigint"), F.lit(max(first_ms, end_ms)), F.lit(size_ms))
+    ends = popular.sparkSession.range(start_ms + -start_ms % size_ms, end_ms + 1, size_ms)
+    grid = ends.selectExpr("id AS window_end_ms", f"explode(sequence(1, {sections})) AS place")
+    counts = stored.join(F.broadcast(leaders), "site_section").select("place", "window_end_ms", "hits")
     return (
-        leaders.select("site_section", F.explode(ends).alias("window_end_ms"), "place")
-        .where(F.col("window_end_ms") <= end_ms)
-        .join(stored, ["site_section", "window_end_ms"], "left")
-        .withColumn("hits", hits)
+        grid.join(F.broadcast(leaders), "place")
+        .join(counts, ["place", "window_end_ms"], "left")
+        .select("site_section", "window_end_ms", "place", hits.alias("hits"))
     )
 
 
-def _check_length(start_ms: int, end_ms: int, size_ms: int = WINDOW_MS) -> None:
-    if (end_ms - start_ms) // size_ms > MAX_POINTS:
-        raise ValueError(f"a range of over {MAX_POINTS} windows is too long; use the flat series or rollups")
-
-
 def _by_section(popular: DataFrame) -> DataFrame:
     return _with_x(popular.selectExpr("site_section AS series", "window_end_ms", "double(hits) AS y"))
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.jobs.maintenance import export_dashboard
+from logweir.functions.times import HOUR_MS
+from logweir.jobs import maintenance
 from logweir.operators import series
 from logweir.plans import sql
 from logweir.plans.settings import DASHBOARD_RANGE, DASHBOARD_RANGES
@@ -60,7 +61,21 @@ DASHBOARD_RESPONSE_SQL = " UNION ALL ".join(
 def dashboard_response(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the nested answers for all three charts and several time ranges."""
     tables = map(Recording(spark, sf_dir).results, ("popular", "latency", "malicious"))
-    return export_dashboard(*tables, DASHBOARD_RANGES, workspace(spark, "dashboard"))
+    return maintenance.export_dashboard(*tables, DASHBOARD_RANGES, workspace(spark, "dashboard"))
+
+
+def publish_chart_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the stored history hour by hour as the JSON objects that the dashboard reads, one per chart."""
+    tables = map(Recording(spark, sf_dir).results, ("popular", "latency", "malicious"))
+    output, ranges = workspace(spark, "charts"), [DASHBOARD_RANGES["early"]]
+    written = maintenance.publish_chart_answers(tables, output, ranges, HOUR_MS)
+    return written.selectExpr(
+        "*", "map_values(from_json(answer, 'map<string, array<struct<x double>>>')) AS series"
+    ).selectExpr(
+        *written.columns,
+        "bigint(size(series)) AS series_count",
+        "aggregate(series, 0L, (total, points) -> total + size(points)) AS point_count",
+    )
 
 
 POPULAR_SERIES_FILLED_SQL = f"""

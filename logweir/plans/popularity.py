@@ -83,6 +83,23 @@ def top_pages_per_section(spark: SparkSession, sf_dir: str) -> DataFrame:
     return popularity.top_pages_per_section(_access(spark, sf_dir))
 
 
+TRAFFIC_SOURCES_SQL = f"""
+    SELECT site_section, referer_host, count(*) AS requests, count(DISTINCT ip) AS visitors,
+        count(*) / sum(count(*)) OVER (PARTITION BY site_section) AS request_share
+    FROM (
+        SELECT ip, {sql.section()} AS site_section,
+            regexp_split_to_array(regexp_replace(nullif(referer, '-'), '^[A-Za-z]+://', ''), '[/?#]')[1] AS site,
+            translate(regexp_replace(coalesce(site, ''), ':[0-9]+$', ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS referer_host
+        FROM access_events)
+    GROUP BY site_section, referer_host"""
+
+
+def traffic_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The referring sites that send requests and visitors to each section."""
+    return popularity.traffic_sources(_access(spark, sf_dir))
+
+
 TRENDING_SECTIONS_SQL = f"""
     WITH counts AS (
         SELECT {sql.period_start("ts_ms", 300000)} AS start_ms, {sql.section()} AS site_section, count(*) AS hits

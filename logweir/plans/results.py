@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from logweir.jobs import maintenance
 from logweir.operators import popularity
+from logweir.operators.frames import stack
 from logweir.plans import sql
 from logweir.plans.settings import BACKFILL_RANGE
 from logweir.sources import results
+from logweir.sources.cassandra import FolderConnector, Login
 from logweir.sources.replay import restore_dump_files
-from logweir.sources.results import LATENCY, MALICIOUS, POPULAR, ResultLayout, ResultTable
+from logweir.sources.results import LATENCY, MALICIOUS, POPULAR, ResultLayout, ResultTable, ResultTables
 from logweir.sources.tables import Recording
 from logweir.sources.versions import save_table
 from logweir.storage import Folder, workspace
@@ -33,13 +35,17 @@ def _instant_sql(text: str) -> str:
         epoch_us(try_strptime({text}[:-6], '%Y-%m-%d %H:%M:%S.%f')) // 1000 - {sql.offset_ms(text)}, NULL)"""
 
 
-IMPORT_RESULT_DUMP_SQL = f"""
-    SELECT {_date_sql("trim(cells[1], ' ')")} AS window_date, {_instant_sql("trim(cells[2], ' ')")} AS window_end_ms,
-        last({sql.integer("value")} ORDER BY line_id)::BIGINT AS requests
+def _newest_sql(lines: str) -> str:
+    return f"SELECT window_date, window_end_ms, last(requests ORDER BY line_id) AS requests FROM {lines} GROUP BY ALL"
+
+
+_TABLE_LINES = f"""(
+    SELECT line_id, {_date_sql("trim(cells[1], ' ')")} AS window_date,
+        {_instant_sql("trim(cells[2], ' ')")} AS window_end_ms, {sql.integer("value")}::BIGINT AS requests
     FROM (SELECT *, split(line_text, '|') AS cells, trim(cells[3], ' ') AS value FROM result_dump)
     WHERE dump_format = 'table' AND len(cells) = 3 AND window_date IS NOT NULL AND window_end_ms IS NOT NULL
-        AND (value = 'null' OR {sql.integer("value")} IS NOT NULL)
-    GROUP BY ALL"""
+        AND (value = 'null' OR requests IS NOT NULL))"""
+IMPORT_RESULT_DUMP_SQL = _newest_sql(_TABLE_LINES)
 
 
 def import_result_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,16 +56,15 @@ def import_result_dump(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read().drop("flagged")
 
 
-_JSON_ROWS = f"""(
-    SELECT {_date_sql(sql.json_field("date", "string"))} AS window_date,
+_JSON_LINES = f"""(
+    SELECT line_id, {_date_sql(sql.json_field("date", "string"))} AS window_date,
         coalesce({sql.json_field("timestamp", "bigint")}, {_instant_sql(sql.json_field("timestamp", "string"))})
             AS window_end_ms,
-        last({sql.json_field("value", "int")} ORDER BY line_id)::BIGINT AS requests
+        {sql.json_field("value", "int")}::BIGINT AS requests
     FROM {sql.json_documents("(FROM result_dump WHERE dump_format = 'json')", "line_text")}
     WHERE window_date IS NOT NULL AND window_end_ms IS NOT NULL
-        AND ({sql.json_field("value", "string")} IS NULL OR {sql.json_field("value", "int")} IS NOT NULL)
-    GROUP BY ALL)"""
-LOAD_RESULT_ROWS_SQL = sql.upserted(_JSON_ROWS, "malicious", "window_date, window_end_ms")
+        AND ({sql.json_field("value", "string")} IS NULL OR requests IS NOT NULL))"""
+LOAD_RESULT_ROWS_SQL = sql.upserted(f"({_newest_sql(_JSON_LINES)})", "malicious", "window_date, window_end_ms")
 
 
 def load_result_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,6 +75,28 @@ def load_result_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+_DUMPED_ROWS = f"({_newest_sql(f'({_TABLE_LINES} UNION ALL {_JSON_LINES})')})"
+
+RESTORE_RESULT_STORE_SQL = f"""
+    SELECT result_name, site_section, window_date, window_end_ms, hits, min_ms, max_ms, avg_ms, requests, flagged
+    FROM (
+        SELECT 'popular' AS result_name, * FROM {sql.stored("popular")}
+        UNION ALL BY NAME SELECT 'latency' AS result_name, * FROM {sql.stored("latency")}
+        UNION ALL BY NAME SELECT 'malicious' AS result_name, *
+        FROM ({sql.upserted(_DUMPED_ROWS, "malicious", "window_date, window_end_ms")}))"""
+
+
+def restore_result_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Create the tables of an empty external store, here a stand-in, and restore saved results and dumps into them."""
+    recording, work = Recording(spark, sf_dir), workspace(spark, "restore")
+    tables = ResultTables.behind(FolderConnector(work / "store", Login("stand-in")))
+    dumps = [_dump_files(work / dump_format, sf_dir, dump_format) for dump_format in ("table", "json")]
+    maintenance.restore_results(tables, map(recording.results, tables._fields), *dumps, work / "output", numbered=True)
+    named = (table.read().withColumn("result_name", F.lit(name)) for name, table in tables._asdict().items())
+    keys = ["result_name", "site_section", "window_date", "window_end_ms"]
+    return stack(*named).select(*keys, "hits", "min_ms", "max_ms", "avg_ms", "requests", "flagged")
+
+
 def _backfilled_sql(recomputed: str, name: str) -> str:
     in_range = sql.within("window_end_ms", BACKFILL_RANGE)
     return f"FROM {recomputed} WHERE {in_range} UNION ALL BY NAME FROM {sql.stored(name)} WHERE NOT {in_range}"

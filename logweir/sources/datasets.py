@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,18 +55,17 @@ def _as_arrays(elements: DataFrame, file_bytes: int) -> DataFrame:
     """Join each task's elements to documents of about ``file_bytes``, without a shuffle."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def document(texts: list[str]) -> pa.RecordBatch:
-            return pa.record_batch({"value": ["[\n" + ",\n".join(texts) + "\n]"]})
+        def document(texts: pa.Array) -> pa.RecordBatch:
+            body = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), ",\n")
+            return pa.record_batch({"value": pc.binary_join_element_wise("[", body, "]", "\n")})
 
-        waiting, size = [], 0
+        waiting = pa.array([], pa.string())
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                waiting.append(text)
-                size += len(text)
-                if size >= file_bytes:
-                    yield document(waiting)
-                    waiting, size = [], 0
-        if waiting:
+            waiting = pa.concat_arrays([waiting, batch.column(0).cast(pa.string())])
+            while (last := np.cumsum(pc.binary_length(waiting).to_numpy()).searchsorted(file_bytes)) < len(waiting):
+                yield document(waiting[: last + 1])
+                waiting = waiting[last + 1 :]
+        if len(waiting):
             yield document(waiting)
 
     return elements.mapInArrow(documents, "value string")

@@ -1,12 +1,15 @@
+import json
 import random
 import re
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, window_label
+from logweir.jobs.maintenance import publish_chart_answers
 from logweir.operators import monitoring, popularity, series, sessions, sketches
 from logweir.operators.frames import running
 from logweir.operators.skew import hot_keys, look_up, salted_join
@@ -31,7 +34,7 @@ def test_skew_proof_joins_equal_the_plain_one(spark):
     right = spark.range(0, 900, 7).selectExpr("id AS key", "-id AS value")
     expected = rows(left.join(right, "key", "left"))
     hot = hot_keys(left, "key")
-    assert 7 in hot and len(hot) <= 100
+    assert hot == [7] and hot_keys(right, "key") == []
     assert rows(salted_join(left, right, "key", hot, how="left")) == expected
     assert rows(salted_join(left, right, "key", how="left")) == expected
     assert rows(look_up(left, right, "key", 129)) == expected
@@ -99,8 +102,30 @@ def test_an_empty_range_still_names_the_fixed_series(spark):
     tables = [small_frame(spark, [], layout.schema) for layout in (POPULAR, LATENCY, MALICIOUS)]
     answer = series.dashboard_response(*tables, {"now": (T0, T0)})
     assert rows(answer, "series", "points") == [(name, []) for name in ("avg", "malicious", "max", "min")]
-    with pytest.raises(ValueError, match="too long"):
-        series.dashboard_response(*tables, {"ever": (0, T0)})
+    assert series.dashboard_response(*tables, {"ever": (0, T0)}).count() == 4
+
+
+def test_each_chart_and_range_is_one_json_object(spark, work):
+    tables = [
+        small_frame(spark, [('"a"', T0 + 15_000, None), ('"a"', T0, 2), ("", T0, 1)], POPULAR.schema),
+        small_frame(spark, [(None, T0 + HOUR_MS, None, 9, float("nan"))], LATENCY.schema),
+        small_frame(spark, [], MALICIOUS.schema),
+    ]
+    publish_chart_answers(tables, work, [(0, T0)], HOUR_MS)
+
+    def answer(chart: str, start_ms: int) -> dict:
+        (path,) = Path(work.path).glob(f"*/chart={chart}/start_ms={start_ms}/*/part-*")
+        return json.loads(path.read_text())
+
+    x = T0 / 1000
+    assert len(list(Path(work.path).rglob("part-*"))) == 9
+    assert answer("popular", T0) == {"": [{"x": x, "y": 1}], '"a"': [{"x": x, "y": 2}, {"x": x + 15, "y": None}]}
+    assert answer("popular", 0)['"a"'] == [{"x": x, "y": 2}]
+    assert (answer("popular", T0 + HOUR_MS), answer("malicious", T0)) == ({}, {"malicious": []})
+    values = {"min": None, "max": 9, "avg": None}
+    assert answer("latency", T0 + HOUR_MS) == {name: [{"x": x + 3600, "y": y}] for name, y in values.items()}
+    with pytest.raises(TypeError):
+        publish_chart_answers(tables, work, [(0, 1.5)])
 
 
 def test_filled_series_cover_the_whole_windows_of_a_range(spark):

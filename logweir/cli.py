@@ -7,6 +7,7 @@ default are required, so a missing source or sink is refused before Spark starts
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from typing import Literal, get_args, get_origin
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from logweir.commands import COMMANDS, OPTION_HELP
 from logweir.session import build_session
+from logweir.sources.cassandra import PORT
+from logweir.sources.results import ResultTables, open_results
 from logweir.sources.topics import Broker, open_broker
 from logweir.storage import Folder
 from logweir.streaming.event_time import DELAY_MS
@@ -38,11 +41,7 @@ def parse_options(argv: Sequence[str] | None) -> argparse.Namespace:
     for name, command in COMMANDS.items():
         summary = command.__doc__.splitlines()[0]
         _declare_options(subparsers.add_parser(name, help=summary, description=command.__doc__), command)
-    options = parser.parse_args(argv)
-    rate_limited = any(key.lower().endswith("pertrigger") for key, _ in vars(options).get("broker_option") or ())
-    if rate_limited and vars(options).get("mode") == Mode.DRAIN:
-        parser.error("a drain closes all windows after its first micro-batch, so its source takes no rate limit")
-    return options
+    return parser.parse_args(argv)
 
 
 def _declare_options(parser: argparse.ArgumentParser, command: Callable) -> None:
@@ -56,6 +55,13 @@ def _declare_options(parser: argparse.ArgumentParser, command: Callable) -> None
         elif kind is Broker:
             _option(parser, "broker")
             _option(parser, "broker_option", None, action="append", type=_setting, metavar="KEY=VALUE")
+        elif kind is ResultTables:
+            _option(parser, "store")
+            _option(parser, "store_port", PORT, type=int)
+            _option(parser, "store_user", None)
+            _option(parser, "store_password", None)
+        elif get_origin(kind) is Sequence:
+            _option(parser, name, [], action="append", type=_text)
         elif kind is bool:
             _option(parser, name, default, action="store_true")
         elif get_origin(kind) is Literal:
@@ -67,7 +73,7 @@ def _declare_options(parser: argparse.ArgumentParser, command: Callable) -> None
 
 def _option(parser: argparse.ArgumentParser, name: str, default: object = inspect.Parameter.empty, **how) -> None:
     required = default is inspect.Parameter.empty
-    suffix = "" if required or default in (None, False) else " (default: %(default)s)"
+    suffix = "" if required or default in (None, False, []) else " (default: %(default)s)"
     how = (how or {"type": _text}) | ({"required": True} if required else {"default": default})
     parser.add_argument(f"--{name.replace('_', '-')}", help=OPTION_HELP[name] + suffix, **how)
 
@@ -94,5 +100,8 @@ def _argument(parameter: inspect.Parameter, options: argparse.Namespace, spark:
         return running.enter_context(Run(checkpoint, options.mode, options.delay_ms, options.interval_ms))
     if kind is Broker:
         return open_broker(spark, options.broker, dict(options.broker_option or ()))
+    if kind is ResultTables:
+        password = options.store_password or (options.store_user and os.environ.get("LOGWEIR_STORE_PASSWORD"))
+        return open_results(spark, options.store, options.store_port, options.store_user, password)
     value = getattr(options, parameter.name)
     return Folder(spark, value) if value is not None and Folder in (kind, *get_args(kind)) else value

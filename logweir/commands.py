@@ -1,6 +1,6 @@
 """The commands of the command line. Each connects a job to the sources and sinks that its options name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Literal
 
@@ -18,21 +18,24 @@ from logweir.detection.mllib import train_binned_tree
 from logweir.detection.pmml import tree_from_pmml, tree_to_pmml
 from logweir.detection.scoring import predict
 from logweir.detection.tree import Tree
-from logweir.functions.times import WINDOW_MS
+from logweir.detection.tree_table import load_tree
+from logweir.functions.text import squeeze_spaces
+from logweir.functions.times import HOUR_MS, WINDOW_MS
 from logweir.jobs import deployments, detection, ingestion, maintenance, popularity, retraining, training
 from logweir.jobs import latency as matching
 from logweir.operators import series as charts
 from logweir.operators.bounded_latency import MAX_GAP_MS
+from logweir.operators.latency import PLACEHOLDER_IDS
 from logweir.operators.monitoring import result_outages
 from logweir.operators.parsing import ACCESS_TAG, CLIENT_TAG, OnError
 from logweir.operators.popularity import popular_rollups
 from logweir.operators.records import json_object
 from logweir.operators.routing import UNROUTED
 from logweir.plans import catalogue
-from logweir.schemas import ACCESS, CLIENT, ENVELOPE, only
+from logweir.schemas import ACCESS, CLIENT, only
 from logweir.sources import topics
 from logweir.sources.logfiles import read_collected_logs, read_log_lines
-from logweir.sources.results import Period, ResultTable, ResultTables, open_results
+from logweir.sources.results import ResultTable, ResultTables
 from logweir.sources.topics import Broker, read_envelopes, read_json_topic
 from logweir.sources.versions import save_table
 from logweir.storage import Folder
@@ -58,7 +61,11 @@ OPTION_HELP = {
     "end_ms": "last window end, in epoch milliseconds",
     "file": "path of the PMML file",
     "host": "server that the files come from",
+    "hot_access_id": "a request id that is frequent in the server's log; may be repeated",
+    "hot_client_id": "a request id that is frequent in the client's log; may be repeated",
     "interval_ms": "time between the micro-batches of a live run",
+    "json_dump": "folder of dumped JSON rows",
+    "lines": "Parquet table of log lines, with log_tag and line_text",
     "log": "which log",
     "logs": "folder of log files",
     "max_depth": "most levels below the tree's root",
@@ -70,9 +77,11 @@ OPTION_HELP = {
     "on_error": "what to do with unreadable lines",
     "output": "folder to write to",
     "partitions": "number of partitions of the sink",
-    "period": "how much of a new result table one write replaces",
+    "pattern": "regular expression that the repair replaces; without it, runs of spaces are squeezed",
+    "quarantine": "folder of the quarantined lines",
     "record": "what the topic should hold",
     "recording": "folder of Parquet tables",
+    "replacement": "what the pattern's matches are replaced with",
     "results": "folder of the three result tables",
     "retention_ms": "forget events after this much event time",
     "rows": "how many rows to print",
@@ -81,9 +90,13 @@ OPTION_HELP = {
     "sink": "topic to write",
     "source": "topic to read",
     "start_ms": "first window end, in epoch milliseconds",
-    "store": "cassandra://host:port, or the folder of the three result tables",
+    "store": "cassandra://host[,host], or the folder of the three result tables",
+    "store_password": "the user's password; safer in the environment variable LOGWEIR_STORE_PASSWORD",
+    "store_port": "port of the Cassandra hosts",
+    "store_user": "user to sign in to Cassandra as",
     "threshold": "flag requests whose probability is above this",
     "trusted_agent": "user agent of the site's own client program",
+    "unlimited_depth": "split until every leaf is pure, whatever --max-depth says",
     "untyped": "leave every field as text",
     "value": "which count the malicious series shows",
     "window_ms": "length of a window",
@@ -181,18 +194,15 @@ def archive(run: Run, broker: Broker, source: str, output: Folder) -> None:
 
 
 @command
-def popular(
-    run: Run, broker: Broker, source: str, store: str, window_ms: int = WINDOW_MS, period: Period = "day"
-) -> None:
+def popular(run: Run, broker: Broker, source: str, tables: ResultTables, window_ms: int = WINDOW_MS) -> None:
     """Keep the requests per site section and window in the popularity table."""
-    table = open_results(run.spark, store, period).popular
-    popularity.popular_pages_job(run, _access(broker, source, "ts_ms", "url_path"), table, window_ms)
+    popularity.popular_pages_job(run, _access(broker, source, "ts_ms", "url_path"), tables.popular, window_ms)
 
 
 @command
-def popular_corrected(run: Run, broker: Broker, source: str, output: Folder, period: Period = "day") -> None:
+def popular_corrected(run: Run, broker: Broker, source: str, output: Folder) -> None:
     """Keep popularity counts that late requests correct, however late they are."""
-    table = ResultTable(output, popularity.CORRECTED_POPULAR, period)
+    table = ResultTable(output, popularity.CORRECTED_POPULAR)
     popularity.corrected_popular_pages(run, _access(broker, source, "ts_ms", "url_path"), table)
 
 
@@ -216,11 +226,10 @@ def heavy_paths(run: Run, broker: Broker, source: str, output: Folder) -> None:
 
 @command
 def latency(
-    run: Run, broker: Broker, access_topic: str, client_topic: str, store: str, window_ms: int = WINDOW_MS
+    run: Run, broker: Broker, access_topic: str, client_topic: str, tables: ResultTables, window_ms: int = WINDOW_MS
 ) -> None:
     """Keep minimum, maximum and mean latency per window in the latency table."""
-    table = open_results(run.spark, store).latency
-    matching.latency_job(run, *_both_logs(broker, access_topic, client_topic), table, window_ms)
+    matching.latency_job(run, *_both_logs(broker, access_topic, client_topic), tables.latency, window_ms)
 
 
 @command
@@ -240,10 +249,21 @@ def latency_bounded(
 
 @command
 def pairs(
-    run: Run, broker: Broker, access_topic: str, client_topic: str, output: Folder, max_gap_ms: int | None = None
+    run: Run,
+    broker: Broker,
+    access_topic: str,
+    client_topic: str,
+    output: Folder,
+    max_gap_ms: int | None = None,
+    hot_access_id: Sequence[str] = (),
+    hot_client_id: Sequence[str] = (),
 ) -> None:
-    """Append the time and latency of every matched request."""
-    matching.write_pairs(run, *_both_logs(broker, access_topic, client_topic), ParquetSink(output), max_gap_ms)
+    """Append the time and latency of every matched request.
+
+    Hot ids are spread over many tasks. Those given at the first start stay in force for the checkpoint.
+    """
+    logs, hot_ids = _both_logs(broker, access_topic, client_topic), ([*PLACEHOLDER_IDS, *hot_access_id], hot_client_id)
+    matching.write_pairs(run, *logs, ParquetSink(output), max_gap_ms, (), *hot_ids)
 
 
 @command
@@ -263,18 +283,24 @@ def unanswered(
 
 @command
 def malicious(
-    run: Run, broker: Broker, source: str, model: Folder, store: str, threshold: float = 0.5, window_ms: int = WINDOW_MS
+    run: Run,
+    broker: Broker,
+    source: str,
+    model: Folder,
+    tables: ResultTables,
+    threshold: float = 0.5,
+    window_ms: int = WINDOW_MS,
 ) -> None:
     """Score requests with a tree and keep the counts per window in the malicious table."""
-    access, table = _access(broker, source, *FEATURE_SOURCES), open_results(run.spark, store).malicious
-    detection.malicious_access_job(run, access, Tree.load(model), table, threshold, size_ms=window_ms)
+    access = _access(broker, source, *FEATURE_SOURCES)
+    detection.malicious_access_job(run, access, load_tree(model), tables.malicious, threshold, size_ms=window_ms)
 
 
 @command
 def bursts(run: Run, broker: Broker, source: str, model: Folder, output: Folder) -> None:
     """Append an alert for each burst of flagged requests from one address."""
     access = _access(broker, source, "ip", *FEATURE_SOURCES)
-    detection.alert_on_bursts(run, access, Tree.load(model), ParquetSink(output))
+    detection.alert_on_bursts(run, access, load_tree(model), ParquetSink(output))
 
 
 @command
@@ -294,21 +320,18 @@ def retrain(
 
 
 @command
-def deploy_logs(
-    run: Run, broker: Broker, logs: Folder, model: Folder, store: str, zone: str = "UTC", period: Period = "day"
-) -> None:
-    """Run everything from collected log files to the three result tables."""
-    tables = open_results(run.spark, store, period)
-    deployments.logs_to_results(run, read_collected_logs(logs), broker, Tree.load(model), tables, zone)
+def deploy_logs(run: Run, logs: Folder, output: Folder, model: Folder, tables: ResultTables, zone: str = "UTC") -> None:
+    """Run everything from collected log files to the three result tables. Parsed events are kept in <output>."""
+    deployments.logs_to_results(run, read_collected_logs(logs), output, load_tree(model), tables, zone)
 
 
 @command
 def deploy_envelopes(
-    run: Run, broker: Broker, source: str, model: Folder, store: str, zone: str = "UTC", period: Period = "day"
+    run: Run, broker: Broker, source: str, output: Folder, model: Folder, tables: ResultTables, zone: str = "UTC"
 ) -> None:
-    """Run everything from a topic of raw envelopes to the three result tables."""
-    envelopes, tables = read_json_topic(broker, source, ENVELOPE), open_results(run.spark, store, period)
-    deployments.envelopes_to_results(run, envelopes, broker, Tree.load(model), tables, zone)
+    """Run everything from a topic of raw envelopes to the three result tables. Parsed events are kept in <output>."""
+    envelopes = read_envelopes(broker, source)
+    deployments.envelopes_to_results(run, envelopes, output, broker, load_tree(model), tables, zone)
 
 
 @command
@@ -318,13 +341,13 @@ def deploy_model(
     source: str,
     dump: Folder,
     output: Folder,
-    store: str,
+    tables: ResultTables,
     trusted_agent: str,
     seed: int = SEED,
 ) -> None:
     """Label a dump, train a tree on it, and score the stream with that tree."""
-    access, table = _access(broker, source, *FEATURE_SOURCES), open_results(run.spark, store).malicious
-    print(deployments.dump_to_live_scores(run, dump, access, output, table, trusted_agent, seed))
+    access = _access(broker, source, *FEATURE_SOURCES)
+    print(deployments.dump_to_live_scores(run, dump, access, output, tables.malicious, trusted_agent, seed))
 
 
 @command
@@ -339,11 +362,14 @@ def train_tree(
     model: Folder,
     seed: int = SEED,
     max_depth: int = MAX_DEPTH,
+    unlimited_depth: bool = False,
     binned: bool = False,
     arrays: bool = False,
 ) -> None:
     """Train and save a decision tree, and print its result on a held-out tenth."""
-    fit = partial(train_binned_tree if binned else train_exact_tree, max_depth=max_depth)
+    if binned and unlimited_depth:
+        raise SystemExit("MLlib's trainer needs a depth limit")
+    fit = partial(train_binned_tree if binned else train_exact_tree, max_depth=None if unlimited_depth else max_depth)
     print(training.train_tree_job(training.load_samples(samples, arrays), model, seed, fit).evaluation)
 
 
@@ -356,7 +382,7 @@ def train_bayes(samples: Folder, model: Folder, seed: int = SEED, arrays: bool =
 @command
 def evaluate(samples: Folder, model: Folder, arrays: bool = False) -> None:
     """Print a tree's accuracy and kinds of error on a labelled set."""
-    topics.preview(confusion(predict(training.load_samples(samples, arrays), Tree.load(model))))
+    topics.preview(confusion(predict(training.load_samples(samples, arrays), load_tree(model))))
 
 
 @command
@@ -379,15 +405,45 @@ def export_pmml(model: Folder) -> None:
 
 
 @command
-def import_dump(dump: Folder, results: Folder, output: Folder, numbered: bool = False) -> None:
+def import_dump(dump: Folder, tables: ResultTables, output: Folder, numbered: bool = False) -> None:
     """Load pipe-delimited table dumps into the malicious table."""
-    maintenance.import_result_dump(dump, ResultTables.under(results).malicious, output, numbered)
+    maintenance.import_result_dump(dump, tables.malicious, output, numbered)
 
 
 @command
-def load_rows(dump: Folder, results: Folder, output: Folder, numbered: bool = False) -> None:
+def load_rows(dump: Folder, tables: ResultTables, output: Folder, numbered: bool = False) -> None:
     """Load JSON result rows into the malicious table."""
-    maintenance.load_result_rows(dump, ResultTables.under(results).malicious, output, numbered)
+    maintenance.load_result_rows(dump, tables.malicious, output, numbered)
+
+
+@command
+def restore(
+    results: Folder, dump: Folder, json_dump: Folder, tables: ResultTables, output: Folder, numbered: bool = False
+) -> None:
+    """Create a store's tables if they are absent, and fill them from saved result tables and from dumps."""
+    saved = (table.read() for table in ResultTables.under(results))
+    maintenance.restore_results(tables, saved, dump, json_dump, output, numbered)
+
+
+@command
+def quarantine(lines: Folder, quarantine: Folder) -> None:
+    """Write the stored log lines that are not well-formed to a quarantine, with the reason."""
+    ingestion.quarantine_lines(lines.spark.read.parquet(lines.path), quarantine)
+
+
+@command
+def replay(
+    quarantine: Folder,
+    broker: Broker,
+    access_topic: str,
+    client_topic: str,
+    pattern: str | None = None,
+    replacement: str | None = None,
+    zone: str = "UTC",
+) -> None:
+    """Repair quarantined lines, publish the events of those that then parse, and keep the others."""
+    repair = partial(F.regexp_replace, pattern=pattern, replacement=replacement or "") if pattern else squeeze_spaces
+    ingestion.replay_quarantine(quarantine, broker, access_topic, client_topic, repair, zone)
 
 
 @command
@@ -410,13 +466,12 @@ def backfill_latency(
 def backfill_malicious(broker: Broker, source: str, model: Folder, results: Folder, start_ms: int, end_ms: int) -> None:
     """Score a time range of the malicious table anew from a topic."""
     access = _access(broker, source, *FEATURE_SOURCES, streaming=False)
-    maintenance.backfill_malicious(access, Tree.load(model), ResultTables.under(results).malicious, start_ms, end_ms)
+    maintenance.backfill_malicious(access, load_tree(model), ResultTables.under(results).malicious, start_ms, end_ms)
 
 
 @command
 def series(
-    spark: SparkSession,
-    store: str,
+    tables: ResultTables,
     chart: Chart,
     start_ms: int,
     end_ms: int,
@@ -428,28 +483,33 @@ def series(
         "latency": charts.latency_series,
         "malicious": partial(charts.malicious_series, value=value),
     }[chart]
-    points = answer(getattr(open_results(spark, store), chart).read(start_ms, end_ms), start_ms, end_ms)
+    points = answer(getattr(tables, chart).read(start_ms, end_ms), start_ms, end_ms)
     for (point,) in points.select(json_object(*points.columns)).toLocalIterator():
         print(point)
 
 
 @command
-def dashboard(store: str, start_ms: int, end_ms: int, output: Folder) -> None:
-    """Write all three charts for a time range as JSON, with one line of nested points per series."""
-    tables = (table.read(start_ms, end_ms) for table in open_results(output.spark, store))
-    maintenance.export_dashboard(*tables, {f"{start_ms}-{end_ms}": (start_ms, end_ms)}, output)
+def dashboard(tables: ResultTables, start_ms: int, end_ms: int, output: Folder) -> None:
+    """Write each chart's answer for a time range as one JSON object from series names to their points."""
+    maintenance.publish_chart_answers((table.read(start_ms, end_ms) for table in tables), output, [(start_ms, end_ms)])
+
+
+@command
+def history(tables: ResultTables, output: Folder) -> None:
+    """Write such answers for every hour that has results."""
+    maintenance.publish_chart_answers((table.read() for table in tables), output, period_ms=HOUR_MS)
 
 
 @command
-def rollups(store: str, output: Folder) -> None:
+def rollups(tables: ResultTables, output: Folder) -> None:
     """Write the popularity counts per minute, hour and day."""
-    save_table(popular_rollups(open_results(output.spark, store).popular.read()), output, "grain")
+    save_table(popular_rollups(tables.popular.read()), output, "grain")
 
 
 @command
-def outages(spark: SparkSession, store: str, rows: int = 20) -> None:
+def outages(tables: ResultTables, rows: int = 20) -> None:
     """Print the longest stretches for which a result table has no rows."""
-    gaps = result_outages({name: table.read() for name, table in open_results(spark, store)._asdict().items()})
+    gaps = result_outages({name: table.read() for name, table in tables._asdict().items()})
     topics.preview(gaps.orderBy(F.desc("missing_windows")), rows)
 
 
@@ -466,9 +526,9 @@ def follow(run: Run, broker: Broker, source: str, rows: int = 20) -> None:
 
 
 @command
-def show(spark: SparkSession, store: str, chart: Chart, rows: int = 20) -> None:
+def show(tables: ResultTables, chart: Chart, rows: int = 20) -> None:
     """Print rows of a result table."""
-    topics.preview(getattr(open_results(spark, store), chart).read(), rows)
+    topics.preview(getattr(tables, chart).read(), rows)
 
 
 @command

@@ -6,8 +6,11 @@ import pytest
 from logweir.cli import main, parse_options
 from logweir.commands import COMMANDS
 from logweir.detection.pmml import tree_to_pmml
+from logweir.session import small_frame
+from logweir.sources.cassandra import FolderConnector, Login
 from logweir.sources.results import ResultTables
 from logweir.sources.topics import FolderBroker
+from logweir.sources.versions import load_table
 from tests.builders import OWN_AGENT, SMALL_TREE, T0, access_line, client_line, rows, write_lines
 
 ACCESS_LINES = [access_line("a", 0, "/cart/7"), access_line("b", 1_000, "/", 404), "junk"]
@@ -78,11 +81,51 @@ def test_malformed_arguments_are_refused(wrong):
         parse_options([*f"series --store results --chart popular {RANGE}".split(), *wrong])
 
 
-def test_a_rate_limited_drain_is_refused():
-    line = "popular --broker b --checkpoint c --source s --store r --broker-option maxFilesPerTrigger=1 --mode"
-    assert parse_options([*line.split(), "live"]).broker_option == [("maxFilesPerTrigger", "1")]
-    with pytest.raises(SystemExit):
-        parse_options([*line.split(), "drain"])
+def test_a_rate_limited_drain_counts_every_request(work, drain):
+    for number in range(3):
+        write_lines(work / "topics", f"access/{number}", [json.dumps({"timestamp": T0 + number})])
+    drain("visitors --source access --output @output --broker-option maxFilesPerTrigger=1")
+    assert rows(work.spark.read.parquet(f"{work.path}/output"), "requests") == [(3,)]
+
+
+def test_store_credentials_reach_the_connector(logweir, work, monkeypatch):
+    # The credentials are made up, and a folder stands in for the store.
+    logins = []
+
+    def connect(_, login):
+        logins.append(login)
+        return FolderConnector(work / "store", login)
+
+    monkeypatch.setattr("logweir.sources.results.CassandraConnector", connect)
+    monkeypatch.setenv("LOGWEIR_STORE_PASSWORD", "not-a-real-password")
+    write_lines(work / "table", "dump.txt", ["2024-01-10 | 2024-01-10 00:00:00.000000+0000 | 41"])
+    write_lines(work / "json", "dump.json", [])
+    store = "--store cassandra://a.example,b.example --store-port 9142 --store-user reader"
+    logweir(f"restore --results @saved --dump @table --json-dump @json --output @restored {store}")
+    assert "|41" in logweir(f"show --chart malicious {store}")
+    assert logins == [Login("a.example,b.example", 9142, "reader", "not-a-real-password")] * 2
+
+
+def test_replaying_a_quarantine_through_a_crash(work, logweir, monkeypatch):
+    # Made-up damage: a doubled space, a prefix, and a line that no repair saves.
+    damaged = [("access", ACCESS_LINES[0].replace(" ", "  ", 1)), ("client", f"<13>{CLIENT_LINES[0]}"), ("mail", "x")]
+    lines = small_frame(work.spark, [("access", ACCESS_LINES[1]), *damaged], "log_tag string, line_text string")
+    lines.write.parquet(f"{work.path}/lines")
+    logweir("quarantine --lines @lines --quarantine @held")
+    replay, publish = f"replay --quarantine @held --broker @topics {BOTH}", FolderBroker.write
+
+    def publish_and_die(*arguments) -> None:
+        publish(*arguments)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FolderBroker, "write", publish_and_die)
+        logweir(replay)
+    for _ in range(3):
+        logweir(f"{replay} --pattern ^<13>")
+    assert [json.loads(text)["path"] for text in payloads(work, "access")] == ["/cart/7"]
+    assert [json.loads(text)["resource"] for text in payloads(work, "client")] == ["/a"]
+    assert rows(load_table(work / "held", lines.schema)) == [damaged[2]]
 
 
 def test_one_application_per_job(work, logs, logweir, drain):
@@ -107,15 +150,18 @@ def test_ingesting_and_backfilling(work, logs, logweir, drain):
     assert_dashboard_is_filled(work)
     logweir(f"dashboard --store @results --output @answers {RANGE}")
     logweir("rollups --store @results --output @rollups")
-    assert work.spark.read.json(f"{work.path}/answers").count() == 6
+    logweir("history --store @results --output @history")
+    for folder in ("answers", "history"):
+        answers = [json.loads(path.read_text()) for path in Path(work.path, folder).rglob("part-*")]
+        assert sorted(map(sorted, answers)) == [["avg", "max", "min"], ["cart", "default"], ["malicious"]]
     assert work.spark.read.parquet(f"{work.path}/rollups").count() == 6
 
 
 def test_restoring_results_and_finding_the_gap(work, logweir):
     write_lines(work / "table", "dump.txt", ["2024-01-10 | 2024-01-10 00:00:00.000000+0000 | 1"])
     write_lines(work / "json", "dump.json", [json.dumps({"date": "2024-01-10", "timestamp": T0 + 45_000})])
-    logweir("import-dump --dump @table --results @results --output @imported")
-    logweir("load-rows --dump @json --results @results --output @loaded")
+    logweir("import-dump --dump @table --store @results --output @imported")
+    logweir("load-rows --dump @json --store @results --output @loaded")
     assert f"|malicious|{T0 + 15_000}|{T0 + 30_000}|2|" in logweir("outages --store @results").replace(" ", "")
 
 
@@ -127,15 +173,19 @@ def test_keeping_a_topic_clean(work, events, logweir, drain):
     assert "|referer|wrong_type|200|" in report.replace(" ", "")
 
 
-def test_deploying_from_log_files(work, logs, drain):
-    drain("deploy-logs --logs @logs --model @model --store @results")
+def test_deploying_from_log_files(work, logs, logweir):
+    logweir("deploy-logs --logs @logs --output @events --model @model --store @results --checkpoint @at --mode drain")
     assert_dashboard_is_filled(work)
 
 
 def test_deploying_from_envelopes(work, logs, drain):
     drain("ship --logs @logs --access-topic raw --client-topic raw")
-    drain("deploy-envelopes --source raw --model @model --store @results --period hour")
+    # A made-up envelope that was cut off.
+    write_lines(work / "topics", "raw/damaged", ['{"tags": ["access"], "mess'])
+    drain("deploy-envelopes --source raw --output @events --model @model --store @results")
     assert_dashboard_is_filled(work)
+    assert payloads(work, "envelopes-unrouted") == ['{"tags": ["access"], "mess']
+    assert [json.loads(text)["message"] for text in payloads(work, "access-cleaned-rejected")] == ["junk"]
 
 
 def test_damaged_envelopes_are_kept(work, drain):
@@ -154,6 +204,7 @@ def test_damaged_envelopes_are_kept(work, drain):
 def test_the_model_cycle(work, events, logweir, drain):
     logweir("label --dump @topics/access --output @labelled", *AGENT)
     assert "accuracy=" in logweir("train-tree --samples @labelled/samples --model @tree --max-depth 3")
+    assert "accuracy=" in logweir("train-tree --samples @labelled/samples --model @tree --unlimited-depth")
     assert "accuracy=" in logweir("train-bayes --samples @labelled/samples --model @bayes")
     logweir("prune --samples @labelled/samples --model @tree --output @pruned")
     assert "baseline_accuracy" in logweir("evaluate --samples @labelled/samples --model @pruned")
@@ -182,7 +233,7 @@ def test_pmml_in_and_out(work, logweir):
         ("heavy-paths --source access", 1),
         (f"latency-by-start {BOTH}", 1),
         (f"latency-bounded {BOTH}", 1),
-        (f"pairs {BOTH} --max-gap-ms 9", 10),
+        (f"pairs {BOTH} --max-gap-ms 9 --hot-access-id 1 --hot-client-id 2 --hot-client-id 3", 10),
         (f"unanswered {BOTH} --trusted-agent", 1),
         ("bursts --source access --model @model", 1),
         ("retrain --source access --model @model --trusted-agent", 1),

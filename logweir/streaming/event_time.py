@@ -29,9 +29,8 @@ def with_event_time(
     ``end_of_input`` moves it past all of them, and goes no further itself.
     """
     logged = F.col(column)
-    shifted = F.when(logged.between(-EVENT_TIME_LIMIT_MS, EVENT_TIME_LIMIT_MS), logged + _SHIFT_MS).otherwise(
-        F.raise_error(F.format_string("the time %d fits no timestamp", logged))
-    )
+    error = F.raise_error(F.format_string("the time %d fits no timestamp", logged))
+    shifted = F.when(~logged.between(-EVENT_TIME_LIMIT_MS, EVENT_TIME_LIMIT_MS), error).otherwise(logged + _SHIFT_MS)
     timed = events.where(logged.isNotNull()).withColumn(EVENT_TIME, F.timestamp_millis(shifted))
     if end_of_input is None:
         return timed.withWatermark(EVENT_TIME, duration(delay_ms))

@@ -61,12 +61,10 @@ def decode_records(rows: DataFrame, record: Record, payload: str = "payload") ->
     if texts:
         is_nested = F.expr(" OR ".join(f"left({value}, 1) IN ('[', '{{')" for value in texts))
         is_rewritten = is_nested | text.rlike(_RESPELLED_NUMBER)
-    with_members = _with_members(typed, payload, parsed[_UNREADABLE].isNotNull() | is_rewritten)
-    fields = {
-        field.column: F.expr(f"IF(_members IS NULL, _parsed.`{field.json_name}`, {_convert(field)})")
-        for field in record
-    }
-    return with_members.withColumns(fields).drop("_parsed", "_members")
+    flat = typed.withColumns({field.column: parsed[field.json_name] for field in record})
+    fields = {field.column: F.expr(f"IF(_members IS NULL, {field.column}, {_convert(field)})") for field in record}
+    is_odd = parsed[_UNREADABLE].isNotNull() | is_rewritten
+    return _with_members(flat, payload, is_odd).withColumns(fields).drop("_members")
 
 
 def variant_integer(value: Column, type_name: str) -> Column:
@@ -93,7 +91,7 @@ def check_records(rows: DataFrame, records: Mapping[str, Record], payload: str =
     return (
         _with_members(typed, payload, ~looks_valid.eqNullSafe(True))
         .withColumn("violations", F.filter(findings, lambda finding: finding["problem"].isNotNull()))
-        .drop("_parsed", "_members", "is_object")
+        .drop("_members", "is_object")
     )
 
 
@@ -103,21 +101,21 @@ def _parse(text: Column, types: Mapping[str, str]) -> Column:
 
 
 def _with_members(rows: DataFrame, payload: str, is_odd: Column) -> DataFrame:
-    """Add ``is_object`` to rows that are ``_parsed``, and for odd objects their ``_members``.
+    """Replace ``_parsed`` by ``is_object`` and, for odd objects only, by their ``_members``.
 
-    These are their ``names`` and the JSON ``texts`` of their values, just as written, last member first.
+    These are their names, last member first, and then the JSON texts of their values, just as written.
     """
     text = F.col(payload)
+    flagged = rows.withColumns({"_is_odd": is_odd.eqNullSafe(True), "is_object": _is_object(text, F.col("_parsed"))})
     # The parser refuses numbers of over a thousand digits. Shortening them changes nothing about the syntax.
     shortened = F.regexp_replace(text, r"(\d{9})\d++", "$1")
-    is_object = F.when(F.col("_members"), _is_object(shortened, _parse(shortened, {"_any": "string"})))
-    flagged = evaluate_once(rows, "_members", is_odd)
-    judged = evaluate_once(flagged, "is_object", is_object.otherwise(_is_object(text, F.col("_parsed"))))
+    is_odd_object = F.col("_is_odd") & _is_object(shortened, _parse(shortened, {"_any": "string"}))
     parts = _CUT_AT_TOP_LEVEL.format(tokens=f"regexp_extract_all(`{payload}`, r'{_TOKEN}', 0)")
-    members = f"""transform(array(reverse({parts})), parts -> named_struct(
-        'names', from_json('[' || array_join(filter(parts, (part, n) -> n % 2 = 1), ',') || ']', 'array<string>'),
-        'texts', filter(parts, (part, n) -> n % 2 = 0)))[0]"""
-    return evaluate_once(judged, "_members", F.when(F.col("_members") & F.col("is_object"), F.expr(members)))
+    members = f"""transform(array(reverse({parts})), parts ->
+        from_json('[' || array_join(filter(parts, (part, n) -> n % 2 = 1), ',') || ']', 'array<string>')
+        || filter(parts, (part, n) -> n % 2 = 0))[0]"""
+    found = evaluate_once(flagged.drop("_parsed"), "_members", F.when(is_odd_object, F.expr(members)))
+    return found.withColumn("is_object", F.expr("IF(_is_odd, _members IS NOT NULL, is_object)")).drop("_is_odd")
 
 
 def _is_object(text: Column, parsed: Column) -> Column:
@@ -133,7 +131,8 @@ def _is_object(text: Column, parsed: Column) -> Column:
 
 def _written(field: Field) -> str:
     """SQL for the JSON text of a field among the ``_members``; null if it is missing."""
-    return f"get(_members.texts, int(array_position(_members.names, '{field.json_name}')) - 1)"
+    place = f"nullifzero(array_position(_members, '{field.json_name}'))"
+    return f"try_element_at(_members, int({place} + size(_members) div 2))"
 
 
 def _convert(field: Field) -> str:

@@ -30,7 +30,7 @@ def test_lines_are_matched_and_timed_once_and_shuffled_as_counts(plan):
 def test_a_record_is_parsed_again_only_if_it_is_faulty(plan):
     found = plan("read_json_topic")
     assert found.count("from_json(StructField(@timestamp") == found.count("regexp_extract_all(") == 1
-    assert re.search(r"CASE WHEN \(_members#\d+ AND is_object#\d+\) THEN .*regexp_extract_all\(", found)
+    assert re.search(r"CASE WHEN \(+_is_odd#\d+ AND .* THEN .*regexp_extract_all\(", found)
 
 
 def test_scoring_stays_in_the_jvm_and_walks_the_tree_once(plan):

@@ -1,20 +1,12 @@
-"""Byte-level BPE by dynamic programming over prefixes.
-
-A sequence of tokens is the BPE encoding of its bytes exactly if each pair of neighbours, encoded alone, would stay
-that pair. So every prefix of a text has one valid last token, found from those of shorter prefixes, and the
-encoding is read off backwards. The time is linear, however long a piece is.
+"""Byte-level BPE encoding and decoding. ``prefix_tables`` explains the method.
 
 The operators take a file of ranks in the format of the ``tiktoken`` library and give its ids, without special
-tokens. They give one row for each input row, repeated ones too, and keep all columns but those they replace.
-A null text counts as empty and has no tokens.
+tokens. They need no shuffle, give one row for each input row, repeated ones too, and keep all columns but those
+they replace. A null text counts as empty and has no tokens, and texts of any length are encoded whole.
 """
 
-import base64
-from array import array
-from itertools import chain, pairwise
-from math import inf
+from functools import lru_cache
 from pathlib import Path
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,31 +15,27 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import list_array
-from logweir.llm.columns import BatchFunction, whole_text, with_computed
+from logweir.llm.arrays import list_array, offsets_of
+from logweir.llm.columns import whole_text, with_computed
+from logweir.llm.prefix_tables import ParallelTables, PrefixTable, Vocabulary
 
 # How the GPT-2 family of vocabularies cuts a text into pieces, which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SLICE_BYTES = 2 << 20
-_REMEMBERED_BYTES = 80 << 20
-_ENTRY_BYTES = 150
-_NO_TOKEN = -1
+_SLICE_BYTES = 4 << 20
+# Longer pieces are too few to be worth a NumPy step per byte.
+_SHORT_PIECE_BYTES = 32
 
 
 def encode(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``. The pattern may have no capturing group."""
-    vocabulary = Vocabulary.load(ranks_file)
-
-    def prepare() -> BatchFunction:
-        encoder = _TextEncoder(vocabulary, pattern)
-        return lambda texts: [encoder.encode(texts)]
-
-    return with_computed(docs, whole_text(), "token_ids array<int>", prepare, _SLICE_BYTES)
+    codec = _codec(Path(ranks_file).read_bytes(), pattern)
+    schema = "token_ids array<int>"
+    return with_computed(docs, whole_text(), schema, lambda: lambda texts: [codec.encode(texts)], _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. It is null if the list is null, or holds a null or unknown id."""
-    spellings = Vocabulary.load(ranks_file).spellings()
+    spellings = _codec(Path(ranks_file).read_bytes(), SPLIT_PATTERN).spellings
 
     @F.arrow_udf("binary")
     def decoded(token_ids: pa.Array) -> pa.Array:
@@ -58,168 +46,54 @@ def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
 
 def round_trip(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``encode`` and then ``decode``, in one pass through Python."""
-    vocabulary = Vocabulary.load(ranks_file)
-
-    def prepare() -> BatchFunction:
-        encoder, spellings = _TextEncoder(vocabulary, pattern), vocabulary.spellings()
-
-        def there_and_back(texts: pa.Array) -> list[pa.Array]:
-            token_ids = encoder.encode(texts)
-            return [token_ids, _spell(token_ids, spellings)]
-
-        return there_and_back
-
-    return with_computed(docs, whole_text(), "token_ids array<int>, decoded binary", prepare, _SLICE_BYTES)
-
-
-class Vocabulary:
-    """Tokens by rank, which is also their id, and the two halves from which BPE merges each."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
-        # Every ending of a token that merging can reach, with its own id if it is such a token too.
-        self.endings: dict[bytes, int] = {}
-        self._halves: dict[int, tuple[int, int]] = {}
-        self._out_of_order: set[int] = set()
-        for token, rank in ranks.items():
-            parts, merges = self._merge(token)
-            if len(parts) == 1:
-                self._add_reachable(token, rank, merges)
-
-    @classmethod
-    def load(cls, ranks_file: str | Path) -> Self:
-        """Read lines of a token in Base64 and its rank."""
-        lines = (line.split() for line in Path(ranks_file).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
-
-    def spellings(self) -> pa.Array:
-        """The bytes of each id."""
-        return pa.array([self.tokens.get(rank) for rank in range(max(self.tokens) + 1)], pa.binary())
-
-    def stay_apart(self, left: int, right: int) -> bool:
-        """Whether BPE encodes the bytes of two tokens as these two.
-
-        Their merges are undone from the latest on. At no time may the parts that touch have had a better merge
-        than the one that came next; of equal merges, the leftmost is better.
-        """
-        tokens, halves = self.tokens, self._halves
-        if left in self._out_of_order or right in self._out_of_order:
-            return self._merge(tokens[left] + tokens[right])[0] == [tokens[left], tokens[right]]
-        next_merge = inf
-        while self.ranks.get(tokens[left] + tokens[right], inf) >= next_merge:
-            if right in halves and (right >= left or left not in halves):
-                next_merge, right = right + 1, halves[right][0]
-            elif left in halves:
-                next_merge, left = left, halves[left][1]
-            else:
-                return True
-        return False
-
-    def _add_reachable(self, token: bytes, rank: int, merges: list[tuple[bytes, bytes]]) -> None:
-        self.endings[token] = rank
-        for start in range(1, len(token)):
-            self.endings.setdefault(token[start:], _NO_TOKEN)
-        if merges:
-            self._halves[rank] = (self.ranks[merges[-1][0]], self.ranks[merges[-1][1]])
-        order = [self.ranks[left + right] for left, right in merges]
-        if order != sorted(order):
-            self._out_of_order.add(rank)
-
-    def _merge(self, data: bytes) -> tuple[list[bytes], list[tuple[bytes, bytes]]]:
-        """BPE by its definition, for a token or two: the parts that remain, and the merges made."""
-        parts, merges = [data[at : at + 1] for at in range(len(data))], []
-        while ranked := [self.ranks.get(left + right, inf) for left, right in pairwise(parts)]:
-            if (best := min(ranked)) == inf:
-                break
-            at = ranked.index(best)
-            merges.append((parts[at], parts[at + 1]))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts, merges
-
-
-class PrefixTable:
-    """The last token of every prefix of one piece, kept right while the piece is appended to or edited."""
-
-    def __init__(self, vocabulary: Vocabulary):
+    codec = _codec(Path(ranks_file).read_bytes(), pattern)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        token_ids = codec.encode(texts)
+        return [token_ids, _spell(token_ids, codec.spellings)]
+
+    schema = "token_ids array<int>, decoded binary"
+    return with_computed(docs, whole_text(), schema, lambda: there_and_back, _SLICE_BYTES)
+
+
+class Codec:
+    """Encodes a batch of texts, and each distinct piece in it once."""
+
+    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
+        self.spellings = vocabulary.spellings()
         self._vocabulary = vocabulary
-        self._last = [_NO_TOKEN]
-        self.data = b""
-
-    def append(self, more: bytes) -> None:
-        """Extend the piece. Only the entries of the new bytes are computed."""
-        endings, stay_apart, last = self._vocabulary.endings, self._vocabulary.stay_apart, self._last
-        data = self.data = self.data + more
-        for stop in range(len(last), len(data) + 1):
-            start = stop - 1
-            while start and data[start - 1 : stop] in endings:
-                start -= 1
-            # Exactly one of the tokens that end here is valid; if no longer one is, it is the single byte.
-            token = endings[data[start:stop]]
-            while start < stop - 1 and (token == _NO_TOKEN or (start and not stay_apart(last[start], token))):
-                start += 1
-                token = endings[data[start:stop]]
-            last.append(token)
-
-    def replace(self, start: int, stop: int, replacement: bytes) -> None:
-        """Replace ``data[start:stop]``, and compute entries from there only until they agree with the old ones.
-
-        An entry depends on no more than the longest token's length of bytes and entries before it.
-        """
-        tail, old_entries = self.data[stop:], self._last[stop + 1 :]
-        self.data = self.data[:start]
-        del self._last[start + 1 :]
-        self.append(replacement)
-        reach = self._vocabulary.longest
-        for done in range(reach, len(tail) + reach, reach):
-            self.append(tail[done - reach : done])
-            if self._last[-reach:] == old_entries[done - reach : done]:
-                self.data += tail[done:]
-                self._last += old_entries[done:]
-                break
-
-    def token_ids(self, length: int | None = None) -> list[int]:
-        """The encoding of the piece, or of its first ``length`` bytes."""
-        ids, stop = [], len(self.data) if length is None else length
-        while stop:
-            ids.append(token := self._last[stop])
-            stop -= len(self._vocabulary.tokens[token])
-        return ids[::-1]
-
-
-class _TextEncoder:
-    """Encodes each distinct piece once per task. In sorted order, a piece is a small edit of the one before."""
-
-    def __init__(self, vocabulary: Vocabulary, pattern: str):
-        self._ranks = vocabulary.ranks
+        self._tables = ParallelTables(vocabulary)
         self._pattern = regex.compile(pattern)
-        self._table = PrefixTable(vocabulary)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split_texts = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        for piece in sorted(set(chain.from_iterable(split_texts)).difference(self._known)):
-            packed = self._known[piece] = array("i", self._encode_piece(piece.encode())).tobytes()
-            self._known_bytes += len(piece) + len(packed) + _ENTRY_BYTES
-        rows = [b"".join(map(self._known.get, pieces)) for pieces in split_texts]
-        return list_array(np.frombuffer(b"".join(rows), np.int32), np.array([len(row) // 4 for row in rows]))
-
-    def _encode_piece(self, piece: bytes) -> list[int]:
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        shared = 0
-        for old, new in zip(self._table.data, piece):
-            if old != new:
-                break
-            shared += 1
-        self._table.replace(shared, len(self._table.data), piece[shared:])
-        return self._table.token_ids()
+        split = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        pieces = pa.chunked_array([pa.array(own, pa.binary()) for own in split], pa.binary())
+        coded = pieces.combine_chunks().dictionary_encode()
+        ids = self._encode_pieces(coded.dictionary).take(coded.indices)
+        bounds = offsets_of([len(own) for own in pieces.chunks])
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        # A piece that is itself a token stays that token, even if merging would not arrive at it.
+        as_token = pc.index_in(pieces, self.spellings)
+        is_short = pc.binary_length(pieces).to_numpy() <= _SHORT_PIECE_BYTES
+        way = np.select([as_token.is_valid().to_numpy(zero_copy_only=False), is_short], [0, 1], 2)
+        by_way = [
+            list_array(as_token.drop_null(), np.ones(np.count_nonzero(way == 0), np.int64)),
+            self._tables.encode(pieces.filter(way == 1)),
+            pa.array(map(self._encode_long, pieces.filter(way == 2).to_pylist()), pa.list_(pa.int32())),
+        ]
+        return pa.concat_arrays(by_way).take(way.argsort(kind="stable").argsort())
+
+    def _encode_long(self, piece: bytes) -> list[int]:
+        table = PrefixTable(self._vocabulary)
+        table.append(piece)
+        return table.token_ids()
+
+
+@lru_cache(maxsize=2)
+def _codec(ranks: bytes, pattern: str) -> Codec:
+    return Codec(Vocabulary.parse(ranks), pattern)
 
 
 def _spell(token_ids: pa.ListArray, spellings: pa.Array) -> pa.Array:

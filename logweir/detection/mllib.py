@@ -14,7 +14,7 @@ from logweir.detection.labels import SEED, NoTrainingRows, mark_test_rows
 from logweir.detection.scoring import predict
 from logweir.detection.tree import ALWAYS, Tree
 from logweir.operators.frames import stack
-from logweir.session import small_frame
+from logweir.session import in_memory
 from logweir.sources.versions import save_table
 from logweir.storage import Folder, temporary_workspace
 
@@ -60,10 +60,9 @@ def compare_classifiers(samples: DataFrame, key: str, seed: int = SEED) -> DataF
     The Gaussian variant sees the codes as numbers. The variants for counts get one indicator per value,
     because a code's size means nothing.
     """
-    spark = samples.sparkSession
-    with temporary_workspace(spark, "classifiers") as scratch:
-        ratings = _ratings(mark_test_rows(samples.where(has_features(TREE_FEATURES)), key, seed=seed), scratch)
-        return small_frame(spark, ratings.collect(), ratings.schema.toNullable().toDDL())
+    marked = mark_test_rows(samples.where(has_features(TREE_FEATURES)), key, seed=seed)
+    with temporary_workspace(samples.sparkSession, "classifiers") as scratch:
+        return in_memory(_ratings(marked, scratch))
 
 
 def _ratings(marked: DataFrame, scratch: Folder) -> DataFrame:

@@ -24,9 +24,9 @@ from logweir.operators.latency import latency_totals, match_summaries, mean_late
 from logweir.operators.parsing import with_line_time
 from logweir.operators.popularity import with_section
 from logweir.operators.skew import hot_keys, look_up
-from logweir.session import small_frame
+from logweir.session import in_memory, small_frame
 from logweir.sources.versions import save_table
-from logweir.storage import workspace
+from logweir.storage import temporary_workspace
 from logweir.streaming.event_time import DELAY_MS
 
 CANDIDATE_DELAYS_S = (0, 5, 15, 30, 60, 300, 1800)
@@ -148,9 +148,12 @@ def watermark_losses(
     """
     timed = events.where("ts_ms IS NOT NULL").select("ts_ms", "arrived_at")
     windowed = timed.withColumn("window_end_ms", window_end(F.col("ts_ms"), size_ms))
-    closing = save_table(_closing_times(timed, delays_s, size_ms), workspace(events.sparkSession, "closing-times"))
-    compared = look_up(windowed, closing, "window_end_ms", closing.count())
+    with temporary_workspace(events.sparkSession, "closing-times") as scratch:
+        closing = save_table(_closing_times(timed, delays_s, size_ms), scratch)
+        return in_memory(_losses(look_up(windowed, closing, "window_end_ms", closing.count()), delays_s))
 
+
+def _losses(compared: DataFrame, delays_s: Sequence[int]) -> DataFrame:
     late = [F.count_if(F.col("arrived_at") > F.col(str(delay))) for delay in delays_s]
     per_window = compared.groupBy("window_end_ms").agg(F.count("*").alias("events"), F.array(*late).alias("late"))
     figures = [

@@ -80,3 +80,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def in_memory(report: DataFrame) -> DataFrame:
+    """A result with a fixed handful of rows, computed now, so that it outlives the tables that it was made from."""
+    return small_frame(report.sparkSession, report.collect(), report.schema.toNullable().toDDL())

@@ -1,5 +1,6 @@
 """The ready-made queries whose result SQL cannot state: estimates, trained models and free choices."""
 
+import json
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -35,6 +36,18 @@ def test_relayed_envelopes_are_whole_and_evenly_spread(query, data_dir):
     assert all(0.25 <= size / sizes.total() <= 0.42 for size in sizes.values())
 
 
+def test_the_published_answers_hold_every_stored_point_in_its_hour(query, exact):
+    stored = sql.chart_points(*map(sql.stored, ("popular", "latency", "malicious")), {"malicious": "requests"})
+    expected = exact(f"SELECT chart, {sql.period_start('window_end_ms', 3_600_000)}, series, x, y FROM {stored}")
+    answers, found = query("publish_chart_answers").collect(), []
+    for row in answers:
+        series = json.loads(row.answer)
+        assert (row.series_count, row.point_count) == (len(series), sum(map(len, series.values())))
+        found += [(row.chart, row.start_ms, name, point["x"], point["y"]) for name in series for point in series[name]]
+    assert Counter(found) == Counter(expected)
+    assert len(answers) == 3 * (len({start_ms for _, start_ms, *_ in expected}) + 1)
+
+
 def test_visitors_per_window(query, exact):
     truth = exact(REQUESTS_PER_WINDOW.replace("count(*)", "count(*), count(DISTINCT ip)"))
     for found, expected in zip(sorted(query("approx_visitors_stream").collect()), sorted(truth), strict=True):

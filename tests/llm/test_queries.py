@@ -17,8 +17,10 @@ from logweir.llm.scratch import Scratch
 from logweir.session import small_frame
 from tests.builders import rows
 from tests.comparing import assert_same_rows
-from tests.llm import test_repeated_spans, test_toxicity
 from tests.llm.corpora import ODD_ROWS, documents, prose, tokenizer_file
+from tests.llm.test_repeated_spans import by_brute_force as spans_by_brute_force
+from tests.llm.test_toxicity import LABELS
+from tests.llm.test_toxicity import text as sometimes_toxic
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +70,7 @@ def test_bpe_round_trip(spark, folder, texts):
 
 
 def test_repeated_spans(spark, folder, texts):
-    plain = test_repeated_spans.by_brute_force(texts, 50)
+    plain = spans_by_brute_force(texts, 50)
     expected = [(key, size, size - len(kept), len(spans), digest(kept)) for key, size, spans, kept in plain]
     assert rows(queries.repeated_spans(spark, folder)) == expected
 
@@ -96,11 +98,11 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
-    ordinary = [(n, test_toxicity.text(n)) for n in range(200)]
-    planted = [(300, ordinary[1][1].upper()), (301, ordinary[2][1] + " more"), (305, test_toxicity.text(305))]
+    ordinary = [(n, sometimes_toxic(n)) for n in range(200)]
+    planted = [(300, ordinary[1][1].upper()), (301, ordinary[2][1] + " more"), (305, sometimes_toxic(305))]
     docs = documents(spark, [*ordinary, *planted, *ODD_ROWS]).withColumn("source", F.expr("string(doc_id % 2)"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    labels = small_frame(spark, [(n, int(n % 5 == 0)) for n in range(200)], test_toxicity.LABELS)
+    labels = small_frame(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     inputs = []

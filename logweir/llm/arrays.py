@@ -10,6 +10,8 @@ import xxhash
 
 _LANE_MASKS = np.array([2 ** (8 * width) - 1 for width in range(9)], np.uint64)
 _SHORT_STRING_BYTES = 32
+# So many numbers stay in the processor's cache from one NumPy step to the next.
+_CACHED_NUMBERS = 1 << 13
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -63,9 +65,15 @@ def index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    mixed = values.flatten()
+    for first in range(0, len(mixed), _CACHED_NUMBERS):
+        part = mixed[first : first + _CACHED_NUMBERS]
+        part ^= part >> 30
+        part *= 0xBF58476D1CE4E5B9
+        part ^= part >> 27
+        part *= 0x94D049BB133111EB
+        part ^= part >> 31
+    return mixed.reshape(values.shape)
 
 
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
@@ -108,17 +116,33 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each whole string. Short ones are hashed side by side, eight bytes at a time."""
+    """A 64-bit hash of each whole string."""
     data, offsets = raw_bytes(strings)
-    starts, lengths, lanes = offsets[:-1], np.diff(offsets), eight_bytes_from(data)
-    hashes = mix(mix(lengths.astype(np.uint64) + 1) ^ (lanes[starts] & _LANE_MASKS[np.minimum(lengths, 8)]))
+    return _hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
+def hash_folded_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``split_words``, but gives the hash of each word with A to Z lower-cased, and copies no word."""
+    data, offsets = raw_bytes(pc.ascii_lower(texts))
+    in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[offsets] = False
+    starts, lasts = ((in_word > joined).nonzero()[0] for joined in (goes_on[:-1], goes_on[1:]))
+    return _hash_spans(data, starts, lasts - starts + 1), np.diff(starts.searchsorted(offsets))
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Short spans are hashed side by side, eight bytes at a time."""
+    lanes, seeds = eight_bytes_from(data), mix(np.arange(1, _SHORT_STRING_BYTES + 2, dtype=np.uint64))
+    hashes = mix(seeds.take(lengths, mode="clip") ^ (lanes[starts] & _LANE_MASKS.take(lengths, mode="clip")))
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_STRING_BYTES, 8):
         left = lengths[longer] - done
-        hashes[longer] = mix(hashes[longer] ^ (lanes[starts[longer] + done] & _LANE_MASKS[np.minimum(left, 8)]))
+        hashes[longer] = mix(hashes[longer] ^ (lanes[starts[longer] + done] & _LANE_MASKS.take(left, mode="clip")))
         longer = longer[left > 8]
-    for row in longer:
-        hashes[row] = xxhash.xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]])
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])
     return hashes
 
 

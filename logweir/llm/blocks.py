@@ -5,12 +5,13 @@ row per bucket, and gets the answers back in the same way. However frequent a wo
 of it once per block, and the texts are shuffled only once.
 """
 
+import json
 from dataclasses import dataclass
 from math import ceil
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -19,29 +20,46 @@ from logweir.llm.scratch import Scratch
 
 BLOCK_BYTES = 6 << 20
 _ROW_BYTES = 64
-_MAX_FILES = 1 << 16
+_MAX_TASKS = 1 << 16
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored table of documents with their ``block``, a number below ``count``."""
+    """A stored table of documents with the name of their ``block``. There are ``count`` blocks, and as many buckets."""
 
     rows: DataFrame
     count: int
+    task_names: list[int]
 
     @classmethod
     def deal(cls, docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES) -> Self:
         """Deal documents by a hash of id and text, so that no source or group of copies fills a block."""
         total_bytes = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         count = max(ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
-        return cls(scratch.bucketed(dealt, "block", min(count, _MAX_FILES)), count)
+        task_names = _names_that_hash_apart(docs.sparkSession, count) if count <= _MAX_TASKS else []
+        dealt = docs.withColumn("block", _named(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)), task_names))
+        return cls(scratch.bucketed(dealt, "block", min(count, _MAX_TASKS)), count, task_names)
+
+    def by_bucket(self, questions: DataFrame) -> GroupedData:
+        """Rows grouped by their ``bucket``, a number below ``count``."""
+        named = questions.withColumn("bucket_name", _named(F.col("bucket"), self.task_names))
+        return named.repartition(min(self.count, _MAX_TASKS), "bucket_name").groupBy("bucket_name")
 
     def beside(self, answers: DataFrame) -> PandasCogroupedOps:
         """Each block together with the rows that name it."""
         return self.rows.groupBy("block").cogroup(answers.groupBy("block"))
 
 
+def _names_that_hash_apart(spark: SparkSession, n_tasks: int) -> list[int]:
+    """Numbers of which Spark sends each to another task. Plain ones would leave a third idle, and crowd others."""
+    candidates = spark.range(0, 40 * n_tasks, 1, 1).groupBy(F.pmod(F.hash("id"), F.lit(n_tasks)))
+    return sorted(name for _, name in candidates.min("id").collect())
+
+
+def _named(number: Column, names: list[int]) -> Column:
+    return F.get(F.from_json(F.lit(json.dumps(names)), "array<bigint>"), number.cast("int")) if names else number
+
+
 def buckets_of(sorted_hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that ascending hashes fall into, which ascend too, and how many each gets."""
     buckets = ((sorted_hashes >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)

@@ -7,7 +7,6 @@ bucket. Sketches are the rows of a matrix here.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from logweir.llm import arrays
 
@@ -24,10 +23,10 @@ _SIGNIFICANT_BITS = 52
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit shingle hashes of each text, ascending, in a row; and the size of each set."""
-    words, n_words = arrays.split_words(pc.ascii_lower(texts))
+    words, n_words = arrays.hash_folded_words(texts)
     # A text of fewer words is padded to one shingle.
     padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
-    hashes = np.insert(arrays.hash_strings(words), np.cumsum(n_words).repeat(padding), 1)
+    hashes = np.insert(words, np.cumsum(n_words).repeat(padding), 1)
     n_windows = np.maximum(n_words + padding - width + 1, 0)
     shingles = arrays.hash_windows(hashes, width)[arrays.ranges(arrays.offsets_of(n_words + padding)[:-1], n_windows)]
     for own in np.split(shingles, np.cumsum(n_windows)):

@@ -5,7 +5,7 @@ The weights depend on a bucket: the longest context that training has seen, and
 learned by expectation-maximisation on held-out counts, for which each training document is deleted in turn.
 
 Every n-gram of the training documents is counted, under a 64-bit hash, and the counts stay distributed: each
-block of documents gets back those of its own n-grams. Only totals and weights reach the driver.
+block of documents gets back those of its own n-grams. Only totals and weights are collected.
 """
 
 from functools import reduce
@@ -90,10 +90,10 @@ class _Tokens:
     """The tokens of a block's documents in a row."""
 
     def __init__(self, rows: pa.Table):
-        words, n_words = arrays.split_words(pc.ascii_lower(rows["text"].combine_chunks()))
+        words, n_words = arrays.hash_folded_words(rows["text"])
         self.lengths = n_words + 1
         self.starts = arrays.offsets_of(self.lengths)[:-1]
-        self.hashes = np.insert(arrays.hash_strings(words), np.cumsum(n_words), _END)
+        self.hashes = np.insert(words, np.cumsum(n_words), _END)
         self.trains = ~rows["held_out"].to_numpy().repeat(self.lengths)
 
     def ngrams(self, n: int) -> np.ndarray:
@@ -146,8 +146,8 @@ def _corpus_counts(blocks: Blocks, n: int) -> DataFrame:
         firsts, _ = arrays.runs(ngrams[order])
         distinct, counts = ngrams[order[firsts]], np.add.reduceat(tokens.trains[order], firsts, dtype=np.int64)
         buckets, lengths = buckets_of(distinct, n_buckets)
-        address = {"bucket": buckets, "block": pa.repeat(key[0], len(buckets))}
-        return pa.table({**address, "ngrams": arrays.pack(distinct, lengths), **_pack_counts(counts, lengths)})
+        route = {"bucket": buckets, "block": pa.repeat(key[0], len(buckets))}
+        return pa.table({**route, "ngrams": arrays.pack(distinct, lengths), **_pack_counts(counts, lengths)})
 
     def add_up(parts: pa.Table) -> pa.Table:
         ngrams, _ = arrays.unpack(parts["ngrams"], np.uint64)
@@ -158,17 +158,13 @@ def _corpus_counts(blocks: Blocks, n: int) -> DataFrame:
         totals = np.add.reduceat(counts[order], firsts)
         counts[order] = totals.repeat(n_senders)
         n_types = np.bincount(arrays.owners_of(lengths)[order[firsts[totals > 0]]], minlength=len(parts))
-        address = {"bucket": parts["bucket"], "block": parts["block"]}
-        return pa.table({**address, "n_tokens": n_tokens, "n_types": n_types, **_pack_counts(counts, lengths)})
+        route = {"bucket": parts["bucket"], "block": parts["block"]}
+        return pa.table({**route, "n_tokens": n_tokens, "n_types": n_types, **_pack_counts(counts, lengths)})
 
-    packed_counts = "small binary, large binary"
-    return (
-        blocks.rows.groupBy("block")
-        .applyInArrow(count, f"bucket bigint, block bigint, ngrams binary, {packed_counts}")
-        .groupBy("bucket")
-        .applyInArrow(add_up, f"bucket bigint, block bigint, n_tokens bigint, n_types bigint, {packed_counts}")
-        .withColumn("n", F.lit(n))
-    )
+    address, packed_counts = "bucket bigint, block bigint", "small binary, large binary"
+    sent = blocks.rows.groupBy("block").applyInArrow(count, f"{address}, ngrams binary, {packed_counts}")
+    totals = blocks.by_bucket(sent).applyInArrow(add_up, f"{address}, n_tokens bigint, n_types bigint, {packed_counts}")
+    return totals.withColumn("n", F.lit(n))
 
 
 def _pack_counts(counts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:

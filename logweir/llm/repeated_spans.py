@@ -35,7 +35,8 @@ _CELL_BYTES = 512
 _CELL_BITS = 16
 _CELL_MASK = (1 << _CELL_BITS) - 1
 _MAX_PASSAGE_WINDOWS = 2048
-_HASHED_AT_ONCE = 16 * _MAX_PASSAGE_WINDOWS
+_HASHED_AT_ONCE = 7 * _MAX_PASSAGE_WINDOWS
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def remove_repeated_spans(
@@ -93,12 +94,12 @@ class _Block:
             is_start = must_start[first : first + len(smallest)]
             is_start[1:] |= smallest[1:] != smallest[:-1]
             starts.append(is_start.nonzero()[0] + first)
-            anchors.append(arrays.mix(smallest[starts[-1] - first]) << _CELL_BITS)
-        starts = np.concatenate(starts)
+            anchors.append(smallest[starts[-1] - first])
+        anchors, starts = arrays.mix(np.concatenate(anchors)) << _CELL_BITS, np.concatenate(starts)
         rows = self.offsets.searchsorted(starts, "right") - 1
         stops = np.minimum(np.append(starts, len(self.data))[1:], self.offsets[rows + 1] - width + 1)
         has_id = self.doc_ids.is_valid().to_numpy(zero_copy_only=False)
-        return _Segments(np.concatenate(anchors), starts, stops, rows).take((stops > starts) & has_id[rows])
+        return _Segments(anchors, starts, stops, rows).take((stops > starts) & has_id[rows])
 
     def without(self, spans: pa.Table) -> pa.Table:
         """The operator's result for this block. The spans may overlap."""
@@ -128,8 +129,9 @@ def _smallest_hashes(data: np.ndarray, width: int) -> np.ndarray:
     half = (width + 1) // 2
     hashes = arrays.eight_bytes_from(data)[: len(data) - min(half, 8) + 1] << 8 * max(8 - half, 0)
     for step in _doubling(8, half):
-        hashes = arrays.mix(hashes[:-step]) + hashes[step:]
-    hashes *= 0x9E3779B97F4A7C15
+        hashes *= _GOLDEN_RATIO
+        hashes = (hashes[:-step] ^ hashes[:-step] >> 29) + hashes[step:]
+    hashes *= _GOLDEN_RATIO
     for step in _doubling(half, width, overlap=half - 1):
         hashes = np.minimum(hashes[:-step], hashes[step:])
     return hashes
@@ -176,7 +178,7 @@ def _homes_of_shared_anchors(blocks: Blocks, width: int) -> DataFrame:
         )
 
     announced = blocks.rows.groupBy("block").applyInArrow(announce, "bucket bigint, block bigint, places binary")
-    return announced.groupBy("bucket").applyInArrow(answer, "block bigint, anchors binary, homes binary")
+    return blocks.by_bucket(announced).applyInArrow(answer, "block bigint, anchors binary, homes binary")
 
 
 def _passages(blocks: Blocks, homes: DataFrame, width: int) -> DataFrame:

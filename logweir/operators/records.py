@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.frames import evaluate_once
-from logweir.schemas import Field, Record
+from logweir.schemas import Field, Record, columns
 
 _UNREADABLE = "_unreadable"
 _STRICT_JSON = {
@@ -62,9 +62,12 @@ def decode_records(rows: DataFrame, record: Record, payload: str = "payload") ->
         is_nested = F.expr(" OR ".join(f"left({value}, 1) IN ('[', '{{')" for value in texts))
         is_rewritten = is_nested | text.rlike(_RESPELLED_NUMBER)
     flat = typed.withColumns({field.column: parsed[field.json_name] for field in record})
-    fields = {field.column: F.expr(f"IF(_members IS NULL, {field.column}, {_convert(field)})") for field in record}
-    is_odd = parsed[_UNREADABLE].isNotNull() | is_rewritten
-    return _with_members(flat, payload, is_odd).withColumns(fields).drop("_members")
+    with_members = _with_members(flat, payload, parsed[_UNREADABLE].isNotNull() | is_rewritten)
+    # Inside a lambda these rarely needed conversions are interpreted, which keeps the generated code short.
+    converted = ", ".join(f"{_convert(field)} AS {field.column}" for field in record)
+    reread = F.expr(f"IF(_members IS NULL, NULL, transform(array(0), unused -> struct({converted}))[0])")
+    fields = {name: F.expr(f"IF(_members IS NULL, {name}, _reread.{name})") for name in columns(record)}
+    return with_members.withColumn("_reread", reread).withColumns(fields).drop("_members", "_reread")
 
 
 def variant_integer(value: Column, type_name: str) -> Column:

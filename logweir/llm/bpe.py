@@ -11,12 +11,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import list_array, offsets_of
 from logweir.llm.columns import whole_text, with_computed
+from logweir.llm.pieces import Splitter
 from logweir.llm.prefix_tables import ParallelTables, PrefixTable, Vocabulary
 
 # How the GPT-2 family of vocabularies cuts a text into pieces, which are encoded separately.
@@ -63,11 +63,10 @@ class Codec:
         self.spellings = vocabulary.spellings()
         self._vocabulary = vocabulary
         self._tables = ParallelTables(vocabulary)
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
-        pieces = pa.chunked_array([pa.array(own, pa.binary()) for own in split], pa.binary())
+        pieces = self._splitter.split(texts)
         coded = pieces.combine_chunks().dictionary_encode()
         ids = self._encode_pieces(coded.dictionary).take(coded.indices)
         bounds = offsets_of([len(own) for own in pieces.chunks])

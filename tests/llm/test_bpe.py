@@ -1,8 +1,10 @@
 import random
-from itertools import product
+import sys
+from itertools import batched, product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from logweir.llm import bpe
@@ -32,6 +34,14 @@ def test_random_texts_get_the_ids_of_the_library(vocabulary):
     assert bpe.Codec(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(library(vocabulary), texts))
 
 
+def test_every_character_is_split_as_by_the_library(vocabulary):
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode))))
+    # A contraction is one piece behind a letter or digit, but gives its apostrophe to any other character.
+    texts = ["'s".join(some) + "'s" for some in batched(characters, 64)]
+    found, expected = bpe.Codec(vocabulary).encode(pa.array(texts)).to_pylist(), library(vocabulary)
+    assert [text[0] for text, ids in zip(texts, found, strict=True) if ids != expected(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     chance = random.Random(seed)

@@ -3,13 +3,14 @@
 A tokenizer needs about a hundred times a text's size in memory. So a huge text is encoded in overlapping chunks,
 which are spliced where their encodings provably agree; the result is that of encoding the text at once.
 
-Both operators take a tokenizer file of the ``tokenizers`` library. They add no special tokens, neither truncate
-nor pad, and treat special strings inside a text as that library does. They give one row for each input row,
-repeated ones too, and keep all columns but the one they replace. A null text counts as empty and has no tokens.
+Both operators take a file of the ``tokenizers`` library or a SentencePiece ``.model``. They add no special tokens,
+neither truncate nor pad, and treat special strings inside a text as the file's library does. They give one row for
+each input row, repeated ones too, and keep all columns but the one they replace. A null text counts as empty and has
+no tokens.
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,10 +18,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from logweir.llm.arrays import owners_of, runs, split_words
+from logweir.llm.arrays import owners_of, split_words
 from logweir.llm.columns import BatchFunction, whole_text, with_computed
+from logweir.llm.tokenizer_files import WordTokenizer, tokenizer_loader
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
@@ -33,10 +34,10 @@ def count_tokens(
     docs: DataFrame, tokenizer_file: str | Path, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
 ) -> DataFrame:
     """Add ``n_tokens``."""
-    settings = _settings(tokenizer_file, chunk_chars, overlap_chars)
+    load_encoder = _encoder_loader(tokenizer_file, chunk_chars, overlap_chars)
 
     def prepare() -> BatchFunction:
-        counter = _Counter(ChunkedEncoder(*settings))
+        counter = _Counter(load_encoder())
         return lambda texts: [counter.count(texts)]
 
     return with_computed(docs, whole_text(), "n_tokens bigint", prepare, slice_bytes=4 << 20)
@@ -46,19 +47,20 @@ def tokenize(
     docs: DataFrame, tokenizer_file: str | Path, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
 ) -> DataFrame:
     """Add ``token_ids``."""
-    settings = _settings(tokenizer_file, chunk_chars, overlap_chars)
+    load_encoder = _encoder_loader(tokenizer_file, chunk_chars, overlap_chars)
 
     def prepare() -> BatchFunction:
-        encoder = ChunkedEncoder(*settings)
+        encoder = load_encoder()
         return lambda texts: [[np.concatenate(list(encoder.stretches(text))) for text in texts.to_pylist()]]
 
     return with_computed(docs, whole_text(), "token_ids array<int>", prepare)
 
 
-def _settings(tokenizer_file: str | Path, chunk_chars: int, overlap_chars: int) -> tuple[str, int, int]:
+def _encoder_loader(tokenizer_file: str | Path, chunk_chars: int, overlap_chars: int) -> Callable[[], "ChunkedEncoder"]:
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps need a positive length")
-    return Path(tokenizer_file).read_text(encoding="utf-8"), chunk_chars, overlap_chars
+    load_tokenizer = tokenizer_loader(tokenizer_file)
+    return lambda: ChunkedEncoder(load_tokenizer(), chunk_chars, overlap_chars)
 
 
 class _Chunk(NamedTuple):
@@ -80,14 +82,11 @@ class ChunkedEncoder:
     and offsets for the words on either side. If the overlap holds none, it is widened.
     """
 
-    def __init__(self, definition: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, tokenizer: WordTokenizer, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS):
+        self.tokenizer = tokenizer
         self.chunk_chars = chunk_chars
-        self.special_strings = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._overlap = overlap_chars
-        self._margin = max([4, *map(len, self.special_strings)])
+        self._margin = max([4, *map(len, tokenizer.special_strings)])
 
     def stretches(self, text: str) -> Iterator[np.ndarray]:
         """The ids of the text, from one splice to the next."""
@@ -105,10 +104,9 @@ class ChunkedEncoder:
         yield left.tokens[settled:, 0]
 
     def _encode(self, text: str, start: int, stop: int) -> _Chunk:
-        encoding = self.tokenizer.encode(text[start:stop], add_special_tokens=False)
-        offsets = np.array(encoding.offsets, np.int32).reshape(-1, 2) + start
-        tokens = np.column_stack((np.array(encoding.ids, np.int32), offsets))
-        return _Chunk(start, min(stop, len(text)), tokens, runs(np.array(encoding.word_ids))[0])
+        tokens, word_starts = self.tokenizer.located(text[start:stop])
+        tokens[:, 1:] += start
+        return _Chunk(start, min(stop, len(text)), tokens, word_starts)
 
     def _splice(self, text: str, left: _Chunk, settled: int, right: _Chunk) -> tuple[int, int] | None:
         """The index in each chunk of the token after a stable common boundary."""
@@ -147,9 +145,10 @@ class _Counter:
 
     def __init__(self, encoder: ChunkedEncoder):
         self._encoder = encoder
+        self._ids = encoder.tokenizer.ids
         self._known: dict[str, int] = {}
         self._known_bytes = 0
-        spaced_specials = set("".join(encoder.special_strings)) & set(_ASCII_SPACE)
+        spaced_specials = set("".join(encoder.tokenizer.special_strings)) & set(_ASCII_SPACE)
         self._by_word = not spaced_specials and all(
             self._ids(word + space + word) == 2 * self._ids(word) for word in "a1." for space in _ASCII_SPACE
         )
@@ -173,6 +172,3 @@ class _Counter:
             self._known_bytes += len(word) + _ENTRY_BYTES
         per_word = np.fromiter(map(self._known.get, distinct), np.int64, len(distinct))
         return np.bincount(owners_of(n_words), per_word[coded.indices.to_numpy()], len(texts))
-
-    def _ids(self, text: str) -> list[int]:
-        return self._encoder.tokenizer.encode(text, add_special_tokens=False).ids

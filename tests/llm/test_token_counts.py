@@ -2,19 +2,24 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from logweir.llm.token_counts import ChunkedEncoder, count_tokens, tokenize
+from logweir.llm.tokenizer_files import tokenizer_loader
 from tests.builders import rows
 from tests.llm.corpora import ODD_ROWS, assert_extras_are_kept, documents, in_order, tokenizer_file
 
-FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 # Contractions, special strings, marks and jamo that normalisation joins, and runs that are longer than an overlap.
 PARTS = ["a", "B ", "'s", "'re", "'", " ", "\n", "é", "̣", "İ", "<|endoftext|>", "<|", "!", "12", "漢"]
-PARTS += ["ᄀ", "ᅡ", "😀", "Σ", "x" * 70, " " * 70]
+PARTS += ["ᄀ", "ᅡ", "😀", "Σ", "x" * 70, " " * 70, "▁", "<s>"]
 
 
 def at_once(name: str):
+    if name.endswith(".model"):
+        model = SentencePieceProcessor(model_file=str(tokenizer_file(name)))
+        return lambda text: model.encode(text or "")
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -22,7 +27,8 @@ def at_once(name: str):
 @pytest.mark.parametrize("name", FILES)
 @pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(50, 20), (7, 1)])
 def test_spliced_chunks_equal_the_whole(name, chunk_chars, overlap_chars):
-    encoder, expected = ChunkedEncoder(tokenizer_file(name).read_text(), chunk_chars, overlap_chars), at_once(name)
+    encoder = ChunkedEncoder(tokenizer_loader(tokenizer_file(name))(), chunk_chars, overlap_chars)
+    expected = at_once(name)
 
     @settings(max_examples=120, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.sampled_from(PARTS), min_size=30, max_size=120).map("".join))
@@ -32,8 +38,9 @@ def test_spliced_chunks_equal_the_whole(name, chunk_chars, overlap_chars):
     check()
 
 
-def test_the_overlap_widens_only_as_far_as_a_long_word_needs(monkeypatch):
-    encoder = ChunkedEncoder(tokenizer_file(FILES[0]).read_text(), 200, 30)
+@pytest.mark.parametrize("name", FILES)
+def test_the_overlap_widens_only_as_far_as_a_long_word_needs(monkeypatch, name):
+    encoder = ChunkedEncoder(tokenizer_loader(tokenizer_file(name))(), 200, 30)
     text, lengths, encode = "some words " * 500 + "q" * 1_000 + " more words" * 500, [], encoder._encode
 
     def measure(whole: str, start: int, stop: int):
@@ -41,7 +48,7 @@ def test_the_overlap_widens_only_as_far_as_a_long_word_needs(monkeypatch):
         return encode(whole, start, stop)
 
     monkeypatch.setattr(encoder, "_encode", measure)
-    assert np.concatenate(list(encoder.stretches(text))).tolist() == at_once(FILES[0])(text)
+    assert np.concatenate(list(encoder.stretches(text))).tolist() == at_once(name)(text)
     assert np.median(lengths) == 260 and 1_000 < max(lengths) < len(text) / 2
 
 

@@ -1,12 +1,12 @@
 """JSON records: writing them, reading them without trusting them, and checking them against a schema."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.frames import evaluate_once
-from logweir.schemas import Field, Record, columns
+from logweir.schemas import Field, Record
 
 _UNREADABLE = "_unreadable"
 _STRICT_JSON = {
@@ -34,6 +34,16 @@ _CUT_AT_TOP_LEVEL = """
                 'part', IF(seen.depth = 0, '', seen.part || token))),
         seen -> seen.parts)"""
 
+# By the type of a field: JSON from which the typed reader gets the field's value, given its JSON `text` as written.
+_QUOTED = "btrim(to_json(array(text)), '[]')"
+_MENDED_VALUE = {
+    "string": f"IF(left(text, 1) IN ('\"', 'n'), text, {_QUOTED})",
+    "int": f"IF(text RLIKE r'{_INTEGER}', string(try_cast(text AS int)), NULL)",
+    "bigint": f"IF(text RLIKE r'{_INTEGER}', string(try_cast(text AS bigint)), NULL)",
+    "variant": f"IF(try_parse_json(text) IS NULL, {_QUOTED}, text)",
+    "array<string>": "IF(startswith(text, '['), to_json(from_json(text, 'array<string>')), NULL)",
+}
+
 
 def json_object(*values: Column | str) -> Column:
     """These columns as one JSON object. Nulls are written out."""
@@ -50,24 +60,21 @@ def decode_records(rows: DataFrame, record: Record, payload: str = "payload") ->
 
     Names match exactly and at the top level; of repeated names the last wins. A text field holding another
     JSON type gives its JSON text. Any other field that is missing or mistyped is null, and the rest of the
-    record is kept. Fields of type ``variant`` are left for the caller to interpret.
+    record is kept. Fields of type ``variant`` are left for the caller to interpret. What is no object has only nulls.
     """
     text, parsed = F.col(payload), F.col("_parsed")
-    typed = evaluate_once(rows, "_parsed", _parse(text, {field.json_name: field.type for field in record}))
+    types = {field.json_name: field.type for field in record}
     # One mistyped field makes the typed reader call a whole record corrupt, and it rewrites what it finds in a text
-    # field unless that is text. Only such records are read again, member by member.
-    texts = [f"_parsed.`{field.json_name}`" for field in record if field.type == "string"]
-    is_rewritten = F.lit(False)
-    if texts:
-        is_nested = F.expr(" OR ".join(f"left({value}, 1) IN ('[', '{{')" for value in texts))
-        is_rewritten = is_nested | text.rlike(_RESPELLED_NUMBER)
-    flat = typed.withColumns({field.column: parsed[field.json_name] for field in record})
-    with_members = _with_members(flat, payload, parsed[_UNREADABLE].isNotNull() | is_rewritten)
-    # Inside a lambda these rarely needed conversions are interpreted, which keeps the generated code short.
-    converted = ", ".join(f"{_convert(field)} AS {field.column}" for field in record)
-    reread = F.expr(f"IF(_members IS NULL, NULL, transform(array(0), unused -> struct({converted}))[0])")
-    fields = {name: F.expr(f"IF(_members IS NULL, {name}, _reread.{name})") for name in columns(record)}
-    return with_members.withColumn("_reread", reread).withColumns(fields).drop("_members", "_reread")
+    # field unless that is text. Only such records are mended, member by member, and read again.
+    is_odd = parsed[_UNREADABLE].isNotNull()
+    if texts := [name for name in types if types[name] == "string"]:
+        is_nested = (f"startswith(_parsed.`{name}`, '{bracket}')" for name in texts for bracket in "[{")
+        is_odd = is_odd | F.expr(" OR ".join(is_nested)) | text.rlike(_RESPELLED_NUMBER)
+    mended = F.when(_has_object_syntax(text), _mended(payload, types))
+    decoded = F.when(is_odd, _parse(mended, types)).when(_stands_alone(text), parsed)
+    typed = evaluate_once(evaluate_once(rows, "_parsed", _parse(text, types)), "_record", decoded)
+    fields = {field.column: F.col("_record")[field.json_name] for field in record}
+    return typed.withColumns(fields | {"is_object": F.col("_record").isNotNull()}).drop("_parsed", "_record")
 
 
 def variant_integer(value: Column, type_name: str) -> Column:
@@ -110,26 +117,49 @@ def _with_members(rows: DataFrame, payload: str, is_odd: Column) -> DataFrame:
     """
     text = F.col(payload)
     flagged = rows.withColumns({"_is_odd": is_odd.eqNullSafe(True), "is_object": _is_object(text, F.col("_parsed"))})
+    is_odd_object = F.col("_is_odd") & _has_object_syntax(text)
+    members = _of_members(payload, lambda names, values: f"reverse({names}) || reverse({values})")
+    found = evaluate_once(flagged.drop("_parsed"), "_members", F.when(is_odd_object, members))
+    return found.withColumn("is_object", F.expr("IF(_is_odd, _members IS NOT NULL, is_object)")).drop("_is_odd")
+
+
+def _of_members(payload: str, combine: Callable[[str, str], str]) -> Column:
+    """What ``combine`` makes of an object's names and the JSON texts of its values. It takes and gives SQL."""
+    parts = _CUT_AT_TOP_LEVEL.format(tokens=f"regexp_extract_all(`{payload}`, r'{_TOKEN}', 0)")
+    names = "from_json('[' || array_join(filter(parts, (part, n) -> n % 2 = 0), ',') || ']', 'array<string>')"
+    values = "filter(parts, (part, n) -> n % 2 = 1)"
+    return F.expr(f"transform(array({parts}), parts -> {combine(names, values)})[0]")
+
+
+def _mended(payload: str, types: Mapping[str, str]) -> Column:
+    """An object with only the wanted members, each with a value that fits its type."""
+    type_of = ", ".join(f"'{name}', '{type_name}'" for name, type_name in types.items())
+    value_of = {type_name: _MENDED_VALUE.get(type_name, "text") for type_name in types.values()}
+    cases = " ".join(f"WHEN '{type_name}' THEN coalesce({value}, 'null')" for type_name, value in value_of.items())
+    member = f"'\"' || name || '\":' || CASE try_element_at(map({type_of}), name) {cases} END"
+    members = _of_members(payload, lambda names, values: f"zip_with({names}, {values}, (name, text) -> {member})")
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+def _has_object_syntax(text: Column) -> Column:
     # The parser refuses numbers of over a thousand digits. Shortening them changes nothing about the syntax.
     shortened = F.regexp_replace(text, r"(\d{9})\d++", "$1")
-    is_odd_object = F.col("_is_odd") & _is_object(shortened, _parse(shortened, {"_any": "string"}))
-    parts = _CUT_AT_TOP_LEVEL.format(tokens=f"regexp_extract_all(`{payload}`, r'{_TOKEN}', 0)")
-    members = f"""transform(array(reverse({parts})), parts ->
-        from_json('[' || array_join(filter(parts, (part, n) -> n % 2 = 1), ',') || ']', 'array<string>')
-        || filter(parts, (part, n) -> n % 2 = 0))[0]"""
-    found = evaluate_once(flagged.drop("_parsed"), "_members", F.when(is_odd_object, F.expr(members)))
-    return found.withColumn("is_object", F.expr("IF(_is_odd, _members IS NOT NULL, is_object)")).drop("_is_odd")
+    # Inside a lambda this rarely needed test is interpreted, which keeps the generated code short.
+    return F.exists(F.array(shortened), lambda short: _is_object(short, _parse(short, {"_any": "string"})))
 
 
 def _is_object(text: Column, parsed: Column) -> Column:
+    return F.coalesce(parsed.isNotNull() & parsed[_UNREADABLE].isNull() & _stands_alone(text), F.lit(False))
+
+
+def _stands_alone(text: Column) -> Column:
     # The parser stops at the end of the first object. Nothing can follow if the only "}" ends the text.
     # Otherwise the text must count as exactly one element of an array, with and without a successor.
     def elements(closing: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
     flat = text.endswith("}") & (F.size(F.split(text, "}", 3)) == 2)
-    alone = flat | ((elements("]") == 1) & (elements(",0]") == 2))
-    return F.coalesce(parsed.isNotNull() & parsed[_UNREADABLE].isNull() & alone, F.lit(False))
+    return flat | ((elements("]") == 1) & (elements(",0]") == 2))
 
 
 def _written(field: Field) -> str:
@@ -138,18 +168,6 @@ def _written(field: Field) -> str:
     return f"try_element_at(_members, int({place} + size(_members) div 2))"
 
 
-def _convert(field: Field) -> str:
-    text = _written(field)
-    if field.type == "string":
-        unquoted = f"from_json('[' || {text} || ']', 'array<string>')[0]"
-        return f"CASE left({text}, 1) WHEN '\"' THEN {unquoted} WHEN 'n' THEN NULL ELSE {text} END"
-    if field.type in ("int", "bigint"):
-        return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS {field.type}), NULL)"
-    if field.type == "variant":
-        return f"coalesce(try_parse_json({text}), CAST({text} AS variant))"
-    return f"IF(startswith({text}, '['), from_json({text}, '{field.type}'), NULL)"
-
-
 def _finding(name: str, problem: Column) -> Column:
     return F.struct(F.lit(name).alias("field_name"), problem.alias("problem"))
 

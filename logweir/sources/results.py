@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from logweir.functions.times import DAY_MS, MINUTE_MS, period_number
 from logweir.operators.series import filter_time_range
-from logweir.session import small_frame
 from logweir.sources.cassandra import PORT, CassandraConnector, CassandraTable, Connector, Login
 from logweir.sources.versions import KEPT_VERSIONS, Versions
 from logweir.storage import Folder, OwnFolder
@@ -214,12 +213,11 @@ class ResultTable:
         folders = [self._versions(day).at(number) for day, number in {(day, number) for day, _, number in held}]
         if len(held) == len(folders) * _SLOTS_PER_DAY:
             return self._scan(folders)
-        spark = self.folder.spark
-        reader = spark.read.schema(f"{self.layout.schema}, {_DAY} bigint, version int")
+        reader = self.folder.spark.read.schema(f"{self.layout.schema}, {_DAY} bigint, version int")
         rows = reader.option("basePath", self.folder.path).parquet(*(folder.path for folder in folders))
-        numbered = [(day * _SLOTS_PER_DAY + slot, number) for day, slot, number in held]
-        wanted = small_frame(spark, numbered, "slot bigint, version int")
-        return rows.withColumn("slot", _slot_number()).join(wanted, wanted.columns, "semi").select(*self._schema.names)
+        wanted = ", ".join(f"'{day * _SLOTS_PER_DAY + slot} {number}'" for day, slot, number in held)
+        placed = rows.withColumn("_place", F.concat_ws(" ", _slot_number(), "version"))
+        return placed.where(f"_place IN ({wanted})").select(*self._schema.names)
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
         return self.folder.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))

@@ -29,8 +29,11 @@ def test_lines_are_matched_and_timed_once_and_shuffled_as_counts(plan):
 
 def test_a_record_is_parsed_again_only_if_it_is_faulty(plan):
     found = plan("read_json_topic")
-    assert found.count("from_json(StructField(@timestamp") == found.count("regexp_extract_all(") == 1
-    assert re.search(r"CASE WHEN \(+_is_odd#\d+ AND .* THEN .*regexp_extract_all\(", found)
+    typed_parse = "from_json(StructField(@timestamp"
+    for_all, for_faulty = (step for step in found.splitlines() if typed_parse in step)
+    assert for_all.count(typed_parse) == for_faulty.count(typed_parse) == found.count("regexp_extract_all(") == 1
+    is_faulty = r"CASE WHEN \(+isnotnull\(_parsed#\d+\._unreadable\)"
+    assert re.search(rf"{is_faulty}.* THEN {re.escape(typed_parse)}.*regexp_extract_all\(", for_faulty)
 
 
 def test_scoring_stays_in_the_jvm_and_walks_the_tree_once(plan):

@@ -1,6 +1,7 @@
 """All payloads here, the corrupt ones included, are made up for the tests."""
 
 import json
+from datetime import date
 
 from logweir.operators.records import check_records, decode_records, encode_record
 from logweir.schemas import ACCESS, Field, columns
@@ -57,6 +58,17 @@ def test_an_odd_value_costs_only_its_own_field(spark):
     assert dict(rows(checked, "payload", "violations")) == expected
 
 
+def test_what_is_no_object_gives_no_field(spark):
+    payloads = ['{"s": "a"} x', '{"s": "a"}{}', '{"s": "a", "n": 1', '{"s": "a", "n": "one"}]']
+    assert decoded(spark, payloads, "text") == dict.fromkeys(payloads)
+
+
+def test_a_field_of_any_other_type_survives_an_odd_neighbour(spark):
+    payloads = ['{"d": "2025-03-07", "s": 1.10}', '{"d": [7], "s": "kept"}']
+    found = decode_records(texts(spark, payloads, "payload"), (*RECORD, Field("day", "d", "date")))
+    assert rows(found, "text", "day") == [("1.10", date(2025, 3, 7)), ("kept", None)]
+
+
 def test_array_fields_take_only_arrays(spark):
     expected = {'{"@t": ["b", null, "b", 1]}': ["b", None, "b", "1"], '{"@t": []}': [], '{"@t": "[\\"a\\"]"}': None}
     assert decoded(spark, expected, "tags") == expected

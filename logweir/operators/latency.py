@@ -7,7 +7,6 @@ them; the statistics follow from one summary per id and side.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -29,8 +28,10 @@ from logweir.streaming.event_time import EVENT_TIME, duration, tumbling_aggregat
 # What a web server logs for a request that came without an id.
 PLACEHOLDER_IDS = ("-",)
 
-# How many Arrow batches, of 10,000 rows by default, a task summarises together.
-_CONDENSED_BATCHES = 50
+# A task merges its summaries whenever they fill this buffer. Merging takes several times as much memory.
+_BUFFER_BYTES = 8 << 20
+# The part of the buffer in which the summaries with the most events then stay, to take in later events.
+_CARRIED_BYTES = _BUFFER_BYTES // 4
 
 
 def pairable(events: DataFrame) -> DataFrame:
@@ -95,17 +96,31 @@ def summarise_times(events: DataFrame, keys: Sequence[Column | str], *extra: Col
 def summarise_in_tasks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``summarise_times`` for each task's rows apart, without shuffle or state, so that a stream can join the result.
 
-    Spark offers no aggregation in front of a streaming join that does not hold rows back.
+    Spark offers no aggregation in front of a streaming join that does not hold rows back. A task's memory does not
+    depend on how much it reads: the most frequent keys get one summary each, while a rare one may get several.
     """
     each = events.selectExpr(
         *keys, "1L AS events", "CAST(ts_ms AS decimal(30)) AS sum_ms", "ts_ms AS first_ms", "ts_ms AS last_ms"
     )
     keys, figures = list(keys), [("events", "sum"), ("sum_ms", "sum"), ("first_ms", "min"), ("last_ms", "max")]
 
+    def merge(batches: list[pa.RecordBatch]) -> pa.Table:
+        rows = pa.Table.from_batches(batches)
+        merged = rows.group_by(keys, use_threads=False).aggregate(figures)
+        return merged.rename_columns(rows.column_names).cast(rows.schema)
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.Table.from_batches, batched(batches, _CONDENSED_BATCHES)):
-            merged = rows.group_by(keys, use_threads=False).aggregate(figures)
-            yield from merged.rename_columns(rows.column_names).cast(rows.schema).to_batches()
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= _BUFFER_BYTES:
+                ranked = merge(waiting).sort_by([("events", "descending")])
+                carried = ranked[: len(ranked) * _CARRIED_BYTES // ranked.nbytes]
+                waiting, size = carried.to_batches(), carried.nbytes
+                yield from ranked[len(carried) :].to_batches()
+        if waiting:
+            yield from merge(waiting).to_batches()
 
     return each.mapInArrow(summarise, each.schema)
 

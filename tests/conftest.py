@@ -1,7 +1,9 @@
 import os
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyspark.accumulators import Accumulator, AddingAccumulatorParam
 
 from logweir.session import build_session
 from logweir.storage import Folder
@@ -28,6 +30,30 @@ def work(spark, tmp_path) -> Folder:
     return Folder(spark, tmp_path)
 
 
+@pytest.fixture
+def held_bytes(spark, monkeypatch) -> Accumulator:
+    """For each task of a ``mapInArrow``, the most bytes that Python had read and not yet handed on."""
+    frame, peaks = type(spark.range(0)), spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+    map_in_arrow = frame.mapInArrow
+
+    def map_watched(rows, function, schema):
+        def watched(batches):
+            changes = [0]
+
+            def counted(passing, sign):
+                for batch in passing:
+                    changes.append(sign * batch.nbytes)
+                    yield batch
+
+            yield from counted(function(counted(batches, 1)), -1)
+            peaks.add((max(accumulate(changes)),))
+
+        return map_in_arrow(rows, watched, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_watched)
+    return peaks
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import window_end
 from logweir.operators import bounded_latency, latency
+from logweir.operators.frames import cached
 from logweir.operators.percentiles import latency_percentiles
 from logweir.operators.skew import hot_keys
 from logweir.session import scoped_settings
@@ -132,6 +133,19 @@ def test_ten_billion_pairs_of_one_id_are_never_listed(spark):
     assert rows(bounded_latency.latency_incidents(events, later)) == [(T0, T0 + 15_000, 10**10, 300.0, 10_299)]
 
 
+@pytest.mark.parametrize("other_ids", [6, 600_000])
+def test_a_long_task_holds_few_summaries_and_gives_a_hot_id_one(spark, held_bytes, other_ids):
+    request_id = f"IF(id % 3 = 0, 'hot', md5(string(id % {other_ids}))) AS request_id"
+    events = spark.range(0, 700_000, 1, 1).selectExpr(request_id, f"{T0} + id AS ts_ms")
+    totals = "sum(events)", "sum(sum_ms)", "min(first_ms)", "max(last_ms)", "count(*) AS summaries"
+    merged = latency.summarise_in_tasks(events, ["request_id"]).groupBy("request_id").agg(*map(F.expr, totals))
+    with cached(merged):
+        found, expected = merged.drop("summaries"), latency.summarise_times(events, ["request_id"])
+        assert rows(found.exceptAll(expected)) == rows(expected.exceptAll(found)) == []
+        assert max(held_bytes.value) < 12 << 20
+        assert rows(merged.where("request_id = 'hot'"), "summaries") == [(1,)]
+
+
 def test_incidents_cross_midnight_but_not_quick_or_empty_windows(spark):
     latencies = {-30_000: 201, -15_000: 500, 0: 301, 15_000: 200, 30_000: 400, 60_000: 60_000, 75_000: 60_001}
     access = access_frame(spark, [request(str(at), at) for at in latencies])

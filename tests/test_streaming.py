@@ -48,6 +48,13 @@ def client(work) -> Inbox:
     return Inbox(work / "client", client_frame)
 
 
+@pytest.fixture
+def long_backlog(access, client) -> None:
+    """25 MB of made-up request ids for one task. Only an id that runs through all of it is answered."""
+    access.deliver(*(request(f"{at:01000d}" if at % 6 else "hot", at % 15_000) for at in range(30_000)))
+    client.deliver(answer("hot", 15_000))
+
+
 @pytest.fixture
 def step(work) -> Callable:
     def run_once(job: Callable[[Run], object], mode: Mode = Mode.CATCH_UP) -> Run:
@@ -243,6 +250,13 @@ def test_an_unannounced_hot_id_reaches_the_join_as_one_row(spark, work, access,
     assert spark.read.format("statestore").load((work / "checkpoint" / "latency").path, joinSide="right").count() == 1
 
 
+def test_latency_tasks_hold_only_part_of_a_backlog(work, access, client, step, long_backlog, held_bytes):
+    table = ResultTable(work / "latency", LATENCY)
+    step(lambda run: latency.latency_job(run, access.stream(), client.stream(), table))
+    assert rows(table.read().drop("window_date")) == [(T0 + 15_000, 6, 15_000, 7_503.0)]
+    assert max(held_bytes.value) < 12 << 20
+
+
 def test_the_older_latency_report_resumes_with_new_input(work, access, client, step, crashing_step):
     def job(run: Run) -> None:
         latency.latency_by_start_job(run, access.stream(), client.stream(), work / "windows")

@@ -270,6 +270,13 @@ def test_the_older_latency_report_resumes_with_new_input(work, access, client, s
     assert found == [(T0, -3, -3, -3), (T0 + 60_000, -8, -2, -5)]
 
 
+def test_the_older_latency_report_holds_only_part_of_a_backlog(work, access, client, step, long_backlog, held_bytes):
+    output = work / "windows"
+    step(lambda run: latency.latency_by_start_job(run, access.stream(), client.stream(), output), Mode.DRAIN)
+    assert rows(read_batches(output, latency.LATENCY_BY_START).drop("epoch_day")) == [(T0, -15_000, -6, -7_503)]
+    assert max(held_bytes.value) < 12 << 20
+
+
 def test_flagged_counts_resume_with_new_input(work, access, step, crashing_step):
     table = ResultTable(work / "malicious", MALICIOUS)
 

@@ -1,5 +1,6 @@
 """Data sets as JSON files, for exchange with tools outside Spark."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +14,10 @@ from logweir.schemas import Record
 from logweir.sources.versions import Versions
 from logweir.storage import Folder
 
-# An array cannot be split, so one task holds each file in memory, both to write it and to read it.
+# An array cannot be split, so the task that reads a file holds all of it in memory.
 ARRAY_FILE_BYTES = 32 << 20
+# The task that writes it does so in pieces of about this size.
+_PIECE_BYTES = 1 << 20
 
 
 class JsonDataset:
@@ -28,8 +31,7 @@ class JsonDataset:
     def save(self, rows: DataFrame, file_bytes: int = ARRAY_FILE_BYTES) -> "JsonDataset":
         with self.versions.new() as draft:
             if self.arrays:
-                documents = _as_arrays(rows.select(_indented(self.record)), file_bytes)
-                documents.write.option("maxRecordsPerFile", 1).text(draft.path)
+                _write_arrays(rows.select(_indented(self.record)), draft, file_bytes)
             else:
                 rows.select(encode_record(self.record)).write.text(draft.path)
         return self
@@ -51,21 +53,39 @@ def _indented(record: Record) -> Column:
     return F.concat(F.lit("    {\n"), F.concat_ws(",\n", *members), F.lit("\n    }"))
 
 
-def _as_arrays(elements: DataFrame, file_bytes: int) -> DataFrame:
-    """Join each task's elements to documents of about ``file_bytes``, without a shuffle."""
+def _write_arrays(elements: DataFrame, folder: Folder, file_bytes: int) -> None:
+    """Write each task's elements as arrays of about ``file_bytes``, without a shuffle and without holding a file.
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def document(texts: pa.Array) -> pa.RecordBatch:
+    Each piece is a row of text, and Spark starts a new file after a fixed number of rows. An array that long
+    elements fill in fewer pieces is followed by blank lines up to that number.
+    """
+    rows_per_file = max(1, math.ceil(file_bytes / _PIECE_BYTES))
+
+    def punctuate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written, opens = 0, True
+        for texts, closes in _pieces(batches, file_bytes):
+            if opens and (blanks := -written % rows_per_file):
+                yield pa.record_batch({"value": [""] * blanks})
+                written += blanks
             body = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), ",\n")
-            return pa.record_batch({"value": pc.binary_join_element_wise("[", body, "]", "\n")})
-
-        waiting = pa.array([], pa.string())
-        for batch in batches:
-            waiting = pa.concat_arrays([waiting, batch.column(0).cast(pa.string())])
-            while (last := np.cumsum(pc.binary_length(waiting).to_numpy()).searchsorted(file_bytes)) < len(waiting):
-                yield document(waiting[: last + 1])
-                waiting = waiting[last + 1 :]
-        if len(waiting):
-            yield document(waiting)
-
-    return elements.mapInArrow(documents, "value string")
+            piece = pc.binary_join_element_wise("[\n" if opens else "", body, "\n]" if closes else ",", "")
+            yield pa.record_batch({"value": piece})
+            written, opens = written + 1, closes
+
+    elements.mapInArrow(punctuate, "value string").write.option("maxRecordsPerFile", rows_per_file).text(folder.path)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[tuple[pa.Array, bool]]:
+    """The elements of each piece, and whether it ends a file. Only such a piece can be under ``_PIECE_BYTES``."""
+    waiting, room = pa.array([], pa.string()), file_bytes
+    for batch in batches:
+        waiting = pa.concat_arrays([waiting, batch.column(0).cast(pa.string())])
+        ends = np.cumsum(pc.binary_length(waiting).to_numpy())
+        # At least one element stays behind, so that the last file has a piece to end with.
+        while (count := ends.searchsorted(min(room, _PIECE_BYTES)) + 1) < len(waiting):
+            size = ends[count - 1]
+            yield waiting[:count], size >= room
+            room = file_bytes if size >= room else room - size
+            waiting, ends = waiting[count:], ends[count:] - size
+    if len(waiting):
+        yield waiting, True

@@ -74,6 +74,23 @@ def test_each_array_file_is_plain_indented_json_of_bounded_size(spark, work):
     assert sum(len(json.loads(text)) for text in documents) == 30
 
 
+def test_a_task_holds_a_fraction_of_the_array_file_that_it_writes(spark, work, held_bytes):
+    samples = spark.range(0, 100_000, 1, 1).selectExpr("id AS sample_id", "repeat('x', 350) AS url_path")
+    JsonDataset(work, only(SAMPLE, samples.columns), arrays=True).save(samples)
+    documents = [path.read_text() for path in sorted(Path(Versions(work).current().path).glob("part-*"))]
+    assert [text == json.dumps(json.loads(text), indent=4) + "\n" for text in documents] == [True, True]
+    assert [sample["sample_id"] for text in documents for sample in json.loads(text)] == list(range(100_000))
+    assert max(held_bytes.value) < 8 << 20
+
+
+def test_long_rows_leave_one_array_of_bounded_size_in_each_file(spark, work):
+    samples = spark.range(0, 7, 1, 1).selectExpr("id AS sample_id", "repeat('x', 2500000) AS url_path")
+    dataset = JsonDataset(work, only(SAMPLE, samples.columns), arrays=True).save(samples, file_bytes=4 << 20)
+    documents = [path.read_text() for path in sorted(Path(Versions(work).current().path).glob("part-*"))]
+    assert [len(json.loads(text)) for text in documents] == [2, 2, 2, 1]
+    assert rows(dataset.load()) == rows(samples)
+
+
 def test_a_cut_off_array_fails_the_load(work):
     dataset = JsonDataset(write_lines(work, "samples.json", ['[{"sample_id": 1}, {"sam']), SAMPLE, arrays=True)
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):

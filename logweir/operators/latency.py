@@ -9,6 +9,7 @@ them; the statistics follow from one summary per id and side.
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ PLACEHOLDER_IDS = ("-",)
 _BUFFER_BYTES = 8 << 20
 # The part of the buffer in which the summaries with the most events then stay, to take in later events.
 _CARRIED_BYTES = _BUFFER_BYTES // 4
+# The others leave in batches of this many.
+_BATCH_ROWS = 10_000
 
 
 def pairable(events: DataFrame) -> DataFrame:
@@ -109,18 +112,26 @@ def summarise_in_tasks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         merged = rows.group_by(keys, use_threads=False).aggregate(figures)
         return merged.rename_columns(rows.column_names).cast(rows.schema)
 
+    def flush(waiting: list[pa.RecordBatch], carried_bytes: int) -> Iterator[pa.RecordBatch]:
+        merged = merge(waiting)
+        waiting.clear()
+        order = pc.sort_indices(merged, [("events", "descending")])
+        carried = len(merged) * carried_bytes // merged.nbytes
+        # Rows are copied out, since a slice would keep the whole table in memory.
+        for start in range(carried, len(merged), _BATCH_ROWS):
+            yield from merged.take(order[start : start + _BATCH_ROWS]).to_batches()
+        waiting.extend(merged.take(order[:carried]).to_batches())
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for batch in batches:
+        for batch in filter(len, batches):
             waiting.append(batch)
             size += batch.nbytes
             if size >= _BUFFER_BYTES:
-                ranked = merge(waiting).sort_by([("events", "descending")])
-                carried = ranked[: len(ranked) * _CARRIED_BYTES // ranked.nbytes]
-                waiting, size = carried.to_batches(), carried.nbytes
-                yield from ranked[len(carried) :].to_batches()
+                yield from flush(waiting, _CARRIED_BYTES)
+                size = sum(carried.nbytes for carried in waiting)
         if waiting:
-            yield from merge(waiting).to_batches()
+            yield from flush(waiting, 0)
 
     return each.mapInArrow(summarise, each.schema)
 

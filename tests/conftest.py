@@ -2,6 +2,7 @@ import os
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.accumulators import Accumulator, AddingAccumulatorParam
 
@@ -32,21 +33,27 @@ def work(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def held_bytes(spark, monkeypatch) -> Accumulator:
-    """For each task of a ``mapInArrow``, the most bytes that Python had read and not yet handed on."""
+    """For each task of a ``mapInArrow``, the most bytes that Python had read and not yet handed on.
+
+    Rows that were merged and freed are never handed on, so no more can be held than Arrow has allocated.
+    """
     frame, peaks = type(spark.range(0)), spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
     map_in_arrow = frame.mapInArrow
 
     def map_watched(rows, function, schema):
         def watched(batches):
-            changes = [0]
+            changes, allocated = [0], [0]
 
             def counted(passing, sign):
                 for batch in passing:
                     changes.append(sign * batch.nbytes)
+                    allocated.append(pa.total_allocated_bytes())
                     yield batch
 
-            yield from counted(function(counted(batches, 1)), -1)
-            peaks.add((max(accumulate(changes)),))
+            # Batches arrive in Python's own memory, where Arrow would not count them.
+            copies = (batch.take(pa.array(range(len(batch)), pa.int64())) for batch in batches)
+            yield from counted(function(counted(copies, 1)), -1)
+            peaks.add((max(map(min, accumulate(changes), allocated)),))
 
         return map_in_arrow(rows, watched, schema)
 

@@ -98,9 +98,9 @@ def report_unanswered(
     """Append the requests of the site's own client that have no client event within ``max_gap_ms``."""
 
     def write(frames: DataFrame, batch: Batch) -> None:
-        with cached(frames):
-            if frames.count():
-                append_batch(unanswered_requests(frames, max_gap_ms), batch, output)
+        with cached(unanswered_requests(frames, max_gap_ms)) as alone:
+            if not alone.isEmpty():
+                append_batch(alone, batch, output)
 
     own = access.where(F.col("user_agent") == own_agent)
     events = run.closing_event_time("unanswered", latency.pairable(latency.both_logs(own, client, keep)))

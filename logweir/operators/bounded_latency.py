@@ -2,9 +2,9 @@
 
 An interval join would send a hot id to one task and list all its pairs. Instead, time is cut into *frames*:
 a core of requests, and a margin of ``max_gap_ms`` on both sides for the client events that can answer
-them. Within a frame an id has at most one row per log and millisecond, and running sums over those rows
-give every request its figures. In a stream a frame is an ordinary window: the watermark closes it,
-complete, and Spark forgets it.
+them. Within a frame an id has at most one row per log and millisecond, unless further columns are kept, and
+running sums over those rows give every request its figures. In a stream a frame is an ordinary window: the
+watermark closes it, complete, and Spark forgets it.
 """
 
 from collections.abc import Sequence
@@ -50,8 +50,8 @@ def frame_events(
     )
 
 
-def nearby_latencies(frames: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
-    """For each id and time with ``requests``: the ``pairs``, ``total_ms``, ``min_ms`` and ``max_ms``."""
+def nearby_latencies(frames: DataFrame, max_gap_ms: int = MAX_GAP_MS, keep: Sequence[str] = ()) -> DataFrame:
+    """For each row of ``requests``: the ``pairs``, ``total_ms``, ``min_ms``, ``max_ms`` and the columns to ``keep``."""
     forward = Window.partitionBy("frame", "request_id").orderBy("ts_ms")
     backward = Window.partitionBy("frame", "request_id").orderBy(F.desc("ts_ms"))
     # Spark recomputes a sliding range for every row, but extends one that begins at the partition's edge.
@@ -79,6 +79,7 @@ def nearby_latencies(frames: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFra
     return reached.where("is_request").selectExpr(
         "request_id",
         "ts_ms",
+        *keep,
         "copies AS requests",
         "copies * answers AS pairs",
         "copies * CAST(offsets - answers * (ts_ms - frame) AS decimal(19)) AS total_ms",
@@ -94,13 +95,12 @@ def frame_windows(frames: DataFrame, max_gap_ms: int = MAX_GAP_MS, size_ms: int
 
 def unanswered_requests(frames: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
     """The requests of these frames without a client event in reach, each as often as it was logged."""
-    times = frames.groupBy("frame", "request_id", "ts_ms", "is_request").agg(F.sum("copies").alias("copies"))
-    alone = nearby_latencies(times, max_gap_ms).where("pairs = 0")
+    keep = frames.drop("frame", "request_id", "ts_ms", "is_request", "copies").columns
     return (
-        frames.where("is_request")
-        .join(alone, ["request_id", "ts_ms"], "left_semi")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .drop("frame", "is_request", "copies", "copy")
+        nearby_latencies(frames, max_gap_ms, keep)
+        .where("pairs = 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "requests")))
+        .select("request_id", "ts_ms", *keep)
     )
 
 

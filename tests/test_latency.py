@@ -95,6 +95,14 @@ def test_unanswered_requests_keep_their_repeats(logs):
     assert rows(bounded_latency.unanswered_requests(frames, 1_000)) == expected
 
 
+def test_unanswered_requests_are_found_in_one_pass_over_the_frames(logs, capsys):
+    keep = ["access_id", "url_path"]
+    events = with_event_time(latency.pairable(latency.both_logs(*logs, keep)))
+    bounded_latency.unanswered_requests(bounded_latency.frame_events(events, keep=keep)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Expand") == 1 and plan.count("Exchange") == 2
+
+
 @pytest.mark.parametrize("max_partners", [1_000, 10, 0], ids=["no id crowded", "one", "all"])
 def test_percentiles(logs, max_partners):
     access = logs[0].withColumn("end", window_end(F.col("ts_ms"), 60_000))

@@ -382,6 +382,21 @@ def test_unanswered_requests_are_reported_once_though_the_client_is_silent(work,
     assert rows(read_batches(work / "alone", "request_id string")) == [("alone",), ("waiting",)]
 
 
+def test_unanswered_requests_keep_their_own_columns_and_copies(work, access, client, step):
+    def job(run: Run) -> None:
+        latency.report_unanswered(run, access.stream(), client.stream(), work / "alone", OWN_AGENT)
+
+    step(job)
+    access.deliver(*(request(name, url_path=path) for name in ("answered", "") for path in ("/a", "/a", "/b", None)))
+    access.deliver(request(None), request("untimed", None), request("answered", 60_001))
+    client.deliver(answer("answered", 0), answer("answered", 0), answer("", None), answer(None, 0))
+    step(job)
+    assert (work / "alone").names() == []
+    step(job, Mode.DRAIN)
+    found = rows(read_batches(work / "alone", "request_id string, ts_ms bigint, url_path string"))
+    assert found == [*(("", T0, path) for path in (None, "/a", "/a", "/b")), ("answered", T0 + 60_001, "/a")]
+
+
 @pytest.mark.parametrize(
     ("max_gap_ms", "latencies", "waiting"), [(None, [3, 900_000], {"a", "b", "z"}), (60_000, [3], {"z"})]
 )

latency_by_start_job: join a drained backlog without state

Symptom: Draining a backlog stored every event in the streaming join's state, although a drained job takes no further input.
Evidence: On 1.69 million events the join's stage took 51 of 62 CPU seconds, with 3.9 million RocksDB reads and as many writes.
Fix: A job that begins with a drain streams id and time of both logs to Parquet and joins their summaries once, in tasks whose number grows with the input. Live and catch-up runs keep the streaming join and its cost.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 474 s, shuffle 0.94 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.39 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4284 -> 1303 s, shuffle 5.57 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 8.31 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 68 -> 268 MB; with hot keys, at 1 GB of input CPU 877 -> 528 s, shuffle 0.94 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.38 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ _TOTALS = ResultLayout(
     ("window_end_ms",),
     "window_end_ms bigint, pairs bigint, total_ms decimal(38), min_ms bigint, max_ms bigint, last_batch string",
 )
+# A task of a join of tables gets about this many events of the longer log. It hashes 200 bytes per client summary.
+_EVENTS_PER_TASK = 100_000
 
 
 def latency_job(run: Run, access: DataFrame, client: DataFrame, table: ResultStore, size_ms: int = WINDOW_MS) -> None:
@@ -47,7 +50,7 @@ def latency_job(run: Run, access: DataFrame, client: DataFrame, table: ResultSto
         )
         table.upsert(latency.stats_by_end(changed))
 
-    run.start("latency", _matches(run, "latency", access, client, size_ms), batch_sink(write))
+    run.start("latency", _matches(*_pairable_logs(run, "latency", access, client), size_ms), batch_sink(write))
 
 
 def latency_by_start_job(
@@ -56,7 +59,7 @@ def latency_by_start_job(
     """Append each window's figures once, in the convention of ``stats_by_start``, and print a preview of each batch.
 
     Lateness is judged after the join, on server time alone, so a client with a wrong clock neither loses its
-    pairs nor moves the watermark.
+    pairs nor moves the watermark. Events wait in the join's state, unless the job begins with a drain.
     """
 
     def report(windows: DataFrame, batch: Batch) -> None:
@@ -64,8 +67,9 @@ def latency_by_start_job(
         preview(read_batches(output / batch.name, LATENCY_BY_START).orderBy("window_start_ms"), 10)
 
     name = "latency-by-start"
-    matches = run.closing_event_time(name, _matches(run, name, access, client, size_ms))
-    windows = tumbling_aggregate(matches, size_ms, [], latency.latency_totals())
+    requests, answers = _pairable_logs(run, name, access, client)
+    matches = run.closing_join(name, partial(_matches, size_ms=size_ms), requests=requests, answers=answers)
+    windows = tumbling_aggregate(run.closing_event_time(name, matches), size_ms, [], latency.latency_totals())
     run.start(name, latency.stats_by_start(windows, size_ms), batch_sink(report))
 
 
@@ -127,18 +131,22 @@ def write_pairs(
     run.start("pairs", latency.correlate_requests(access, client, max_gap_ms, keep, *hot), sink)
 
 
-def _matches(run: Run, name: str, access: DataFrame, client: DataFrame, size_ms: int) -> DataFrame:
-    """The stream of ``latency_totals`` for parts of a window, each with a server time ``ts_ms`` in that window.
+def _pairable_logs(run: Run, name: str, access: DataFrame, client: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return latency.pairable(run.timed(f"{name}-access", access)), latency.pairable(run.timed(f"{name}-client", client))
+
+
+def _matches(requests: DataFrame, answers: DataFrame, size_ms: int) -> DataFrame:
+    """The ``latency_totals`` for parts of a window, each with a server time ``ts_ms`` in that window.
 
     Tasks first condense their events to one summary per id and window. An ordinary id then crosses one shuffle,
     that of the join, and a hot one, be it known or not, costs the join a few rows per task.
     """
-    requests, answers = (
-        latency.pairable(run.timed(f"{name}-{log}", events)) for log, events in (("access", access), ("client", client))
-    )
     windowed = requests.withColumn("window_end_ms", window_end(F.col("ts_ms"), size_ms))
-    matched = latency.match_summaries(
-        latency.summarise_in_tasks(windowed, ["request_id", "window_end_ms"]).drop("window_end_ms"),
-        latency.summarise_in_tasks(answers, ["request_id"]),
-    )
+    asked = latency.summarise_in_tasks(windowed, ["request_id", "window_end_ms"]).drop("window_end_ms")
+    answered = latency.summarise_in_tasks(answers, ["request_id"])
+    if not answers.isStreaming:
+        # A hash join spares sorting both logs but cannot spill, so its tasks grow in number, not in size.
+        tasks = max(requests.count(), answers.count()) // _EVENTS_PER_TASK + 1
+        answered = answered.repartition(tasks, "request_id").hint("shuffle_hash")
+    matched = latency.match_summaries(asked, answered)
     return matched.selectExpr("request_id", "last_ms AS ts_ms", "pairs", "total_ms", "min_ms", "max_ms")

@@ -15,7 +15,7 @@ from logweir.functions.times import SECOND_MS
 from logweir.session import is_local, scoped_defaults
 from logweir.storage import Folder
 from logweir.streaming.event_time import DELAY_MS, EVENT_TIME_LIMIT_MS, duration, with_event_time
-from logweir.streaming.sinks import ParquetSink, Sink
+from logweir.streaming.sinks import ParquetSink, Sink, read_batches
 
 log = logging.getLogger(__name__)
 
@@ -170,20 +170,49 @@ class Run:
         events = self.timed(name, events, EVENT_TIME_LIMIT_MS)
         notices = (self.checkpoint / f"{name}-end-of-input").create()
         if notices.names():
-            refusal = f"{name} was drained and can take no further input; use a new checkpoint"
-            if self.mode is not Mode.DRAIN:
-                raise ValueError(refusal)
-            events = events.where(F.when(F.col("ts_ms").isNotNull(), F.raise_error(refusal)).otherwise(True))
+            events = self._refusing(name, events)
         elif self.mode is Mode.DRAIN:
             self._unsent_notices[name] = notices
         return with_event_time(events, "ts_ms", self.delay_ms, self.spark.readStream.text(notices.path))
 
+    def closing_join(self, name: str, join: Callable[..., DataFrame], **inputs: DataFrame) -> DataFrame:
+        """The stream of an inner ``join`` of ``timed`` streams, for a query ``name`` that has ``closing_event_time``.
+
+        A streaming join stores every row for later input, and a query that begins with a drain will have none. Its
+        inputs are therefore read to their end first, and joined once as tables, without state. A run that stops
+        before that join is written can be resumed in any mode; from then on the query counts as drained.
+        """
+        backlog = self.checkpoint / f"{name}-backlog"
+        joined = backlog / "joined"
+        if joined.exists():
+            inputs = {side: self._refusing(name, events) for side, events in inputs.items()}
+        elif self.mode is not Mode.DRAIN or (self.checkpoint / name).exists():
+            return join(**inputs)
+
+        tables = {side: ParquetSink((backlog / side).create()) for side in inputs}
+        for side, events in inputs.items():
+            self.start(f"{name}-{side}", events, tables[side])
+        self.settle(*(f"{name}-{side}" for side in inputs))
+        rows = join(**{side: table.read() for side, table in tables.items()})
+        if not joined.exists():
+            with backlog.staging() as draft:
+                rows.write.parquet(draft.path)
+                draft.publish(joined)
+        return read_batches(joined, rows.schema, streaming=True)
+
     def stop(self) -> None:
         self._unsent_notices.clear()
         self._overflowing.clear()
         for query in self.queries.values():
             query.stop()
 
+    def _refusing(self, name: str, events: DataFrame) -> DataFrame:
+        """The input of a drained query, which fails on any new event."""
+        refusal = f"{name} was drained and can take no further input; use a new checkpoint"
+        if self.mode is not Mode.DRAIN:
+            raise ValueError(refusal)
+        return events.where(F.when(F.col("ts_ms").isNotNull(), F.raise_error(refusal)).otherwise(True))
+
     def _wait(self, names: Iterable[str]) -> None:
         while running := [name for name in names if name not in self._finished]:
             for name in running:

@@ -69,7 +69,7 @@ def step(work) -> Callable:
 def crashing_step(step, monkeypatch) -> Callable:
     """Runs a job that dies right after publishing its ``outputs``-th folder, before its batch is committed."""
 
-    def crash(job: Callable[[Run], object], outputs: int = 1) -> None:
+    def crash(job: Callable[[Run], object], outputs: int = 1, mode: Mode = Mode.CATCH_UP) -> None:
         published, publish = [], OwnFolder.publish
 
         def publish_and_die(draft: OwnFolder, target: Folder) -> OwnFolder:
@@ -80,11 +80,20 @@ def crashing_step(step, monkeypatch) -> Callable:
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
             patch.setattr(OwnFolder, "publish", publish_and_die)
-            step(job)
+            step(job, mode)
 
     return crash
 
 
+@pytest.fixture
+def older_report(work, access, client) -> Callable[[Run], None]:
+    return lambda run: latency.latency_by_start_job(run, access.stream(), client.stream(), work / "windows")
+
+
+def reported_windows(work: Folder) -> list[tuple]:
+    return rows(read_batches(work / "windows", latency.LATENCY_BY_START).drop("epoch_day"))
+
+
 def wait_until(condition: Callable[[], object]) -> None:
     deadline = time.monotonic() + 120
     while not condition() and time.monotonic() < deadline:
@@ -277,6 +286,65 @@ def test_the_older_latency_report_holds_only_part_of_a_backlog(work, access, cli
     assert max(held_bytes.value) < 12 << 20
 
 
+@pytest.mark.parametrize("first_mode", [Mode.DRAIN, Mode.CATCH_UP])
+def test_a_join_keeps_state_only_if_input_can_follow(spark, work, access, client, step, older_report, first_mode):
+    access.deliver(request("a"), request("a"), request("a", 15_000), request(""), request("a", None), request(None))
+    access.deliver(request("a", ts_ms=2**63 - 1), request("a", ts_ms=2**60))
+    client.deliver(answer("a", 3), answer("a", 3), answer("", -900_000), answer("a", None), answer(None, 0))
+    run = step(older_report, first_mode)
+    assert set(run.set_aside) == {"latency-by-start-access", "latency-by-start"}
+    step(older_report, Mode.DRAIN)
+    assert reported_windows(work) == [(T0, -3, 900_000, 179_997), (T0 + 15_000, 14_997, 14_997, 14_997)]
+    assert [spark.read.parquet(run.quarantine(name).path).count() for name in run.set_aside] == [1, 1]
+    state = spark.read.format("state-metadata").load((work / "checkpoint" / "latency-by-start").path)
+    assert (("symmetricHashJoin",) in rows(state, "operatorName")) == (first_mode is Mode.CATCH_UP)
+
+
+def test_the_tasks_of_a_drain_grow_with_the_longer_log(work, access, client, step, older_report, monkeypatch):
+    monkeypatch.setattr(latency, "_EVENTS_PER_TASK", 100)
+    access.deliver(*(request(str(number)) for number in range(550)))
+    client.deliver(*(answer(str(number), 3) for number in range(90)))
+    step(older_report, Mode.DRAIN)
+    assert reported_windows(work) == [(T0, -3, -3, -3)]
+    assert len((work / "checkpoint" / "latency-by-start-backlog" / "joined").names()) == 6
+
+
+def test_a_first_drain_of_a_silent_client_reports_nothing(work, access, step, older_report):
+    access.deliver(request())
+    step(older_report, Mode.DRAIN)
+    assert reported_windows(work) == []
+
+
+@pytest.mark.parametrize("mode", [Mode.DRAIN, Mode.CATCH_UP])
+def test_a_drain_stopped_in_its_join_takes_new_input(work, access, client, step, older_report, monkeypatch, mode):
+    def fail(*_) -> None:
+        raise OSError("made-up crash")
+
+    access.deliver(request("a"), request("b"))
+    client.deliver(answer("a", 3))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(OwnFolder, "publish", fail)
+        step(older_report, Mode.DRAIN)
+    client.deliver(answer("b", 9))
+    step(older_report, mode)
+    step(older_report, Mode.DRAIN)
+    assert reported_windows(work) == [(T0, -9, -3, -6)]
+
+
+def test_a_drain_stopped_after_its_join_ends_and_is_final(work, access, client, step, crashing_step, older_report):
+    access.deliver(request("a"), request("b", 60_000))
+    client.deliver(answer("a", 3), answer("b", 60_002))
+    crashing_step(older_report, outputs=3, mode=Mode.DRAIN)
+    assert reported_windows(work) == [(T0, -3, -3, -3)]
+    step(older_report, Mode.DRAIN)
+    client.deliver(answer("a", 9))
+    with pytest.raises(StreamingQueryException, match="was drained"):
+        step(older_report, Mode.DRAIN)
+    with pytest.raises(ValueError, match="was drained"):
+        step(older_report)
+    assert reported_windows(work) == [(T0, -3, -3, -3), (T0 + 60_000, -2, -2, -2)]
+
+
 def test_flagged_counts_resume_with_new_input(work, access, step, crashing_step):
     table = ResultTable(work / "malicious", MALICIOUS)
 

@@ -62,7 +62,10 @@ def nearby_latencies(frames: DataFrame, max_gap_ms: int = MAX_GAP_MS, keep: Sequ
     def in_reach(value: str) -> Column:
         return F.sum(value).over(not_too_late) - F.coalesce(F.sum(value).over(too_early), F.lit(0))
 
-    answers = frames.selectExpr(
+    # Left to the windows, the shuffle would carry the derived columns too. Columns that hardly vary stand side by
+    # side, where they compress best.
+    narrow = frames.select("request_id", "copies", "is_request", "frame", "ts_ms", *keep)
+    answers = narrow.repartition("frame", "request_id").selectExpr(
         "*",
         "IF(is_request, NULL, ts_ms) AS answer_ms",
         "IF(is_request, 0, copies) AS answers",

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from datetime import date
 from statistics import mean
@@ -86,6 +87,14 @@ def test_bounded_statistics(logs, max_gap_ms, size_ms):
     assert expected and rows(windows) == expected
 
 
+def test_frames_are_shuffled_as_counts_and_without_derived_columns(logs, capsys):
+    events = with_event_time(latency.pairable(latency.both_logs(*logs)))
+    bounded_latency.frame_windows(bounded_latency.frame_events(events)).explain("formatted")
+    by_id = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(frame#\w+, request_id#\w+, \d+\)"
+    (shuffled,) = re.findall(by_id, capsys.readouterr().out)
+    assert sorted(re.findall(r"(\w+)#", shuffled)) == ["copies", "frame", "is_request", "request_id", "ts_ms"]
+
+
 def test_unanswered_requests_keep_their_repeats(logs):
     frames = bounded_latency.frame_events(with_event_time(latency.pairable(latency.both_logs(*logs))), 1_000)
     answered = {access_id for access_id, *_, latency_ms in PAIRS if abs(latency_ms) <= 1_000}

@@ -434,6 +434,22 @@ def test_bounded_latency_waits_a_minute_and_then_forgets(work, access, client, s
     assert remembered_ids(work, "bounded-latency") == {"later"}
 
 
+def test_bounded_latency_pairs_all_copies_and_skips_nulls(work, access, client, step):
+    table = ResultTable(work / "latency", latency.BOUNDED_LATENCY)
+
+    def job(run: Run) -> None:
+        latency.bounded_latency_job(run, access.stream(), client.stream(), table)
+
+    access.deliver(request(None), request("a", None))
+    client.deliver(answer(None, 0), answer("a", None))
+    step(job)
+    assert rows(table.read()) == []
+    access.deliver(request("a"), request("a"), request(""))
+    client.deliver(answer("a", 5), answer("a", 5), answer("", -60_000), answer("", -60_001))
+    step(job, Mode.DRAIN)
+    assert rows(table.read()) == [(T0 + 15_000, 5, -60_000, 5, -11_996.0)]
+
+
 def test_unanswered_requests_are_reported_once_though_the_client_is_silent(work, access, client, step, crashing_step):
     def job(run: Run) -> None:
         latency.report_unanswered(run, access.stream(), client.stream(), work / "alone", OWN_AGENT)
